@@ -1,0 +1,174 @@
+"""Check the columns that extracts were previewed with, trace how they drifted, and suggest repairs."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from paywheel.functions.rules import first_label
+from paywheel.functions.text import name_similarity
+from paywheel.operators.joins import lookup
+from paywheel.operators.ordered import MAX, OrderedGroups
+from paywheel.storage.warehouse import read_tables
+
+# How much each kind of evidence counts towards a suggested mapping. The weights add up to 1.
+EVIDENCE_WEIGHTS = {"name_similarity": 0.35, "stands_in": 0.3, "same_type": 0.2, "same_position": 0.15}
+
+
+def with_column_report(layouts: DataFrame, staging_columns: DataFrame) -> DataFrame:
+    """Add ``report``: an array with a verdict on each staging column, then on each entry that matches none.
+
+    The staging columns describe one table, so they fit in a single value, and every extract is judged in place.
+    """
+    staging = staging_columns.agg(F.collect_list(F.struct("column_name", "position", "data_type"))).scalar()
+
+    def verdict(expected: Column, actual: Column, name: Column, data_type: Column, status: Column) -> Column:
+        return F.struct(
+            expected.alias("expected_position"),
+            actual.alias("actual_position"),
+            name.alias("column_name"),
+            data_type.alias("data_type"),
+            status.alias("status"),
+        )
+
+    def on_staging_column(column: Column) -> Column:
+        found = F.array_position("names", F.lower(column.column_name)).cast("int")
+        faults = {
+            "missing": found == 0,
+            "type_mismatch": ~F.get("layout", found - 1).data_type.eqNullSafe(column.data_type),
+            "position_mismatch": found != column.position,
+        }
+        return verdict(column.position, found, column.column_name, column.data_type, first_label(faults, "ok"))
+
+    def on_entry(entry: Column, index: Column) -> Column:
+        unexpected = verdict(F.lit(0), index + 1, entry.column_name, entry.data_type, F.lit("unexpected"))
+        return F.when(~F.array_contains("matches.actual_position", index + 1), unexpected)
+
+    return (
+        layouts.withColumns({"staging": staging, "names": F.transform("layout.column_name", lambda name: F.lower(name))})
+        .withColumn("matches", F.transform("staging", on_staging_column))
+        .select(*layouts.columns, F.concat("matches", F.array_compact(F.transform("layout", on_entry))).alias("report"))
+    )
+
+
+def check_layouts(layouts: DataFrame, staging_columns: DataFrame) -> DataFrame:
+    """One row for each verdict of ``with_column_report``; an import is allowed if all of its verdicts are ``ok``."""
+    allowed = F.forall("report.status", lambda status: status == "ok")
+    return (
+        with_column_report(layouts, staging_columns)
+        .withColumn("import_allowed", allowed)
+        .select("extract_id", F.inline("report"), "import_allowed")
+        .drop("data_type")
+    )
+
+
+def column_changes(layouts: DataFrame) -> DataFrame:
+    """Each column that was added, removed, retyped or moved since the previous extract of the same series."""
+    series, order = ["entity_code", "environment", "payroll_type"], ["extracted_at", "extract_id"]
+    changed = (
+        OrderedGroups.of(layouts, series, order)
+        .before("previous", MAX, F.struct(*order, "layout"))
+        .rows()
+        .where("layout <> previous.layout")
+    )
+    entries = (
+        changed.selectExpr(
+            "extract_id",
+            "previous.extract_id AS previous_extract_id",
+            "stack(2, 'old', previous.layout, 'new', layout) AS (side, entries)",
+        )
+        .selectExpr("extract_id", "previous_extract_id", "side", "posexplode(entries) AS (index, entry)")
+        .where("entry.column_name IS NOT NULL")
+    )
+    described = F.struct((F.col("index") + 1).alias("position"), "entry.data_type")
+    columns = entries.groupBy("extract_id", F.lower("entry.column_name").alias("column_name"), "previous_extract_id").agg(
+        *(F.min(F.when(F.col("side") == side, described)).alias(side) for side in ("old", "new"))
+    )
+    change = first_label(
+        {
+            "added": F.isnull("old"),
+            "removed": F.isnull("new"),
+            "retyped": ~F.equal_null("old.data_type", "new.data_type"),
+            "moved": F.col("old.position") != F.col("new.position"),
+        }
+    )
+    return (
+        columns.withColumn("change", change)
+        .where(F.isnotnull("change"))
+        .selectExpr(
+            "* EXCEPT (old, new)",
+            "old.data_type AS old_type",
+            "new.data_type AS new_type",
+            "old.position AS old_position",
+            "new.position AS new_position",
+        )
+    )
+
+
+def suggested_mappings(layouts: DataFrame, staging_columns: DataFrame, min_confidence: float = 0.5) -> DataFrame:
+    """For each missing staging column, the unexpected column of the same extract that is probably it, renamed.
+
+    The evidence is a similar name, the same type, the same position, and ``stands_in``: the share of all extracts
+    with that unexpected name in which that staging column is missing. A renamed column appears only where the
+    original doesn't, while a merely added one mostly appears beside it. A pair is suggested if each is the other's
+    best match, so no column is used twice.
+    """
+    missing = F.filter("report", lambda verdict: verdict.status == "missing")
+    unexpected = (
+        with_column_report(layouts, staging_columns)
+        .withColumn("missing", missing)
+        .select("extract_id", "entity_code", "missing", F.inline("report"))
+        .where("status = 'unexpected'")
+        .withColumn("spelling", F.lower(F.trim("column_name")))
+    )
+    # An extract can miss no more columns than the staging table has, so this multiplies rows by a small constant.
+    pairs = unexpected.withColumn("wanted", F.explode("missing")).withColumn("staging_column", F.col("wanted.column_name"))
+    seen = unexpected.groupBy("spelling").agg(F.count("*").alias("seen"))
+    stand_ins = lookup(pairs.groupBy("spelling", "staging_column").count(), seen, "spelling").selectExpr(
+        "spelling", "staging_column", "count / (seen + 1) AS stands_in"
+    )
+    scored = (
+        lookup(pairs, stand_ins, ["spelling", "staging_column"])
+        .withColumns(
+            {
+                "stands_in": F.zeroifnull("stands_in"),
+                "name_similarity": name_similarity(F.col("column_name"), F.col("staging_column")),
+                "same_type": F.equal_null("data_type", "wanted.data_type"),
+                "same_position": F.col("actual_position") == F.col("wanted.expected_position"),
+            }
+        )
+        .withColumn("confidence", sum(F.col(name).cast("double") * weight for name, weight in EVIDENCE_WEIGHTS.items()))
+        .where(F.col("confidence") >= min_confidence)
+    )
+
+    def best_for(column: str) -> Column:
+        preference = [F.desc("confidence"), "actual_position", "staging_column"]
+        return F.row_number().over(Window.partitionBy("extract_id", column).orderBy(*preference)) == 1
+
+    return (
+        scored.withColumn("mutual", best_for("staging_column") & best_for("actual_position"))
+        .where("mutual")
+        .select(
+            "extract_id",
+            "entity_code",
+            "staging_column",
+            F.col("column_name").alias("extract_column"),
+            "actual_position",
+            "same_type",
+            "same_position",
+            *(F.round(name, 3).alias(name) for name in ("name_similarity", "stands_in", "confidence")),
+        )
+    )
+
+
+def column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each previewed extract's columns with the staging table's, and say whether its import may run."""
+    return check_layouts(*read_tables(spark, data_dir, "extract_layouts", "staging_columns"))
+
+
+def layout_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace when each body's extract gained, lost, retyped or moved a column."""
+    return column_changes(*read_tables(spark, data_dir, "extract_layouts"))
+
+
+def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For blocked extracts, propose which unexpected column is a renamed staging column."""
+    return suggested_mappings(*read_tables(spark, data_dir, "extract_layouts", "staging_columns"))
