@@ -38,11 +38,5 @@ def highest_key(word: Column, bits: Column) -> Column:
     return F.when(bits != 0, F.shiftleft(word, 6) + (F.length(F.bin(bits)) - 1))
 
 
-def keys_in(word: Column, bits: Column) -> Column:
-    """The keys set in a word, as an ascending array."""
-    first = F.shiftleft(word, 6)
-    return F.filter(F.sequence(first, first + 63), lambda key: has_key(bits, key))
-
-
 def _shifted_to(key: Column, pattern: int) -> Column:
     return F.call_function("shiftleft", F.lit(pattern).cast("bigint"), key.bitwiseAND(63).cast("int"))

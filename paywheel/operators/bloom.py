@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paywheel.functions.bits import bit_of, has_key
 from paywheel.operators.joins import lookup
+from paywheel.operators.packing import pack, unpack
 
 # A block takes 72 bytes with its number, or 1.8 bytes per key, and mistakes about 0.3% of absent keys for present.
 KEYS_PER_BLOCK = 40
@@ -19,29 +20,33 @@ _WORDS = [f"word{index}" for index in range(8)]
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """A summary of the non-null keys of ``rows``: one row per used block, with the filter's size in ``n_blocks``."""
-    n_blocks = F.lit(rows.count() // KEYS_PER_BLOCK + 1).cast("bigint")
+    """A summary of the non-null integer keys of ``rows``: one row per used block, with the size in ``n_blocks``."""
+    value, n_blocks = F.col(key), F.lit(rows.count() // KEYS_PER_BLOCK + 1).cast("bigint")
+    # Packing and unpacking drops repeats with hardly any shuffle, so a hot key cannot crowd its block's task.
     return (
-        _located(rows.select(key), key, n_blocks)
+        unpack(pack(rows, value), key)
+        .select(key, _block(value, n_blocks))
+        # A task rarely holds two keys of one block, so bare keys are less to shuffle than partly filled blocks.
+        .repartition("block")
         .groupBy("block")
-        .agg(*(F.bit_or(bit_of(choice)).alias(word) for word, choice in _bit_choices().items()))
+        .agg(*(F.bit_or(bit_of(choice)).alias(word) for word, choice in _bit_choices(value).items()))
         .withColumn("n_blocks", n_blocks)
     )
 
 
 def certainly_absent(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key was surely not summarised. A few rows with absent keys are not returned."""
-    n_blocks = F.coalesce(summary.select("n_blocks").limit(1).scalar(), F.lit(1))
-    probed = lookup(_located(rows, key, n_blocks), summary.select("block", *_WORDS), "block")
-    maybe_present = reduce(and_, (has_key(F.col(word), choice) for word, choice in _bit_choices().items()))
-    return probed.where(~maybe_present).select(*rows.columns)
+    value, n_blocks = F.col(key), F.coalesce(summary.select("n_blocks").limit(1).scalar(), F.lit(1))
+    located = rows.where(F.isnotnull(key)).select("*", _block(value, n_blocks))
+    maybe_present = reduce(and_, (has_key(F.col(word), choice) for word, choice in _bit_choices(value).items()))
+    return lookup(located, summary.drop("n_blocks"), "block").where(~maybe_present).select(*rows.columns)
 
 
-def _located(rows: DataFrame, key: str, n_blocks: Column) -> DataFrame:
-    places = {"block": F.pmod(F.xxhash64(key), n_blocks), "_choices": F.xxhash64(F.lit("bits"), key)}
-    return rows.where(F.isnotnull(key)).withColumns(places)
+def _block(key: Column, n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(key.cast("bigint")), n_blocks).alias("block")
 
 
-def _bit_choices() -> dict[str, Column]:
+def _bit_choices(key: Column) -> dict[str, Column]:
     """For each word, a number whose lowest six bits pick the key's bit in it."""
-    return {word: F.shiftright("_choices", 6 * index) for index, word in enumerate(_WORDS)}
+    choices = F.xxhash64(F.lit("bits"), key.cast("bigint"))
+    return {word: F.shiftright(choices, 6 * index) for index, word in enumerate(_WORDS)}

@@ -46,7 +46,7 @@ def bind_by_position(rows: DataFrame, target: StructType) -> DataFrame:
     given, wanted = [_type_name(column) for column in rows.schema], [_type_name(column) for column in target]
     if given != wanted:
         raise ColumnMismatch(f"cannot bind ({', '.join(given)}) by position to ({', '.join(wanted)})")
-    return rows.toDF(*target.names)
+    return rows if rows.columns == target.names else rows.toDF(*target.names)
 
 
 def _type_name(column: StructField) -> str:

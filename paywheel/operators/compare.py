@@ -1,8 +1,10 @@
 """Compare whole rows. Text is compared exactly and null equals null."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Each 64-bit hash is cut into lanes so narrow that a sum over 2**42 rows still fits a bigint.
@@ -36,13 +38,26 @@ def fingerprints(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     Row hashes are added up, so order and file layout don't matter and, unlike with XOR, two copies don't cancel.
     The 126 bits guard against accidents, not against a forger.
     """
+    hashed, lanes = _with_hash_lanes(rows, rows.columns)
+    fingerprint = F.sha2(F.concat_ws(":", F.count("*"), *map(F.sum, lanes)), 256)
+    return hashed.groupBy(*by).agg(F.count("*").alias("n_rows"), fingerprint.alias("fingerprint"))
+
+
+def differing_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups whose ``fingerprints`` would differ between the sides, found without shuffling their rows."""
+    both = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
+    hashed, lanes = _with_hash_lanes(both, left.columns)
+    uneven = reduce(or_, (F.sum(F.col("_sign") * lane) != 0 for lane in lanes))
+    return hashed.groupBy(*by).agg(uneven.alias("_uneven")).where("_uneven").drop("_uneven")
+
+
+def _with_hash_lanes(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Column]]:
     # The hash function skips nulls, so their places are hashed too.
-    fields = [*rows.columns, *(F.isnull(column) for column in rows.columns)]
+    fields = [*columns, *map(F.isnull, columns)]
     hashes = {f"_hash{seed}": F.xxhash64(F.lit(seed), *fields) for seed in _HASH_SEEDS}
-    lane_sums = [
-        F.sum(F.shiftright(name, lane * _LANE_BITS).bitwiseAND(2**_LANE_BITS - 1))
+    lanes = [
+        F.shiftright(name, lane * _LANE_BITS).bitwiseAND(2**_LANE_BITS - 1)
         for name in hashes
         for lane in range(64 // _LANE_BITS)
     ]
-    fingerprint = F.sha2(F.concat_ws(":", F.count("*"), *lane_sums), 256)
-    return rows.withColumns(hashes).groupBy(*by).agg(F.count("*").alias("n_rows"), fingerprint.alias("fingerprint"))
+    return rows.withColumns(hashes), lanes

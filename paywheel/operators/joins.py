@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from paywheel.functions.bits import bit_of, has_key, word_of
+from paywheel.functions.bits import has_key, word_of
+from paywheel.operators.packing import pack
 
 _PRESENT = "_present"
 
@@ -40,7 +41,7 @@ def mark_present(
     packable = len(keys) == 1 and all(isinstance(df.schema[keys[0]].dataType, IntegralType) for df in (rows, others))
     if packable and not match_nulls:
         key = F.col(keys[0])
-        words = others.groupBy(word_of(key).alias("_word")).agg(F.bit_or(bit_of(key)).alias("_bits"))
+        words = pack(others, key).toDF("_word", "_bits")
         found = lookup(rows.withColumn("_word", word_of(key)), words, "_word")
         return found.withColumn(flag, has_key(F.col("_bits"), key)).drop("_word", "_bits")
     distinct_keys = others.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -6,9 +6,10 @@ The keys are packed into 64-bit words before the first shuffle, and only the wor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paywheel.functions.bits import below, bit_of, has_key, highest_key, keys_in, without, word_of
+from paywheel.functions.bits import below, bit_of, has_key, highest_key, without, word_of
 from paywheel.operators.joins import lookup
 from paywheel.operators.ordered import MAX, OrderedGroups
+from paywheel.operators.packing import unpack
 from paywheel.operators.relational import union_all
 
 
@@ -40,13 +41,12 @@ def sequence_gaps(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     value, own = F.col("key"), F.col("own")
     # Only keys that may follow a gap, and foreign keys that may lie in one, are unpacked again.
     of_interest = without(own, F.shiftleft(own, 1)).bitwiseOR(without(F.col("other"), own))
-    keys = (
-        _with_floor(_packed(rows, others, key), own)
-        .withColumn("key", F.explode(keys_in(F.col("word"), of_interest)))
-        .select("key", has_key(own, value).alias("is_own"), _nearest_below(value, own).alias("lower"))
+    words = _with_floor(_packed(rows, others, key), own).withColumn("bits", of_interest)
+    keys = unpack(words, "key").select(
+        "key", has_key(own, value).alias("is_own"), _nearest_below(value, own).alias("lower")
     )
     stretches = (
-        keys.where(F.isnotnull("lower") & (~F.col("is_own") | (F.col("lower") + 1 < value)))
+        keys.where("lower IS NOT NULL AND (NOT is_own OR lower + 1 < key)")
         .groupBy("lower")
         .agg(F.max(F.when(F.col("is_own"), value)).alias("upper"), F.count_if(~F.col("is_own")).alias("other_keys"))
     )

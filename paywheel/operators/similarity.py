@@ -13,21 +13,25 @@ def one_edit_pairs(rows: DataFrame, within: str, text: str) -> DataFrame:
     the length of a text, not by the size of the group.
     """
     value, place = F.col(text), F.col("place")
+    texts = rows.select(within, text).distinct().withColumn("id", F.xxhash64(within, text))
     variant = F.when(place == 0, value).otherwise(F.overlay(value, F.lit(""), place, 1))
     variants = (
-        rows.select(within, text)
-        .distinct()
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(value))))
-        .select(F.xxhash64(variant).alias("variant"), within, text, "place")
+        texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(value))))
+        .select(F.xxhash64(within, variant).alias("variant"), "id", "place")
         # Spark's size estimate overlooks the explosion and could choose to broadcast it.
         .hint("merge")
     )
-    left = variants.toDF("variant", within, "left_text", "left_place")
-    right = variants.toDF("variant", within, "right_text", "right_place")
+    candidates = (
+        variants.toDF("variant", "left_id", "left_place")
+        .join(variants.toDF("variant", "right_id", "right_place"), "variant")
+        .where("(left_place = right_place AND left_id < right_id) OR (left_place = 0 AND right_place > 0)")
+        .select("left_id", "right_id")
+        .distinct()
+    )
+    # Only hashes were shuffled, so the texts are fetched again and the few candidates confirmed.
     return (
-        left.join(right, ["variant", within])
-        .where("(left_place = right_place AND left_text < right_text) OR (left_place = 0 AND right_place > 0)")
+        candidates.join(texts.toDF(within, "left_text", "left_id"), "left_id")
+        .join(texts.toDF(within, "right_text", "right_id"), ["right_id", within])
         .where(F.levenshtein("left_text", "right_text", 1) == 1)
         .select(within, "left_text", "right_text")
-        .distinct()
     )

@@ -3,20 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paywheel.functions.bits import word_of
 from paywheel.functions.money import total, total_if
 from paywheel.functions.rules import first_label
-from paywheel.operators.compare import copies_per_side, fingerprints
-from paywheel.operators.joins import mark_present
+from paywheel.operators.compare import copies_per_side, differing_groups, fingerprints
+from paywheel.operators.joins import mark_present, semi_join
 from paywheel.schemas import EARNING_ID
+from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_table, read_tables, sandbox
 
 BODY_MONTH = ["entity_code", "period"]
 
 
 def disagreeing_ids(earnings: DataFrame, backup: DataFrame) -> DataFrame:
-    """Each id whose rows are not the same, equally often, on both sides, with the kind and size of the difference."""
+    """Each id whose rows are not the same, equally often, on both sides, with the kind and size of the difference.
+
+    Nearly all rows agree, so fingerprints of blocks of 64 ids come first, and only differing blocks are compared row
+    by row.
+    """
+    sides = [rows.withColumn("block", word_of(F.col(EARNING_ID))) for rows in (earnings, backup)]
+    suspects = materialize(differing_groups(*sides, ["block"]))
+    variants = copies_per_side(*(semi_join(rows, suspects, "block").drop("block") for rows in sides))
     in_source, in_backup = F.col("left_rows"), F.col("right_rows")
-    variants = copies_per_side(earnings, backup).where(F.isnotnull(EARNING_ID))
     ids = variants.groupBy(EARNING_ID).agg(
         F.sum(in_source).alias("source_rows"),
         F.sum(in_backup).alias("backup_rows"),

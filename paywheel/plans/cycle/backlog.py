@@ -6,9 +6,10 @@ from pyspark.sql import types as T
 
 from paywheel.plans.backup.incremental import back_up
 from paywheel.plans.cycle.monthly import TRIAL_CYCLE
-from paywheel.plans.imports.load import append_new_ids, reject_null_ids
+from paywheel.plans.imports.load import loadable_in_turn, reject_null_ids
 from paywheel.schemas import IMPORT_STEPS, MONTHLY, SUPPLEMENTARY, THIRTEENTH, struct_of
 from paywheel.sources.extracts import PRODUCTION, Extracts
+from paywheel.storage.scratch import materialize
 from paywheel.storage.table import WriteId
 from paywheel.storage.warehouse import Warehouse, sandbox
 
@@ -23,14 +24,16 @@ _AUDIT_SCHEMA = struct_of(
 def catch_up(warehouse: Warehouse, extracts: Extracts, run_id: str, environment: str = PRODUCTION) -> DataFrame:
     """Run one cycle for each month in the extract, oldest first, and return an audit with one row per month.
 
-    Calling it again with the same ``run_id`` resumes with the first unfinished write. Only the first backup compares
-    the whole tables; each later one reads just what the month before it loaded.
+    Calling it again with the same ``run_id`` resumes with the first unfinished write. However many months are
+    pending, the extract is compared with earnings once, and each backup after the first reads only what the month
+    before it loaded.
     """
     earnings, backup = warehouse.table("earnings"), warehouse.table("earnings_backup")
     audit = warehouse.table("catch_up_audit")
     feed = extracts.fetch_checked(environment, earnings.current().schema)
     reject_null_ids(feed, warehouse.table("import_rejects"))
     audit.create_if_missing(_AUDIT_SCHEMA)
+    loadable = materialize(loadable_in_turn(feed, earnings.read(), "period"))
 
     # One row per calendar month, with the known payroll types delivered for it.
     known_type = F.when(F.col("payroll_type").isin(*IMPORT_STEPS), F.col("payroll_type"))
@@ -42,8 +45,8 @@ def catch_up(warehouse: Warehouse, extracts: Extracts, run_id: str, environment:
         for payroll_type, column in _AUDIT_COLUMNS.items():
             counts[column] = 0
             if payroll_type in delivered:
-                extract = feed.where((F.col("period") == period) & (F.col("payroll_type") == payroll_type))
-                counts[column] = append_new_ids(extract, earnings, WriteId(f"{month}: {column}")).rows_affected
+                rows = loadable.where((F.col("period") == period) & (F.col("payroll_type") == payroll_type))
+                counts[column] = earnings.append(rows, WriteId(f"{month}: {column}")).rows_affected
         entry = earnings.read().agg(
             F.lit(run_id),
             F.lit(period),

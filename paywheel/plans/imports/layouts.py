@@ -1,5 +1,7 @@
 """Check the columns that extracts were previewed with, trace how they drifted, and suggest repairs."""
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,18 +9,21 @@ from paywheel.functions.rules import first_label
 from paywheel.functions.text import name_similarity
 from paywheel.operators.joins import lookup
 from paywheel.operators.ordered import MAX, OrderedGroups
+from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_tables
 
 # How much each kind of evidence counts towards a suggested mapping. The weights add up to 1.
 EVIDENCE_WEIGHTS = {"name_similarity": 0.35, "stands_in": 0.3, "same_type": 0.2, "same_position": 0.15}
 
+_VERDICTS = "array<struct<expected_position:int,actual_position:int,column_name:string,data_type:string,status:string>>"
+
 
-def with_column_report(layouts: DataFrame, staging_columns: DataFrame) -> DataFrame:
-    """Add ``report``: an array with a verdict on each staging column, then on each entry that matches none.
+def column_verdicts(layouts: DataFrame, staging_columns: DataFrame) -> DataFrame:
+    """For each extract, one row per staging column and one per entry that matches none, each with a ``status``.
 
-    The staging columns describe one table, so they fit in a single value, and every extract is judged in place.
+    ``on_staging`` repeats, as an array, the extract's verdicts on all staging columns. Those describe a single table,
+    so they become part of the plan, and every extract is judged in place without a shuffle.
     """
-    staging = staging_columns.agg(F.collect_list(F.struct("column_name", "position", "data_type"))).scalar()
 
     def verdict(expected: Column, actual: Column, name: Column, data_type: Column, status: Column) -> Column:
         return F.struct(
@@ -29,34 +34,35 @@ def with_column_report(layouts: DataFrame, staging_columns: DataFrame) -> DataFr
             status.alias("status"),
         )
 
-    def on_staging_column(column: Column) -> Column:
-        found = F.array_position("names", F.lower(column.column_name)).cast("int")
+    def on_staging_column(name: str, position: int, data_type: str) -> Column:
+        found = F.array_position("names", F.lower(F.lit(name))).cast("int")
         faults = {
             "missing": found == 0,
-            "type_mismatch": ~F.get("layout", found - 1).data_type.eqNullSafe(column.data_type),
-            "position_mismatch": found != column.position,
+            "type_mismatch": ~F.get("layout", found - 1).data_type.eqNullSafe(data_type),
+            "position_mismatch": found != position,
         }
-        return verdict(column.position, found, column.column_name, column.data_type, first_label(faults, "ok"))
+        return verdict(F.lit(position), found, F.lit(name), F.lit(data_type), first_label(faults, otherwise="ok"))
 
-    def on_entry(entry: Column, index: Column) -> Column:
-        unexpected = verdict(F.lit(0), index + 1, entry.column_name, entry.data_type, F.lit("unexpected"))
-        return F.when(~F.array_contains("matches.actual_position", index + 1), unexpected)
+    def on_unmatched_entry(position: Column) -> Column:
+        entry = F.get("layout", position - 1)
+        return verdict(F.lit(0), position, entry.column_name, entry.data_type, F.lit("unexpected"))
 
+    staging = staging_columns.select("column_name", "position", "data_type").collect()
+    unmatched = F.expr("array_except(sequence(0, size(layout)), array_append(on_staging.actual_position, 0))")
     return (
-        layouts.withColumns({"staging": staging, "names": F.transform("layout.column_name", lambda name: F.lower(name))})
-        .withColumn("matches", F.transform("staging", on_staging_column))
-        .select(*layouts.columns, F.concat("matches", F.array_compact(F.transform("layout", on_entry))).alias("report"))
+        layouts.withColumn("names", F.transform("layout.column_name", lambda name: F.lower(name)))
+        .withColumn("on_staging", F.array(*starmap(on_staging_column, staging)).cast(_VERDICTS))
+        # Under a plain inline Spark would compute the array once more, just to skip rows where it is empty.
+        .select("*", F.inline_outer(F.concat("on_staging", F.transform(unmatched, on_unmatched_entry))))
+        .where(F.isnotnull("status"))
     )
 
 
 def check_layouts(layouts: DataFrame, staging_columns: DataFrame) -> DataFrame:
-    """One row for each verdict of ``with_column_report``; an import is allowed if all of its verdicts are ``ok``."""
-    allowed = F.forall("report.status", lambda status: status == "ok")
-    return (
-        with_column_report(layouts, staging_columns)
-        .withColumn("import_allowed", allowed)
-        .select("extract_id", F.inline("report"), "import_allowed")
-        .drop("data_type")
+    """The ``column_verdicts``, with whether each extract may be imported: only if all of its verdicts are ``ok``."""
+    allowed = "size(layout) = size(on_staging) AND size(array_remove(on_staging.status, 'ok')) = 0"
+    return column_verdicts(layouts, staging_columns).selectExpr(
+        "extract_id", "expected_position", "actual_position", "column_name", "status", f"{allowed} AS import_allowed"
     )
 
 
@@ -111,16 +117,15 @@ def suggested_mappings(layouts: DataFrame, staging_columns: DataFrame, min_confi
     original doesn't, while a merely added one mostly appears beside it. A pair is suggested if each is the other's
     best match, so no column is used twice.
     """
-    missing = F.filter("report", lambda verdict: verdict.status == "missing")
-    unexpected = (
-        with_column_report(layouts, staging_columns)
-        .withColumn("missing", missing)
-        .select("extract_id", "entity_code", "missing", F.inline("report"))
+    missing = F.filter("on_staging", lambda verdict: verdict.status == "missing").alias("missing")
+    unexpected = materialize(
+        column_verdicts(layouts, staging_columns)
         .where("status = 'unexpected'")
+        .select("extract_id", "entity_code", "actual_position", "column_name", "data_type", missing)
         .withColumn("spelling", F.lower(F.trim("column_name")))
     )
     # An extract can miss no more columns than the staging table has, so this multiplies rows by a small constant.
-    pairs = unexpected.withColumn("wanted", F.explode("missing")).withColumn("staging_column", F.col("wanted.column_name"))
+    pairs = unexpected.withColumn("wanted", F.explode("missing")).selectExpr("*", "wanted.column_name AS staging_column")
     seen = unexpected.groupBy("spelling").agg(F.count("*").alias("seen"))
     stand_ins = lookup(pairs.groupBy("spelling", "staging_column").count(), seen, "spelling").selectExpr(
         "spelling", "staging_column", "count / (seen + 1) AS stands_in"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paywheel.functions.money import total
 from paywheel.operators.columns import require_same_columns
-from paywheel.operators.joins import from_lowest_key, mark_present
+from paywheel.operators.joins import from_lowest_key, lookup, mark_present
 from paywheel.operators.relational import union_all
 from paywheel.plans.quarantine import set_aside
 from paywheel.schemas import EARNING_ID, MONTHLY, PAYROLL_TYPES, SUPPLEMENTARY, THIRTEENTH
@@ -19,6 +19,19 @@ def mark_known(rows: DataFrame, earnings: DataFrame) -> DataFrame:
     return mark_present(rows, from_lowest_key(earnings, rows, EARNING_ID), EARNING_ID, "known")
 
 
+def loadable_in_turn(feed: DataFrame, earnings: DataFrame, *earlier_first: str) -> DataFrame:
+    """The rows of ``feed`` that a whole series of imports would append, found with one look at ``earnings``.
+
+    The series runs through the values of the columns ``earlier_first``, and within each through the payroll types.
+    A new id is loaded by the first import that meets it, and skipped by all later ones.
+    """
+    usable = feed.where(F.isnotnull(EARNING_ID) & F.col("payroll_type").isin(*PAYROLL_TYPES))
+    turn = F.struct(*earlier_first, F.array_position(F.lit(list(PAYROLL_TYPES)), F.col("payroll_type")).alias("step"))
+    first_turns = usable.groupBy(EARNING_ID).agg(F.min(turn).alias("first_turn"))
+    judged = lookup(mark_known(usable, earnings).where("NOT known"), first_turns, EARNING_ID)
+    return judged.where(turn <= F.col("first_turn")).select(*feed.columns)
+
+
 def reject_null_ids(extract: DataFrame, rejects: Table) -> Version:
     """Set aside the rows without an id. They can't be loaded, as nothing would stop them from loading again."""
     return set_aside(rejects, extract.where(F.isnull(EARNING_ID)).withColumn("reason", F.lit("null_id")))

@@ -1,9 +1,9 @@
 """Statistics from mergeable sketches, whose size does not depend on the size of a body."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paywheel.operators.relational import union_all
+from paywheel.functions.periods import month_number
 from paywheel.schemas import MONTHLY
 from paywheel.storage.table import Table, Version, WriteId
 from paywheel.storage.warehouse import read_table, sandbox
@@ -35,18 +35,19 @@ def extend_payee_summaries(summaries: Table, loaded: DataFrame, write_id: WriteI
         F.count("*").alias("n_rows"), F.theta_sketch_agg(payee, SKETCH_LG_ENTRIES).alias("sketch")
     )
     if stored := summaries.latest():
-        months = union_all([summaries.read(stored), months]).groupBy("entity_code", "period").agg(*_merged())
+        both = months.unionByName(summaries.read(stored)).groupBy("entity_code", "period")
+        months = both.agg(F.sum("n_rows").alias("n_rows"), _united_sketches().alias("sketch"))
     return summaries.replace(months, write_id)
 
 
 def trailing_payees(summaries: DataFrame, months: int = 12) -> DataFrame:
     """For each summarised body and month, the rows and the estimated distinct payees of the last ``months`` months."""
-    return (
-        summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .groupBy("entity_code", F.add_months("period", "age").alias("period"))
-        .agg(*_merged(), F.min("age").alias("youngest"))
-        .where("youngest = 0")
-        .select("entity_code", "period", "n_rows", F.theta_sketch_estimate("sketch").alias("payees"))
+    trailing = Window.partitionBy("entity_code").orderBy(month_number("period")).rangeBetween(1 - months, 0)
+    return summaries.select(
+        "entity_code",
+        "period",
+        F.sum("n_rows").over(trailing).alias("n_rows"),
+        F.theta_sketch_estimate(_united_sketches().over(trailing)).alias("payees"),
     )
 
 
@@ -62,5 +63,5 @@ def approx_distinct_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing_payees(summaries.read())
 
 
-def _merged() -> list[Column]:
-    return [F.sum("n_rows").alias("n_rows"), F.theta_union_agg("sketch", SKETCH_LG_ENTRIES).alias("sketch")]
+def _united_sketches() -> Column:
+    return F.theta_union_agg("sketch", SKETCH_LG_ENTRIES)

@@ -4,21 +4,49 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paywheel.functions.money import TOTAL_TYPE, total, total_if
-from paywheel.functions.periods import latest_period
+from paywheel.functions.periods import latest_period, month_number, period_of
 from paywheel.operators.joins import semi_join
-from paywheel.operators.relational import union_all
+from paywheel.operators.packing import pack, unpack
+from paywheel.operators.relational import labelled_union, union_all
 from paywheel.schemas import MONTHLY
+from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_tables
 
+_LEVELS = {
+    "type": ["entity_code", "month", "payroll_type"],
+    "period": ["entity_code", "month"],
+    "entity": ["entity_code"],
+    "all": [],
+}
+
 
 def totals_by_level(earnings: DataFrame) -> DataFrame:
-    """Rows, distinct payees and amount per body, month and type, with subtotals and a grand total."""
-    columns = ["entity_code", "period", "payroll_type"]
-    measures = [F.count("*").alias("n_rows"), F.count_distinct("registration").alias("payees"), total().alias("total_amount")]
-    level = F.get(F.lit(["type", "period", "entity"]), F.bit_count(F.grouping_id())).alias("level")
-    subtotals = earnings.groupingSets([columns, columns[:2], columns[:1]], *columns).agg(level, *measures)
-    grand_total = earnings.agg(F.lit("all").alias("level"), *measures)
-    return union_all([subtotals, grand_total]).select("level", *columns, "n_rows", "payees", "total_amount")
+    """Rows, distinct payees and amount per body, month and type, with subtotals and a grand total.
+
+    Distinct counts don't add up across levels, and a rollup would shuffle every row once for each level. Instead the
+    months of each payee are packed into bits in one shuffle, and all levels are counted from that small result.
+    """
+    rows = earnings.withColumn("month", month_number("period"))
+    sums = rows.groupBy(*_LEVELS["type"]).agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount"))
+    payee = ["entity_code", "payroll_type", "registration"]
+    months_paid = materialize(pack(rows.where(F.isnotnull("registration")), F.col("month"), by=payee))
+
+    def level(columns: list[str]) -> DataFrame:
+        if "month" in columns:
+            others = [column for column in columns if column != "month"]
+            words = months_paid.groupBy(*others, "registration", "word").agg(F.bit_or("bits").alias("bits"))
+            payees = unpack(words, "month")
+        else:
+            payees = months_paid.select(*columns, "registration").distinct()
+        counted = union_all([sums, payees.groupBy(*columns).agg(F.count("*").alias("payees"))])
+        counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "payees")]
+        return counted.groupBy(*columns).agg(*counts, total().alias("total_amount"))
+
+    return (
+        labelled_union("level", {name: level(columns) for name, columns in _LEVELS.items()})
+        .withColumn("period", period_of(F.col("month")))
+        .select("level", "entity_code", "period", "payroll_type", "n_rows", "payees", "total_amount")
+    )
 
 
 def month_to_month(earnings: DataFrame) -> DataFrame:

@@ -7,14 +7,22 @@ from paywheel.functions.money import TOTAL_TYPE, total
 from paywheel.operators.joins import lookup
 from paywheel.plans.register.records import separations
 from paywheel.schemas import EARNING_ID, MONTHLY
+from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_tables
 
 
 def repeated_payments(earnings: DataFrame) -> DataFrame:
-    """Payments that agree in everything but their id, with the amount paid beyond the first."""
+    """Payments that agree in everything but their id, with the amount paid beyond the first.
+
+    A first pass over hashes finds the few payments with more than one id, and only those have their ids counted.
+    """
+    payment = ["entity_code", "registration", "period", "payroll_type", "amount"]
+    rows = earnings.where("earning_id IS NOT NULL AND registration IS NOT NULL AND amount > 0")
+    rows = rows.withColumn("digest", F.xxhash64(*payment))
+    digests = rows.groupBy("digest").agg((F.min(EARNING_ID) < F.max(EARNING_ID)).alias("several_ids"))
     return (
-        earnings.where("earning_id IS NOT NULL AND registration IS NOT NULL AND amount > 0")
-        .groupBy("entity_code", "registration", "period", "payroll_type", "amount")
+        lookup(rows, materialize(digests.where("several_ids")), "digest", "left_semi")
+        .groupBy(*payment)
         .agg(
             F.count_distinct(EARNING_ID).alias("n_ids"),
             F.min(EARNING_ID).alias("first_id"),
@@ -42,12 +50,18 @@ def pay_after_separation(earnings: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def pay_from_several_bodies(earnings: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each person and month with monthly pay from at least two bodies."""
-    persons = (
-        employees.where(F.isnotnull("person_code")).groupBy("registration").agg(F.min("person_code").alias("person_code"))
-    )
+    """Each person and month with monthly pay from at least two bodies.
+
+    Few people have ever been paid by two bodies, so they are found first, and only their rows are counted by month.
+    """
+    monthly = earnings.where(F.col("payroll_type") == MONTHLY)
+    coded = employees.where(F.isnotnull("person_code"))
+    persons = coded.groupBy("registration").agg(F.min("person_code").alias("person_code"))
+    posts = lookup(monthly.select("registration", "entity_code").distinct(), persons, "registration", "inner")
+    payers = posts.groupBy("person_code").agg((F.min("entity_code") < F.max("entity_code")).alias("several"))
+    suspects = materialize(lookup(persons, payers.where("several"), "person_code", "left_semi"))
     return (
-        lookup(earnings.where(F.col("payroll_type") == MONTHLY), persons, "registration", "inner")
+        lookup(monthly, suspects, "registration", "inner")
         .groupBy("person_code", "period")
         .agg(
             F.count_distinct("entity_code").alias("n_bodies"),

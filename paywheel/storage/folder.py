@@ -21,6 +21,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._fs.exists(self._path(name))
+
     def make(self) -> None:
         """Create the folder if it is not there."""
         self._fs.mkdirs(self._path())
@@ -45,7 +49,7 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Move an entry to a name that is still free. Both names are relative to this folder."""
-        if self._fs.exists(self._path(new_name)):
+        if self.has(new_name):
             raise FileExistsError(f"{self.location}/{new_name}")
         if not self._fs.rename(self._path(name), self._path(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.location}")

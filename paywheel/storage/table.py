@@ -75,11 +75,25 @@ class Table:
         self.spark = spark
         self._versions = Folder(spark, f"{location}/_versions")
         self.location = self._versions.location.removesuffix("/_versions")
+        self._last_seen: Version | None = None
 
     def latest(self) -> Version | None:
         """The version in force, or ``None`` if nothing has been written yet."""
-        names = self._versions.names()
-        return Version.from_json(self._versions.read_text(names[-1])) if names else None
+        # Version numbers have no gaps, so doubling steps from the last one seen find the end without a listing.
+        number, step = self._last_seen.number if self._last_seen else 0, 1
+        while step:
+            if self._versions.has(_file_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = self.version(number) if number else None
+        return self._last_seen
+
+    def version(self, number: int) -> Version:
+        """An earlier version or the current one; the first is number 1."""
+        if self._last_seen and self._last_seen.number == number:
+            return self._last_seen
+        return Version.from_json(self._versions.read_text(_file_name(number)))
 
     def current(self) -> Version:
         """The version in force; the table must exist."""
@@ -89,7 +103,7 @@ class Table:
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
-        return [Version.from_json(self._versions.read_text(name)) for name in self._versions.names()]
+        return [self.version(number + 1) for number in range(self.current().number)]
 
     def find(self, write_id: WriteId | None) -> Version | None:
         """The writer's last version if ``write_id`` has already taken effect, else ``None``."""
@@ -97,9 +111,7 @@ class Table:
         if not latest or write_id.writer not in latest.writers:
             return None
         sequence, number = latest.writers[write_id.writer]
-        if sequence < write_id.sequence:
-            return None
-        return Version.from_json(self._versions.read_text(_file_name(number)))
+        return self.version(number) if sequence >= write_id.sequence else None
 
     def read(self, version: Version | None = None, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of a version (by default the current one), or of some of its parts. Later writes don't show."""
@@ -187,7 +199,9 @@ class Table:
         written = [part.location for part in parts if not part.adopted]
         if written or not scans:
             scans.append(reader.parquet(*written))
-        return union_all(scan.select(*schema.names, *extra_columns) for scan in scans)
+        # Spark puts the partition columns of an adopted folder last.
+        columns = [*schema.names, *extra_columns]
+        return union_all(scan if scan.columns == columns else scan.select(*columns) for scan in scans)
 
     def _base_for(self, rows: DataFrame, partition_by: str | None) -> Version:
         stored = rows.drop(partition_by) if partition_by else rows
@@ -218,6 +232,7 @@ class Table:
             writers[write_id.writer] = [write_id.sequence, number]
         version = Version(number, base.schema, (*kept, *added), tuple(added), facts or {}, writers)
         self._versions.create_text(_file_name(number), version.to_json())
+        self._last_seen = version
         log.info("%s: version %d, %d rows affected", self.location, number, version.rows_affected)
         return version
 

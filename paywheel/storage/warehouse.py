@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paywheel.schemas import SCHEMAS
+from paywheel.storage.folder import Folder
 from paywheel.storage.scratch import new_location
 from paywheel.storage.table import Part, Table, Version
 
@@ -17,6 +18,11 @@ class Warehouse:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def names(self) -> list[str]:
+        """The names of the tables that are there."""
+        entries = Folder(self.spark, self.root).names()
+        return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+
     def table(self, name: str) -> Table:
         """The versioned table of that name, which need not exist yet."""
         return Table(self.spark, self.location(name))
