@@ -9,19 +9,28 @@ from paywheel.storage.table import Table, Version, WriteId
 from paywheel.storage.warehouse import read_table, sandbox
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# The rank of an estimated quantile is off by at most the group's rows divided by this.
-QUANTILE_ACCURACY = 2_000
-# A sketch keeps the 2**13 smallest hashes (64 KiB): exact up to that many payees, with an error near 1.1% beyond.
+# Size of a KLL sketch: exact up to this many payments, and off by about 0.07% of the ranks at most beyond.
+QUANTILE_SKETCH_SIZE = 4096
+# A theta sketch keeps the 2**13 smallest hashes (64 KiB): exact up to that many payees, about 1.1% off beyond.
 SKETCH_LG_ENTRIES = 13
 
 
 def pay_quantiles(earnings: DataFrame) -> DataFrame:
-    """Estimated quantiles of the monthly payments of each body and year. Each is an amount that was really paid."""
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    """Estimated quantiles of the monthly payments of each body and year.
+
+    The sketch holds whole cents, not floating-point numbers, so each estimate is an amount that was really paid.
+    """
+    cents = (F.col("amount") * 100).cast("bigint")
+    estimates = F.kll_sketch_get_quantile_bigint(
+        F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE), F.lit(list(QUANTILES.values()))
+    )
+    amount_type = earnings.schema["amount"].dataType
     return (
         earnings.where((F.col("payroll_type") == MONTHLY) & F.isnotnull("amount"))
         .groupBy("entity_code", F.year("period").alias("pay_year"))
-        .agg(F.count("*").alias("n_rows"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("n_rows"), estimates.cast("array<decimal(20,0)>").alias("cents"))
+        .withColumns({name: (F.get("cents", at) / 100).cast(amount_type) for at, name in enumerate(QUANTILES)})
+        .drop("cents")
     )
 
 

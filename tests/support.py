@@ -1,23 +1,28 @@
 """Small rows to test with, and ways to compare results. All people, addresses and amounts here are made up."""
 
+import json
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paywheel.schemas import SCHEMAS
+from paywheel.storage.folder import Folder
 
 OCTOBER, NOVEMBER, DECEMBER = (date(2024, month, 1) for month in (10, 11, 12))
+_CRASH = "crash staged by the test"
 
 
 class Payment(NamedTuple):
@@ -88,10 +93,14 @@ def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert Counter(_tuples(actual)) == Counter(_tuples(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
-    """The plan that adaptive execution ended up with."""
+    """The plan that adaptive execution ends up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(rows)
 
 
 @contextmanager
@@ -109,5 +118,29 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def run_with_a_crash_after_each_write(monkeypatch: pytest.MonkeyPatch, job: Callable[[], Any]) -> Any:
+    """Start ``job`` again and again, failing it each time that a table has taken new rows, until it gets through."""
+    create_text, crashes = Folder.create_text, []
+
+    def create_and_crash(folder: Folder, name: str, text: str) -> None:
+        create_text(folder, name, text)
+        if name.endswith(".json") and json.loads(text)["added"]:
+            crashes.append(name)
+            raise RuntimeError(_CRASH)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Folder, "create_text", create_and_crash)
+        while len(crashes) < 40:
+            try:
+                result = job()
+            except (RuntimeError, StreamingQueryException) as failure:
+                if _CRASH not in str(failure):
+                    raise
+            else:
+                assert crashes, "the job wrote nothing"
+                return result
+    raise AssertionError("the job keeps writing and never finishes")
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(values.to_pylist() for values in table.columns)))

@@ -1,11 +1,13 @@
 """Each job that has a ``.sql`` file returns exactly what DuckDB computes from it."""
 
+import re
+
 import pytest
 
 from paywheel import jobs
 from paywheel.equivalent_sql import equivalent_sql
 from tests.messy_tables import messy_tables
-from tests.support import assert_equals_sql, write_tables
+from tests.support import assert_equals_sql, physical_plan, write_tables
 
 STATEMENTS = equivalent_sql()
 
@@ -19,4 +21,6 @@ def data_dir(request, medium_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_equals_its_statement(spark, data_dir, name):
-    assert_equals_sql(getattr(jobs, name)(spark, data_dir), data_dir, STATEMENTS[name])
+    result = getattr(jobs, name)(spark, data_dir)
+    assert_equals_sql(result, data_dir, STATEMENTS[name])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", physical_plan(result))
