@@ -17,6 +17,7 @@ from paywheel.plans.basics.statements import (
 )
 from paywheel.plans.cycle.backlog import catch_up_cycles
 from paywheel.plans.cycle.monthly import payroll_cycle, payroll_cycle_year_end
+from paywheel.plans.cycle.preview import payroll_cycle_preview
 from paywheel.plans.cycle.restart import payroll_cycle_restart
 from paywheel.plans.imports.corrections import merge_feed_corrections
 from paywheel.plans.imports.environments import environment_diff, payroll_extract
@@ -25,7 +26,7 @@ from paywheel.plans.imports.load import acceptance_rehearsal, import_monthly, im
 from paywheel.plans.imports.text_exports import align_drifted_files, import_extract_files
 from paywheel.plans.imports.validation import feed_pay_outliers, feed_validation, import_preview
 from paywheel.plans.models.anomalies import feed_anomaly_scores
-from paywheel.plans.models.forecast import payroll_forecast
+from paywheel.plans.models.forecast import delivery_check, payroll_forecast
 from paywheel.plans.models.peer_pay import peer_pay_model
 from paywheel.plans.models.separation import separation_risk
 from paywheel.plans.portal.estimates import approx_distinct_payees, approx_pay_quantiles
@@ -35,6 +36,7 @@ from paywheel.plans.quality.keys import dedupe_earnings, key_constraint_profile,
 from paywheel.plans.quality.missing_pay import active_unpaid, payment_gaps, thirteenth_coverage
 from paywheel.plans.quality.overpayments import double_payments, multiple_posts, paid_after_termination
 from paywheel.plans.quality.sampling import audit_sample
+from paywheel.plans.register.careers import career_earnings
 from paywheel.plans.register.headcount import monthly_headcount
 from paywheel.plans.register.identity import duplicate_employee_candidates, person_clusters, registration_chains
 from paywheel.plans.register.status import separation_history, status_conflicts
@@ -45,6 +47,7 @@ from paywheel.plans.register.terminations import (
     termination_changes,
 )
 from paywheel.plans.roster.contacts import contact_roster, missing_payroll_notices, roster_changes
+from paywheel.plans.roster.problems import roster_line_problems
 from paywheel.plans.runlog.counts import rows_affected_history, run_count_reconciliation
 from paywheel.plans.runlog.order import run_order_audit
 from paywheel.streaming.loads import stream_backup, stream_import, stream_terminations
@@ -54,6 +57,7 @@ __all__ = [
     "catch_up_cycles",
     "payroll_cycle",
     "payroll_cycle_year_end",
+    "payroll_cycle_preview",
     "payroll_cycle_restart",
     "backup_reconciliation",
     "backup_coverage",
@@ -81,6 +85,7 @@ __all__ = [
     "feed_validation",
     "import_preview",
     "feed_pay_outliers",
+    "career_earnings",
     "monthly_headcount",
     "registration_chains",
     "person_clusters",
@@ -94,6 +99,7 @@ __all__ = [
     "contact_roster",
     "roster_changes",
     "missing_payroll_notices",
+    "roster_line_problems",
     "rows_affected_history",
     "run_count_reconciliation",
     "run_order_audit",
@@ -114,6 +120,7 @@ __all__ = [
     "payroll_bridge",
     "top_earners",
     "feed_anomaly_scores",
+    "delivery_check",
     "payroll_forecast",
     "peer_pay_model",
     "separation_risk",

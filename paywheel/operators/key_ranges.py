@@ -21,7 +21,7 @@ def missing_ranges(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     value = F.col("key")
     shared, missing = F.col("own").bitwiseAND(F.col("other")), without(F.col("own"), F.col("other"))
     words = _with_floor(_packed(rows, others, key), shared).where(missing != 0)
-    keys = rows.select(F.col(key).alias("key"), word_of(F.col(key)).alias("word"))
+    keys = rows.groupBy(F.col(key).alias("key")).count().withColumn("word", word_of(value))
     return (
         lookup(keys, words, "word", "inner")
         .where(has_key(missing, value))
@@ -29,8 +29,8 @@ def missing_ranges(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
         .agg(
             F.min(value).alias("first_key"),
             F.max(value).alias("last_key"),
-            F.count_distinct(value).alias("n_keys"),
-            F.count("*").alias("n_rows"),
+            F.count("*").alias("n_keys"),
+            F.sum("count").alias("n_rows"),
         )
         .drop("run")
     )

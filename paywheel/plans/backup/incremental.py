@@ -43,7 +43,10 @@ def back_up(
     compared = set(saved.facts.get("compared_parts", ()))
     unseen = source.read(current, [part for part in current.parts if part.location not in compared])
     pending = not_in(unseen, backup.read(saved), key)
-    return backup.append(pending, write_id, compared_parts=[part.location for part in current.parts], **facts)
+    version = backup.append(pending, write_id, compared_parts=[part.location for part in current.parts], **facts)
+    if not version.rows_affected and not backup.read(saved).where(F.isnull(key)).isEmpty():
+        log.warning("%s holds a null %s, which keeps every row from being copied", backup.location, key)
+    return version
 
 
 def backup_lag(spark: SparkSession, data_dir: str) -> DataFrame:

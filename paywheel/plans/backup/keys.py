@@ -11,8 +11,7 @@ from paywheel.storage.warehouse import read_tables, sandbox
 
 def probe_summary(earnings: DataFrame, summary: DataFrame) -> DataFrame:
     """The ids that a Bloom filter of the backup's ids rules out, each with its number of rows."""
-    absent = certainly_absent(earnings.select(EARNING_ID), summary, EARNING_ID)
-    return absent.groupBy(EARNING_ID).agg(F.count("*").alias("n_rows"))
+    return certainly_absent(earnings.groupBy(EARNING_ID).agg(F.count("*").alias("n_rows")), summary, EARNING_ID)
 
 
 def missing_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

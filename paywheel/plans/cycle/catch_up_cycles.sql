@@ -15,7 +15,8 @@ months AS (
     GROUP BY period
 ),
 cycles AS (
-    SELECT *, coalesce(lag(if((FROM blocked), 0, n)) OVER (ORDER BY period), (SELECT count(*) FROM pending)) AS backed_up
+    SELECT *,
+           coalesce(lag(if((FROM blocked), 0, n)) OVER (ORDER BY period), (SELECT count(*) FROM pending)) AS backed_up
     FROM months
 )
 SELECT period, backed_up, monthly_rows, supplementary_rows, thirteenth_rows,

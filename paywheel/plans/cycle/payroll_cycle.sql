@@ -2,7 +2,9 @@ WITH pending AS (FROM earnings WHERE earning_id NOT IN (SELECT earning_id FROM e
 after_backup AS (FROM earnings_backup UNION ALL FROM pending),
 monthly AS (FROM payroll_feed ANTI JOIN earnings USING (earning_id) WHERE payroll_type = 0 AND earning_id IS NOT NULL),
 after_monthly AS (FROM earnings UNION ALL FROM monthly),
-extra AS (FROM payroll_feed ANTI JOIN after_monthly USING (earning_id) WHERE payroll_type = 2 AND earning_id IS NOT NULL),
+extra AS (
+    FROM payroll_feed ANTI JOIN after_monthly USING (earning_id) WHERE payroll_type = 2 AND earning_id IS NOT NULL
+),
 after_extra AS (FROM after_monthly UNION ALL FROM extra),
 synced AS (
     SELECT e.active = 1 AND s.registration IS NOT NULL AS matched, if(matched, s.latest, e.termination_date) AS ended

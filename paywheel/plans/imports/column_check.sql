@@ -3,7 +3,8 @@ WITH entries AS (
     FROM extract_layouts
 ),
 actual AS (
-    SELECT *, if(place = min(place) OVER (PARTITION BY extract_id, lower(column_name)), lower(column_name), NULL) AS name
+    SELECT *,
+           if(place = min(place) OVER (PARTITION BY extract_id, lower(column_name)), lower(column_name), NULL) AS name
     FROM entries
 ),
 expected AS (

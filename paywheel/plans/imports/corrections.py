@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from paywheel.functions.rules import first_label
 from paywheel.operators.columns import require_same_columns
 from paywheel.operators.compare import one_row_per_key
-from paywheel.operators.joins import anti_join, from_lowest_key, lookup, mark_present, semi_join
+from paywheel.operators.joins import anti_join, lookup, mark_present
+from paywheel.plans.imports.load import stored_rows_of
 from paywheel.plans.quarantine import set_aside
 from paywheel.schemas import EARNING_ID, PAYROLL_TYPES
 from paywheel.sources.extracts import PRODUCTION, Extracts
@@ -31,7 +32,7 @@ def merge_corrections(feed: DataFrame, earnings: Table, quarantine: Table) -> di
     feed = feed.toDF(*stored.columns)
     known_type = F.col("payroll_type").isin(*PAYROLL_TYPES)
     candidates = one_row_per_key(feed.where(known_type & F.isnotnull(EARNING_ID)), EARNING_ID)
-    with staged(_with_effect(candidates, semi_join(from_lowest_key(stored, feed, EARNING_ID), feed, EARNING_ID))) as ids:
+    with staged(_with_effect(candidates, stored_rows_of(feed, stored))) as ids:
         effect = F.col("effect")
         reason = first_label(
             {"null_id": F.isnull(EARNING_ID), "unknown_type": ~known_type, "disputed_id": F.col("disputed")}

@@ -82,10 +82,11 @@ def column_changes(layouts: DataFrame) -> DataFrame:
             "stack(2, 'old', previous.layout, 'new', layout) AS (side, entries)",
         )
         .selectExpr("extract_id", "previous_extract_id", "side", "posexplode(entries) AS (index, entry)")
-        .where("entry.column_name IS NOT NULL")
+        .withColumn("column_name", F.lower("entry.column_name"))
+        .where(F.isnotnull("column_name"))
     )
     described = F.struct((F.col("index") + 1).alias("position"), "entry.data_type")
-    columns = entries.groupBy("extract_id", F.lower("entry.column_name").alias("column_name"), "previous_extract_id").agg(
+    columns = entries.groupBy("extract_id", "column_name", "previous_extract_id").agg(
         *(F.min(F.when(F.col("side") == side, described)).alias(side) for side in ("old", "new"))
     )
     change = first_label(
@@ -125,7 +126,8 @@ def suggested_mappings(layouts: DataFrame, staging_columns: DataFrame, min_confi
         .withColumn("spelling", F.lower(F.trim("column_name")))
     )
     # An extract can miss no more columns than the staging table has, so this multiplies rows by a small constant.
-    pairs = unexpected.withColumn("wanted", F.explode("missing")).selectExpr("*", "wanted.column_name AS staging_column")
+    pairs = unexpected.withColumn("wanted", F.explode("missing"))
+    pairs = pairs.withColumn("staging_column", F.col("wanted.column_name"))
     seen = unexpected.groupBy("spelling").agg(F.count("*").alias("seen"))
     stand_ins = lookup(pairs.groupBy("spelling", "staging_column").count(), seen, "spelling").selectExpr(
         "spelling", "staging_column", "count / (seen + 1) AS stands_in"

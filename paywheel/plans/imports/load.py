@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paywheel.functions.money import total
 from paywheel.operators.columns import require_same_columns
-from paywheel.operators.joins import from_lowest_key, lookup, mark_present
+from paywheel.operators.joins import from_lowest_key, lookup, mark_present, semi_join
 from paywheel.operators.relational import union_all
 from paywheel.plans.quarantine import set_aside
 from paywheel.schemas import EARNING_ID, MONTHLY, PAYROLL_TYPES, SUPPLEMENTARY, THIRTEENTH
@@ -19,6 +19,11 @@ def mark_known(rows: DataFrame, earnings: DataFrame) -> DataFrame:
     return mark_present(rows, from_lowest_key(earnings, rows, EARNING_ID), EARNING_ID, "known")
 
 
+def stored_rows_of(feed: DataFrame, earnings: DataFrame) -> DataFrame:
+    """The rows of ``earnings`` whose id ``feed`` delivers again."""
+    return semi_join(from_lowest_key(earnings, feed, EARNING_ID), feed, EARNING_ID)
+
+
 def loadable_in_turn(feed: DataFrame, earnings: DataFrame, *earlier_first: str) -> DataFrame:
     """The rows of ``feed`` that a whole series of imports would append, found with one look at ``earnings``.
 

@@ -1,4 +1,4 @@
-"""Judge the rows of an extract before anything is loaded."""
+"""Check the rows of an extract before anything is loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from paywheel.functions.money import total, total_if
 from paywheel.functions.periods import latest_period
 from paywheel.functions.rules import first_label, joined_labels
-from paywheel.operators.joins import from_lowest_key, mark_present, semi_join
+from paywheel.operators.joins import mark_present
+from paywheel.plans.imports.load import stored_rows_of
 from paywheel.schemas import EARNING_ID, MONTHLY, PAYROLL_TYPES
 from paywheel.storage.scratch import staged
 from paywheel.storage.table import Table
@@ -39,7 +40,7 @@ def split_feed(feed: DataFrame, employees: DataFrame, accepted: Table, quarantin
 
 def classify_feed(feed: DataFrame, earnings: DataFrame) -> DataFrame:
     """Per body and type, the feed rows without an id, with a new id, sent again, and sent again with a change."""
-    resent = semi_join(from_lowest_key(earnings, feed, EARNING_ID), feed, EARNING_ID)
+    resent = stored_rows_of(feed, earnings)
     rows = mark_present(feed, resent, feed.columns, "identical", match_nulls=True)
     rows = mark_present(rows, resent, EARNING_ID, "known")
     new = F.isnotnull(EARNING_ID) & ~F.col("known")

@@ -21,6 +21,8 @@ from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_tables
 
 HISTORY_MONTHS = 12
+# The first month is often paid in part, so fewer payments than this say little about usual pay.
+MIN_OWN_PAYMENTS = 3
 # A trait is given as a reason if its value is about twenty times rarer than the commonest, or more.
 NOTABLE_SURPRISE = 3.0
 
@@ -53,16 +55,17 @@ def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payee_profiles(recent: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each employee's record, with the median of their own monthly pay or, without any, of that for their job."""
+    """Each employee's record, with the median of their own monthly pay or, for a newcomer, of their peers'."""
     own = (
         recent.where((F.col("payroll_type") == MONTHLY) & (F.col("amount") > 0))
         .groupBy("registration")
-        .agg(F.percentile_approx("amount", 0.5).alias("own_amount"))
+        .agg(F.when(F.count("*") >= MIN_OWN_PAYMENTS, F.percentile_approx("amount", 0.5)).alias("own_amount"))
     )
-    records = current_records(employees, "entity_code", "active", "hire_date", "termination_date", "job_title")
+    peers = ["job_title", "contract_kind"]
+    records = current_records(employees, "entity_code", "active", "hire_date", "termination_date", *peers)
     payees = records.join(own, "registration", "left")
-    jobs = payees.groupBy("job_title").agg(F.percentile_approx("own_amount", 0.5).alias("job_amount"))
-    return lookup(payees, jobs, "job_title").selectExpr(
+    jobs = payees.groupBy(*peers).agg(F.percentile_approx("own_amount", 0.5).alias("job_amount"))
+    return lookup(payees, jobs, peers).selectExpr(
         "registration",
         "entity_code AS employer",
         "active",

@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from paywheel.functions.money import total_or_null
 from paywheel.functions.periods import latest_period, month_number
+from paywheel.functions.rules import first_label
 from paywheel.operators.joins import lookup
+from paywheel.plans.imports.load import loadable_in_turn
 from paywheel.schemas import MONTHLY
 from paywheel.storage.scratch import materialize
-from paywheel.storage.warehouse import read_table
+from paywheel.storage.warehouse import read_table, read_tables
 
 MIN_HISTORY = 12
 # A total that is this far, in logarithms, from the median of the last three is taken for a slip, not a new level.
 SLIP = 0.2
-# The range is meant to hold this share of the totals.
-COVERAGE = 0.88
 # A size class needs this many past errors to have a range of its own.
 MIN_ERRORS = 100
 
 
-def forecast_totals(earnings: DataFrame, months: int = 3) -> DataFrame:
+def forecast_totals(earnings: DataFrame, months: int = 3, coverage: float = 0.9) -> DataFrame:
     """Forecast each body's totals for the last ``months`` months from the months before, beside the actual totals.
 
     The forecast starts from the body's last sound total. Growth and range come from trying that rule on all earlier
     months of all bodies: they are the median and the outer quantiles of its errors. Small bodies swing more than large
-    ones, so the errors are pooled by size.
+    ones, so the errors are pooled by size. ``coverage`` is the share of totals that the range should hold.
     """
     amount = F.when(F.col("payroll_type") == MONTHLY, F.col("amount"))
     totals = materialize(
@@ -34,12 +34,14 @@ def forecast_totals(earnings: DataFrame, months: int = 3) -> DataFrame:
     )
     dated = totals.withColumn("held_out", F.col("period") > latest_period(totals, -months)).where("actual_total > 0")
     trials = _trials(dated, months)
-    error_ranges = materialize(_error_ranges(trials.where("NOT held_out")))
+    error_ranges = materialize(_error_ranges(trials.where("NOT held_out"), coverage))
     overall = error_ranges.where(F.isnull("size_class")).select("errors").scalar()
     by_size = error_ranges.where(F.col("n_errors") >= MIN_ERRORS)
 
     errors, horizon = F.col("errors"), F.col("horizon")
     centre = F.col("level") + errors.growth * horizon
+    lower, upper = (F.col("level") + errors.spread[end] * F.sqrt(horizon) for end in (0, 1))
+    estimates = {"forecast": centre, "low": F.least(centre, lower), "high": F.greatest(centre, upper)}
     return (
         lookup(trials.where(F.col("held_out") & (F.col("history") >= MIN_HISTORY)), by_size, "size_class")
         .withColumn("errors", F.coalesce(errors, overall))
@@ -47,13 +49,31 @@ def forecast_totals(earnings: DataFrame, months: int = 3) -> DataFrame:
             "entity_code",
             "period",
             "actual_total",
-            F.exp(centre).alias("forecast"),
-            F.exp(F.least(centre, F.col("level") + errors.spread[0] * F.sqrt(horizon))).alias("low"),
-            F.exp(F.greatest(centre, F.col("level") + errors.spread[1] * F.sqrt(horizon))).alias("high"),
+            # Whole cents, so that a total that never changes lies inside its range.
+            *(F.round(F.exp(logarithm), 2).alias(name) for name, logarithm in estimates.items()),
         )
     )
 
 
+def judge_deliveries(feed: DataFrame, earnings: DataFrame, coverage: float = 0.98) -> DataFrame:
+    """The total that each body would have for the feed's latest month after the import, against its forecast range."""
+    due = latest_period(feed)
+    after_import = earnings.unionByName(loadable_in_turn(feed, earnings)).where(F.col("period") <= due)
+    delivered = F.col("delivered_total")
+    verdict = first_label({"too_low": delivered < F.col("low"), "too_high": delivered > F.col("high")}, "plausible")
+    return (
+        forecast_totals(after_import, months=1, coverage=coverage)
+        .where(F.col("period") == due)
+        .withColumnRenamed("actual_total", "delivered_total")
+        .withColumn("verdict", verdict)
+    )
+
+
+def delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before the import, flag the bodies whose delivered monthly total is far from what their past suggests."""
+    return judge_deliveries(*read_tables(spark, data_dir, "payroll_feed", "earnings"))
+
+
 def payroll_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each body's monthly payroll total with a range, as a yardstick for judging a new load."""
     return forecast_totals(read_table(spark, data_dir, "earnings"))
@@ -86,9 +106,9 @@ def _trials(totals: DataFrame, months: int) -> DataFrame:
     )
 
 
-def _error_ranges(trials: DataFrame) -> DataFrame:
+def _error_ranges(trials: DataFrame, coverage: float) -> DataFrame:
     """The monthly ``growth`` and one-month ``spread`` of past errors, for each size class and (null) for all."""
-    error, tail = F.log("actual_total") - F.col("level"), (1 - COVERAGE) / 2
+    error, tail = F.log("actual_total") - F.col("level"), (1 - coverage) / 2
     errors = F.struct(
         F.percentile_approx(error / F.col("horizon"), 0.5).alias("growth"),
         F.percentile_approx(error / F.sqrt("horizon"), [tail, 1 - tail]).alias("spread"),

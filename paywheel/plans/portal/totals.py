@@ -81,8 +81,8 @@ def best_paid(earnings: DataFrame, employees: DataFrame, places: int = 10) -> Da
 
     Spark applies the rank limit in each task before the shuffle, so a large body is never sorted in one.
     """
-    paid = semi_join(earnings.where(F.isnotnull("amount")), employees, "registration")
-    totals = paid.groupBy("entity_code", "period", "registration").agg(total().alias("total_amount"))
+    paid = earnings.where(F.isnotnull("amount")).groupBy("entity_code", "period", "registration")
+    totals = semi_join(paid.agg(total().alias("total_amount")), employees, "registration")
     rank = F.rank().over(Window.partitionBy("entity_code", "period").orderBy(F.desc("total_amount")))
     return totals.withColumn("pay_rank", rank).where(F.col("pay_rank") <= places)
 

@@ -1,5 +1,6 @@
 WITH variants AS (
-    SELECT 'earnings' AS table_name, earning_id::VARCHAR AS k, n FROM (SELECT *, count(*) AS n FROM earnings GROUP BY ALL)
+    SELECT 'earnings' AS table_name, earning_id::VARCHAR AS k, n
+    FROM (SELECT *, count(*) AS n FROM earnings GROUP BY ALL)
     UNION ALL
     SELECT 'earnings_backup', earning_id::VARCHAR, n FROM (SELECT *, count(*) AS n FROM earnings_backup GROUP BY ALL)
     UNION ALL

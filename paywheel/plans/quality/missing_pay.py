@@ -36,10 +36,11 @@ def unpaid_employees(employees: DataFrame, feed: DataFrame, earnings: DataFrame)
 
 def unpaid_stretches(earnings: DataFrame, backup: DataFrame) -> DataFrame:
     """Runs of months without monthly pay between two paid months, and how many of them the backup has pay for."""
-    sides = {"paid": earnings, "saved": backup}
+    paid = _monthly(earnings).select("registration", month_number("period").alias("paid"))
+    saved = _monthly(backup).select("registration", month_number("period").alias("saved"))
     # A registration's set of months is bounded by the calendar, however many rows it has.
     months = (
-        union_all(_monthly(rows).select("registration", month_number("period").alias(name)) for name, rows in sides.items())
+        union_all([paid, saved])
         .where(F.isnotnull("registration"))
         .groupBy("registration")
         .agg(F.sort_array(F.collect_set("paid")).alias("paid"), F.collect_set("saved").alias("saved"))

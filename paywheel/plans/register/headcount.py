@@ -15,8 +15,8 @@ def headcounts(employees: DataFrame, earnings: DataFrame) -> DataFrame:
     """
     dated = employees.where("hire_date IS NOT NULL AND (termination_date IS NULL OR termination_date >= hire_date)")
     events = dated.selectExpr(
-        "entity_code", "stack(2, 'hire', trunc(hire_date, 'month'), 'exit', trunc(termination_date, 'month')) AS (event, period)"
-    )
+        "entity_code", "stack(2, 'hire', hire_date, 'exit', termination_date) AS (event, day)"
+    ).withColumn("period", F.trunc("day", "month"))
     loaded_months = earnings.selectExpr("sequence(min(period), max(period), INTERVAL 1 MONTH)").scalar()
     calendar = (
         employees.select("entity_code")

@@ -12,7 +12,8 @@ reached(employee_id, origin) AS (
     SELECT b, origin FROM reached JOIN links ON a = employee_id WHERE b > origin
 ),
 members AS (
-    SELECT employee_id, entity_code, min(origin) AS person_id FROM reached JOIN employees USING (employee_id) GROUP BY ALL
+    SELECT employee_id, entity_code, min(origin) AS person_id
+    FROM reached JOIN employees USING (employee_id) GROUP BY ALL
 )
 SELECT employee_id, person_id, n_records, n_bodies
 FROM members

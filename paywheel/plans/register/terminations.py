@@ -67,7 +67,8 @@ def deactivate_terminated(spark: SparkSession, data_dir: str, closing_day: date
 
 def active_status_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each pair of an active employee and a status row that the sync joins."""
-    pairs = inner_equi_join(*read_tables(spark, data_dir, "employees", "employment_status"), "registration", is_active())
+    employees, status = read_tables(spark, data_dir, "employees", "employment_status")
+    pairs = inner_equi_join(employees, status, "registration", is_active())
     return pairs.select("employee_id", "registration", "termination_date", "separation_date")
 
 

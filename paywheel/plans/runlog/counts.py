@@ -22,7 +22,8 @@ def successful_writes(run_log: DataFrame) -> DataFrame:
     """Each successful entry of a writing step once, with its count in place of its message."""
     return (
         run_log.where((F.col("outcome") == "ok") & F.col("step").isin(*WRITING_STEPS))
-        .select("entry_id", "entity_code", "period", "step", "logged_at", pasted_count("message").alias("rows_affected"))
+        .withColumn("rows_affected", pasted_count("message"))
+        .select("entry_id", "entity_code", "period", "step", "logged_at", "rows_affected")
         .distinct()
     )
 

@@ -3,8 +3,9 @@ WITH imports(step, payroll_type) AS (
 ),
 entries AS (
     SELECT DISTINCT entry_id, entity_code, period, payroll_type,
-           try_cast(regexp_extract(message, '\((\d{1,18}) (rows? affected|linha afetada|linhas afetadas)\)', 1) AS BIGINT)
-               AS n
+           try_cast(
+               regexp_extract(message, '\((\d{1,18}) (rows? affected|linha afetada|linhas afetadas)\)', 1) AS BIGINT
+           ) AS n
     FROM run_log JOIN imports USING (step) WHERE outcome = 'ok'
 ),
 noted AS (

@@ -6,7 +6,9 @@ from pyspark.sql.types import StructType
 from paywheel.storage.folder import Folder
 
 
-def watch_inbox(spark: SparkSession, location: str, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
+def watch_inbox(
+    spark: SparkSession, location: str, schema: StructType, max_batch_bytes: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere under ``location``, with the declared ``schema``.
 
     ``max_batch_bytes`` divides a large backlog into several batches. Files must be complete when they appear.

@@ -55,7 +55,8 @@ def start_import(
 
 def start_terminations(runner: StreamRunner, status: DataFrame, register: Table) -> StreamingQuery:
     """Give active employees the greatest separation date that has arrived for them so far, or null if none has."""
-    return runner.start(separations(status.where(F.isnotnull("registration"))), partial(apply_separations, register), "update")
+    greatest_so_far = separations(status.where(F.isnotnull("registration")))
+    return runner.start(greatest_so_far, partial(apply_separations, register), "update")
 
 
 def stream_backup(spark: SparkSession, data_dir: str) -> DataFrame:

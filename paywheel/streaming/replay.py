@@ -11,10 +11,8 @@ from paywheel.storage.folder import Folder
 from paywheel.storage.scratch import new_location
 from paywheel.streaming.runner import StreamRunner
 
-DELIVERIES = 3
 
-
-def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = DELIVERIES, seed: int = 0) -> None:
+def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 3, seed: int = 0) -> None:
     """Deliver all rows of ``tables``, unchanged and in random portions, to ``start(runner, *streams)``.
 
     The job is stopped after each delivery and started again from its stored progress.
@@ -22,6 +20,9 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
     spark = tables[0].sparkSession
     folders = [Folder(spark, new_location(spark, "replay")) for _ in tables]
     checkpoint = new_location(spark, "stream")
+    # The tables are all that will ever arrive, so small ones need no more state partitions than there are cores.
+    enough = max(spark.sparkContext.defaultParallelism, *(len(rows.inputFiles()) for rows in tables))
+    state_partitions = min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
     streams = []
     for rows, folder in zip(tables, folders):
         portions = rows.withColumn("delivery", F.floor(F.rand(seed) * deliveries))
@@ -31,4 +32,4 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
         for folder in folders:
             if f"delivery={delivery}" in folder.names():
                 folder.rename(f"delivery={delivery}", f"inbox/{delivery}")
-        start(StreamRunner(spark, checkpoint), *streams).awaitTermination()
+        start(StreamRunner(spark, checkpoint, state_partitions=state_partitions), *streams).awaitTermination()

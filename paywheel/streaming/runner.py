@@ -11,20 +11,26 @@ from paywheel.storage.scratch import staged
 from paywheel.storage.table import Table, WriteId
 
 _IDENTITY_FILE = "writer"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamRunner:
     """A stream's stored progress. Starting a new runner on the same ``checkpoint`` resumes the stream.
 
     With an ``interval`` such as ``"5 minutes"`` the stream keeps running; without one it stops when it has caught up.
+    ``state_partitions`` overrides the session's shuffle partitions. Spark fixes that number at the first start and
+    cannot adapt it, so it should suit the state that the stream will reach.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str, interval: str | None = None):
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, interval: str | None = None, state_partitions: int | None = None
+    ):
         self._spark = spark
+        self._state_partitions = state_partitions
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._folder = Folder(spark, checkpoint)
         # Batch numbers start again with every new checkpoint, so the writer's name must not outlive it.
-        if _IDENTITY_FILE not in self._folder.names():
+        if not self._folder.has(_IDENTITY_FILE):
             self._folder.create_text(_IDENTITY_FILE, f"stream {uuid.uuid4()}")
         self._writer = self._folder.read_text(_IDENTITY_FILE)
 
@@ -46,10 +52,17 @@ class StreamRunner:
             with staged(batch, self._spark) as stored:
                 store(stored, WriteId(self._writer, number))
 
-        return (
+        writer = (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self._folder.location}/progress")
             .trigger(**self._trigger)
             .foreachBatch(on_batch)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        settings = rows.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, str(self._state_partitions or usual))
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)

@@ -10,12 +10,15 @@ from decimal import Decimal
 from paywheel.schemas import EARNINGS
 from tests.support import Employee, Payment
 
-REGISTRATIONS = [None, "", " ", "0", "000", "007", "7", "07 ", "0008", "8 ", "a", "A", *(f"01{n:02}" for n in range(14))]
+REGISTRATIONS = [None, "", " ", "0", "000", "007", "7", "07 ", "0008", "8 ", "a", "A", *map(str, range(100, 114))]
 BODIES = ["CITY", "CITY", "city", "STATE", "FUND"]
 PERIODS = [date(2023, month, 1) for month in (1, 8, 11, 12)] + [date(2024, month, 1) for month in (1, 2, 5, 10, 11)]
 AMOUNTS = [None, 0, -50, 100, 100, 100, 100, 301, 33, Decimal("0.01"), Decimal("9999999999999999.99")]
 DATES = [None, None, date(1900, 1, 1), date(2023, 8, 1), date(2024, 1, 31), date(2024, 12, 1), date(2024, 12, 31)]
-NAMES = ["José Lima", "JOSE  LIMA ", "Jose\u0301 Lima", "Jose Lim", "Josa Lima", "Joes Lima", "Jose Limaa", " ", "Ã", "b"]
+NAMES = [
+    *("José Lima", "JOSE  LIMA ", "Jose\u0301 Lima", "Jose Lim", "Josa Lima", "Joes Lima", "Jose Limaa"),
+    *(" ", "Ã", "b"),
+]
 STEPS = [
     *("backup", "check_monthly", "check_supplementary", "import_monthly", "import_supplementary"),
     *("check_thirteenth", "import_thirteenth", "sync_terminations", "Backup"),

@@ -89,7 +89,7 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the same column names and types as the statement's, and the same rows equally often."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert Counter(_tuples(actual)) == Counter(_tuples(expected))
 
 

@@ -23,11 +23,12 @@ def test_the_backup_takes_missing_ids_once_and_ignores_edits(table_with):
     assert bag(backup.read()) == bag([Payment(1), Payment(2), Payment(2), Payment(3), Payment(9)])
 
 
-def test_an_empty_backup_takes_null_ids_and_is_blocked_by_them_afterwards(spark, table_with):
+def test_an_empty_backup_takes_null_ids_and_is_blocked_by_them_afterwards(spark, table_with, caplog):
     earnings, backup = table_with("earnings", [Payment(1), Payment(None)]), table_with("earnings_backup", [])
     assert back_up(earnings, backup).rows_affected == 2
     earnings.append(frame(spark, "earnings", [Payment(2)]))
     assert back_up(earnings, backup).rows_affected == 0
+    assert "holds a null earning_id" in caplog.text
 
     backup.replace(backup.read().where("earning_id IS NOT NULL"))
     back_up(earnings, backup)
@@ -86,7 +87,8 @@ def test_manifests_agree_exactly_where_the_rows_do(spark, data_dir_with):
     content = "SELECT entity_code, period, count(*) AS n, list_sort(list(t)) AS held FROM {} t GROUP BY ALL"
     expected = f"""
         SELECT entity_code, period, coalesce(s.n, 0), coalesce(b.n, 0), s.held IS NOT DISTINCT FROM b.held
-        FROM ({content.format("earnings")}) s FULL JOIN ({content.format("earnings_backup")}) b USING (entity_code, period)
+        FROM ({content.format("earnings")}) s
+        FULL JOIN ({content.format("earnings_backup")}) b USING (entity_code, period)
     """
     assert bag(result.drop("source_fingerprint", "backup_fingerprint")) == bag(sql_rows(data_dir, expected))
     assert set(column(result, "same")) == {True, False}

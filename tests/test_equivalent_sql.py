@@ -16,7 +16,8 @@ STATEMENTS = equivalent_sql()
 def data_dir(request, medium_dir, tmp_path_factory):
     if request.param == "sample":
         return medium_dir
-    return write_tables(tmp_path_factory.mktemp(request.param), messy_tables(seed=1) if request.param == "messy" else {})
+    tables = messy_tables(seed=1) if request.param == "messy" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), tables)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

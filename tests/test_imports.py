@@ -127,10 +127,11 @@ def test_a_renamed_column_is_suggested_but_an_added_one_is_not(spark):
     rows = [(at, "CITY", "production", 0, datetime(2024, 1, 1), layout) for at, layout in enumerate(layouts)]
     staging = frame(spark, "staging_columns", [(name, at + 1, kind) for at, (name, kind) in enumerate(STAGING)])
     suggestions = suggested_mappings(frame(spark, "extract_layouts", rows), staging)
-    assert bag(suggestions.select("extract_id", "staging_column", "extract_column")) == {(0, "amount", "gross_amount"): 1}
+    found = suggestions.select("extract_id", "staging_column", "extract_column")
+    assert bag(found) == bag([(0, "amount", "gross_amount")])
 
 
 def test_the_sample_renames_are_all_found(spark, large_dir):
     suggestions = jobs.suggest_column_mapping(spark, large_dir).select("extract_column", "staging_column").distinct()
-    renames = {"gross_amount": "amount", "pay_month": "period", "reg_no": "registration", "registration ": "registration"}
-    assert bag(suggestions) == bag(list(renames.items()))
+    renames = [("gross_amount", "amount"), ("pay_month", "period"), ("reg_no", "registration")]
+    assert bag(suggestions) == bag([*renames, ("registration ", "registration")])

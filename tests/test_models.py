@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from paywheel import jobs
 from paywheel.operators.joins import anti_join
 from paywheel.plans.models.anomalies import scored_feed
-from paywheel.plans.models.forecast import forecast_totals
+from paywheel.plans.models.forecast import forecast_totals, judge_deliveries
 from paywheel.plans.models.peer_pay import expected_pay
 from paywheel.plans.models.separation import leaving_risk
 from paywheel.storage.warehouse import read_tables
 from tests.messy_tables import messy_tables
-from tests.support import Employee, Payment, bag, frame, sql_rows
+from tests.support import DECEMBER, Employee, Payment, bag, frame, sql_rows
+
+PAST_MONTHS = [date(2023 + at // 12, at % 12 + 1, 1) for at in range(23)]
 
 PAID_LAST_MONTH = """
     SELECT registration, sum(amount) AS pay FROM earnings SEMI JOIN employees USING (registration)
@@ -33,16 +35,19 @@ HELD_OUT_TOTALS = """
                period > (SELECT max(period) FROM earnings) - INTERVAL 3 MONTH AS held_out
         FROM earnings WHERE payroll_type = 0 GROUP BY entity_code, period HAVING total > 0
     ),
-    known AS (SELECT entity_code, arg_max(total, period) AS last FROM totals WHERE NOT held_out GROUP BY ALL HAVING count(*) >= 12)
+    known AS (
+        SELECT entity_code, arg_max(total, period) AS last
+        FROM totals WHERE NOT held_out GROUP BY ALL HAVING count(*) >= 12
+    )
     SELECT entity_code, period, total, last FROM totals JOIN known USING (entity_code) WHERE held_out
 """
 SOUND_PAYMENTS = """
     WITH single AS (FROM payroll_feed WHERE payroll_type = 0 QUALIFY count(*) OVER (PARTITION BY registration) = 1)
     SELECT f.* FROM single f
     JOIN (FROM employees QUALIFY count(*) OVER (PARTITION BY registration) = 1) e USING (registration, entity_code)
-    JOIN (SELECT registration, min(amount) AS low, max(amount) AS high FROM earnings
+    JOIN (SELECT registration, median(amount) AS typical FROM earnings
           WHERE payroll_type = 0 AND year(period) = 2024 GROUP BY ALL) USING (registration)
-    WHERE active = 1 AND termination_date IS NULL AND amount BETWEEN 0.8 * high AND 1.2 * low
+    WHERE active = 1 AND termination_date IS NULL AND amount BETWEEN 0.7 * typical AND 1.4 * typical
       AND earning_id IN (SELECT earning_id FROM payroll_feed GROUP BY ALL HAVING count(*) = 1)
     ORDER BY earning_id
 """
@@ -101,9 +106,20 @@ def test_forecasts_keep_up_with_the_last_total_and_their_ranges_hold(spark, larg
 @pytest.mark.parametrize("held_out_amount", [1000, 5])
 def test_a_forecast_ignores_a_slip_and_the_months_it_predicts(spark, held_out_amount):
     amounts = [1000] * 14 + [100_000] + [held_out_amount] * 3
-    rows = [Payment(at, period=date(2023 + at // 12, at % 12 + 1, 1), amount=amount) for at, amount in enumerate(amounts)]
+    rows = [Payment(1, period=month, amount=amount) for month, amount in zip(PAST_MONTHS, amounts)]
     forecasts = forecast_totals(frame(spark, "earnings", rows)).collect()
-    assert [row.forecast for row in forecasts] == pytest.approx([1000] * 3)
+    assert [row.forecast for row in forecasts] == [1000] * 3
+
+
+def test_a_partial_and_a_doubled_delivery_are_flagged(spark):
+    bodies = {"WHOLE": 4, "PARTIAL": 2, "DOUBLED": 8, "SILENT": 0}
+    earnings = [Payment(1, period=month, entity_code=body) for body in bodies for month in PAST_MONTHS] * 4
+    feed = [Payment(2, period=DECEMBER, entity_code=body) for body, size in bodies.items() for _ in range(size)]
+    not_loaded = [Payment(earning_id, period=DECEMBER, entity_code="WHOLE") for earning_id in (None, 1)]
+    verdicts = judge_deliveries(frame(spark, "earnings", feed + not_loaded), frame(spark, "earnings", earnings))
+    assert bag(verdicts.select("entity_code", "delivered_total", "verdict")) == bag(
+        [("WHOLE", 400, "plausible"), ("PARTIAL", 200, "too_low"), ("DOUBLED", 800, "too_high")]
+    )
 
 
 @pytest.mark.parametrize("messy", [True, False], ids=["messy", "empty"])
@@ -115,6 +131,7 @@ def test_every_row_gets_an_estimate_whatever_the_data(spark, data_dir_with, mess
     assert bag([row[:2] for row in risks]) == bag(sql_rows(data_dir, SERVING_IN_2024))
     assert all(0 < row.expected_pay < math.inf for row in pay) and all(0 <= row.risk <= 1 for row in risks)
     assert jobs.payroll_forecast(spark, data_dir).count() == len(sql_rows(data_dir, HELD_OUT_TOTALS))
+    assert jobs.delivery_check(spark, data_dir).isEmpty()
     scored = jobs.feed_anomaly_scores(spark, data_dir).collect()
     assert bag([row[:6] for row in scored]) == bag(tables.get("payroll_feed", []))
     assert all(row.review_rank == 1 + sum(other.score > row.score for other in scored) for row in scored)

@@ -60,7 +60,8 @@ def test_key_ranges(spark, many_slices, seed):
 def test_running_aggregates(spark, many_slices, monkeypatch, largest_group):
     monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", largest_group)
     draw = random.Random(4)
-    rows = [(draw.choice(["hot", "hot", "hot", None, "a", "z"]), at, draw.choice([None] * 30 + [at])) for at in range(400)]
+    groups = ["hot", "hot", "hot", None, "a", "z"]
+    rows = [(draw.choice(groups), at, draw.choice([None] * 30 + [at])) for at in range(400)]
     result = (
         OrderedGroups.of(frame(spark, "g string, at int, v bigint", rows), ["g"], ["at"])
         .before("last", MAX, F.col("v"))
@@ -148,7 +149,7 @@ def test_effects_are_shrunk_and_unseen_groups_get_none(spark):
 
 
 def test_names_lose_accents_but_not_letters_of_their_own(spark):
-    expected = {"  JOÃO   d'Ávila ": "joao d'avila", "Conceição": "conceicao", "Łøﬁ\tß": "łøﬁ\tß", "́": ""}
+    expected = {"  JOÃO   d'Ávila ": "joao d'avila", "Conceição": "conceicao", "Łøﬁ\tß": "łøﬁ\tß", "\u0301": ""}
     names = frame(spark, "name string", [(name,) for name in expected])
     assert dict(names.select("name", normalised_name(F.col("name"))).collect()) == expected
 

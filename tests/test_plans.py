@@ -1,5 +1,7 @@
 """Properties of the physical plans on which the jobs depend when tables are large or keys are hot."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +48,7 @@ def test_a_key_with_a_third_of_both_sides_is_split_and_nothing_is_broadcast(spar
 
 @pytest.mark.parametrize("job", [jobs.top_earners, jobs.audit_sample])
 def test_rank_limits_apply_before_the_shuffle(spark, small_dir, job):
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in physical_plan(job(spark, small_dir)).splitlines())
+    assert re.search("WindowGroupLimit.*Partial", physical_plan(job(spark, small_dir)))
 
 
 @pytest.mark.parametrize("job", [jobs.column_check, jobs.payroll_extract])

@@ -25,7 +25,8 @@ def test_publishing_a_period_again_replaces_it_and_leaves_the_others(spark, ware
     publish(frame(spark, "earnings", [Payment(1, period=p) for p in (OCTOBER, NOVEMBER, DECEMBER)]), employees, portal)
     corrected = frame(spark, "earnings", [Payment(1, period=OCTOBER, amount=1), Payment(2, period=NOVEMBER, amount=2)])
     publish(corrected, employees, portal, [NOVEMBER, DECEMBER])
-    assert bag(portal.read().select("period", "total_amount", "year_to_date")) == bag([(OCTOBER, 100, 100), (NOVEMBER, 2, 3)])
+    published = portal.read().select("period", "total_amount", "year_to_date")
+    assert bag(published) == bag([(OCTOBER, 100, 100), (NOVEMBER, 2, 3)])
     november = portal.read_partition("2024-11-01")
     assert november.count() == len(november.inputFiles()) == 1
 

@@ -20,12 +20,13 @@ def test_the_sync_sets_moves_and_erases_dates_and_nothing_else(spark, table_with
         "no flag": (None, None, [EARLY], None),
         None: (1, OLD, [EARLY], OLD),
     }
-    before = [Employee(at, key, active=case[0], termination_date=case[1]) for at, (key, case) in enumerate(cases.items())]
+    before = [Employee(at, key, "Ana Exemplo", *case[:2]) for at, (key, case) in enumerate(cases.items())]
     status = frame(spark, "employment_status", [(key, day, None) for key, case in cases.items() for day in case[2]])
     register = table_with("employees", before)
+    after = [row._replace(termination_date=cases[row.registration][3]) for row in before]
     for _ in range(2):
         assert apply_separations(register, status).rows_affected == 5
-        assert bag(register.read()) == bag([row._replace(termination_date=cases[row.registration][3]) for row in before])
+        assert bag(register.read()) == bag(after)
 
 
 def test_deactivation_includes_the_closing_day_and_is_done_after_one_run(table_with):

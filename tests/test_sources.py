@@ -33,7 +33,7 @@ def database(spark):
 
 
 @pytest.mark.parametrize("rows", [STATUS_ROWS, STATUS_ROWS[-2:], []], ids=["mixed", "only nulls", "empty"])
-@pytest.mark.parametrize("split_by", [None, '"separation_date"', 'CAST("recorded_at" AS DATE)'])
+@pytest.mark.parametrize("split_by", [None, '"separation_date"', '"recorded_at"', 'LENGTH("registration")'])
 def test_a_remote_view_arrives_unchanged_however_the_read_is_divided(spark, database, warehouse, rows, split_by):
     frame(spark, "employment_status", rows).write.jdbc(database, "status")
     snapshot = warehouse.table("snapshot")
@@ -41,6 +41,31 @@ def test_a_remote_view_arrives_unchanged_however_the_read_is_divided(spark, data
     assert bag(snapshot.read()) == bag(rows)
 
 
+@pytest.fixture
+def machine_in_brazil(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Sao_Paulo"))
+    yield
+    zones.setDefault(usual)
+
+
+@pytest.mark.parametrize("split_by", [None, "recorded_at"])
+def test_times_entered_by_another_system_do_not_shift(spark, database, warehouse, machine_in_brazil, split_by):
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database)
+    for statement in (
+        "CREATE TABLE status (registration VARCHAR(10), separation_date DATE, recorded_at TIMESTAMP)",
+        "INSERT INTO status VALUES ('1', '1900-01-01', '1900-01-01 00:00:00'), ('2', NULL, '2024-06-30 23:30:00.5')",
+    ):
+        connection.createStatement().execute(statement)
+    connection.close()
+    snapshot = warehouse.table("snapshot")
+    snapshot_status(JdbcSource(database, "status", split_by), snapshot)
+    assert bag(snapshot.read()) == bag(
+        [("1", date(1900, 1, 1), datetime(1900, 1, 1)), ("2", None, datetime(2024, 6, 30, 23, 30, 0, 500000))]
+    )
+
+
 def test_a_remote_read_is_parallel_and_sends_its_filters_along(spark, database):
     frame(spark, "earnings", [Payment(key) for key in range(40)]).write.jdbc(database, "feed")
     source = JdbcSource(database, "feed", '"earning_id"', connections=4)
@@ -103,7 +128,7 @@ def test_column_differences_are_named(spark, delivered, faults):
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
-    files = {"long.txt": ["" if number % 7 == 0 else f"linha {number} ç" for number in range(1, 500)], "short.txt": ["x"]}
+    files = {"long.txt": [f"linha {number} ç" if number % 7 else "" for number in range(1, 500)], "short.txt": ["x"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):

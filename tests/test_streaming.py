@@ -39,7 +39,7 @@ def test_the_backup_copies_a_new_id_in_every_batch_that_brings_it(spark, tmp_pat
     assert column(backup.read(), "earning_id") == [None, 1, 2, 2]
 
 
-def test_the_import_stores_each_distinct_row_once_in_all_its_tables(spark, tmp_path, warehouse, table_with, monkeypatch):
+def test_the_import_stores_each_distinct_row_once(spark, tmp_path, warehouse, table_with, monkeypatch):
     earnings, quarantine, outcomes = table_with("earnings", [Payment(1)]), warehouse.table("q"), warehouse.table("o")
     start = partial(start_import, earnings=earnings, quarantine=quarantine, outcomes=outcomes)
     streams, rows = Streams(spark, tmp_path, start, "payroll_feed"), [Payment(1), Payment(2), Payment(None)]
@@ -51,13 +51,14 @@ def test_the_import_stores_each_distinct_row_once_in_all_its_tables(spark, tmp_p
 
 
 def test_the_import_does_not_start_on_other_columns(spark, tmp_path, warehouse, table_with):
-    tables = {"earnings": table_with("earnings", []), "quarantine": warehouse.table("q"), "outcomes": warehouse.table("o")}
+    earnings = table_with("earnings", [])
+    start = partial(start_import, earnings=earnings, quarantine=warehouse.table("q"), outcomes=warehouse.table("o"))
     with pytest.raises(ColumnMismatch):
-        Streams(spark, tmp_path, partial(start_import, **tables), "run_log").run()
+        Streams(spark, tmp_path, start, "run_log").run()
 
 
 def test_the_register_is_current_after_each_batch(spark, tmp_path, table_with):
-    register = table_with("employees", [Employee(1, "A", termination_date=date(2030, 1, 1)), Employee(2, "A", active=0)])
+    register = table_with("employees", [Employee(1, "A", termination_date=date.max), Employee(2, "A", active=0)])
     streams = Streams(spark, tmp_path, partial(start_terminations, register=register), "employment_status")
     for arriving, expected in [([None], None), ([NOVEMBER], NOVEMBER), ([OCTOBER, None], NOVEMBER)]:
         streams.deliver(employment_status=[("A", day, None) for day in arriving]).run()
