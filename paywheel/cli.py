@@ -97,6 +97,15 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return compact_by_year(Warehouse(spark, arguments.warehouse).table("earnings_backup"), arguments.file_bytes)
 
 
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show the rows affected by each write to a table, and the folders that its current version does not use."""
+    table = Warehouse(spark, arguments.warehouse).table(arguments.table)
+    for version in table.history():
+        print(f"version {version.number}: {version.rows_affected} rows affected")
+    for folder in table.unused_folders():
+        print(f"unused: {folder}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paywheel", description="Monthly payroll loading, backup and auditing.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -124,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     add("restore", _restore)
     add("rollback", _rollback)
     add("compact", _compact).add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="size to aim at")
+    add("history", _history).add_argument("table")
     return parser
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywheel.functions.money import total_if
-from paywheel.operators.joins import anti_join, semi_join
+from paywheel.operators.joins import from_lowest_key
 from paywheel.operators.relational import labelled_union
 from paywheel.plans.backup.audit import disagreeing_ids
+from paywheel.plans.imports.corrections import replace_ids
+from paywheel.plans.imports.load import stored_rows_of
 from paywheel.schemas import EARNING_ID
 from paywheel.storage.scratch import materialize_measured
 from paywheel.storage.table import Table, Version, WriteId
@@ -20,17 +22,15 @@ log = logging.getLogger(__name__)
 def restore(earnings: Table, backup: DataFrame) -> dict[str, int]:
     """Give every id of the backup exactly the backup's rows, and keep all other rows.
 
-    Returns ``ids_brought_back`` and ``ids_reverted``. If both are zero the table is not rewritten.
+    Returns ``ids_brought_back`` and ``ids_reverted``. Only files with a reverted id are rewritten.
     """
-    stored = earnings.read()
     damaged, counts = materialize_measured(
-        disagreeing_ids(stored, backup).where("backup_rows > 0").select(EARNING_ID, "source_rows"),
+        disagreeing_ids(earnings.read(), backup).where("backup_rows > 0").select(EARNING_ID, "source_rows"),
         ids_brought_back=F.count_if(F.col("source_rows") == 0),
         ids_reverted=F.count_if(F.col("source_rows") > 0),
     )
     if any(counts.values()):
-        repaired = anti_join(stored, damaged, EARNING_ID).unionByName(semi_join(backup, damaged, EARNING_ID))
-        earnings.replace(repaired, **counts)
+        replace_ids(earnings, damaged, stored_rows_of(damaged, backup), **counts)
     log.info("restore: %(ids_brought_back)d ids brought back, %(ids_reverted)d reverted", counts)
     return counts
 
@@ -46,13 +46,17 @@ def roll_back(earnings: Table, backup: DataFrame, removed: Table) -> Version:
     too_new = F.col(EARNING_ID) > F.lit(restore_point)
     saved = removed.append(stored.where(too_new), WriteId(f"rollback of {earnings.location}", before.number))
     if saved.rows_affected:
-        earnings.replace(stored.where(~too_new | F.isnull(too_new)), rows_affected=saved.rows_affected)
+        earnings.rewrite(
+            affected=lambda rows: rows.where(too_new),
+            change=lambda rows: rows.where(~too_new | F.isnull(EARNING_ID)),
+            rows_affected=saved.rows_affected,
+        )
     return saved
 
 
 def rollback_report(removed: DataFrame, remaining: DataFrame) -> DataFrame:
     """For each body, month and type that lost rows: how many, their amount, and how many are left."""
-    gone = F.col("side") == "removed"
+    gone, remaining = F.col("side") == "removed", from_lowest_key(remaining, removed, "period")
     return (
         labelled_union("side", {"removed": removed, "remaining": remaining.drop("amount")})
         .groupBy("entity_code", "period", "payroll_type")

@@ -1,3 +1,4 @@
-SELECT e.employee_id, e.registration, f.* EXCLUDE (registration)
-FROM employees e
-JOIN payroll_feed f ON f.registration = e.registration AND e.active = 1
+SELECT *
+FROM payroll_feed
+JOIN (SELECT registration, max(employee_id) AS employee_id FROM employees WHERE active = 1 GROUP BY ALL)
+    USING (registration)

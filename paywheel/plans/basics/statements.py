@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywheel.functions.periods import latest_period
-from paywheel.operators.joins import inner_equi_join, not_in
+from paywheel.operators.joins import lookup, not_in
 from paywheel.operators.relational import highest_keys
 from paywheel.operators.updates import set_where
 from paywheel.plans.backup.incremental import back_up
@@ -47,9 +47,10 @@ def feed_rows_not_in_backup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_employee_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each active employee with the extract rows of their registration."""
+    """Pair each extract row with the newest active record of its registration, leaving out rows without one."""
     employees, feed = read_tables(spark, data_dir, "employees", "payroll_feed")
-    return inner_equi_join(employees.where(is_active()).select("employee_id", "registration"), feed, "registration")
+    records = employees.where(is_active()).groupBy("registration").agg(F.max("employee_id").alias("employee_id"))
+    return lookup(feed, records, "registration", "inner")
 
 
 def append_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ loaded AS (
 ),
 months AS (
     SELECT period, count(earning_id) AS n,
+           count(earning_id) FILTER (earning_id NOT IN (SELECT earning_id FROM earnings_backup)) AS unsaved,
            count(*) FILTER (payroll_type = 0) AS monthly_rows,
            count(*) FILTER (payroll_type = 2) AS supplementary_rows,
            count(*) FILTER (payroll_type = 1) AS thirteenth_rows
@@ -16,7 +17,8 @@ months AS (
 ),
 cycles AS (
     SELECT *,
-           coalesce(lag(if((FROM blocked), 0, n)) OVER (ORDER BY period), (SELECT count(*) FROM pending)) AS backed_up
+           coalesce(lag(if((FROM blocked), 0, unsaved)) OVER (ORDER BY period), (SELECT count(*) FROM pending))
+               AS backed_up
     FROM months
 )
 SELECT period, backed_up, monthly_rows, supplementary_rows, thirteenth_rows,

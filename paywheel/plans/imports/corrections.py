@@ -14,18 +14,26 @@ from paywheel.plans.quarantine import set_aside
 from paywheel.schemas import EARNING_ID, PAYROLL_TYPES
 from paywheel.sources.extracts import PRODUCTION, Extracts
 from paywheel.storage.scratch import staged
-from paywheel.storage.table import Table
+from paywheel.storage.table import Table, Version
 from paywheel.storage.warehouse import sandbox
 
 log = logging.getLogger(__name__)
 
 
+def replace_ids(earnings: Table, ids: DataFrame, new_rows: DataFrame, **facts: int) -> Version:
+    """In one write, take out the rows with one of ``ids`` and add ``new_rows``. Files without such a row stay."""
+    return earnings.rewrite(
+        affected=lambda rows: stored_rows_of(ids, rows),
+        change=lambda rows: anti_join(rows, ids, EARNING_ID).unionByName(new_rows),
+        **facts,
+    )
+
+
 def merge_corrections(feed: DataFrame, earnings: Table, quarantine: Table) -> dict[str, int]:
     """Make each usable row of ``feed`` the only row of its id in ``earnings``.
 
     Rows without an id, of an unknown type, or whose id the feed holds with differing values go to ``quarantine``.
-    Returns the numbers of ids ``inserted``, ``updated`` and ``unchanged``. The table is rewritten only if some id is
-    updated; otherwise the new rows are appended.
+    Returns the numbers of ids ``inserted``, ``updated`` and ``unchanged``.
     """
     stored = earnings.read()
     require_same_columns(feed.schema, stored.schema)
@@ -42,12 +50,9 @@ def merge_corrections(feed: DataFrame, earnings: Table, quarantine: Table) -> di
 
         tallies = [F.count_if(effect == name).alias(name) for name in ("inserted", "updated", "unchanged")]
         counts = ids.agg(*tallies).first().asDict()
-        incoming = ids.where(effect.isin("inserted", "updated")).select(*stored.columns)
-        if counts["updated"]:
-            kept = anti_join(stored, ids.where(effect == "updated"), EARNING_ID)
-            earnings.replace(kept.union(incoming), rows_affected=counts["inserted"] + counts["updated"], **counts)
-        elif counts["inserted"]:
-            earnings.append(incoming, **counts)
+        if changed := counts["inserted"] + counts["updated"]:
+            incoming = ids.where(effect.isin("inserted", "updated")).select(*stored.columns)
+            replace_ids(earnings, ids.where(effect == "updated"), incoming, rows_affected=changed, **counts)
     log.info("merge: %(inserted)d ids inserted, %(updated)d updated, %(unchanged)d unchanged", counts)
     return counts
 

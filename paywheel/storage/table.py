@@ -6,6 +6,7 @@ table. Nothing is overwritten or deleted: a failed write leaves the previous ver
 stay readable. A table expects one writer at a time; a second one fails when it finds its version number taken.
 """
 
+import dataclasses
 import json
 import logging
 import uuid
@@ -14,7 +15,7 @@ from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,8 @@ from paywheel.storage.folder import Folder
 
 log = logging.getLogger(__name__)
 
+Transformation = Callable[[DataFrame], DataFrame]
+
 
 class WriteId(NamedTuple):
     """Names a write so that repeating it does nothing. A writer's sequence numbers must rise."""
@@ -49,6 +52,8 @@ class Version:
     schema: StructType
     parts: tuple[Part, ...] = ()
     added: tuple[Part, ...] = ()
+    # Files within the parts that no longer count, because their rows were rewritten.
+    retired_files: Sequence[str] = field(default_factory=list)
     facts: Mapping[str, Any] = field(default_factory=dict)
     # For each writer, its last sequence number and the version which that write made.
     writers: Mapping[str, Sequence[int]] = field(default_factory=dict)
@@ -116,25 +121,31 @@ class Table:
     def read(self, version: Version | None = None, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of a version (by default the current one), or of some of its parts. Later writes don't show."""
         version = version or self.current()
-        return self._scan(version.schema, version.parts if parts is None else parts)
+        return self._scan(version, version.parts if parts is None else parts)
 
-    def read_with_files(self) -> DataFrame:
-        """The current rows, each with the ``file_path`` and ``file_size`` of the file that holds it."""
-        version = self.current()
-        return self._scan(version.schema, version.parts, "_metadata.file_path", "_metadata.file_size")
+    def read_with_files(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, each with the ``file_path`` and ``file_size`` of the file that holds it."""
+        version = version or self.current()
+        return self._scan(version, version.parts, "_metadata.file_path", "_metadata.file_size")
 
     def read_partition(self, partition: str) -> DataFrame:
         """The rows of one partition, without listing or opening the files of the others."""
         version = self.current()
         return self.read(version, [part for part in version.parts if part.partition == partition])
 
-    def create_from(self, schema: StructType, parts: Sequence[Part]) -> Version:
+    def unused_folders(self) -> list[str]:
+        """Folders left by failed or superseded writes. Older versions and copies of the table may still need them."""
+        data = Folder(self.spark, f"{self.location}/data")
+        used = {part.location.removeprefix(f"{data.location}/").partition("/")[0] for part in self.current().parts}
+        return [f"{data.location}/{name}" for name in data.names() if name not in used]
+
+    def create_from(self, content: Version) -> Version:
         """Create the table over existing files without copying them. They must not change afterwards."""
-        return self._commit(Version(0, schema), parts)
+        return self._commit(Version(0, content.schema, retired_files=content.retired_files), content.parts)
 
     def create_if_missing(self, schema: StructType) -> Version:
         """Create the table empty unless it exists, so that it can be read before its first rows arrive."""
-        return self.latest() or self.create_from(schema, ())
+        return self.latest() or self.create_from(Version(0, schema))
 
     def bookmark(self, write_id: WriteId) -> Version:
         """The table as it was when this method was first called with ``write_id``."""
@@ -184,7 +195,17 @@ class Table:
         kept = [part for part in base.parts if part.partition not in replaced]
         return self._commit(base, kept, added, {"rows_affected": count})
 
-    def update(self, change: Callable[[DataFrame], DataFrame], write_id: WriteId | None = None) -> Version:
+    def rewrite(self, affected: Transformation, change: Transformation, **facts: Any) -> Version:
+        """Replace only the files that hold a row which ``affected`` keeps, by ``change`` of all their rows."""
+        base = self.current()
+        located = self.read_with_files(base)
+        files = [row.file_path for row in affected(located).select("file_path").distinct().collect()]
+        changed = change(located.where(_is_one_of("file_path", files)).select(*base.schema.names))
+        added, count = self._write(bind_by_position(changed, base.schema))
+        base = dataclasses.replace(base, retired_files=[*base.retired_files, *files])
+        return self._commit(base, base.parts, added, {"rows_affected": count, **facts})
+
+    def update(self, change: Transformation, write_id: WriteId | None = None) -> Version:
         """Store the current rows as changed by an operator of ``operators.updates``, counting those it marks."""
         if done := self.find(write_id):
             return done
@@ -193,14 +214,16 @@ class Table:
         added, _ = self._write(bind_by_position(changed.drop(AFFECTED), base.schema))
         return self._commit(base, (), added, marked.get, write_id)
 
-    def _scan(self, schema: StructType, parts: Sequence[Part], *extra_columns: str) -> DataFrame:
-        reader = self.spark.read.schema(schema)
+    def _scan(self, version: Version, parts: Sequence[Part], *extra_columns: str) -> DataFrame:
+        reader = self.spark.read.schema(version.schema)
         scans = [reader.parquet(part.location) for part in parts if part.adopted]
         written = [part.location for part in parts if not part.adopted]
         if written or not scans:
             scans.append(reader.parquet(*written))
+        if version.retired_files:
+            scans = [scan.where(~_is_one_of("_metadata.file_path", version.retired_files)) for scan in scans]
         # Spark puts the partition columns of an adopted folder last.
-        columns = [*schema.names, *extra_columns]
+        columns = [*version.schema.names, *extra_columns]
         return union_all(scan if scan.columns == columns else scan.select(*columns) for scan in scans)
 
     def _base_for(self, rows: DataFrame, partition_by: str | None) -> Version:
@@ -230,7 +253,8 @@ class Table:
         number, writers = base.number + 1, dict(base.writers)
         if write_id:
             writers[write_id.writer] = [write_id.sequence, number]
-        version = Version(number, base.schema, (*kept, *added), tuple(added), facts or {}, writers)
+        retired_files = base.retired_files if kept else []
+        version = Version(number, base.schema, (*kept, *added), tuple(added), retired_files, facts or {}, writers)
         self._versions.create_text(_file_name(number), version.to_json())
         self._last_seen = version
         log.info("%s: version %d, %d rows affected", self.location, number, version.rows_affected)
@@ -239,3 +263,9 @@ class Table:
 
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"
+
+
+def _is_one_of(column: str, files: Sequence[str]) -> Column:
+    """A test of the file path, which Spark applies before it opens a file. One expression parses fast at any length."""
+    quoted = ", ".join("'" + file.replace("'", r"\'") + "'" for file in files)
+    return F.expr(f"{column} IN ({quoted})") if files else F.lit(False)

@@ -39,8 +39,7 @@ class Warehouse:
         """
         copy = Warehouse(self.spark, root)
         for name in names:
-            content = self._content(self.table(name), name)
-            copy.table(name).create_from(content.schema, content.parts)
+            copy.table(name).create_from(self._content(self.table(name), name))
         return copy
 
     @staticmethod

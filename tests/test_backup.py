@@ -69,7 +69,7 @@ def test_a_rollback_saves_its_rows_first_and_once(spark, warehouse, table_with,
         raise OSError("storage is down")
 
     with monkeypatch.context() as outage, pytest.raises(OSError):
-        outage.setattr(earnings, "replace", fail)
+        outage.setattr(earnings, "rewrite", fail)
         roll_back(earnings, backup, removed)
     assert earnings.read().count() == 5 and removed.read().count() == 2
 

@@ -19,7 +19,7 @@ def test_an_unknown_job_is_refused(capsys):
     assert "invalid choice" in capsys.readouterr().err
 
 
-def test_a_month_in_the_life_of_a_warehouse(spark, tmp_path, warehouse, data_dir_with):
+def test_a_month_in_the_life_of_a_warehouse(spark, tmp_path, warehouse, data_dir_with, capsys):
     def ids(name):
         return column(warehouse.read(name), "earning_id")
 
@@ -43,3 +43,7 @@ def test_a_month_in_the_life_of_a_warehouse(spark, tmp_path, warehouse, data_dir
     for command in ("compact", "rollback", "restore"):
         main([command, warehouse.root])
     assert ids("earnings") == ids("earnings_backup") == [1, 2, 3]
+
+    main(["history", warehouse.root, "earnings_backup"])
+    printed = capsys.readouterr().out
+    assert "version 2: 1 rows affected" in printed and "unused: " in printed

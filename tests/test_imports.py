@@ -73,9 +73,8 @@ def test_a_merge_reports_each_id_and_quarantines_what_it_cannot_use(spark, wareh
 
 def test_a_merge_of_new_ids_only_does_not_rewrite_the_table(spark, warehouse, table_with):
     earnings = table_with("earnings", [Payment(1)])
-    before = earnings.current()
     merge_corrections(frame(spark, "earnings", [Payment(1), Payment(2)]), earnings, warehouse.table("quarantine"))
-    assert set(before.parts) < set(earnings.current().parts)
+    assert bag(earnings.read(parts=earnings.current().added)) == bag([Payment(2)])
     assert bag(earnings.read()) == bag([Payment(1), Payment(2)])
 
 

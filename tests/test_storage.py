@@ -49,6 +49,24 @@ def test_update_counts_the_rows_that_qualify_changed_or_not(table):
     assert bag(table.read()) == bag([(1, "one"), (2, None)])
 
 
+def test_a_rewrite_touches_only_the_files_with_affected_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "the \"city's\" 100% ação"))
+    table = warehouse.table("things")
+    for rows in ([(1, "a"), (2, "b")], [(3, "c"), (4, "d")]):
+        table.append(frame(spark, SCHEMA, rows).coalesce(1))
+    version = table.rewrite(lambda rows: rows.where("id = 3"), lambda rows: rows.where("id <> 3"))
+    assert column(table.read(version, version.added), "id") == [4]
+    copy = warehouse.copy_to(str(tmp_path / "copy"), "things")
+    assert column(table.read(), "id") == column(copy.read("things"), "id") == [1, 2, 4]
+
+
+def test_folders_that_the_current_version_does_not_use_are_listed(table):
+    first = table.current()
+    assert table.unused_folders() == []
+    table.replace(table.read().withColumn("folder", F.col("id")), partition_by="folder")
+    assert table.unused_folders() == [part.location for part in first.parts]
+
+
 def test_a_failed_write_leaves_the_previous_rows(table):
     failing = F.when(F.col("id") == 2, F.raise_error("lost executor")).otherwise("x")
     with pytest.raises(Exception, match="lost executor"):
