@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from paywheel import jobs
-from paywheel.plans.backup.compaction import DEFAULT_FILE_BYTES, compact_by_year
+from paywheel.operators.columns import ColumnMismatch
+from paywheel.plans.backup.compaction import DEFAULT_FILE_BYTES, VerificationFailed, compact_by_year
 from paywheel.plans.backup.recovery import restore, roll_back, rollback_report
 from paywheel.plans.cycle.backlog import catch_up
 from paywheel.plans.cycle.monthly import Locations, run_cycle
@@ -33,7 +34,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("paywheel").setLevel(logging.INFO)
-    result = arguments.command(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
+    try:
+        result = arguments.command(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
+    except (ColumnMismatch, FileExistsError, FileNotFoundError, VerificationFailed) as refusal:
+        raise SystemExit(f"paywheel: {refusal}") from refusal
     if result is not None and arguments.output:
         result.write.parquet(arguments.output)
     elif result is not None:
@@ -48,19 +52,22 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _init(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Start a writable warehouse from a folder of tables, sharing their files."""
     source = Warehouse(spark, arguments.source)
-    source.copy_to(arguments.warehouse, *(name for name in source.names() if name in SCHEMAS))
+    names = [name for name in source.names() if name in SCHEMAS]
+    if not names:
+        raise FileNotFoundError(f"no known table in {arguments.source}")
+    source.copy_to(arguments.warehouse, *names)
 
 
 def _cycle(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run or resume a monthly cycle: back up, check, import and sync."""
     locations = Locations.of(Warehouse(spark, arguments.warehouse), arguments.deliveries, by_body=True)
-    return run_cycle(spark, locations, arguments.id, arguments.environment, arguments.thirteenth)
+    return run_cycle(spark, locations, arguments.id, arguments.environment, arguments.thirteenth).orderBy("step_no")
 
 
 def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run or resume one backup and import cycle for each month in the extract."""
-    extracts = Extracts.in_folder(spark, arguments.deliveries)
-    return catch_up(Warehouse(spark, arguments.warehouse), extracts, arguments.id, arguments.environment)
+    warehouse, extracts = Warehouse(spark, arguments.warehouse), Extracts.in_folder(spark, arguments.deliveries)
+    return catch_up(warehouse, extracts, arguments.id, arguments.environment).orderBy("period")
 
 
 def _import_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

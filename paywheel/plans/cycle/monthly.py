@@ -15,7 +15,7 @@ from paywheel.plans.imports.load import append_new_ids, reject_null_ids
 from paywheel.plans.register.records import is_active
 from paywheel.plans.register.terminations import apply_separations
 from paywheel.schemas import BACKUP_STEP, IMPORT_STEPS, MONTHLY, SCHEMAS, SUPPLEMENTARY, SYNC_STEP, THIRTEENTH
-from paywheel.sources.base import FileSource, Source
+from paywheel.sources.base import Source, WarehouseSource
 from paywheel.sources.extracts import PRODUCTION, Extracts
 from paywheel.storage.table import Table, Version, WriteId
 from paywheel.storage.warehouse import Warehouse, sandbox
@@ -44,7 +44,7 @@ class Locations:
         """The usual tables of ``warehouse``, fed by the extracts and the status view in the folder ``deliveries``."""
         return cls(
             extracts=Extracts.in_folder(warehouse.spark, deliveries),
-            status=FileSource(f"{deliveries}/employment_status.parquet"),
+            status=WarehouseSource(deliveries, "employment_status"),
             earnings=warehouse.location("earnings"),
             backup=warehouse.location("earnings_backup"),
             employees=warehouse.location("employees"),

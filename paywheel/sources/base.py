@@ -1,4 +1,4 @@
-"""What all sources have in common, and the two that Spark reads without a connection."""
+"""What all sources have in common, and those that Spark reads without a connection."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paywheel.storage.warehouse import Warehouse
+
 
 class Source(ABC):
     """Something that another system maintains and a job only reads."""
@@ -33,6 +35,20 @@ class FileSource(Source):
         return spark.read.load(self.location, self.format, schema, **{"mergeSchema": "true", **self.options})
 
 
+@dataclass(frozen=True)
+class WarehouseSource(Source):
+    """One table in a folder of tables, whether versioned or plain Parquet."""
+
+    root: str
+    name: str
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        table = Warehouse(spark, self.root).table(self.name)
+        if not table.latest():
+            return FileSource(table.location).read(spark, schema)
+        return table.read().to(schema) if schema else table.read()
+
+
 @dataclass(frozen=True)
 class CatalogSource(Source):
     """A table or view in the session's catalog."""

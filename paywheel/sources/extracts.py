@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from paywheel.operators.columns import require_same_columns
 from paywheel.schemas import EARNINGS, PAYROLL_TYPES
-from paywheel.sources.base import FileSource, Source
+from paywheel.sources.base import Source, WarehouseSource
 
 PRODUCTION = "production"
 ACCEPTANCE = "acceptance"
@@ -23,15 +23,16 @@ class Extracts:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Extracts":
-        """The two extracts that are delivered to ``data_dir`` as Parquet."""
+        """The two extracts that are delivered to the folder of tables ``data_dir``."""
         sources = {
-            PRODUCTION: FileSource(f"{data_dir}/payroll_feed.parquet"),
-            ACCEPTANCE: FileSource(f"{data_dir}/payroll_feed_acceptance.parquet"),
+            PRODUCTION: WarehouseSource(data_dir, "payroll_feed"),
+            ACCEPTANCE: WarehouseSource(data_dir, "payroll_feed_acceptance"),
         }
         return cls(spark, sources)
 
     @property
     def environments(self) -> list[str]:
+        """The names of the environments that have a source."""
         return list(self._sources)
 
     def preview(self, environment: str, *payroll_types: int) -> DataFrame:

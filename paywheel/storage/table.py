@@ -46,7 +46,7 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The state of a table after one write."""
+    """The state of a table after one write, which ``added`` some of its ``parts`` and noted some ``facts``."""
 
     number: int
     schema: StructType
@@ -64,10 +64,12 @@ class Version:
         return self.facts.get("rows_affected", 0)
 
     def to_json(self) -> str:
+        """The text of this version's file."""
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
     @classmethod
     def from_json(cls, text: str) -> "Version":
+        """The version that ``to_json`` described."""
         stored = json.loads(text)
         parts = {name: tuple(Part(*part) for part in stored[name]) for name in ("parts", "added")}
         return cls(**{**stored, **parts, "schema": StructType.fromJson(stored["schema"])})
@@ -141,7 +143,8 @@ class Table:
 
     def create_from(self, content: Version) -> Version:
         """Create the table over existing files without copying them. They must not change afterwards."""
-        return self._commit(Version(0, content.schema, retired_files=content.retired_files), content.parts)
+        base = dataclasses.replace(self._unwritten(content.schema), retired_files=content.retired_files)
+        return self._commit(base, content.parts)
 
     def create_if_missing(self, schema: StructType) -> Version:
         """Create the table empty unless it exists, so that it can be read before its first rows arrive."""
@@ -161,7 +164,7 @@ class Table:
         """
         if done := self.find(write_id):
             return done
-        base = self.latest() or Version(0, rows.schema)
+        base = self.latest() or self._unwritten(rows.schema)
         added, count = self._write(bind_by_position(rows, base.schema))
         facts = {"rows_affected": count, **facts, **(observation.get if observation else {})}
         return self._commit(base, base.parts, added, facts, write_id)
@@ -226,9 +229,15 @@ class Table:
         columns = [*version.schema.names, *extra_columns]
         return union_all(scan if scan.columns == columns else scan.select(*columns) for scan in scans)
 
+    def _unwritten(self, schema: StructType) -> Version:
+        """The state before the first write. Starting on top of plain Parquet files would hide their rows."""
+        if self.latest() or set(Folder(self.spark, self.location).names()) - {"data"}:
+            raise FileExistsError(f"cannot create a table at {self.location}: something is already there")
+        return Version(0, schema)
+
     def _base_for(self, rows: DataFrame, partition_by: str | None) -> Version:
         stored = rows.drop(partition_by) if partition_by else rows
-        base = self.latest() or Version(0, stored.schema)
+        base = self.latest() or self._unwritten(stored.schema)
         require_same_columns(stored.schema, base.schema)
         return base
 

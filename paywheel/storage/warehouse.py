@@ -16,6 +16,7 @@ class Warehouse:
         self.root = root
 
     def location(self, name: str) -> str:
+        """Where the table of that name is, or would be."""
         return f"{self.root}/{name}.parquet"
 
     def names(self) -> list[str]:

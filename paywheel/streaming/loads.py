@@ -29,7 +29,7 @@ def start_backup(runner: StreamRunner, earnings: DataFrame, backup: Table) -> St
     def store(batch: DataFrame, write_id: WriteId) -> None:
         backup.append(mark_known(batch, saved).where("NOT known").drop("known"), write_id)
 
-    return runner.start(earnings.where(F.isnotnull(EARNING_ID)), store)
+    return runner.start(earnings.where(F.isnotnull(EARNING_ID)), store, stateful=False)
 
 
 def start_import(

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,8 @@ from paywheel.storage.folder import Folder
 from paywheel.storage.scratch import staged
 from paywheel.storage.table import Table, WriteId
 
+BatchStore = Callable[[DataFrame, WriteId], object]
+
 _IDENTITY_FILE = "writer"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -39,17 +42,17 @@ class StreamRunner:
         return table.read(table.bookmark(WriteId(f"{self._writer}: start")))
 
     def start(
-        self, rows: DataFrame, store: Callable[[DataFrame, WriteId], object], output_mode: str = "append"
+        self, rows: DataFrame, store: BatchStore, output_mode: str = "append", *, stateful: bool = True
     ) -> StreamingQuery:
         """Call ``store`` with each batch of ``rows``, and with the id to put on its writes.
 
         Spark repeats a batch that it did not see finish, and the tables then ignore the writes they already have.
-        The batch is computed once and staged, so that ``store`` may read it any number of times, or not at all,
-        without disturbing the stream's state, and so that its joins are planned adaptively like any batch job's.
+        The batch of a ``stateful`` stream is computed once and staged. So ``store`` may read it any number of times,
+        or not at all, without disturbing the state, and its joins are planned adaptively like any batch job's.
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with staged(batch, self._spark) as stored:
+            with staged(batch, self._spark) if stateful else nullcontext(batch) as stored:
                 store(stored, WriteId(self._writer, number))
 
         writer = (

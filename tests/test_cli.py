@@ -19,6 +19,17 @@ def test_an_unknown_job_is_refused(capsys):
     assert "invalid choice" in capsys.readouterr().err
 
 
+def test_mistaken_folders_end_with_a_plain_message(warehouse, data_dir_with):
+    source = data_dir_with()
+    with pytest.raises(SystemExit, match="no known table"):
+        main(["init", warehouse.root, "--from", f"{source}/typo"])
+    with pytest.raises(SystemExit, match="no table at"):
+        main(["cycle", warehouse.root, "--id", "november", "--deliveries", source])
+    main(["init", warehouse.root, "--from", source])
+    with pytest.raises(SystemExit, match="already there"):
+        main(["init", warehouse.root, "--from", source])
+
+
 def test_a_month_in_the_life_of_a_warehouse(spark, tmp_path, warehouse, data_dir_with, capsys):
     def ids(name):
         return column(warehouse.read(name), "earning_id")
@@ -26,6 +37,7 @@ def test_a_month_in_the_life_of_a_warehouse(spark, tmp_path, warehouse, data_dir
     feed = [Payment(2), Payment(3, payroll_type=1), Payment(4, period=DECEMBER, payroll_type=1)]
     source = data_dir_with(earnings=[Payment(1)], payroll_feed=feed, employees=[Employee(1, "A")])
     main(["init", warehouse.root, "--from", source])
+    assert jobs.payroll_extract(spark, warehouse.root).count() == len(feed)
     main(["cycle", warehouse.root, "--id", "november", "--deliveries", source])
     assert (ids("earnings"), ids("earnings_backup")) == ([1, 2], [1])
 

@@ -111,6 +111,14 @@ def test_partitions_are_replaced_and_read_one_at_a_time(spark, warehouse):
     assert table.read_partition("d").isEmpty()
 
 
+def test_a_table_is_not_started_on_top_of_plain_files(spark, warehouse):
+    rows = frame(spark, "earnings", [Payment(1)])
+    rows.write.parquet(warehouse.location("earnings"))
+    with pytest.raises(FileExistsError):
+        warehouse.table("earnings").append(rows)
+    assert bag(warehouse.read("earnings")) == bag([Payment(1)])
+
+
 def test_a_missing_table_is_an_error(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.read("nothing")
