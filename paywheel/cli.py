@@ -20,6 +20,7 @@ from paywheel.schemas import SCHEMAS
 from paywheel.session import build_session
 from paywheel.sources.extracts import ACCEPTANCE, PRODUCTION, Extracts
 from paywheel.sources.text_files import read_numbered_lines
+from paywheel.storage.catalog import insert_into
 from paywheel.storage.warehouse import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -36,11 +37,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("paywheel").setLevel(logging.INFO)
     try:
         result = arguments.command(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
+        if result is not None:
+            _deliver(result, arguments)
     except (ColumnMismatch, FileExistsError, FileNotFoundError, VerificationFailed) as refusal:
         raise SystemExit(f"paywheel: {refusal}") from refusal
-    if result is not None and arguments.output:
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
         result.write.parquet(arguments.output)
-    elif result is not None:
+    elif arguments.insert_into:
+        print(f"{arguments.insert_into}: {insert_into(result, arguments.insert_into)} rows affected")
+    else:
         result.show(arguments.show, truncate=False)
 
 
@@ -123,8 +131,10 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         options.add_argument("warehouse", help="folder of tables")
         options.add_argument("--master", help="Spark master, unless spark-submit gives one")
-        options.add_argument("--output", help="write the whole result to this new Parquet folder")
-        options.add_argument("--show", type=int, default=20, help="rows to print without --output")
+        destination = options.add_mutually_exclusive_group()
+        destination.add_argument("--output", help="write the whole result to this new Parquet folder")
+        destination.add_argument("--insert-into", metavar="TABLE", help="append the whole result to a catalog table")
+        destination.add_argument("--show", type=int, default=20, help="print this many rows of the result")
         return options
 
     add("run", _run).add_argument("job", choices=jobs.__all__, metavar="job", help="see the command 'jobs'")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paywheel.functions.bits import bit_of, has_key
 from paywheel.operators.joins import lookup
-from paywheel.operators.packing import pack, unpack
+from paywheel.operators.packing import distinct_keys
 
 # A block takes 72 bytes with its number, or 1.8 bytes per key, and mistakes about 0.3% of absent keys for present.
 KEYS_PER_BLOCK = 40
@@ -22,9 +22,8 @@ _WORDS = [f"word{index}" for index in range(8)]
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """A summary of the non-null integer keys of ``rows``: one row per used block, with the size in ``n_blocks``."""
     value, n_blocks = F.col(key), F.lit(rows.count() // KEYS_PER_BLOCK + 1).cast("bigint")
-    # Packing and unpacking drops repeats with hardly any shuffle, so a hot key cannot crowd its block's task.
     return (
-        unpack(pack(rows, value), key)
+        distinct_keys(rows, key)
         .select(key, _block(value, n_blocks))
         # A task rarely holds two keys of one block, so bare keys are less to shuffle than partly filled blocks.
         .repartition("block")

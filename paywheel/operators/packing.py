@@ -17,3 +17,10 @@ def unpack(words: DataFrame, name: str, bits: str = "bits") -> DataFrame:
     """Repeat each row of ``words`` for each key that is set in its column ``bits``, with the key in ``name``."""
     places = words.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(63))))
     return places.where(has_key(F.col(bits), F.col(name))).withColumn(name, F.shiftleft("word", 6) + F.col(name))
+
+
+def distinct_keys(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """The distinct non-null values of an integer ``key`` in each group, for which only packed words are shuffled."""
+    # Adaptive execution would gather the small words in few tasks, not knowing how much they grow when unpacked.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return unpack(pack(rows, F.col(key), by).repartition(tasks), key).select(*by, key)

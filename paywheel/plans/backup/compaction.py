@@ -7,10 +7,12 @@ from paywheel.operators.compare import fingerprints
 from paywheel.operators.joins import lookup
 from paywheel.plans.control_totals import control_totals
 from paywheel.schemas import EARNING_ID
-from paywheel.storage.scratch import materialize
+from paywheel.storage.scratch import materialize_measured
 from paywheel.storage.table import Table
 
 DEFAULT_FILE_BYTES = 256 * 2**20
+# Up to this many old files, their destinations are broadcast; beyond it the rows are shuffled to them.
+MAX_BROADCAST_FILES = 500_000
 
 
 class VerificationFailed(RuntimeError):
@@ -26,8 +28,9 @@ def compact_by_year(backup: Table, target_file_bytes: int = DEFAULT_FILE_BYTES)
     if target_file_bytes <= 0:
         raise ValueError("target_file_bytes must be positive")
     old, located = backup.read(), _by_year(backup)
-    plan = materialize(_merge_plan(located, target_file_bytes))
-    rows = _one_task_per_new_file(lookup(located, plan, ["pay_year", "file_path"]), plan)
+    plan, size = materialize_measured(_merge_plan(located, target_file_bytes), files=F.count("*"))
+    destinations = F.broadcast(plan) if size["files"] <= MAX_BROADCAST_FILES else plan
+    rows = _one_task_per_new_file(lookup(located, destinations, ["pay_year", "file_path"]), plan)
     backup.replace(
         rows.select(*old.columns, "pay_year").sortWithinPartitions("pay_year", EARNING_ID),
         partition_by="pay_year",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paywheel.operators.packing import distinct_keys
 from paywheel.schemas import EARNING_ID
 from paywheel.storage.warehouse import read_table
 
@@ -15,7 +16,7 @@ def stratified_draw(earnings: DataFrame, seed: int, size: int) -> DataFrame:
     The ids with the smallest seeded hash are drawn, so the same seed gives the same sample in any row order and after
     any retry. Spark applies the limit in each task before the shuffle, so a large body is never gathered in one.
     """
-    ids = earnings.where(F.isnotnull(EARNING_ID)).select(*_STRATUM, EARNING_ID).distinct()
+    ids = distinct_keys(earnings, EARNING_ID, by=_STRATUM)
     lottery = Window.partitionBy(*_STRATUM).orderBy(F.xxhash64(F.lit(seed), *_STRATUM, EARNING_ID), EARNING_ID)
     drawn = ids.select(*_STRATUM, F.row_number().over(lottery).alias("draw_no"), EARNING_ID)
     sizes = ids.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_ids"))

@@ -7,6 +7,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from paywheel.session import overridden
 from paywheel.storage.folder import Folder
 from paywheel.storage.scratch import staged
 from paywheel.storage.table import Table, WriteId
@@ -14,7 +15,6 @@ from paywheel.storage.table import Table, WriteId
 BatchStore = Callable[[DataFrame, WriteId], object]
 
 _IDENTITY_FILE = "writer"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamRunner:
@@ -29,7 +29,7 @@ class StreamRunner:
         self, spark: SparkSession, checkpoint: str, interval: str | None = None, state_partitions: int | None = None
     ):
         self._spark = spark
-        self._state_partitions = state_partitions
+        self._settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._folder = Folder(spark, checkpoint)
         # Batch numbers start again with every new checkpoint, so the writer's name must not outlive it.
@@ -62,10 +62,5 @@ class StreamRunner:
             .foreachBatch(on_batch)
         )
         # A query copies the session's settings as it starts.
-        settings = rows.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, str(self._state_partitions or usual))
-        try:
+        with overridden(rows.sparkSession, self._settings):
             return writer.start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)

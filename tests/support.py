@@ -2,8 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -103,21 +102,6 @@ def executed_plan(rows: DataFrame) -> str:
     return physical_plan(rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_with_a_crash_after_each_write(monkeypatch: pytest.MonkeyPatch, job: Callable[[], Any]) -> Any:
     """Start ``job`` again and again, failing it each time that a table has taken new rows, until it gets through."""
     create_text, crashes = Folder.create_text, []

@@ -30,6 +30,16 @@ def test_mistaken_folders_end_with_a_plain_message(warehouse, data_dir_with):
         main(["init", warehouse.root, "--from", source])
 
 
+def test_a_result_is_appended_to_a_catalog_table_only_if_it_fits(spark, data_dir_with, capsys):
+    source = data_dir_with(earnings=[Payment(7)], earnings_backup=[Payment(4)])
+    spark.sql("CREATE TABLE lags (newest BIGINT, saved BIGINT, gap BIGINT) USING parquet")
+    main(["run", source, "backup_lag", "--insert-into", "lags"])
+    assert "lags: 1 rows affected" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="cannot bind"):
+        main(["run", source, "pending_backup_rows", "--insert-into", "lags"])
+    assert spark.table("lags").collect() == [(7, 4, 3)]
+
+
 def test_a_month_in_the_life_of_a_warehouse(spark, tmp_path, warehouse, data_dir_with, capsys):
     def ids(name):
         return column(warehouse.read(name), "earning_id")

@@ -17,12 +17,13 @@ from paywheel.operators.key_ranges import missing_ranges, sequence_gaps
 from paywheel.operators.ordered import MAX, MIN, SUM, OrderedGroups
 from paywheel.operators.packing import pack, unpack
 from paywheel.operators.similarity import one_edit_pairs
-from tests.support import bag, column, frame, settings
+from paywheel.session import overridden
+from tests.support import bag, column, frame
 
 
 @pytest.fixture
 def many_slices(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -10,7 +10,8 @@ from paywheel import jobs
 from paywheel.operators.joins import anti_join, from_lowest_key, lookup, not_in
 from paywheel.operators.updates import set_from
 from paywheel.schemas import EARNINGS
-from tests.support import Payment, arrow_table, executed_plan, frame, physical_plan, settings
+from paywheel.session import overridden
+from tests.support import Payment, arrow_table, executed_plan, frame, physical_plan
 
 # With these settings, small tables are planned the way very large ones are.
 AS_IF_LARGE = {
@@ -24,7 +25,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 
@@ -57,7 +58,7 @@ def test_row_wise_jobs_do_not_shuffle(spark, small_dir, job):
 
 
 def test_only_the_key_of_the_backup_is_read(spark, small_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         plan = physical_plan(jobs.pending_backup_rows(spark, small_dir))
     schemas = {line.rpartition("ReadSchema: ")[2] for line in plan.splitlines() if "earnings_backup.parquet" in line}
     assert schemas == {"struct<earning_id:bigint>", "struct<>"}
@@ -66,7 +67,7 @@ def test_only_the_key_of_the_backup_is_read(spark, small_dir):
 def test_old_loads_are_skipped_when_looking_for_new_ids(spark, tmp_path):
     pq.write_table(arrow_table([*map(Payment, range(1000))], EARNINGS), tmp_path / "stored.parquet", row_group_size=100)
     recent = from_lowest_key(spark.read.parquet(str(tmp_path)), frame(spark, "earnings", [Payment(950)]), "earning_id")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert len(recent.collect()) == 50
     scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 100

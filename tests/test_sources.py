@@ -9,11 +9,12 @@ from paywheel.operators.columns import compare_columns
 from paywheel.plans.imports.load import import_payroll
 from paywheel.plans.register.status import snapshot_status
 from paywheel.schemas import EARNINGS, MONTHLY, SUPPLEMENTARY
+from paywheel.session import overridden
 from paywheel.sources.base import CatalogSource, FileSource
 from paywheel.sources.extracts import ACCEPTANCE, PRODUCTION, Extracts
 from paywheel.sources.jdbc import JdbcSource
 from paywheel.sources.text_files import read_numbered_lines
-from tests.support import Payment, bag, column, executed_plan, frame, settings
+from tests.support import Payment, bag, column, executed_plan, frame
 
 STATUS_ROWS = [
     ("007", date(1900, 1, 1), datetime(1900, 1, 1)),
@@ -131,7 +132,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     files = {"long.txt": [f"linha {number} ç" if number % 7 else "" for number in range(1, 500)], "short.txt": ["x"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         rows = read_numbered_lines(spark, str(tmp_path)).collect()
     expected = [(name, at + 1, line) for name, lines in files.items() for at, line in enumerate(lines)]
     assert bag([(row.file.rpartition("/")[2], row.line_no, row.value) for row in rows]) == bag(expected)
