@@ -85,9 +85,9 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return _tuples(run_sql(data_dir, sql))
 
 
-def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_equals_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     """The result has the same column names and types as the statement's, and the same rows equally often."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    expected = run_sql(data_dir, sql)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert Counter(_tuples(actual)) == Counter(_tuples(expected))
 

@@ -1,6 +1,7 @@
 """Each job that has a ``.sql`` file returns exactly what DuckDB computes from it."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,8 +21,21 @@ def data_dir(request, medium_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp(request.param), tables)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, run side by side, since on small tables each would leave most cores idle."""
+
+    def run(name):
+        result = getattr(jobs, name)(spark, data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run, name) for name in STATEMENTS if name in selected}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, data_dir, name):
-    result = getattr(jobs, name)(spark, data_dir)
-    assert_equals_sql(result, data_dir, STATEMENTS[name])
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", physical_plan(result))
+def test_job_equals_its_statement(results, data_dir, name):
+    rows, plan = results[name].result()
+    assert_equals_sql(rows, data_dir, STATEMENTS[name])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
