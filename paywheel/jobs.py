@@ -21,10 +21,12 @@ from paywheel.plans.cycle.preview import payroll_cycle_preview
 from paywheel.plans.cycle.restart import payroll_cycle_restart
 from paywheel.plans.imports.corrections import merge_feed_corrections
 from paywheel.plans.imports.environments import environment_diff, payroll_extract
-from paywheel.plans.imports.layouts import column_check, layout_drift_history, suggest_column_mapping
 from paywheel.plans.imports.load import acceptance_rehearsal, import_monthly, import_supplementary, import_thirteenth
 from paywheel.plans.imports.text_exports import align_drifted_files, import_extract_files
 from paywheel.plans.imports.validation import feed_pay_outliers, feed_validation, import_preview
+from paywheel.plans.layouts.check import column_check
+from paywheel.plans.layouts.drift import layout_drift_history
+from paywheel.plans.layouts.mapping import suggest_column_mapping
 from paywheel.plans.models.anomalies import feed_anomaly_scores
 from paywheel.plans.models.forecast import delivery_check, payroll_forecast
 from paywheel.plans.models.peer_pay import peer_pay_model
@@ -73,9 +75,6 @@ __all__ = [
     "merge_feed_corrections",
     "payroll_extract",
     "environment_diff",
-    "column_check",
-    "layout_drift_history",
-    "suggest_column_mapping",
     "import_monthly",
     "import_supplementary",
     "import_thirteenth",
@@ -85,6 +84,9 @@ __all__ = [
     "feed_validation",
     "import_preview",
     "feed_pay_outliers",
+    "column_check",
+    "layout_drift_history",
+    "suggest_column_mapping",
     "career_earnings",
     "monthly_headcount",
     "registration_chains",

@@ -14,9 +14,13 @@ class Folder:
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._fs.makeQualified(path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a folder, and not a file or nothing, at this location."""
+        return self._fs.isDirectory(self._path())
+
     def names(self) -> list[str]:
         """Sorted names of the entries, leaving out those that Spark treats as hidden; none if there is no folder."""
-        if not self._fs.isDirectory(self._path()):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path()))
         return sorted(name for name in names if not name.startswith(("_", ".")))

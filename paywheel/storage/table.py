@@ -80,12 +80,15 @@ class Table:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
+        self._folder = Folder(spark, location)
         self._versions = Folder(spark, f"{location}/_versions")
-        self.location = self._versions.location.removesuffix("/_versions")
+        self.location = self._folder.location
         self._last_seen: Version | None = None
 
     def latest(self) -> Version | None:
         """The version in force, or ``None`` if nothing has been written yet."""
+        if not self._last_seen and not self._folder.exists():
+            return None
         # Version numbers have no gaps, so doubling steps from the last one seen find the end without a listing.
         number, step = self._last_seen.number if self._last_seen else 0, 1
         while step:
@@ -231,7 +234,7 @@ class Table:
 
     def _unwritten(self, schema: StructType) -> Version:
         """The state before the first write. Starting on top of plain Parquet files would hide their rows."""
-        if self.latest() or set(Folder(self.spark, self.location).names()) - {"data"}:
+        if self.latest() or set(self._folder.names()) - {"data"}:
             raise FileExistsError(f"cannot create a table at {self.location}: something is already there")
         return Version(0, schema)
 

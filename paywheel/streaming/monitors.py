@@ -75,7 +75,7 @@ def merge_sittings(sittings: DataFrame, longest_pause: timedelta = LONGEST_PAUSE
         F.sum("n_entries").alias("n_entries"),
         F.sum("n_failed").alias("n_failed"),
     ]
-    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', started_at)")
+    seconds = F.expr("bigint(started_at - TIMESTAMP_NTZ '0001-01-01 00:00:00')")
     slots = sittings.groupBy("run_id", F.floor(seconds / int(longest_pause.total_seconds()))).agg(*combined)
     in_order = Window.partitionBy("run_id").orderBy("started_at")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

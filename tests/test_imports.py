@@ -6,10 +6,10 @@ import pytest
 from paywheel import jobs
 from paywheel.operators.columns import ColumnMismatch
 from paywheel.plans.imports.corrections import merge_corrections
-from paywheel.plans.imports.layouts import suggested_mappings
 from paywheel.plans.imports.load import import_payroll
 from paywheel.plans.imports.text_exports import HEADER, load_text_exports, stage_aligned
 from paywheel.plans.imports.validation import split_feed
+from paywheel.plans.layouts.mapping import suggested_mappings
 from paywheel.plans.quality.keys import make_key_unique
 from paywheel.schemas import EARNINGS_COLUMNS, MONTHLY
 from paywheel.sources.base import FileSource

@@ -47,7 +47,8 @@ def machine_in_brazil(spark):
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
     zones.setDefault(zones.getTimeZone("America/Sao_Paulo"))
-    yield
+    with overridden(spark, {"spark.sql.session.timeZone": "Europe/Lisbon"}):
+        yield
     zones.setDefault(usual)
 
 

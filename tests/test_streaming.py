@@ -7,9 +7,10 @@ import pytest
 
 from paywheel.operators.columns import ColumnMismatch
 from paywheel.schemas import SCHEMAS
+from paywheel.session import overridden
 from paywheel.sources.inbox import watch_inbox
 from paywheel.streaming.loads import start_backup, start_import, start_terminations
-from paywheel.streaming.monitors import start_feed_totals, start_run_sittings, start_separation_alerts
+from paywheel.streaming.monitors import merge_sittings, start_feed_totals, start_run_sittings, start_separation_alerts
 from paywheel.streaming.runner import StreamRunner
 from tests.support import NOVEMBER, OCTOBER, Employee, Payment, bag, column, frame, run_with_a_crash_after_each_write
 
@@ -112,3 +113,11 @@ def test_a_late_entry_joins_two_sittings(spark, tmp_path, warehouse):
     assert column(sittings.read(), "started_at") == [at(0), at(60), at(91)]
     streams.deliver(run_log=[entry(30), entry(0, "failed")]).run()
     assert bag(sittings.read()) == bag([(1, at(0), at(60), 3, 1), (1, at(91), at(91), 1, 0)])
+
+
+def test_sittings_ignore_the_hour_that_the_session_time_zone_skips(spark):
+    moments = [datetime(2018, 11, 4, hour, 15) for hour in (0, 1)]
+    schema = "run_id int, started_at timestamp_ntz, ended_at timestamp_ntz, n_entries bigint, n_failed bigint"
+    entries = frame(spark, schema, [(1, moment, moment, 1, 0) for moment in moments])
+    with overridden(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
+        assert column(merge_sittings(entries), "started_at") == moments
