@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paywheel.operators.compare import fingerprints
 from paywheel.operators.joins import lookup
+from paywheel.plans.backup.incremental import compared_parts
 from paywheel.plans.control_totals import control_totals
 from paywheel.schemas import EARNING_ID
 from paywheel.storage.scratch import materialize_measured
@@ -35,6 +36,7 @@ def compact_by_year(backup: Table, target_file_bytes: int = DEFAULT_FILE_BYTES)
         rows.select(*old.columns, "pay_year").sortWithinPartitions("pay_year", EARNING_ID),
         partition_by="pay_year",
         verify=lambda new: require_same_rows(old, new),
+        compared_parts=compared_parts(backup.current()),
     )
     compacted = _by_year(backup)
     files_before = plan.groupBy("pay_year").agg(F.count("*").alias("files_before"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from paywheel.operators.joins import not_in
 from paywheel.operators.relational import highest_keys
 from paywheel.schemas import EARNING_ID
-from paywheel.storage.table import Table, Version, WriteId
-from paywheel.storage.warehouse import read_tables, sandbox
+from paywheel.storage.table import Part, Table, Version, WriteId
+from paywheel.storage.warehouse import Warehouse, read_tables, sandbox
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,11 @@ def report_lag(source: Table, backup: Table, key: str = EARNING_ID) -> dict[str,
     return lag
 
 
+def compared_parts(backup: Version) -> list[str]:
+    """The locations of the source's parts that this version of the backup is known to need nothing from."""
+    return backup.facts.get("compared_parts", [])
+
+
 def back_up(
     source: Table, backup: Table, key: str = EARNING_ID, write_id: WriteId | None = None, **facts: int | None
 ) -> Version:
@@ -37,12 +42,10 @@ def back_up(
 
     Only keys are compared, so later edits and deletions never reach the backup. The backup remembers which parts of
     the source it has been compared with. Parts never change, so the next run reads only what was loaded since; after
-    any other write to the backup, everything is compared again.
+    any other change to the backup's rows, everything is compared again.
     """
     current, saved = source.current(), backup.current()
-    compared = set(saved.facts.get("compared_parts", ()))
-    unseen = source.read(current, [part for part in current.parts if part.location not in compared])
-    pending = not_in(unseen, backup.read(saved), key)
+    pending = not_in(source.read(current, _uncompared(current, saved)), backup.read(saved), key)
     version = backup.append(pending, write_id, compared_parts=[part.location for part in current.parts], **facts)
     if not version.rows_affected and not backup.read(saved).where(F.isnull(key)).isEmpty():
         log.warning("%s holds a null %s, which keeps every row from being copied", backup.location, key)
@@ -56,7 +59,10 @@ def backup_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_backup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the earnings rows that the next backup would copy."""
-    return not_in(*read_tables(spark, data_dir, "earnings", "earnings_backup"), EARNING_ID)
+    tables = Warehouse(spark, data_dir)
+    current, saved = tables.content("earnings"), tables.content("earnings_backup")
+    loaded_since = tables.table("earnings").read(current, _uncompared(current, saved))
+    return not_in(loaded_since, tables.read("earnings_backup"), EARNING_ID)
 
 
 def incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +70,8 @@ def incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = sandbox(spark, data_dir, "earnings", "earnings_backup")
     earnings, backup = copies.table("earnings"), copies.table("earnings_backup")
     return backup.read(back_up(earnings, backup, **report_lag(earnings, backup)))
+
+
+def _uncompared(source: Version, backup: Version) -> list[Part]:
+    compared = set(compared_parts(backup))
+    return [part for part in source.parts if part.location not in compared]

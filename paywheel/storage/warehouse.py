@@ -14,6 +14,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, Table] = {}
 
     def location(self, name: str) -> str:
         """Where the table of that name is, or would be."""
@@ -26,12 +27,20 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The versioned table of that name, which need not exist yet."""
-        return Table(self.spark, self.location(name))
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, self.location(name))
+        return self._tables[name]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table. Plain Parquet is read with its declared schema."""
+    def content(self, name: str) -> Version:
+        """The current version of a table. Plain Parquet counts as a single part with the declared schema."""
         table = self.table(name)
-        return table.read(self._content(table, name))
+        if name not in SCHEMAS:
+            return table.current()
+        return table.latest() or Version(0, SCHEMAS[name], (Part(table.location, adopted=True),))
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+        return self.table(name).read(self.content(name))
 
     def copy_to(self, root: str, *names: str) -> "Warehouse":
         """Create writable copies of some tables under ``root``.
@@ -40,15 +49,9 @@ class Warehouse:
         """
         copy = Warehouse(self.spark, root)
         for name in names:
-            copy.table(name).create_from(self._content(self.table(name), name))
+            copy.table(name).create_from(self.content(name))
         return copy
 
-    @staticmethod
-    def _content(table: Table, name: str) -> Version:
-        if name not in SCHEMAS:
-            return table.current()
-        return table.latest() or Version(0, SCHEMAS[name], (Part(table.location, adopted=True),))
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The current rows of one table in ``data_dir``."""

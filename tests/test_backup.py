@@ -38,6 +38,7 @@ def test_an_empty_backup_takes_null_ids_and_is_blocked_by_them_afterwards(spark,
 def test_a_later_backup_reads_only_what_was_loaded_since(spark, table_with, monkeypatch):
     earnings, backup = table_with("earnings", [Payment(5), Payment(6)]), table_with("earnings_backup", [Payment(5)])
     back_up(earnings, backup)
+    compact_by_year(backup)
     earnings.append(frame(spark, "earnings", [Payment(1), Payment(6)]))
     compared, not_in = [], incremental.not_in
 
