@@ -1,4 +1,9 @@
-"""Joins that stay balanced when one key, or the null key, holds a large share of the rows."""
+"""Joins that stay balanced when one key, or the null key, holds a large share of the rows.
+
+Adaptive execution splits a hot partition by its size in bytes. That fails when the hot rows are copies of one
+another, because they compress to almost nothing. So where the left side is a stored, uncleaned table, pass
+``isolate=True``: its hot keys are then found by sampling, and their rows are joined without any shuffle.
+"""
 
 from collections.abc import Sequence
 
@@ -8,30 +13,48 @@ from pyspark.sql.types import IntegralType
 
 from paywheel.functions.bits import has_key, word_of
 from paywheel.operators.packing import pack
+from paywheel.operators.sizing import hot_values, will_be_broadcast, worth_broadcasting
+
+Keys = str | Sequence[str]
 
 _PRESENT = "_present"
 
 
 def lookup(
-    rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
+    rows: DataFrame,
+    details: DataFrame,
+    on: Keys,
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    isolate: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``details``, which has at most one row per key. The columns of ``rows`` keep their order.
 
-    Only ``rows`` can be skewed, and adaptive execution splits its hot partitions, provided that both sides come
-    straight from a shuffle. ``details`` is usually an aggregate on the same key, and under ``=`` Spark would reuse
-    that partitioning and lose the split. Null-safe equality partitions differently, which keeps it.
+    Only ``rows`` can be skewed, and adaptive execution splits it only if both sides come straight from a shuffle.
+    ``details`` is usually an aggregate on the same key, and under ``=`` Spark would reuse that partitioning and lose
+    the split. Null-safe equality partitions differently, which keeps it.
     """
-    keys = _as_list(on)
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: f"_lookup_{key}" for key in _as_list(on)}
     if not match_nulls:
-        for key in keys:
+        for key in aliases:
             details = details.where(F.isnotnull(key))
+    details = details.withColumnsRenamed(aliases)
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+    hot = hot_values(rows, F.xxhash64(*aliases)) if isolate and not will_be_broadcast(details) else []
+    if not hot:
+        return rows.join(details, same_key, how).drop(*aliases.values())
+    is_hot = F.xxhash64(*aliases).isin(hot)
+    detail_keys = [F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items()]
+    # One row for each of the few hot keys.
+    hot_details = F.broadcast(details.where(F.xxhash64(*detail_keys).isin(hot)))
+    joined = rows.where(is_hot).join(hot_details, same_key, how).union(rows.where(~is_hot).join(details, same_key, how))
+    return joined.drop(*aliases.values())
 
 
 def mark_present(
-    rows: DataFrame, others: DataFrame, on: str | Sequence[str], flag: str, *, match_nulls: bool = False
+    rows: DataFrame, others: DataFrame, on: Keys, flag: str, *, match_nulls: bool = False, isolate: bool = False
 ) -> DataFrame:
     """Add the boolean column ``flag``: whether some row of ``others`` has the same key. No row is repeated.
 
@@ -39,23 +62,26 @@ def mark_present(
     """
     keys = _as_list(on)
     packable = len(keys) == 1 and all(isinstance(df.schema[keys[0]].dataType, IntegralType) for df in (rows, others))
-    if packable and not match_nulls:
-        key = F.col(keys[0])
-        words = pack(others, key).toDF("_word", "_bits")
-        found = lookup(rows.withColumn("_word", word_of(key)), words, "_word")
-        return found.withColumn(flag, has_key(F.col("_bits"), key)).drop("_word", "_bits")
-    distinct_keys = others.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, distinct_keys, keys, match_nulls=match_nulls).withColumn(flag, F.isnotnull(flag))
+    if match_nulls or not packable:
+        distinct_keys = others.select(*keys).distinct().withColumn(flag, F.lit(True))
+        found = lookup(rows, distinct_keys, keys, match_nulls=match_nulls, isolate=isolate)
+        return found.withColumn(flag, F.isnotnull(flag))
+    key = F.col(keys[0])
+    words = pack(others, key).toDF("_word", "_bits")
+    if isolate and worth_broadcasting(words, to=rows, row_bytes=16, best_reduction=64):
+        words, isolate = F.broadcast(words), False
+    found = lookup(rows.withColumn("_word", word_of(key)), words, "_word", isolate=isolate)
+    return found.withColumn(flag, has_key(F.col("_bits"), key)).drop("_word", "_bits")
 
 
-def semi_join(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key is on some row of ``others``."""
-    return mark_present(rows, others, on, _PRESENT).where(_PRESENT).drop(_PRESENT)
+def semi_join(rows: DataFrame, others: DataFrame, on: Keys, **options: bool) -> DataFrame:
+    """The rows whose key is on some row of ``others``. The ``options`` are those of ``mark_present``."""
+    return mark_present(rows, others, on, _PRESENT, **options).where(_PRESENT).drop(_PRESENT)
 
 
-def anti_join(rows: DataFrame, others: DataFrame, on: str | Sequence[str], *, match_nulls: bool = False) -> DataFrame:
+def anti_join(rows: DataFrame, others: DataFrame, on: Keys, **options: bool) -> DataFrame:
     """The rows whose key is on no row of ``others``. Rows with a null key are kept unless nulls match."""
-    return mark_present(rows, others, on, _PRESENT, match_nulls=match_nulls).where(~F.col(_PRESENT)).drop(_PRESENT)
+    return mark_present(rows, others, on, _PRESENT, **options).where(~F.col(_PRESENT)).drop(_PRESENT)
 
 
 def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -68,7 +94,7 @@ def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     has_rows = others.exists()
     has_null_key = others.where(F.isnull(key)).exists()
     admitted = rows.where(~has_null_key & (F.isnotnull(key) | ~has_rows))
-    return anti_join(admitted, from_lowest_key(others, rows, key), key)
+    return anti_join(admitted, from_lowest_key(others, rows, key), key, isolate=True)
 
 
 def from_lowest_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -85,5 +111,5 @@ def inner_equi_join(left: DataFrame, right: DataFrame, key: str, condition: Colu
     return pairs if condition is None else pairs.where(condition)
 
 
-def _as_list(on: str | Sequence[str]) -> list[str]:
+def _as_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -22,5 +22,5 @@ def set_from(rows: DataFrame, source: DataFrame, key: str, column: str, value: C
     takes that value even if it is null.
     """
     values = source.groupBy(key).agg(value.alias("_value"), F.lit(True).alias("_matched"))
-    updated = set_where(lookup(rows, values, key), column, F.col("_value"), F.col("_matched") & condition)
-    return updated.drop("_value", "_matched")
+    joined = lookup(rows, values, key, isolate=True)
+    return set_where(joined, column, F.col("_value"), F.col("_matched") & condition).drop("_value", "_matched")

@@ -23,7 +23,7 @@ def disagreeing_ids(earnings: DataFrame, backup: DataFrame) -> DataFrame:
     """
     sides = [rows.withColumn("block", word_of(F.col(EARNING_ID))) for rows in (earnings, backup)]
     suspects = materialize(differing_groups(*sides, ["block"]))
-    variants = copies_per_side(*(semi_join(rows, suspects, "block").drop("block") for rows in sides))
+    variants = copies_per_side(*(semi_join(rows, suspects, "block", isolate=True).drop("block") for rows in sides))
     in_source, in_backup = F.col("left_rows"), F.col("right_rows")
     ids = variants.groupBy(EARNING_ID).agg(
         F.sum(in_source).alias("source_rows"),
@@ -45,7 +45,7 @@ def disagreeing_ids(earnings: DataFrame, backup: DataFrame) -> DataFrame:
 
 def coverage(earnings: DataFrame, backup: DataFrame) -> DataFrame:
     """Rows per body and month that are backed up, lie in a hole of the backup, or lie beyond its highest id."""
-    rows = mark_present(earnings, backup, EARNING_ID, "saved").withColumn(
+    rows = mark_present(earnings, backup, EARNING_ID, "saved", isolate=True).withColumn(
         "below_top", (F.col(EARNING_ID) < backup.agg(F.max(EARNING_ID)).scalar()).eqNullSafe(True)
     )
     unsaved = ~F.col("saved")

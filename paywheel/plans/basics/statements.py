@@ -50,7 +50,7 @@ def active_employee_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each extract row with the newest active record of its registration, leaving out rows without one."""
     employees, feed = read_tables(spark, data_dir, "employees", "payroll_feed")
     records = employees.where(is_active()).groupBy("registration").agg(F.max("employee_id").alias("employee_id"))
-    return lookup(feed, records, "registration", "inner")
+    return lookup(feed, records, "registration", "inner", isolate=True)
 
 
 def append_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:

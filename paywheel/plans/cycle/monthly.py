@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywheel.functions.money import TOTAL_TYPE, total_or_null
-from paywheel.operators.joins import semi_join
 from paywheel.plans.backup.incremental import back_up, report_lag
 from paywheel.plans.imports.load import append_new_ids, reject_null_ids
-from paywheel.plans.register.records import is_active
-from paywheel.plans.register.terminations import apply_separations
+from paywheel.plans.register.terminations import apply_separations, matched_employees
 from paywheel.schemas import BACKUP_STEP, IMPORT_STEPS, MONTHLY, SCHEMAS, SUPPLEMENTARY, SYNC_STEP, THIRTEENTH
 from paywheel.sources.base import Source, WarehouseSource
 from paywheel.sources.extracts import PRODUCTION, Extracts
@@ -135,7 +133,7 @@ class Cycle:
             no_amount.alias("amount_after"),
             F.count("termination_date").alias("dated_after"),
         )
-        matched = semi_join(employees.where(is_active()), status, "registration")
+        matched = matched_employees(employees, status)
         self._record(SYNC_STEP, version, after, affected=matched.withColumn("amount", no_amount))
 
     def _record(self, step: str, version: Version, after: DataFrame, affected: DataFrame) -> None:

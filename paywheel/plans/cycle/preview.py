@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywheel.operators.joins import not_in, semi_join
+from paywheel.operators.joins import not_in
 from paywheel.operators.relational import labelled_union
 from paywheel.plans.imports.load import loadable_in_turn
-from paywheel.plans.register.records import is_active
+from paywheel.plans.register.terminations import matched_employees
 from paywheel.schemas import BACKUP_STEP, EARNING_ID, IMPORT_STEPS, SYNC_STEP
 from paywheel.storage.warehouse import read_tables
 
@@ -17,7 +17,7 @@ def expected_counts(
     """``step, rows_affected`` for all five steps. Leaving out the thirteenth salary would change no other count."""
     affected = {
         BACKUP_STEP: not_in(earnings.select(EARNING_ID), backup, EARNING_ID),
-        SYNC_STEP: semi_join(employees.where(is_active()), status, "registration"),
+        SYNC_STEP: matched_employees(employees, status),
     }
     counts = {step: rows.selectExpr("count(*) AS rows_affected") for step, rows in affected.items()}
     imports = loadable_in_turn(feed, earnings).agg(

@@ -24,7 +24,7 @@ def replace_ids(earnings: Table, ids: DataFrame, new_rows: DataFrame, **facts: i
     """In one write, take out the rows with one of ``ids`` and add ``new_rows``. Files without such a row stay."""
     return earnings.rewrite(
         affected=lambda rows: stored_rows_of(ids, rows),
-        change=lambda rows: anti_join(rows, ids, EARNING_ID).unionByName(new_rows),
+        change=lambda rows: anti_join(rows, ids, EARNING_ID, isolate=True).unionByName(new_rows),
         **facts,
     )
 
@@ -45,7 +45,7 @@ def merge_corrections(feed: DataFrame, earnings: Table, quarantine: Table) -> di
         reason = first_label(
             {"null_id": F.isnull(EARNING_ID), "unknown_type": ~known_type, "disputed_id": F.col("disputed")}
         )
-        judged = mark_present(feed, ids.where(effect == "disputed"), EARNING_ID, "disputed")
+        judged = mark_present(feed, ids.where(effect == "disputed"), EARNING_ID, "disputed", isolate=True)
         set_aside(quarantine, judged.select(*feed.columns, reason.alias("reason")).where(F.isnotnull("reason")))
 
         tallies = [F.count_if(effect == name).alias(name) for name in ("inserted", "updated", "unchanged")]

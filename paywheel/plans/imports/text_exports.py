@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for column in EARNINGS
     ]
     return (
-        mark_present(body, passing_files, "file_id", "header_ok")
+        mark_present(body, passing_files, "file_id", "header_ok", isolate=True)
         .withColumn("fields", _fields())
         .withColumn("fault", fault)
         .select(*_LINE, "value", "fault", *typed)
@@ -85,7 +85,7 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
         null_if_empty(F.get("fields", F.get("indexes", at))).alias(name) for at, name in enumerate(EARNINGS_COLUMNS)
     ]
     return (
-        lookup(lines, headers, "file_id")
+        lookup(lines, headers, "file_id", isolate=True)
         .withColumn("fields", _fields())
         .select(*_LINE, *bound, "realigned", "value", fault.alias("fault"))
     )

@@ -9,7 +9,7 @@ from paywheel.functions.rules import first_label, joined_labels
 from paywheel.operators.joins import mark_present
 from paywheel.plans.imports.load import stored_rows_of
 from paywheel.schemas import EARNING_ID, MONTHLY, PAYROLL_TYPES
-from paywheel.storage.scratch import staged
+from paywheel.storage.scratch import materialize, staged
 from paywheel.storage.table import Table
 from paywheel.storage.warehouse import read_tables, sandbox
 
@@ -17,8 +17,8 @@ from paywheel.storage.warehouse import read_tables, sandbox
 def with_broken_rules(feed: DataFrame, employees: DataFrame) -> DataFrame:
     """Add ``reasons``: the names of all rules that a row breaks, joined by commas; empty for a good row."""
     repeated_ids = feed.groupBy(EARNING_ID).count().where("count > 1")
-    rows = mark_present(feed, repeated_ids, EARNING_ID, "repeated")
-    rows = mark_present(rows, employees, "registration", "registered")
+    rows = mark_present(feed, repeated_ids, EARNING_ID, "repeated", isolate=True)
+    rows = mark_present(rows, employees, "registration", "registered", isolate=True)
     reasons = joined_labels(
         {
             "null_id": F.isnull(EARNING_ID),
@@ -40,9 +40,9 @@ def split_feed(feed: DataFrame, employees: DataFrame, accepted: Table, quarantin
 
 def classify_feed(feed: DataFrame, earnings: DataFrame) -> DataFrame:
     """Per body and type, the feed rows without an id, with a new id, sent again, and sent again with a change."""
-    resent = stored_rows_of(feed, earnings)
-    rows = mark_present(feed, resent, feed.columns, "identical", match_nulls=True)
-    rows = mark_present(rows, resent, EARNING_ID, "known")
+    resent = materialize(stored_rows_of(feed, earnings).distinct())
+    rows = mark_present(feed, resent, feed.columns, "identical", match_nulls=True, isolate=True)
+    rows = mark_present(rows, resent, EARNING_ID, "known", isolate=True)
     new = F.isnotnull(EARNING_ID) & ~F.col("known")
     return rows.groupBy("entity_code", "payroll_type").agg(
         F.count_if(F.isnull(EARNING_ID)).alias("null_ids"),

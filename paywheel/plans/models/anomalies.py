@@ -46,7 +46,7 @@ def scored_feed(feed: DataFrame, earnings: DataFrame, employees: DataFrame) -> D
             F.concat_ws(",", *reasons).alias("reasons"),
         )
     )
-    return lookup(scored, _ranks(scored), "score")
+    return lookup(scored, _ranks(scored), "score", isolate=True)
 
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +108,11 @@ def _trait_rules() -> dict[str, dict[str, Column]]:
 def _with_traits(payments: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add a column for each trait, and ``kind``: the payroll type to compare with, monthly for an unknown one."""
     payslip = ["registration", "period", "payroll_type"]
-    rows = mark_present(payments, payments.groupBy(*payslip).count().where("count > 1"), payslip, "paid_again")
+    repeated = materialize(payments.groupBy(*payslip).count().where("count > 1"))
+    rows = mark_present(payments, repeated, payslip, "paid_again", isolate=True)
     kind = F.when(F.col("payroll_type").isin(*PAYROLL_TYPES), F.col("payroll_type")).otherwise(MONTHLY)
     traits = {trait: first_label(rules, otherwise=_ORDINARY) for trait, rules in _trait_rules().items()}
-    return lookup(rows, profiles, "registration").withColumns({"kind": kind, **traits})
+    return lookup(rows, profiles, "registration", isolate=True).withColumns({"kind": kind, **traits})
 
 
 def _trait_frequencies(history: DataFrame) -> dict[str, dict[int, Counter]]:

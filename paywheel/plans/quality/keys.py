@@ -42,7 +42,7 @@ def make_key_unique(earnings: DataFrame, clean: Table, quarantine: Table) -> Non
     agreed = one_row_per_key(earnings.where(F.isnotnull(EARNING_ID)), EARNING_ID).where("NOT disputed")
     stored = clean.read(clean.replace(agreed.drop("disputed")))
     reason = first_label({"null_id": F.isnull(EARNING_ID)}, otherwise="disputed_id")
-    quarantine.replace(anti_join(earnings, stored, EARNING_ID).withColumn("reason", reason))
+    quarantine.replace(anti_join(earnings, stored, EARNING_ID, isolate=True).withColumn("reason", reason))
 
 
 def unknown_registrations(tables: Mapping[str, DataFrame], employees: DataFrame) -> DataFrame:

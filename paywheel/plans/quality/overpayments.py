@@ -21,7 +21,7 @@ def repeated_payments(earnings: DataFrame) -> DataFrame:
     rows = rows.withColumn("digest", F.xxhash64(*payment))
     digests = rows.groupBy("digest").agg((F.min(EARNING_ID) < F.max(EARNING_ID)).alias("several_ids"))
     return (
-        lookup(rows, materialize(digests.where("several_ids")), "digest", "left_semi")
+        lookup(rows, materialize(digests.where("several_ids")), "digest", "left_semi", isolate=True)
         .groupBy(*payment)
         .agg(
             F.count_distinct(EARNING_ID).alias("n_ids"),
@@ -37,7 +37,7 @@ def pay_after_separation(earnings: DataFrame, status: DataFrame) -> DataFrame:
     """Per body and registration, the monthly pay for months that began after the separation."""
     paid = earnings.where((F.col("payroll_type") == MONTHLY) & (F.col("amount") > 0))
     return (
-        lookup(paid, separations(status), "registration", "inner")
+        lookup(paid, separations(status), "registration", "inner", isolate=True)
         .where("period > separation_date")
         .groupBy("entity_code", "registration", "separation_date")
         .agg(
@@ -61,7 +61,7 @@ def pay_from_several_bodies(earnings: DataFrame, employees: DataFrame) -> DataFr
     payers = posts.groupBy("person_code").agg((F.min("entity_code") < F.max("entity_code")).alias("several"))
     suspects = materialize(lookup(persons, payers.where("several"), "person_code", "left_semi"))
     return (
-        lookup(monthly, suspects, "registration", "inner")
+        lookup(monthly, suspects, "registration", "inner", isolate=True)
         .groupBy("person_code", "period")
         .agg(
             F.count_distinct("entity_code").alias("n_bodies"),

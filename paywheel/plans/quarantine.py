@@ -10,5 +10,5 @@ def set_aside(quarantine: Table, rows: DataFrame) -> Version:
     """Append ``rows`` to ``quarantine``, except those that an earlier run has already put there."""
     held = quarantine.latest()
     if held and held.parts:
-        rows = anti_join(rows, quarantine.read(held), rows.columns, match_nulls=True)
+        rows = anti_join(rows, quarantine.read(held), rows.columns, match_nulls=True, isolate=True)
     return quarantine.append(rows)

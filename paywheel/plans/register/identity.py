@@ -21,7 +21,8 @@ def first_registrations(employees: DataFrame) -> DataFrame:
     claims = employees.where("previous_registration <> registration").selectExpr(
         "registration AS node", "previous_registration AS registration"
     )
-    links = semi_join(claims, employees, "registration").groupBy("node").agg(F.min("registration").alias("parent"))
+    known = semi_join(claims, employees, "registration", isolate=True)
+    links = known.groupBy("node").agg(F.min("registration").alias("parent"))
     walks = follow_links(links).selectExpr("node AS registration", "root", "depth", "root IS NULL AS looped")
     registrations = employees.where(F.isnotnull("registration")).select("registration").distinct()
     return registrations.join(walks, "registration", "left").selectExpr(
@@ -41,7 +42,7 @@ def people(employees: DataFrame) -> DataFrame:
     def links(column: str, to_column: str) -> DataFrame:
         firsts = employees.groupBy(F.col(to_column).alias("value")).agg(F.min("employee_id").alias("b"))
         records = employees.where(F.isnotnull(column)).selectExpr("employee_id AS a", f"{column} AS value")
-        return lookup(records, firsts, "value", "inner").select("a", "b")
+        return lookup(records, firsts, "value", "inner", isolate=True).select("a", "b")
 
     edges = union_all(
         [
@@ -59,7 +60,7 @@ def people(employees: DataFrame) -> DataFrame:
     sizes = members.groupBy("person_id").agg(
         F.count("*").alias("n_records"), F.count_distinct("entity_code").alias("n_bodies")
     )
-    return lookup(members.drop("entity_code"), sizes, "person_id")
+    return lookup(members.drop("entity_code"), sizes, "person_id", isolate=True)
 
 
 def unlinked_namesakes(employees: DataFrame) -> DataFrame:

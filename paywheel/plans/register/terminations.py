@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywheel.functions.rules import first_label
-from paywheel.operators.joins import inner_equi_join, lookup
+from paywheel.operators.joins import inner_equi_join, lookup, semi_join
 from paywheel.operators.updates import set_from, set_where
 from paywheel.plans.register.records import is_active
 from paywheel.storage.table import Table, Version, WriteId
@@ -24,6 +24,11 @@ def with_separations(employees: DataFrame, status: DataFrame) -> DataFrame:
     return set_from(employees, status, "registration", "termination_date", F.max("separation_date"), is_active())
 
 
+def matched_employees(employees: DataFrame, status: DataFrame) -> DataFrame:
+    """The employees whom the sync affects."""
+    return semi_join(employees.where(is_active()), status, "registration", isolate=True)
+
+
 def apply_separations(register: Table, status: DataFrame, write_id: WriteId | None = None) -> Version:
     """Store ``with_separations``. Each matched employee counts once as affected, changed or not."""
     return register.update(lambda employees: with_separations(employees, status), write_id)
@@ -38,7 +43,7 @@ def clear_active_flag(register: Table, closing_day: date) -> Version:
 def preview_sync(employees: DataFrame, status: DataFrame) -> DataFrame:
     """For each active employee, the termination date before and after the sync, and the kind of change."""
     latest = status.groupBy("registration").agg(F.max("separation_date").alias("date"), F.count("*").alias("n_rows"))
-    dates = lookup(employees.where(is_active()), latest, "registration").selectExpr(
+    dates = lookup(employees.where(is_active()), latest, "registration", isolate=True).selectExpr(
         "employee_id",
         "termination_date AS old_date",
         "if(n_rows IS NULL, termination_date, date) AS new_date",

@@ -11,7 +11,8 @@ from paywheel.operators.joins import anti_join, from_lowest_key, lookup, not_in
 from paywheel.operators.updates import set_from
 from paywheel.schemas import EARNINGS
 from paywheel.session import overridden
-from tests.support import Payment, arrow_table, executed_plan, frame, physical_plan
+from paywheel.storage.scratch import materialize
+from tests.support import Payment, arrow_table, bag, executed_plan, frame, physical_plan
 
 # With these settings, small tables are planned the way very large ones are.
 AS_IF_LARGE = {
@@ -35,8 +36,6 @@ def as_if_large(spark):
     [
         pytest.param(lambda rows, others: lookup(rows, others.groupBy("k").count(), "k"), id="lookup"),
         pytest.param(lambda rows, others: anti_join(rows, others, "k"), id="anti_join"),
-        pytest.param(lambda rows, others: not_in(rows, others, "k"), id="not_in"),
-        pytest.param(lambda rows, others: set_from(rows, others, "k", "v", F.max("v"), F.lit(True)), id="set_from"),
     ],
 )
 def test_a_key_with_a_third_of_both_sides_is_split_and_nothing_is_broadcast(spark, join, key_type):
@@ -47,6 +46,39 @@ def test_a_key_with_a_third_of_both_sides_is_split_and_nothing_is_broadcast(spar
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_copies_of_hot_keys_bypass_the_shuffle_and_join_the_same(spark, how, match_nulls):
+    half_hot = "CASE id % 6 WHEN 0 THEN 8 WHEN 1 THEN 9 WHEN 2 THEN NULL ELSE id END AS k"
+    rows = materialize(spark.range(30_000).selectExpr(half_hot))
+    details = spark.range(0, 30_000, 2).selectExpr("int(nullif(id, 0)) AS k", "-id AS v")
+    isolated = lookup(rows, details, "k", how, match_nulls=match_nulls, isolate=True)
+    assert bag(isolated) == bag(lookup(rows, details, "k", how, match_nulls=match_nulls))
+    assert re.search(r"NOT xxhash64\(k#\w+, 42\) IN \(-?\d+,-?\d+,-?\d+\)", physical_plan(isolated))
+
+
+def test_an_update_isolates_a_key_with_a_third_of_both_sides(spark):
+    rows = spark.range(30_000).selectExpr("string(greatest(id, 10000)) AS k", "id AS v")
+    updated = set_from(rows, rows, "k", "v", F.max("v"), F.lit(True))
+    assert physical_plan(updated).count("BroadcastHashJoin") == 1
+    assert bag(updated) == bag([(str(max(at, 10_000)), max(at, 10_000), True) for at in range(30_000)])
+
+
+def test_not_in_broadcasts_only_the_hot_keys_of_a_large_side(spark):
+    others = spark.range(0, 60_000, 2).toDF("k")
+    assert "Broadcast" not in executed_plan(not_in(spark.range(60_000).toDF("k"), others, "k"))
+    pending = not_in(spark.range(60_000).selectExpr("if(id < 20000, 7, id) AS k"), others, "k")
+    assert physical_plan(pending).count("BroadcastHashJoin") == 1
+    assert bag(pending) == {(7,): 20_000} | {(key,): 1 for key in range(20_001, 60_000, 2)}
+
+
+@pytest.mark.parametrize(("step", "broadcast"), [(1, True), (64, False)], ids=["dense", "sparse"])
+def test_packed_keys_are_broadcast_only_after_they_were_counted(spark, step, broadcast):
+    others = spark.range(0, 20_000 * step, step)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert ("Broadcast" in physical_plan(not_in(spark.range(100_000), others, "id"))) == broadcast
+
+
 @pytest.mark.parametrize("job", [jobs.top_earners, jobs.audit_sample])
 def test_rank_limits_apply_before_the_shuffle(spark, small_dir, job):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(job(spark, small_dir)))
