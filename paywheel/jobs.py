@@ -56,11 +56,15 @@ from paywheel.streaming.loads import stream_backup, stream_import, stream_termin
 from paywheel.streaming.monitors import stream_feed_totals, stream_paid_after_separation, stream_run_sittings
 
 __all__ = [
-    "catch_up_cycles",
-    "payroll_cycle",
-    "payroll_cycle_year_end",
-    "payroll_cycle_preview",
-    "payroll_cycle_restart",
+    "all_earnings",
+    "backup_ids",
+    "active_employees",
+    "highest_earning_id",
+    "feed_rows_not_in_backup",
+    "active_employee_payments",
+    "append_latest_month",
+    "clear_impossible_terminations",
+    "housekeeping_counts",
     "backup_reconciliation",
     "backup_coverage",
     "backup_fingerprints",
@@ -98,6 +102,11 @@ __all__ = [
     "deactivate_terminated",
     "active_status_matches",
     "termination_changes",
+    "catch_up_cycles",
+    "payroll_cycle",
+    "payroll_cycle_year_end",
+    "payroll_cycle_preview",
+    "payroll_cycle_restart",
     "contact_roster",
     "roster_changes",
     "missing_payroll_notices",
@@ -132,13 +141,4 @@ __all__ = [
     "stream_feed_totals",
     "stream_paid_after_separation",
     "stream_run_sittings",
-    "all_earnings",
-    "backup_ids",
-    "active_employees",
-    "highest_earning_id",
-    "feed_rows_not_in_backup",
-    "active_employee_payments",
-    "append_latest_month",
-    "clear_impossible_terminations",
-    "housekeeping_counts",
 ]

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from paywheel.functions.bits import has_key, word_of
 from paywheel.operators.packing import pack
-from paywheel.operators.sizing import hot_values, will_be_broadcast, worth_broadcasting
+from paywheel.operators.sizing import hot_values, is_small, worth_broadcasting
 
 Keys = str | Sequence[str]
 
@@ -42,14 +42,15 @@ def lookup(
     details = details.withColumnsRenamed(aliases)
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
 
-    hot = hot_values(rows, F.xxhash64(*aliases)) if isolate and not will_be_broadcast(details) else []
-    if not hot:
-        return rows.join(details, same_key, how).drop(*aliases.values())
-    is_hot = F.xxhash64(*aliases).isin(hot)
-    detail_keys = [F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items()]
-    # One row for each of the few hot keys.
-    hot_details = F.broadcast(details.where(F.xxhash64(*detail_keys).isin(hot)))
-    joined = rows.where(is_hot).join(hot_details, same_key, how).union(rows.where(~is_hot).join(details, same_key, how))
+    digest = F.xxhash64(*aliases)
+    if isolate and not (is_small(details) or is_small(rows)) and (hot := hot_values(rows, digest)):
+        detail_keys = [F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items()]
+        # One row for each of the few hot keys.
+        hot_details = F.broadcast(details.where(F.xxhash64(*detail_keys).isin(hot)))
+        hot_rows, other_rows = rows.where(digest.isin(hot)), rows.where(~digest.isin(hot))
+        joined = hot_rows.join(hot_details, same_key, how).union(other_rows.join(details, same_key, how))
+    else:
+        joined = rows.join(details, same_key, how)
     return joined.drop(*aliases.values())
 
 

@@ -9,7 +9,7 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 20
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate for ``rows`` is within the session's broadcast threshold. No data is read."""
     return _estimated_bytes(rows) <= _broadcast_threshold(rows)
 
