@@ -69,7 +69,7 @@ def mark_present(
         return found.withColumn(flag, F.isnotnull(flag))
     key = F.col(keys[0])
     words = pack(others, key).toDF("_word", "_bits")
-    if isolate and worth_broadcasting(words, to=rows, row_bytes=16, best_reduction=64):
+    if isolate and worth_broadcasting(words, to=rows, row_bytes=16, best_reduction=16):
         words, isolate = F.broadcast(words), False
     found = lookup(rows.withColumn("_word", word_of(key)), words, "_word", isolate=isolate)
     return found.withColumn(flag, has_key(F.col("_bits"), key)).drop("_word", "_bits")
@@ -95,15 +95,16 @@ def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     has_rows = others.exists()
     has_null_key = others.where(F.isnull(key)).exists()
     admitted = rows.where(~has_null_key & (F.isnotnull(key) | ~has_rows))
-    return anti_join(admitted, from_lowest_key(others, rows, key), key, isolate=True)
+    return anti_join(admitted, in_key_range(others, rows, key), key, isolate=True)
 
 
-def from_lowest_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The ``stored`` rows that can share a key with ``incoming``, being at or above its lowest one.
+def in_key_range(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows that can share a key with ``incoming``, lying between its lowest and highest one.
 
-    The bound reaches the Parquet reader, so where keys rise with the load, the old loads are skipped unread.
+    The bounds reach the Parquet reader, so where keys rise with the load, all other loads are skipped unread.
     """
-    return stored.where(F.col(key) >= incoming.agg(F.min(key)).scalar())
+    lowest, highest = incoming.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
 def inner_equi_join(left: DataFrame, right: DataFrame, key: str, condition: Column | None = None) -> DataFrame:

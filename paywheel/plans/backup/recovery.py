@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywheel.functions.money import total_if
-from paywheel.operators.joins import from_lowest_key
+from paywheel.operators.joins import in_key_range
 from paywheel.operators.relational import labelled_union
 from paywheel.plans.backup.audit import disagreeing_ids
 from paywheel.plans.imports.corrections import replace_ids
@@ -56,7 +56,7 @@ def roll_back(earnings: Table, backup: DataFrame, removed: Table) -> Version:
 
 def rollback_report(removed: DataFrame, remaining: DataFrame) -> DataFrame:
     """For each body, month and type that lost rows: how many, their amount, and how many are left."""
-    gone, remaining = F.col("side") == "removed", from_lowest_key(remaining, removed, "period")
+    gone, remaining = F.col("side") == "removed", in_key_range(remaining, removed, "period")
     return (
         labelled_union("side", {"removed": removed, "remaining": remaining.drop("amount")})
         .groupBy("entity_code", "period", "payroll_type")

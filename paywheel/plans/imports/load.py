@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paywheel.functions.money import total
 from paywheel.operators.columns import require_same_columns
-from paywheel.operators.joins import anti_join, from_lowest_key, lookup, mark_present, semi_join
+from paywheel.operators.joins import anti_join, in_key_range, lookup, mark_present, semi_join
 from paywheel.operators.relational import union_all
 from paywheel.plans.quarantine import set_aside
 from paywheel.schemas import EARNING_ID, MONTHLY, PAYROLL_TYPES, SUPPLEMENTARY, THIRTEENTH
@@ -16,12 +16,12 @@ from paywheel.storage.warehouse import sandbox
 
 def mark_known(rows: DataFrame, earnings: DataFrame) -> DataFrame:
     """Add ``known``: whether ``earnings`` holds the row's id."""
-    return mark_present(rows, from_lowest_key(earnings, rows, EARNING_ID), EARNING_ID, "known", isolate=True)
+    return mark_present(rows, in_key_range(earnings, rows, EARNING_ID), EARNING_ID, "known", isolate=True)
 
 
 def stored_rows_of(feed: DataFrame, earnings: DataFrame) -> DataFrame:
     """The rows of ``earnings`` whose id ``feed`` delivers again."""
-    return semi_join(from_lowest_key(earnings, feed, EARNING_ID), feed, EARNING_ID, isolate=True)
+    return semi_join(in_key_range(earnings, feed, EARNING_ID), feed, EARNING_ID, isolate=True)
 
 
 def loadable_in_turn(feed: DataFrame, earnings: DataFrame, *earlier_first: str) -> DataFrame:
@@ -33,7 +33,7 @@ def loadable_in_turn(feed: DataFrame, earnings: DataFrame, *earlier_first: str)
     usable = feed.where(F.isnotnull(EARNING_ID) & F.col("payroll_type").isin(*PAYROLL_TYPES))
     turn = F.struct(*earlier_first, F.array_position(F.lit(list(PAYROLL_TYPES)), F.col("payroll_type")).alias("step"))
     first_turns = usable.groupBy(EARNING_ID).agg(F.min(turn).alias("first_turn"))
-    new_ids = anti_join(first_turns, from_lowest_key(earnings, usable, EARNING_ID), EARNING_ID)
+    new_ids = anti_join(first_turns, in_key_range(earnings, usable, EARNING_ID), EARNING_ID)
     with_turns = lookup(usable, new_ids, EARNING_ID, "inner", isolate=True)
     return with_turns.where(turn <= F.col("first_turn")).select(*feed.columns)
 

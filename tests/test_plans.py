@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paywheel import jobs
-from paywheel.operators.joins import anti_join, from_lowest_key, lookup, not_in
+from paywheel.operators.joins import anti_join, in_key_range, lookup, not_in
 from paywheel.operators.updates import set_from
 from paywheel.schemas import EARNINGS
 from paywheel.session import overridden
@@ -96,10 +96,11 @@ def test_only_the_key_of_the_backup_is_read(spark, small_dir):
     assert schemas == {"struct<earning_id:bigint>", "struct<>"}
 
 
-def test_old_loads_are_skipped_when_looking_for_new_ids(spark, tmp_path):
+def test_other_loads_are_skipped_when_looking_for_ids(spark, tmp_path):
     pq.write_table(arrow_table([*map(Payment, range(1000))], EARNINGS), tmp_path / "stored.parquet", row_group_size=100)
-    recent = from_lowest_key(spark.read.parquet(str(tmp_path)), frame(spark, "earnings", [Payment(950)]), "earning_id")
+    incoming = frame(spark, "earnings", [Payment(850), Payment(None), Payment(899)])
+    nearby = in_key_range(spark.read.parquet(str(tmp_path)), incoming, "earning_id")
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert len(recent.collect()) == 50
-    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert len(nearby.collect()) == 50
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 100
