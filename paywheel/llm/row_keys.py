@@ -1,0 +1,20 @@
+"""Keys by which a decision finds its way back to the rows that it is about, even if ids are null or repeated."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from paywheel.llm.batches import unused_name
+
+
+def row_key(row_id: str, text: str) -> Column:
+    """A 64-bit hash of id and text. Copies of a text have different ids, so they make no hot key."""
+    return F.xxhash64(row_id, text)
+
+
+def without_rows(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the one column of ``unwanted``.
+
+    ``unwanted`` should be stored, so that Spark knows its size. While that allows a broadcast, no text is shuffled.
+    """
+    name = unused_name()
+    return rows.join(unwanted.toDF(name), key == F.col(name), "anti")
