@@ -21,12 +21,13 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
     the round trip. A task indexes just the words that it has not met yet.
     """
     ids_of_words, decode = Memo(WordSegmenter(model)), _Decoder(model)
+    joined_spaces = bytes({byte for piece in model.pieces for byte in piece.encode().lstrip() if byte <= ord(" ")})
 
     def encode(texts: pa.Array) -> tuple[pa.Array, ...]:
         spaced = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.string())
         if model.dummy_prefix:
             spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(spaced, ""), "", " "), spaced, "")
-        words, offsets = spaced_words(spaced)
+        words, offsets = spaced_words(spaced, joined_spaces)
         by_word = ids_of_words(words)
         ids = pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values)
         return ids, ids.value_lengths(), pc.equal(decode(ids), texts.cast(pa.binary()))

@@ -20,13 +20,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ.get("TOKENIZER_DIR", "")) / name
 
 
-def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def spaced_words(texts: pa.Array, never_before: bytes = b"") -> tuple[pa.Array, np.ndarray]:
     """Cut ``texts`` into words that keep the white space before them; also return the offsets of each text's words.
 
-    No byte is lost and no run of white space is divided, so the words can be tokenized one by one.
+    No byte is lost and no run of white space is divided, so the words can be tokenized one by one. ``never_before``
+    has the white-space characters that a token may join to the end of a word.
     """
     data, bounds = byte_view(texts)
     ends = Words.of(texts).ends
+    ends = ends[~np.isin(data.take(ends, mode="clip"), list(never_before))]
     wide = ends[data[ends - 1] >= 0x80]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[ends] = True
