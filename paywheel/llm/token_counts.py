@@ -1,28 +1,25 @@
-"""Token counts for byte-level BPE tokenizers, found by merging with a heap and a linked list and emitting no ids."""
+"""Token counts for byte-level BPE tokenizers, found by merging with a heap and a linked list and emitting no ids.
 
-from __future__ import annotations
+The merging is done here. Words are normalised and split by the steps of the ``tokenizers`` library, because their
+outcome for rare characters depends on the version of its Unicode tables.
+"""
 
 import json
-import unicodedata
-from collections.abc import Callable
-from functools import partial
+import re
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
+from tokenizers.normalizers import Normalizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from paywheel.llm.arrays import run_sums
 from paywheel.llm.batches import Memo, annotate, text_or_empty
 from paywheel.llm.tokenizing import TOKENIZER_SLICE_BYTES, spaced_words, tokenizer_file
 
-# How a ByteLevel step splits a text when the file has no pattern of its own.
-_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The bytes that a byte-level vocabulary writes as themselves. The others are numbered on from 256.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 _NO_SYMBOL = -1
 
 
@@ -30,46 +27,43 @@ class BytePairModel(NamedTuple):
     """What counting needs of a ``tokenizers`` file.
 
     ``ranks`` has the rank of each mergeable pair under ``left << 32 | right``, and ``merged`` the symbol that each
-    rank makes. ``symbols`` has the symbol of each byte, and ``last_symbols`` that of a byte at the end of a word.
+    rank makes. ``symbols`` has the symbol of each byte's letter, and ``last_symbols`` that at the end of a word.
     """
 
     ranks: dict[int, int]
     merged: list[int]
-    symbols: list[int]
-    last_symbols: list[int]
-    special_strings: regex.Pattern
-    normalizers: list[Callable[[str], str]]
-    words: regex.Pattern
+    symbols: dict[str, int]
+    last_symbols: dict[str, int]
+    special_strings: re.Pattern
+    normalizer: Normalizer | None
+    pre_tokenizer: PreTokenizer
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "BytePairModel":
         """Read the file ``name`` in ``folder``. A setting that would change the counts and is not handled raises."""
-        config = json.loads(tokenizer_file(name, folder).read_bytes())
-        model, added = config["model"], config["added_tokens"]
-        _refuse(model, "dropout", "continuing_subword_prefix", "ignore_merges")
-        for token in added:
-            _refuse(token, "single_word", "lstrip", "rstrip", "normalized")
-        if model["type"] != "BPE":
-            raise ValueError(f"{name} is not a BPE model")
-        words = _word_pattern(_steps(config["pre_tokenizer"], "pretokenizers"))
+        content = tokenizer_file(name, folder).read_text(encoding="utf-8")
+        config, steps = json.loads(content), Tokenizer.from_str(content)
+        if unsupported := _unsupported_settings(config):
+            raise ValueError(f"{name} has unsupported settings: {', '.join(unsupported)}")
+        model = config["model"]
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-        letters = [chr(256 + others.index(byte) if byte in others else byte) for byte in range(256)]
-        specials = sorted((token["content"] for token in added), key=len, reverse=True)
+        letters = [token for token in ids if len(token) == 1]
+        specials = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
         return cls(
             ranks={ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)},
             merged=[ids[left + right] for left, right in merges],
-            symbols=[ids[letter] for letter in letters],
-            last_symbols=[ids[letter + suffix] for letter in letters],
-            special_strings=regex.compile("|".join(map(regex.escape, specials)) or "(?!)"),
-            normalizers=[_normalizer(step) for step in _steps(config["normalizer"], "normalizers")],
-            words=words,
+            symbols={letter: ids[letter] for letter in letters},
+            last_symbols={letter: ids[letter + suffix] for letter in letters},
+            special_strings=re.compile("|".join(map(re.escape, specials)) or "(?!)"),
+            normalizer=steps.normalizer,
+            pre_tokenizer=steps.pre_tokenizer,
         )
 
-    def count_word(self, word: bytes) -> int:
+    def count_word(self, word: str) -> int:
         """The initial symbols of one word less the merges, which go by lowest rank and then from left to right."""
         rank_of, merged, size = self.ranks.get, self.merged, len(word)
+        # The extra symbol is the right neighbour of the last one and, at index -1, the left neighbour of the first.
         symbols = [*map(self.symbols.__getitem__, word[:-1]), self.last_symbols[word[-1]], _NO_SYMBOL]
         before, after = list(range(-1, size)), list(range(1, size + 2))
         heap = [
@@ -94,12 +88,11 @@ class BytePairModel(NamedTuple):
         return size - merges
 
     def split(self, text: str) -> tuple[list[str], int]:
-        """The normalised words of ``text``, and the number of special strings between them."""
+        """The normalised words of ``text``, with a letter for each byte, and the number of special strings between them."""
         parts, words = self.special_strings.split(text), []
         for part in parts:
-            for normalize in self.normalizers:
-                part = normalize(part)
-            words += self.words.findall(part)
+            normalized = self.normalizer.normalize_str(part) if self.normalizer else part
+            words += [word for word, _ in self.pre_tokenizer.pre_tokenize_str(normalized)]
         return words, len(parts) - 1
 
 
@@ -110,7 +103,7 @@ def count_tokens(docs: DataFrame, model: BytePairModel, text: str = "text") -> D
     """
 
     def count_words(words: pa.Array) -> pa.Array:
-        return pa.array(map(model.count_word, words.cast(pa.binary()).to_pylist()), pa.int64())
+        return pa.array(map(model.count_word, words.to_pylist()), pa.int64())
 
     def count_spaced_words(spaced: pa.Array) -> pa.Array:
         words, specials = pa.array(map(model.split, spaced.to_pylist()), split_type).flatten()
@@ -128,36 +121,31 @@ def count_tokens(docs: DataFrame, model: BytePairModel, text: str = "text") -> D
     return annotate(docs, text_or_empty(text), count_texts, "n_tokens long", TOKENIZER_SLICE_BYTES)
 
 
+def _unsupported_settings(config: dict) -> list[str]:
+    """What makes a tokenizer other than plain merging, or keeps its words from being counted one by one."""
+    model, added = config["model"], config["added_tokens"]
+    found = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
+    found += [name for name in ("single_word", "lstrip", "rstrip", "normalized") if any(each[name] for each in added)]
+    found += [step["type"] for step in _steps(config["normalizer"], "normalizers") if not _works_within_words(step)]
+    found += [] if _splits_before_spaces(_steps(config["pre_tokenizer"], "pretokenizers")) else ["pre_tokenizer"]
+    return found + ([] if model["type"] == "BPE" else [model["type"]])
+
+
 def _steps(step: dict | None, members: str) -> list[dict]:
     if step is None:
         return []
     return [inner for member in step[members] for inner in _steps(member, members)] if members in step else [step]
 
 
-def _normalizer(step: dict) -> Callable[[str], str]:
-    match step:
-        case {"type": "NFC" | "NFD" as form}:
-            return partial(unicodedata.normalize, form)
-        case {"type": "Lowercase"}:
-            # Tokenizers lower each character by itself, while Python has a rule for a sigma at the end of a word.
-            return lambda text: text.replace("Σ", "σ").lower()
-        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-            return partial(regex.compile(r"\s{2,}|[^\S ]").sub, " ")
-    raise ValueError(f"unsupported normalizer: {step}")
+def _works_within_words(normalizer: dict) -> bool:
+    squeezes_spaces = normalizer == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    return squeezes_spaces or normalizer["type"] in ("NFC", "NFD", "Lowercase")
 
 
-def _word_pattern(steps: list[dict]) -> regex.Pattern:
+def _splits_before_spaces(steps: list[dict]) -> bool:
     match steps:
         case [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]:
-            return regex.compile(_BYTE_LEVEL_PATTERN)
-        case [
-            {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {"Regex": pattern}},
-            {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False},
-        ]:
-            return regex.compile(pattern)
-    raise ValueError(f"unsupported pre-tokenizer: {steps}")
-
-
-def _refuse(settings: dict, *names: str) -> None:
-    if used := [name for name in names if settings.get(name)]:
-        raise ValueError(f"unsupported tokenizer settings: {', '.join(used)}")
+            return True
+        case [{"type": "Split", "behavior": "Removed"}, {"type": "ByteLevel", "add_prefix_space": False}]:
+            return True
+    return False
