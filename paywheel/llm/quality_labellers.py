@@ -58,7 +58,7 @@ class TextMeasures(NamedTuple):
         np.maximum.at(commonest, ragged(np.diff(vocabulary.offsets))[0], vocabulary.values)
         return cls(
             words=words.counts,
-            word_length=n_bytes / n_words,
+            word_length=n_bytes / n_words * (words.counts > 0),
             letters=small + capitals,
             capitals=capitals,
             digits=digits,
