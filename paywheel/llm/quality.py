@@ -25,32 +25,45 @@ MAX_LABELLERS = 14
 _BUCKET_BITS = 18
 # Buckets after the hashed ones, for the number of binary digits in a text's word count.
 _SIZE_BUCKETS = 33
-_EM_STEPS = 200
-# Labellers are taken to beat a coin, which also settles which of the two hidden classes is the good one.
-_ACCURACY_RANGE = (0.55, 0.99)
-_FIRST_GUESS = 0.8
+_EM_STEPS = 100
+_VOTES = np.array([-1, 0, 1])
 
 
 class LabelModel(NamedTuple):
-    """The share of good documents, and for each labeller the share of its votes that are right."""
+    """``shares[c, j, v]``: the share of documents that are bad (0) or good (1) and get vote ``v`` from labeller ``j``.
 
-    good_share: float
-    accuracies: np.ndarray
+    Abstaining is modelled like any vote. Otherwise labellers that only ever vote one way would be explained best by
+    putting all documents in one class.
+    """
+
+    shares: np.ndarray
 
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> "LabelModel":
-        """Expectation-maximisation on the distinct rows of votes and the number of documents that have each."""
-        model = cls(0.5, np.full(patterns.shape[1], _FIRST_GUESS))
+        """Expectation-maximisation on the distinct rows of votes and their counts, starting from the majority."""
+        cast, good = patterns[:, :, None] == _VOTES, sigmoid(2.0 * patterns.sum(axis=1))
         for _ in range(_EM_STEPS):
-            good = counts * model.posterior(patterns)
-            right = good @ (patterns > 0) + (counts - good) @ (patterns < 0)
-            accuracies = (right + 2 * _FIRST_GUESS) / (counts @ (patterns != 0) + 2)
-            model = cls((good.sum() + 1) / (counts.sum() + 2), np.clip(accuracies, *_ACCURACY_RANGE))
+            # One imaginary document in each cell keeps any vote possible.
+            expected = np.tensordot([counts * (1 - good), counts * good], cast, 1) + 1
+            model = cls(expected / expected.sum(axis=(0, 2), keepdims=True))
+            good = model.posterior(patterns)
         return model
 
+    @property
+    def good_share(self) -> float:
+        """The share of documents that are good."""
+        return float(self.shares[1, 0].sum())
+
+    @property
+    def accuracies(self) -> np.ndarray:
+        """For each labeller, the share of its votes that are right."""
+        return (self.shares[0, :, 0] + self.shares[1, :, 2]) / self.shares[:, :, ::2].sum(axis=(0, 2))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that the document is good."""
-        return sigmoid(_log_odds(self.good_share) + votes @ _log_odds(self.accuracies))
+        prior = np.log(self.good_share / (1 - self.good_share))
+        evidence = np.log(self.shares[1] / self.shares[0]) - prior
+        return sigmoid(prior + evidence[np.arange(votes.shape[1]), votes + 1].sum(axis=1))
 
 
 class QualityModel(NamedTuple):
@@ -130,7 +143,3 @@ def _features(texts: pa.Array) -> Features:
     # The size comes last in each vector, and weighs as much as all the words do.
     counts.values[counts.offsets[1:] - 1] = words.counts
     return counts._replace(values=np.sqrt(counts.values)).shortened(1.0)
-
-
-def _log_odds(probability: np.ndarray | float) -> np.ndarray:
-    return np.log(probability / (1 - probability))

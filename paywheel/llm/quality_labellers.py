@@ -81,21 +81,20 @@ def vote(good: np.ndarray | bool = False, bad: np.ndarray | bool = False) -> np.
 
 LABELLERS: Labellers = {
     "fragment": lambda text: vote(bad=text.words < 20),
-    "few_sentences": lambda text: vote(bad=(text.sentence_ends * text.words < 2.5) & (text.words < 50)),
     "word_length": lambda text: vote(bad=(text.word_length < 3) | (text.word_length > 15)),
     "few_letters": lambda text: vote(bad=text.letters < 0.85),
     "shouting": lambda text: vote(bad=text.capitals > 0.3),
     "figures": lambda text: vote(bad=text.digits > 0.25),
     "symbols": lambda text: vote(bad=text.symbols > 0.05),
     "stutter": lambda text: vote(bad=text.echoed_words > 0.2),
-    "one_word_dominates": lambda text: vote(bad=text.commonest_word > 0.2),
-    "running_text": lambda text: vote(good=(text.plain_words > 0.55) & (text.words >= 20), bad=text.plain_words < 0.45),
-    "sentences": lambda text: vote(
-        good=(text.sentence_ends > 0.03) & (text.sentence_ends < 0.25) & (text.words >= 20),
-        bad=(text.sentence_ends < 0.01) | (text.sentence_ends > 0.5),
-    ),
-    "vocabulary": lambda text: vote(
-        good=(text.unique_words > 0.25) & (text.commonest_word < 0.12) & (text.words >= 20),
-        bad=text.unique_words < 0.1,
+    "one_word_dominates": lambda text: vote(bad=(text.commonest_word > 0.2) & (text.words >= 20)),
+    "few_plain_words": lambda text: vote(bad=(text.plain_words < 0.45) & (text.words >= 20)),
+    "no_sentences": lambda text: vote(bad=(text.sentence_ends < 0.01) | (text.sentence_ends > 0.6)),
+    "poor_vocabulary": lambda text: vote(bad=text.unique_words < 0.1),
+    # Junk usually has one fault and is normal otherwise, so a good vote rests on more than one measure.
+    "running_text": lambda text: vote(good=(text.plain_words >= 0.5) & (text.symbols < 0.05)),
+    "tidy_sentences": lambda text: vote(
+        good=(text.sentence_ends > 0.03) & (text.capitals < 0.3) & (text.symbols < 0.02) & (text.echoed_words < 0.1)
     ),
+    "varied_prose": lambda text: vote(good=(text.unique_words > 0.5) & (text.letters - text.capitals > 0.88)),
 }

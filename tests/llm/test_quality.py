@@ -31,6 +31,13 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert np.mean((fitted.posterior(votes) > 0.5) == good) > np.mean((votes.sum(axis=1) >= 0) == good)
 
 
+def test_one_sided_labellers_do_not_push_all_documents_into_one_class():
+    patterns = np.array([[1, 1, 0, 0, 0], [1, 1, 0, 0, -1], [0, 0, -1, -1, 0], [0, 0, -1, 0, -1]])
+    fitted = LabelModel.fit(patterns, np.array([9000, 500, 300, 200]))
+    assert fitted.posterior(patterns).round(1).tolist() == [1, 1, 0, 0]
+    assert fitted.accuracies == pytest.approx([1, 1, 1, 1, 2 / 7], abs=0.01)
+
+
 def test_measures_of_a_text_do_not_depend_on_its_neighbours():
     measures = TextMeasures.of(pa.array(["go", "go go GO 42 ##.", ""]))
     expected = (5, 11 / 5, 6 / 11, 2 / 11, 2 / 11, 2 / 11, 1 / 5, 1 / 5, 1 / 5, 3 / 5, 2 / 5)
