@@ -70,7 +70,8 @@ def near_duplicate_vectors(
     links = linked.select(F.col("node").alias("a"), F.col("root").alias("b"))
     nodes = with_component_ids(ordered.select("node", "first_id", "copies", "digest"), links)
     nodes = lookup(nodes, linked.groupBy("node").agg(F.sum("links").alias("links")), "node")
-    found = lookup(rows.select("id", F.when(usable, digest).alias("digest")), nodes, "digest", isolate=True)
+    keyed = materialize(rows.select("id", F.when(usable, digest).alias("digest")))
+    found = lookup(keyed, materialize(nodes), "digest", isolate=True)
     component = F.coalesce("component_id", "id")
     return found.select(
         F.col("id").alias(vec_id),

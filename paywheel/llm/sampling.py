@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_TARGETS = 1000
+
 _LOTS = 1 << 53
 
 
@@ -12,7 +14,10 @@ def balanced_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame
     Each of the few non-null targets gets an equal part of both budgets. Rows are drawn by a hash of their text, so
     the sample does not depend on the partitioning, and a text with many copies is no likelier than any other.
     """
-    sizes = rows.groupBy("target").agg(F.approx_count_distinct("text"), F.avg(F.octet_length("text"))).collect()
+    sizes = rows.groupBy("target").agg(F.approx_count_distinct("text"), F.avg(F.octet_length("text")))
+    sizes = sizes.orderBy("target").take(MAX_TARGETS + 1)
+    if len(sizes) > MAX_TARGETS:
+        raise ValueError(f"the labels have more than {MAX_TARGETS} different values")
     if not sizes:
         return rows.select("text", "target")
     rates = [min(max_rows, max_bytes / max(length, 1)) / len(sizes) / max(texts, 1) for _, texts, length in sizes]
