@@ -6,7 +6,7 @@ The effects are tables rather than a coefficient vector, so a factor may have an
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywheel.operators.joins import lookup
@@ -26,18 +26,21 @@ class Factor:
     limit: float = float("inf")
 
 
-def fit_and_predict(rows: DataFrame, target: str, factors: Sequence[Factor], within: Sequence[str] = ()) -> DataFrame:
+def fit_and_predict(
+    rows: DataFrame, target: str, factors: Sequence[Factor], within: Sequence[str] = (), weight: Column | float = 1.0
+) -> DataFrame:
     """Add ``prediction``, the sum of the effects of ``factors``, each fitted to what the earlier ones leave over.
 
     Rows with a null ``target`` get a prediction but teach nothing, and a group without any target has no effect.
-    ``within`` names columns that divide the rows among separate models, all fitted in the same passes.
+    ``within`` names columns that divide the rows among separate models, all fitted in the same passes. ``weight`` is
+    the number of rows that each row counts for.
     """
     rows = rows.withColumn("prediction", F.lit(0.0))
     residual = F.col(target) - F.col("prediction")
     for factor in factors:
         keys = [*within, *factor.columns]
         bounded = F.least(F.greatest(residual, F.lit(-factor.limit)), F.lit(factor.limit))
-        effect = F.try_divide(F.sum(bounded), F.count("*") + factor.prior_rows).alias("_effect")
+        effect = F.try_divide(F.sum(bounded * weight), F.sum(F.lit(weight)) + factor.prior_rows).alias("_effect")
         effects = rows.where(F.isnotnull(target)).groupBy(*keys).agg(effect)
         if keys:
             rows = lookup(rows, materialize(effects), keys, match_nulls=True)

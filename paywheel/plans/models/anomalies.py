@@ -1,7 +1,7 @@
 """Which rows of an extract deserve a look before the import.
 
 The score is a histogram-based outlier score (Goldstein and Dengel, 2012). Each row is described by a few traits, and
-each trait adds the logarithm of how much rarer its value was than the commonest one, among the recent payments of the
+each trait adds the logarithm of how much rarer its value was than the commonest one, among all past payments of the
 same payroll type. So what counts as unusual is learned, and every score comes with its reasons.
 """
 
@@ -11,16 +11,19 @@ from collections import Counter, defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywheel.functions.periods import latest_period
+from paywheel.functions.money import TOTAL_TYPE
+from paywheel.functions.periods import latest_period, month_number
 from paywheel.functions.rules import first_label
 from paywheel.operators.joins import lookup, mark_present
 from paywheel.operators.ordered import SUM, OrderedGroups
+from paywheel.plans.imports.load import stored_rows_of
 from paywheel.plans.register.records import current_records, is_active
 from paywheel.schemas import EARNING_ID, MONTHLY, PAYROLL_TYPES
 from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_tables
 
-HISTORY_MONTHS = 12
+# Every month of an employee's history counts towards their usual pay, at half the weight for each such span of age.
+HALF_LIFE_MONTHS = 6
 # The first month is often paid in part, so fewer payments than this say little about usual pay.
 MIN_OWN_PAYMENTS = 3
 # A trait is given as a reason if its value is about twenty times rarer than the commonest, or more.
@@ -31,15 +34,14 @@ _ORDINARY = "ordinary"
 
 def scored_feed(feed: DataFrame, earnings: DataFrame, employees: DataFrame) -> DataFrame:
     """Every row of ``feed`` with its ``usual_amount``, ``score``, ``reasons`` and ``review_rank`` (1 is the oddest)."""
-    recent = earnings.where(F.col("period") > latest_period(earnings, -HISTORY_MONTHS))
-    profiles = materialize(_payee_profiles(recent, employees))
-    frequencies = _trait_frequencies(_with_traits(recent, profiles))
+    profiles = materialize(_payee_profiles(earnings, employees))
+    frequencies = _trait_frequencies(_with_traits(earnings.withColumn("altered", F.lit(False)), profiles))
     surprises = {trait: _surprise(trait, frequencies[trait]) for trait in _trait_rules()}
     reasons = [F.when(surprise >= NOTABLE_SURPRISE, F.col(trait)) for trait, surprise in surprises.items()]
     # Among rows with the same traits, the one further from its usual amount comes first.
     distance = F.zeroifnull(F.abs(F.log10(_ratio_to_usual())))
     scored = materialize(
-        _with_traits(feed, profiles).select(
+        _with_traits(_mark_altered(feed, earnings), profiles).select(
             *feed.columns,
             "usual_amount",
             F.round(sum(surprises.values(), distance), 2).alias("score"),
@@ -54,13 +56,26 @@ def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_feed(*read_tables(spark, data_dir, "payroll_feed", "earnings", "employees"))
 
 
-def _payee_profiles(recent: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each employee's record, with the median of their own monthly pay or, for a newcomer, of their peers'."""
-    own = (
-        recent.where((F.col("payroll_type") == MONTHLY) & (F.col("amount") > 0))
-        .groupBy("registration")
-        .agg(F.when(F.count("*") >= MIN_OWN_PAYMENTS, F.percentile_approx("amount", 0.5)).alias("own_amount"))
+def _mark_altered(feed: DataFrame, earnings: DataFrame) -> DataFrame:
+    """Add ``altered``: the row's id is loaded, but on no row with the same values. An import would skip the change."""
+    loaded = materialize(stored_rows_of(feed, earnings))
+    rows = mark_present(feed, loaded, feed.columns, "same", match_nulls=True, isolate=True)
+    rows = mark_present(rows, loaded, EARNING_ID, "known", isolate=True)
+    return materialize(rows.select(*feed.columns, F.expr("known AND NOT same").alias("altered")))
+
+
+def _payee_profiles(earnings: DataFrame, employees: DataFrame) -> DataFrame:
+    """Each employee's record, with the weighted median of their own monthly pay or, for a newcomer, of their peers'."""
+    age = month_number(latest_period(earnings)) - month_number("period")
+    months = (
+        earnings.where((F.col("payroll_type") == MONTHLY) & (F.col("amount") > 0))
+        .groupBy("registration", "period")
+        .agg(F.max("amount").alias("amount"))
+        .withColumn("weight", F.floor(1000 * 0.5 ** (age / HALF_LIFE_MONTHS)) + 1)
     )
+    # The median is exact, and holds one amount for each calendar month at most.
+    median = F.percentile("amount", 0.5, F.col("weight")).cast(TOTAL_TYPE)
+    own = months.groupBy("registration").agg(F.when(F.count("*") >= MIN_OWN_PAYMENTS, median).alias("own_amount"))
     peers = ["job_title", "contract_kind"]
     records = current_records(employees, "entity_code", "active", "hire_date", "termination_date", *peers)
     payees = records.join(own, "registration", "left")
@@ -101,6 +116,7 @@ def _trait_rules() -> dict[str, dict[str, Column]]:
         },
         "payer": {"other_body": F.col("entity_code") != F.col("employer")},
         "repetition": {"paid_again_in_month": F.col("paid_again")},
+        "identity": {"resent_with_other_values": F.col("altered")},
         "form": {"unknown_type": ~F.col("payroll_type").isin(*PAYROLL_TYPES), "null_id": F.isnull(EARNING_ID)},
     }
 
@@ -116,7 +132,7 @@ def _with_traits(payments: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _trait_frequencies(history: DataFrame) -> dict[str, dict[int, Counter]]:
-    """How often each trait had each value, by payroll type. The rules allow a few hundred combinations at most."""
+    """How often each trait had each value, by payroll type. The rules allow a few thousand combinations at most."""
     traits = list(_trait_rules())
     frequencies = {trait: defaultdict(Counter) for trait in traits}
     for combination in history.groupBy("kind", *traits).agg(F.count("*").alias("n_rows")).collect():

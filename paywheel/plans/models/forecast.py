@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paywheel.functions.money import total_or_null
+from paywheel.functions.money import total, total_or_null
 from paywheel.functions.periods import latest_period, month_number
 from paywheel.functions.rules import first_label
 from paywheel.operators.joins import lookup
+from paywheel.operators.relational import union_all
 from paywheel.plans.imports.load import loadable_in_turn
 from paywheel.schemas import MONTHLY
 from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_table, read_tables
 
+# The published forecast is for bodies with this many earlier totals.
 MIN_HISTORY = 12
 # A total that is this far, in logarithms, from the median of the last three is taken for a slip, not a new level.
 SLIP = 0.2
@@ -26,46 +28,40 @@ def forecast_totals(earnings: DataFrame, months: int = 3, coverage: float = 0.9)
     months of all bodies: they are the median and the outer quantiles of its errors. Small bodies swing more than large
     ones, so the errors are pooled by size. ``coverage`` is the share of totals that the range should hold.
     """
-    amount = F.when(F.col("payroll_type") == MONTHLY, F.col("amount"))
-    totals = materialize(
-        earnings.groupBy("entity_code", "period").agg(
-            total_or_null(amount).alias("actual_total"), F.count(amount).alias("payments")
-        )
-    )
+    totals = materialize(_monthly_totals(earnings))
     dated = totals.withColumn("held_out", F.col("period") > latest_period(totals, -months)).where("actual_total > 0")
-    trials = _trials(dated, months)
-    error_ranges = materialize(_error_ranges(trials.where("NOT held_out"), coverage))
-    overall = error_ranges.where(F.isnull("size_class")).select("errors").scalar()
-    by_size = error_ranges.where(F.col("n_errors") >= MIN_ERRORS)
-
-    errors, horizon = F.col("errors"), F.col("horizon")
-    centre = F.col("level") + errors.growth * horizon
-    lower, upper = (F.col("level") + errors.spread[end] * F.sqrt(horizon) for end in (0, 1))
-    estimates = {"forecast": centre, "low": F.least(centre, lower), "high": F.greatest(centre, upper)}
-    return (
-        lookup(trials.where(F.col("held_out") & (F.col("history") >= MIN_HISTORY)), by_size, "size_class")
-        .withColumn("errors", F.coalesce(errors, overall))
-        .select(
-            "entity_code",
-            "period",
-            "actual_total",
-            # Whole cents, so that a total that never changes lies inside its range.
-            *(F.round(F.exp(logarithm), 2).alias(name) for name, logarithm in estimates.items()),
-        )
-    )
+    return _forecasts(dated, months, coverage, MIN_HISTORY)
 
 
 def judge_deliveries(feed: DataFrame, earnings: DataFrame, coverage: float = 0.98) -> DataFrame:
-    """The total that each body would have for the feed's latest month after the import, against its forecast range."""
+    """For each body with monthly rows for the feed's latest month: its total after the import, against its forecast.
+
+    The range comes from the earlier months alone, however few they are. The ``verdict`` is ``too_low`` below it, and
+    also for any total that is not positive, as when no row can be loaded or has an amount. Otherwise it is
+    ``too_high``, ``plausible``, or ``no_history`` where there is no range.
+    """
     due = latest_period(feed)
+    is_due = (F.col("period") == due) & (F.col("payroll_type") == MONTHLY)
     after_import = earnings.unionByName(loadable_in_turn(feed, earnings)).where(F.col("period") <= due)
+    totals = materialize(_monthly_totals(after_import))
+    deliveries = (
+        union_all([feed.where(is_due).select("entity_code", "period", "payroll_type"), totals])
+        .groupBy("entity_code", "period")
+        .agg(total("actual_total").alias("actual_total"), (F.count("payroll_type") > 0).alias("held_out"))
+        .where("held_out")
+    )
+    history = totals.where((F.col("period") < due) & (F.col("actual_total") > 0)).withColumn("held_out", F.lit(False))
+    ranges = _forecasts(union_all([history, deliveries]), months=1, coverage=coverage, min_history=1)
     delivered = F.col("delivered_total")
-    verdict = first_label({"too_low": delivered < F.col("low"), "too_high": delivered > F.col("high")}, "plausible")
+    faults = {
+        "too_low": (delivered <= 0) | (delivered < F.col("low")),
+        "too_high": delivered > F.col("high"),
+        "no_history": F.isnull("forecast"),
+    }
     return (
-        forecast_totals(after_import, months=1, coverage=coverage)
-        .where(F.col("period") == due)
-        .withColumnRenamed("actual_total", "delivered_total")
-        .withColumn("verdict", verdict)
+        deliveries.selectExpr("entity_code", "period", "actual_total AS delivered_total")
+        .join(ranges.drop("actual_total"), ["entity_code", "period"], "left")
+        .withColumn("verdict", first_label(faults, otherwise="plausible"))
     )
 
 
@@ -79,6 +75,36 @@ def payroll_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_totals(read_table(spark, data_dir, "earnings"))
 
 
+def _monthly_totals(earnings: DataFrame) -> DataFrame:
+    amount = F.when(F.col("payroll_type") == MONTHLY, F.col("amount"))
+    by_month = earnings.groupBy("entity_code", "period")
+    return by_month.agg(total_or_null(amount).alias("actual_total"), F.count(amount).alias("payments"))
+
+
+def _forecasts(totals: DataFrame, months: int, coverage: float, min_history: int) -> DataFrame:
+    """The forecast and range of each ``held_out`` total that follows ``min_history`` others of its body."""
+    trials = _trials(totals, months)
+    error_ranges = materialize(_error_ranges(trials.where("NOT held_out"), coverage))
+    overall = error_ranges.where(F.isnull("size_class")).select("errors").scalar()
+    by_size = error_ranges.where(F.col("n_errors") >= MIN_ERRORS)
+
+    errors, horizon = F.col("errors"), F.col("horizon")
+    centre = F.col("level") + errors.growth * horizon
+    lower, upper = (F.col("level") + errors.spread[end] * F.sqrt(horizon) for end in (0, 1))
+    estimates = {"forecast": centre, "low": F.least(centre, lower), "high": F.greatest(centre, upper)}
+    return (
+        lookup(trials.where(F.col("held_out") & (F.col("history") >= min_history)), by_size, "size_class")
+        .withColumn("errors", F.coalesce(errors, overall))
+        .select(
+            "entity_code",
+            "period",
+            "actual_total",
+            # Whole cents, so that a total that never changes lies inside its range.
+            *(F.round(F.exp(logarithm), 2).alias(name) for name, logarithm in estimates.items()),
+        )
+    )
+
+
 def _trials(totals: DataFrame, months: int) -> DataFrame:
     """Pair each total with the ``level`` known ``horizon`` months earlier.
 

@@ -9,8 +9,6 @@ from paywheel.plans.register.records import separations
 from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_tables
 
-TRAINING_YEARS = 3
-
 # Leaving rates from coarse to fine. Each refines the one before it only as far as its own numbers carry.
 RISK_FACTORS = (
     Factor([]),
@@ -21,18 +19,21 @@ RISK_FACTORS = (
 )
 
 
-def leaving_risk(employees: DataFrame, status: DataFrame, year: int) -> DataFrame:
+def leaving_risk(employees: DataFrame, status: DataFrame, year: int, half_life_years: float = 1.0) -> DataFrame:
     """For those serving when ``year`` begins: the estimated chance of leaving during it, and whether they did.
 
-    The model learns from the same question asked at the start of each of the years before, so it sees nothing of
-    ``year`` itself. The register's own active flag and termination date would give the answer away and are not used.
+    The model learns from the same question asked at the start of every earlier year of every career, so it sees
+    nothing of ``year`` itself. A year weighs half as much for each ``half_life_years`` of its age: rates drift, and a
+    register tends to lack those who left long ago. The register's own active flag and termination date would give the
+    answer away and are not used.
     """
     records = employees.select("employee_id", "registration", "hire_date", "contract_kind", "job_title", "entity_code")
-    tenure = F.col("year") - F.year("hire_date") - 1
+    first_year, last_year = F.year("hire_date") + 1, F.least(F.year("separation_date"), F.lit(year))
+    tenure = F.col("year") - first_year
     serving = materialize(
-        lookup(records, separations(status), "registration", "inner")
-        .withColumn("year", F.explode(F.lit(list(range(year - TRAINING_YEARS, year + 1)))))
-        .where("year(hire_date) < year AND (separation_date IS NULL OR year(separation_date) >= year)")
+        lookup(records, separations(status), "registration", "inner", isolate=True)
+        .where(first_year <= last_year)
+        .withColumn("year", F.explode(F.sequence(first_year, last_year)))
         .withColumns(
             {
                 # Single years while contracts typically run out, bands of five afterwards.
@@ -44,7 +45,7 @@ def leaving_risk(employees: DataFrame, status: DataFrame, year: int) -> DataFram
     )
     examples = serving.withColumn("outcome", F.when(F.col("year") < year, F.col("separated").cast("double")))
     return (
-        fit_and_predict(examples, "outcome", RISK_FACTORS)
+        fit_and_predict(examples, "outcome", RISK_FACTORS, weight=0.5 ** ((year - 1 - F.col("year")) / half_life_years))
         .where(F.col("year") == year)
         .selectExpr("employee_id", "separated", "least(greatest(prediction, 0D), 1D) AS risk")
     )

@@ -41,6 +41,10 @@ HELD_OUT_TOTALS = """
     )
     SELECT entity_code, period, total, last FROM totals JOIN known USING (entity_code) WHERE held_out
 """
+DELIVERING = """
+    SELECT DISTINCT entity_code FROM payroll_feed
+    WHERE payroll_type = 0 AND period = (SELECT max(period) FROM payroll_feed)
+"""
 SOUND_PAYMENTS = """
     WITH single AS (FROM payroll_feed WHERE payroll_type = 0 QUALIFY count(*) OVER (PARTITION BY registration) = 1)
     SELECT f.* FROM single f
@@ -49,6 +53,7 @@ SOUND_PAYMENTS = """
           WHERE payroll_type = 0 AND year(period) = 2024 GROUP BY ALL) USING (registration)
     WHERE active = 1 AND termination_date IS NULL AND amount BETWEEN 0.7 * typical AND 1.4 * typical
       AND earning_id IN (SELECT earning_id FROM payroll_feed GROUP BY ALL HAVING count(*) = 1)
+      AND NOT EXISTS (FROM earnings WHERE earnings.earning_id = f.earning_id)
     ORDER BY earning_id
 """
 
@@ -122,6 +127,44 @@ def test_a_partial_and_a_doubled_delivery_are_flagged(spark):
     )
 
 
+def test_every_delivering_body_is_judged_however_bad_its_delivery_or_short_its_history(spark):
+    # For each body: its months of history, what its one delivered row has changed, and the verdict.
+    cases = {
+        "ZERO": (23, {"amount": 0}, "too_low"),
+        "NEGATIVE": (23, {"amount": -100}, "too_low"),
+        "NO AMOUNT": (23, {"amount": None}, "too_low"),
+        "NO ID": (23, {"earning_id": None}, "too_low"),
+        "YOUNG": (2, {}, "plausible"),
+        "YOUNG AND HIGH": (1, {"amount": 300}, "too_high"),
+        "NEW": (0, {}, "no_history"),
+    }
+    past = [(body, month) for body, case in cases.items() for month in PAST_MONTHS[::-1][: case[0]]]
+    earnings = [Payment(1, period=month, entity_code=body) for body, month in past]
+    feed = [Payment(2, period=DECEMBER, entity_code=body)._replace(**case[1]) for body, case in cases.items()]
+    verdicts = judge_deliveries(frame(spark, "earnings", feed), frame(spark, "earnings", earnings))
+    assert bag(verdicts.select("entity_code", "verdict")) == bag([(body, case[2]) for body, case in cases.items()])
+
+
+def test_pay_of_years_ago_changes_a_score_and_a_resent_id_is_a_reason(spark):
+    old = [Payment(at, "A", month) for at, month in enumerate(PAST_MONTHS[:3])]
+    recent = [Payment(10, "B"), Payment(11, "C")]
+    feed = frame(spark, "earnings", [Payment(20, "A", DECEMBER, amount=5000), recent[0], Payment(11, "C", amount=101)])
+    employees = frame(spark, "employees", [Employee(at, name, job_title=name) for at, name in enumerate("ABC")])
+
+    def judged(history):
+        rows = scored_feed(feed, frame(spark, "earnings", history), employees).collect()
+        return {row.registration: (row.reasons, row.score > 0) for row in rows}
+
+    assert judged(recent) == {"A": ("", False), "B": ("", False), "C": ("resent_with_other_values", True)}
+    assert judged(old + recent)["A"] == ("over_tenfold_pay", True)
+
+
+def test_separations_of_any_age_teach_the_risk(spark):
+    employees = frame(spark, "employees", [Employee(at, str(at), hire_date=date(2005, 1, 1)) for at in range(2)])
+    status = frame(spark, "employment_status", [("0", None, None), ("1", date(2010, 6, 30), None)])
+    assert leaving_risk(employees, status, 2024, half_life_years=10).first().risk > 0.005
+
+
 @pytest.mark.parametrize("messy", [True, False], ids=["messy", "empty"])
 def test_every_row_gets_an_estimate_whatever_the_data(spark, data_dir_with, messy):
     tables = messy_tables(seed=6) if messy else {}
@@ -131,7 +174,7 @@ def test_every_row_gets_an_estimate_whatever_the_data(spark, data_dir_with, mess
     assert bag([row[:2] for row in risks]) == bag(sql_rows(data_dir, SERVING_IN_2024))
     assert all(0 < row.expected_pay < math.inf for row in pay) and all(0 <= row.risk <= 1 for row in risks)
     assert jobs.payroll_forecast(spark, data_dir).count() == len(sql_rows(data_dir, HELD_OUT_TOTALS))
-    assert jobs.delivery_check(spark, data_dir).isEmpty()
+    assert bag(jobs.delivery_check(spark, data_dir).select("entity_code")) == bag(sql_rows(data_dir, DELIVERING))
     scored = jobs.feed_anomaly_scores(spark, data_dir).collect()
     assert bag([row[:6] for row in scored]) == bag(tables.get("payroll_feed", []))
     assert all(row.review_rank == 1 + sum(other.score > row.score for other in scored) for row in scored)
