@@ -38,7 +38,7 @@ def certainly_absent(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame
     value, n_blocks = F.col(key), F.coalesce(summary.select("n_blocks").limit(1).scalar(), F.lit(1))
     located = rows.where(F.isnotnull(key)).select("*", _block(value, n_blocks))
     maybe_present = reduce(and_, (has_key(F.col(word), choice) for word, choice in _bit_choices(value).items()))
-    return lookup(located, summary.drop("n_blocks"), "block").where(~maybe_present).select(*rows.columns)
+    return lookup(located, summary.drop("n_blocks"), "block", isolate=True).where(~maybe_present).select(*rows.columns)
 
 
 def _block(key: Column, n_blocks: Column) -> Column:

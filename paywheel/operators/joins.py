@@ -2,22 +2,28 @@
 
 Adaptive execution splits a hot partition by its size in bytes. That fails when the hot rows are copies of one
 another, because they compress to almost nothing. So where the left side is a stored, uncleaned table, pass
-``isolate=True``: its hot keys are then found by sampling, and their rows are joined without any shuffle.
+``isolate=True``: its hot keys are then found by sampling, and their rows, like those without a key, skip the shuffle.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from paywheel.functions.bits import has_key, word_of
-from paywheel.operators.packing import pack
-from paywheel.operators.sizing import hot_values, is_small, worth_broadcasting
+from paywheel.functions.bits import has_key, without, word_of
+from paywheel.operators.packing import pack, pack_both
+from paywheel.operators.relational import labelled_union
+from paywheel.operators.sizing import fits_broadcast, hot_values, is_small, shuffle_partitions, worth_broadcasting
+from paywheel.storage.scratch import materialize, materialize_measured
 
 Keys = str | Sequence[str]
 
 _PRESENT = "_present"
+# A task pairs about this many rows of one key with as many of the other side.
+_ROWS_PER_SLICE = 2000
 
 
 def lookup(
@@ -42,13 +48,17 @@ def lookup(
     details = details.withColumnsRenamed(aliases)
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
 
-    digest = F.xxhash64(*aliases)
-    if isolate and not (is_small(details) or is_small(rows)) and (hot := hot_values(rows, digest)):
+    keyless = F.lit(False) if match_nulls else reduce(or_, map(F.isnull, aliases))
+    if how in ("inner", "left_semi"):
+        rows, keyless = rows.where(~keyless), F.lit(False)
+    if isolate and not (is_small(details) or is_small(rows)):
+        digest = F.xxhash64(*aliases)
+        hot = hot_values(rows.where(~keyless), digest)
         detail_keys = [F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items()]
-        # One row for each of the few hot keys.
-        hot_details = F.broadcast(details.where(F.xxhash64(*detail_keys).isin(hot)))
-        hot_rows, other_rows = rows.where(digest.isin(hot)), rows.where(~digest.isin(hot))
-        joined = hot_rows.join(hot_details, same_key, how).union(other_rows.join(details, same_key, how))
+        # One row for each of the few hot keys. Without any, Spark drops this join from the plan.
+        hot_details, skips = F.broadcast(details.where(F.xxhash64(*detail_keys).isin(hot))), keyless | digest.isin(hot)
+        in_place = rows.where(skips).join(hot_details, same_key, how)
+        joined = in_place.union(rows.where(~skips).join(details, same_key, how))
     else:
         joined = rows.join(details, same_key, how)
     return joined.drop(*aliases.values())
@@ -62,8 +72,7 @@ def mark_present(
     The keys of ``others`` are reduced before they are shuffled; a single integer key is packed 64 to a row.
     """
     keys = _as_list(on)
-    packable = len(keys) == 1 and all(isinstance(df.schema[keys[0]].dataType, IntegralType) for df in (rows, others))
-    if match_nulls or not packable:
+    if match_nulls or len(keys) > 1 or not _packable(rows, others, keys[0]):
         distinct_keys = others.select(*keys).distinct().withColumn(flag, F.lit(True))
         found = lookup(rows, distinct_keys, keys, match_nulls=match_nulls, isolate=isolate)
         return found.withColumn(flag, F.isnotnull(flag))
@@ -85,17 +94,45 @@ def anti_join(rows: DataFrame, others: DataFrame, on: Keys, **options: bool) ->
     return mark_present(rows, others, on, _PRESENT, **options).where(~F.col(_PRESENT)).drop(_PRESENT)
 
 
+def rows_in_words(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among the packed ``word, bits``, with any further numbers that ``words`` has.
+
+    The words are stored and counted. If they fit a broadcast, ``rows`` are not shuffled.
+    """
+    words, size = materialize_measured(words.withColumnsRenamed({"word": "_word", "bits": "_bits"}), n=F.count("*"))
+    fits = fits_broadcast(words, 8 * len(words.columns) * size["n"])
+    located = rows.withColumn("_word", word_of(F.col(key)))
+    found = lookup(located, F.broadcast(words) if fits else words, "_word", "inner", isolate=not fits)
+    return found.where(has_key(F.col("_bits"), F.col(key))).drop("_word", "_bits")
+
+
+def missing_rows(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``anti_join`` for two large sides that have most keys in common, such as a table and its backup.
+
+    Keys above the highest of ``others`` need only a filter, which reaches the scan. Below it, the packed keys of both
+    sides are compared, and just the words with a missing key go back to fetch their rows.
+    """
+    if not _packable(rows, others, key) or is_small(others.select(key)):
+        return anti_join(rows, others, key, isolate=True)
+    highest = others.agg(F.max(key)).first()[0]
+    if highest is None:
+        return rows
+    within, beyond = rows.where(F.col(key) <= highest), rows.where(F.isnull(key) | (F.col(key) > highest))
+    holes = pack_both(within, others, key).select("word", without(F.col("own"), F.col("other")).alias("bits"))
+    return beyond.union(rows_in_words(within, holes.where("bits <> 0"), key))
+
+
 def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows for which SQL's ``key NOT IN (SELECT key FROM others)`` is true.
 
     An empty ``others`` admits every row, null keys too; one that holds a null key admits none. Spark would run the
     SQL form by broadcasting all keys of ``others``, whatever their size. Here two existence probes settle the special
-    cases, and the rest is a join that can be shuffled.
+    cases, and the rest is ``missing_rows``.
     """
     has_rows = others.exists()
     has_null_key = others.where(F.isnull(key)).exists()
-    admitted = rows.where(~has_null_key & (F.isnotnull(key) | ~has_rows))
-    return anti_join(admitted, in_key_range(others, rows, key), key, isolate=True)
+    admitted = ~has_null_key & (F.isnotnull(key) | ~has_rows)
+    return missing_rows(rows, in_key_range(others, rows, key), key).where(admitted)
 
 
 def in_key_range(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -107,11 +144,41 @@ def in_key_range(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
-def inner_equi_join(left: DataFrame, right: DataFrame, key: str, condition: Column | None = None) -> DataFrame:
-    """Every pair of rows with the same non-null ``key`` that meets ``condition``: left columns, then right ones."""
-    pairs = left.join(right, key).select(*left.columns, *(column for column in right.columns if column != key))
+def inner_equi_join(left: DataFrame, right: DataFrame, on: Keys, condition: Column | None = None) -> DataFrame:
+    """Every pair of rows with the same non-null key that meets ``condition``: left columns, then right ones.
+
+    A key with many rows on both sides makes far more pairs than its bytes let adaptive execution expect. So the rows
+    of each key are counted, those of a large one are dealt into slices, and any task may pair any two slices.
+    """
+    keys, sides = _as_list(on), {"left": left, "right": right}
+    counts = {side: F.ceil(F.count_if(F.col("_side") == side) / _ROWS_PER_SLICE) for side in sides}
+    slices = labelled_union("_side", {side: rows.select(*keys).dropna() for side, rows in sides.items()}).groupBy(*keys)
+    slices = slices.agg(*(count.alias(f"_{side}_slices") for side, count in counts.items()))
+    large = slices.where("_left_slices * _right_slices > 1")
+    if large.isEmpty():
+        pairs = left.join(right, keys)
+    else:
+        large, cell = materialize(large), [*keys, "_left_slice", "_right_slice"]
+        sliced = _sliced(left, large, "left", "right").repartition(shuffle_partitions(left), *cell).hint("merge")
+        sliced = sliced.join(_sliced(right, large, "right", "left").repartition(shuffle_partitions(left), *cell), cell)
+        pairs = left.join(large, keys, "anti").join(right.join(large, keys, "anti"), keys)
+        pairs = pairs.unionByName(sliced.select(*pairs.columns))
+    pairs = pairs.select(*left.columns, *(column for column in right.columns if column not in keys))
     return pairs if condition is None else pairs.where(condition)
 
 
+def _sliced(rows: DataFrame, large: DataFrame, side: str, other: str) -> DataFrame:
+    """The rows of the ``large`` keys, each in one slice of its own side and beside every slice of the other."""
+    own_slice = F.pmod(F.xxhash64(F.monotonically_increasing_id()), f"_{side}_slices")
+    # Copies of a row can be told apart only by their place, so their slices are stored to stay the same in a retry.
+    dealt = materialize(rows.join(large, large.columns[:-2]).withColumn(f"_{side}_slice", own_slice))
+    dealt = dealt.withColumn(f"_{other}_slice", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_slices") - 1)))
+    return dealt.drop("_left_slices", "_right_slices")
+
+
+def _packable(rows: DataFrame, others: DataFrame, key: str) -> bool:
+    return all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, others))
+
+
 def _as_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -6,11 +6,10 @@ The keys are packed into 64-bit words before the first shuffle, and only the wor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paywheel.functions.bits import below, bit_of, has_key, highest_key, without, word_of
-from paywheel.operators.joins import lookup
+from paywheel.functions.bits import below, has_key, highest_key, without, word_of
+from paywheel.operators.joins import rows_in_words
 from paywheel.operators.ordered import MAX, OrderedGroups
-from paywheel.operators.packing import unpack
-from paywheel.operators.relational import union_all
+from paywheel.operators.packing import pack_both, unpack
 
 
 def missing_ranges(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -18,14 +17,14 @@ def missing_ranges(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
     Only a key that both sides hold ends a run, so a run is identified by the nearest such key below it.
     """
-    value = F.col("key")
-    shared, missing = F.col("own").bitwiseAND(F.col("other")), without(F.col("own"), F.col("other"))
-    words = _with_floor(_packed(rows, others, key), shared).where(missing != 0)
-    keys = rows.groupBy(F.col(key).alias("key")).count().withColumn("word", word_of(value))
+    value, own, other = F.col("key"), F.col("own"), F.col("other")
+    words = _with_floor(pack_both(rows, others, key), own.bitwiseAND(other))
+    holes = words.select("word", without(own, other).alias("bits"), own.bitwiseAND(other).alias("shared"), "floor")
     return (
-        lookup(keys, words, "word", "inner")
-        .where(has_key(missing, value))
-        .groupBy(_nearest_below(value, shared).alias("run"))
+        rows_in_words(rows.select(F.col(key).alias("key")), holes.where("bits <> 0"), "key")
+        .groupBy(_nearest_below(value, F.col("shared")).alias("run"), value)
+        .count()
+        .groupBy("run")
         .agg(
             F.min(value).alias("first_key"),
             F.max(value).alias("last_key"),
@@ -41,7 +40,7 @@ def sequence_gaps(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     value, own = F.col("key"), F.col("own")
     # Only keys that may follow a gap, and foreign keys that may lie in one, are unpacked again.
     of_interest = without(own, F.shiftleft(own, 1)).bitwiseOR(without(F.col("other"), own))
-    words = _with_floor(_packed(rows, others, key), own).withColumn("bits", of_interest)
+    words = _with_floor(pack_both(rows, others, key), own).withColumn("bits", of_interest)
     keys = unpack(words, "key").select(
         "key", has_key(own, value).alias("is_own"), _nearest_below(value, own).alias("lower")
     )
@@ -55,20 +54,10 @@ def sequence_gaps(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _packed(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """One row per ``word``, with the bits of ``rows`` in ``own`` and those of ``others`` in ``other``."""
-    sides = {"own": rows, "other": others}
-    bits = union_all(
-        side.where(F.isnotnull(key)).select(word_of(F.col(key)).alias("word"), bit_of(F.col(key)).alias(name))
-        for name, side in sides.items()
-    )
-    return bits.groupBy("word").agg(*(F.zeroifnull(F.bit_or(name)).alias(name) for name in sides))
-
-
 def _with_floor(words: DataFrame, bits: Column) -> DataFrame:
     """Add ``floor``: the greatest key set in ``bits`` in any earlier word."""
     return OrderedGroups.of(words, [], ["word"]).before("floor", MAX, highest_key(F.col("word"), bits)).rows()
 
 
 def _nearest_below(key: Column, bits: Column) -> Column:
-    return F.coalesce(highest_key(F.col("word"), below(bits, key)), F.col("floor"))
+    return F.coalesce(highest_key(word_of(key), below(bits, key)), F.col("floor"))

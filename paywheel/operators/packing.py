@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywheel.functions.bits import bit_of, has_key, word_of
+from paywheel.operators.relational import union_all
+from paywheel.operators.sizing import shuffle_partitions
 
 
 def pack(rows: DataFrame, key: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -13,6 +15,16 @@ def pack(rows: DataFrame, key: Column, by: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*by, word_of(key).alias("word")).agg(F.bit_or(bit_of(key)).alias("bits"))
 
 
+def pack_both(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """One row per ``word``, with the keys of ``rows`` in ``own`` and those of ``others`` in ``other``."""
+    sides = {"own": rows, "other": others}
+    bits = union_all(
+        side.where(F.isnotnull(key)).select(word_of(F.col(key)).alias("word"), bit_of(F.col(key)).alias(name))
+        for name, side in sides.items()
+    )
+    return bits.groupBy("word").agg(*(F.zeroifnull(F.bit_or(name)).alias(name) for name in sides))
+
+
 def unpack(words: DataFrame, name: str, bits: str = "bits") -> DataFrame:
     """Repeat each row of ``words`` for each key that is set in its column ``bits``, with the key in ``name``."""
     places = words.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(63))))
@@ -22,5 +34,4 @@ def unpack(words: DataFrame, name: str, bits: str = "bits") -> DataFrame:
 def distinct_keys(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """The distinct non-null values of an integer ``key`` in each group, for which only packed words are shuffled."""
     # Adaptive execution would gather the small words in few tasks, not knowing how much they grow when unpacked.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return unpack(pack(rows, F.col(key), by).repartition(tasks), key).select(*by, key)
+    return unpack(pack(rows, F.col(key), by).repartition(shuffle_partitions(rows)), key).select(*by, key)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-# A value is hot if it is on more than one row in this many, so fewer than this many values can be.
-_HOT_ONE_IN = 100
+# Only this many of the commonest values are singled out; any further ones are left to adaptive execution.
+_MAX_HOT_VALUES = 1000
 _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 20
 
@@ -14,6 +14,16 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def fits_broadcast(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether the measured size of ``rows`` is within the session's broadcast threshold."""
+    return n_bytes <= _broadcast_threshold(rows)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many partitions the session would shuffle ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def worth_broadcasting(aggregate: DataFrame, to: DataFrame, row_bytes: int, best_reduction: int) -> bool:
     """Whether ``aggregate`` is within the broadcast threshold although Spark believes otherwise.
 
@@ -26,11 +36,11 @@ def worth_broadcasting(aggregate: DataFrame, to: DataFrame, row_bytes: int, best
 
 
 def hot_values(rows: DataFrame, value: Column) -> list:
-    """The few values that each hold a large share of ``rows``, going by a sample."""
-    size = Observation()
+    """The values that by themselves fill over half of a shuffle partition's fair share, going by a sample."""
+    size, halves = Observation(), 2 * shuffle_partitions(rows)
     sample = rows.select(value.alias("value")).sample(_SAMPLE_FRACTION, seed=0).observe(size, F.count("*").alias("n"))
-    commonest = sample.groupBy("value").count().orderBy(F.desc("count")).take(_HOT_ONE_IN)
-    return [seen for seen, sightings in commonest if sightings > max(size.get["n"] / _HOT_ONE_IN, _MIN_SIGHTINGS)]
+    commonest = sample.groupBy("value").count().orderBy(F.desc("count")).take(min(halves, _MAX_HOT_VALUES))
+    return [seen for seen, sightings in commonest if sightings > max(size.get["n"] / halves, _MIN_SIGHTINGS)]
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

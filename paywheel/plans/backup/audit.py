@@ -7,7 +7,8 @@ from paywheel.functions.bits import word_of
 from paywheel.functions.money import total, total_if
 from paywheel.functions.rules import first_label
 from paywheel.operators.compare import copies_per_side, differing_groups, fingerprints
-from paywheel.operators.joins import mark_present, semi_join
+from paywheel.operators.joins import missing_rows, semi_join
+from paywheel.operators.relational import labelled_union
 from paywheel.schemas import EARNING_ID
 from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_table, read_tables, sandbox
@@ -45,16 +46,17 @@ def disagreeing_ids(earnings: DataFrame, backup: DataFrame) -> DataFrame:
 
 def coverage(earnings: DataFrame, backup: DataFrame) -> DataFrame:
     """Rows per body and month that are backed up, lie in a hole of the backup, or lie beyond its highest id."""
-    rows = mark_present(earnings, backup, EARNING_ID, "saved", isolate=True).withColumn(
+    sides = {"all": earnings.select(EARNING_ID, *BODY_MONTH), "unsaved": missing_rows(earnings, backup, EARNING_ID)}
+    rows = labelled_union("side", sides).withColumn(
         "below_top", (F.col(EARNING_ID) < backup.agg(F.max(EARNING_ID)).scalar()).eqNullSafe(True)
     )
-    unsaved = ~F.col("saved")
+    unsaved, has_id = F.col("side") == "unsaved", F.isnotnull(EARNING_ID)
     return rows.groupBy(*BODY_MONTH).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull(EARNING_ID)).alias("null_ids"),
-        F.count_if("saved").alias("backed_up"),
+        F.count_if(~unsaved).alias("n_rows"),
+        F.count_if(unsaved & ~has_id).alias("null_ids"),
+        (F.count_if(~unsaved) - F.count_if(unsaved)).alias("backed_up"),
         F.count_if(unsaved & F.col("below_top")).alias("holes"),
-        F.count_if(unsaved & ~F.col("below_top") & F.isnotnull(EARNING_ID)).alias("beyond"),
+        F.count_if(unsaved & ~F.col("below_top") & has_id).alias("beyond"),
         total_if(unsaved).alias("amount_at_risk"),
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paywheel.functions.money import TOTAL_TYPE, total_if
 from paywheel.operators.joins import lookup
+from paywheel.operators.sizing import hot_values
 from paywheel.plans.register.records import current_records
 from paywheel.schemas import MONTHLY, SUPPLEMENTARY, THIRTEENTH
 from paywheel.storage.table import Table, Version
@@ -18,18 +19,16 @@ _KEY = ["entity_code", "period", "registration"]
 
 
 def portal_rows(earnings: DataFrame, employees: DataFrame) -> DataFrame:
-    """Pay per body, month and registration, by payroll type and for the year so far. Unknown payees have no name."""
-    payroll_type = F.col("payroll_type")
-    months = (
-        earnings.where(F.isnotnull("registration") & payroll_type.isin(*_AMOUNT_COLUMNS))
-        .groupBy(*_KEY)
-        .agg(*(total_if(payroll_type == code).alias(column) for code, column in _AMOUNT_COLUMNS.items()))
-        .withColumn("total_amount", F.expr(" + ".join(_AMOUNT_COLUMNS.values())).cast(TOTAL_TYPE))
-    )
-    # After the aggregation a window holds twelve rows at most.
-    year = Window.partitionBy("entity_code", "registration", F.year("period")).orderBy("period")
-    months = months.withColumn("year_to_date", F.sum("total_amount").over(year).cast(TOTAL_TYPE))
-    named = lookup(months, current_records(employees, "name", "job_title"), "registration")
+    """Pay per body, month and registration, by payroll type and for the year so far. Unknown payees have no name.
+
+    One shuffle by registration serves the monthly sums, the running totals and the names. Only the rows of a hot
+    registration take another way, on which they are added up before they move.
+    """
+    paid = earnings.where(F.isnotnull("registration") & F.col("payroll_type").isin(*_AMOUNT_COLUMNS))
+    is_hot = F.col("registration").isin(hot_values(paid, F.col("registration")))
+    names = current_records(employees, "name", "job_title")
+    ordinary = _monthly_pay(paid.where(~is_hot).repartition("registration")).join(names, "registration", "left")
+    named = ordinary.unionByName(lookup(_monthly_pay(paid.where(is_hot)), names.where(is_hot), "registration"))
     return named.select(*_KEY, "name", "job_title", *_AMOUNT_COLUMNS.values(), "total_amount", "year_to_date")
 
 
@@ -56,3 +55,15 @@ def publish_portal_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each employee's pay for each month, one folder per month, and return the published table."""
     portal = sandbox(spark, data_dir).table("portal_payroll")
     return portal.read(publish(*read_tables(spark, data_dir, "earnings", "employees"), portal))
+
+
+def _monthly_pay(paid: DataFrame) -> DataFrame:
+    sums = [total_if(F.col("payroll_type") == code).alias(column) for code, column in _AMOUNT_COLUMNS.items()]
+    # After the aggregation a window holds twelve rows at most.
+    year = Window.partitionBy("registration", "entity_code", F.year("period")).orderBy("period")
+    return (
+        paid.groupBy(*_KEY)
+        .agg(*sums)
+        .withColumn("total_amount", F.expr(" + ".join(_AMOUNT_COLUMNS.values())).cast(TOTAL_TYPE))
+        .withColumn("year_to_date", F.sum("total_amount").over(year).cast(TOTAL_TYPE))
+    )

@@ -11,6 +11,7 @@ from paywheel.operators.joins import anti_join, lookup, mark_present
 from paywheel.operators.relational import union_all
 from paywheel.plans.register.records import is_active
 from paywheel.schemas import MONTHLY, THIRTEENTH
+from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_tables
 
 _DECEMBER = 12
@@ -30,8 +31,10 @@ def unpaid_employees(employees: DataFrame, feed: DataFrame, earnings: DataFrame)
         .select("employee_id", "entity_code", "registration")
     )
     last_paid = _monthly(earnings).groupBy("registration").agg(F.max("period").alias("last_paid_period"))
-    unpaid = lookup(anti_join(serving, delivered, "registration"), last_paid, "registration")
-    return mark_present(unpaid, delivered, "entity_code", "body_delivered")
+    unpaid = materialize(anti_join(serving, delivered, "registration", isolate=True))
+    unpaid = mark_present(unpaid, delivered, "entity_code", "body_delivered", isolate=True)
+    unpaid = lookup(unpaid, last_paid, "registration", isolate=True)
+    return unpaid.select(*serving.columns, "last_paid_period", "body_delivered")
 
 
 def unpaid_stretches(earnings: DataFrame, backup: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small rows to test with, and ways to compare results. All people, addresses and amounts here are made up."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Mapping
 from datetime import date
@@ -102,6 +103,12 @@ def executed_plan(rows: DataFrame) -> str:
     return physical_plan(rows)
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan, the names of the columns that it moves."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput .*", plan)]
+
+
 def run_with_a_crash_after_each_write(monkeypatch: pytest.MonkeyPatch, job: Callable[[], Any]) -> Any:
     """Start ``job`` again and again, failing it each time that a table has taken new rows, until it gets through."""
     create_text, crashes = Folder.create_text, []

@@ -7,18 +7,24 @@ import pytest
 
 from paywheel import jobs
 from paywheel.equivalent_sql import equivalent_sql
+from paywheel.session import overridden
 from tests.messy_tables import messy_tables
 from tests.support import assert_equals_sql, physical_plan, write_tables
 
 STATEMENTS = equivalent_sql()
 
 
-@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
-def data_dir(request, medium_dir, tmp_path_factory):
+@pytest.fixture(scope="module", params=["sample", "messy", "messy-shuffled", "empty"])
+def data_dir(request, spark, medium_dir, tmp_path_factory):
+    """The tables to run on. The second set of messy ones runs without broadcasts, as very large tables would."""
     if request.param == "sample":
-        return medium_dir
-    tables = messy_tables(seed=1) if request.param == "messy" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), tables)
+        yield medium_dir
+    elif request.param == "messy-shuffled":
+        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield write_tables(tmp_path_factory.mktemp(request.param), messy_tables(seed=7))
+    else:
+        tables = messy_tables(seed=1) if request.param == "messy" else {}
+        yield write_tables(tmp_path_factory.mktemp(request.param), tables)
 
 
 @pytest.fixture(scope="module")

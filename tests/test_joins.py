@@ -4,6 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paywheel.operators.joins import anti_join, inner_equi_join, lookup, mark_present, not_in, semi_join
+from paywheel.session import overridden
 from tests.support import bag, column, frame
 
 KEYS = st.lists(st.one_of(st.none(), st.integers(-130, 130), st.sampled_from([-(2**63), 2**63 - 1])), max_size=12)
@@ -31,11 +32,12 @@ def test_not_in(spark, key_type, left, right, expected):
 
 
 @settings(max_examples=20, deadline=None, derandomize=True)
-@given(KEYS, KEYS)
-def test_not_in_equals_the_sql_operator(spark, left, right):
+@given(KEYS, KEYS, st.sampled_from(["10m", "-1"]))
+def test_not_in_equals_the_sql_operator(spark, left, right, broadcast_limit):
     rows, others = keys(spark, left), keys(spark, right)
     expected = spark.sql("SELECT * FROM {rows} WHERE k NOT IN (SELECT k FROM {others})", rows=rows, others=others)
-    assert bag(not_in(rows, others, "k")) == bag(expected)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert bag(not_in(rows, others, "k")) == bag(expected)
 
 
 @settings(max_examples=20, deadline=None, derandomize=True)

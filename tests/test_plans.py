@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from paywheel import jobs
-from paywheel.operators.joins import anti_join, in_key_range, lookup, not_in
+from paywheel.operators.joins import anti_join, in_key_range, inner_equi_join, lookup, not_in
+from paywheel.operators.key_ranges import missing_ranges
+from paywheel.operators.sizing import hot_values
 from paywheel.operators.updates import set_from
+from paywheel.plans.portal.publish import portal_rows
 from paywheel.schemas import EARNINGS
 from paywheel.session import overridden
 from paywheel.storage.scratch import materialize
-from tests.support import Payment, arrow_table, bag, executed_plan, frame, physical_plan
+from tests.support import Employee, Payment, arrow_table, bag, executed_plan, frame, physical_plan, shuffled_columns
 
 # With these settings, small tables are planned the way very large ones are.
 AS_IF_LARGE = {
@@ -54,7 +57,62 @@ def test_copies_of_hot_keys_bypass_the_shuffle_and_join_the_same(spark, how, mat
     details = spark.range(0, 30_000, 2).selectExpr("int(nullif(id, 0)) AS k", "-id AS v")
     isolated = lookup(rows, details, "k", how, match_nulls=match_nulls, isolate=True)
     assert bag(isolated) == bag(lookup(rows, details, "k", how, match_nulls=match_nulls))
-    assert re.search(r"NOT xxhash64\(k#\w+, 42\) IN \(-?\d+,-?\d+,-?\d+\)", physical_plan(isolated))
+    hot_keys = re.search(r"NOT xxhash64\(k#\w+, 42\) IN \(([-\d,]+)\)", physical_plan(isolated))[1]
+    assert len(hot_keys.split(",")) == (3 if match_nulls else 2)
+
+
+@pytest.mark.parametrize(("how", "isolate"), [("left", True), ("inner", False)])
+def test_even_a_few_null_keys_skip_the_shuffle(spark, how, isolate):
+    rows = materialize(spark.range(1000).selectExpr("nullif(id, 0) AS k"))
+    found = lookup(rows, spark.range(500).selectExpr("id AS k", "-id AS v"), "k", how, isolate=isolate)
+    assert re.search(r"Exchange hashpartitioning.*\n.*Filter isnotnull\(k#", physical_plan(found))
+    assert found.count() == (1000 if how == "left" else 499)
+
+
+def test_a_key_is_hot_against_the_fair_share_of_a_partition(spark):
+    rows = spark.range(2_000_000).selectExpr("if(id % 200 = 0, -1, id) AS k")
+    assert hot_values(rows, F.col("k")) == []
+    with overridden(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert hot_values(rows, F.col("k")) == [-1]
+
+
+def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks_and_loses_no_pair(spark):
+    left = spark.range(9_000).selectExpr("if(id < 8000, 0, id) AS k", "id AS v")
+    pairs = inner_equi_join(left, left.select("k"), "k")
+    by_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("v").alias("v")).collect()
+    assert sum(task.n for task in by_task) == 8000**2 + 1000
+    assert sum(task.v for task in by_task) == 8000 * sum(range(8000)) + sum(range(8000, 9000))
+    assert max(task.n for task in by_task) < 8000**2 / 4
+
+
+@pytest.mark.parametrize(("threshold", "shuffles_rows"), [("20k", False), ("1k", True)])
+@pytest.mark.parametrize("job", [jobs.pending_backup_rows, jobs.backup_coverage])
+def test_earnings_rows_are_not_shuffled_while_the_missing_words_fit(spark, large_dir, job, threshold, shuffles_rows):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        expected = bag(job(spark, large_dir))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        rows = job(spark, large_dir)
+        assert any("amount" in columns for columns in shuffled_columns(rows)) == shuffles_rows
+        assert bag(rows) == expected
+
+
+def test_only_missing_ids_are_counted(spark, small_dir):
+    ranges = missing_ranges(spark.range(1000), spark.range(0, 1000, 2), "id")
+    for rows, key in ((ranges, "key"), (jobs.approx_backup_probe(spark, small_dir), "earning_id")):
+        above_the_join, _, below = physical_plan(rows).partition("Join ")
+        by_id = rf"HashAggregate\(keys=\[[^]]*\b{key}#"
+        assert re.search(by_id, above_the_join) and not re.search(by_id, below)
+
+
+def test_the_portal_shuffles_ordinary_pay_once_and_adds_up_a_hot_registration_first(spark):
+    employees = frame(spark, "employees", [Employee(1, "A"), Employee(2, "POOL", "Pooled payees")])
+    ordinary = [Payment(1, "A"), Payment(2, "B")]
+    shuffles = shuffled_columns(portal_rows(frame(spark, "earnings", ordinary), employees))
+    assert sum("period" in columns for columns in shuffles) == 1
+    rows = portal_rows(materialize(frame(spark, "earnings", ordinary + [Payment(3, "POOL")] * 10_000)), employees)
+    assert re.search(r"NOT \(registration#\d+ = POOL\)", physical_plan(rows))
+    expected = [("A", "Ana Exemplo", 100), ("B", None, 100), ("POOL", "Pooled payees", 1_000_000)]
+    assert bag(rows.select("registration", "name", "year_to_date")) == bag(expected)
 
 
 def test_an_update_isolates_a_key_with_a_third_of_both_sides(spark):
@@ -76,7 +134,7 @@ def test_not_in_broadcasts_only_the_hot_keys_of_a_large_side(spark):
 def test_packed_keys_are_broadcast_only_after_they_were_counted(spark, step, broadcast):
     others = spark.range(0, 20_000 * step, step)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        assert ("Broadcast" in physical_plan(not_in(spark.range(100_000), others, "id"))) == broadcast
+        assert ("Broadcast" in physical_plan(anti_join(spark.range(100_000), others, "id", isolate=True))) == broadcast
 
 
 @pytest.mark.parametrize("job", [jobs.top_earners, jobs.audit_sample])
