@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from paywheel.functions.text import normalised_name
 from paywheel.operators.graphs import connected_components, follow_links
-from paywheel.operators.joins import lookup, semi_join
+from paywheel.operators.joins import inner_equi_join, lookup, semi_join
 from paywheel.operators.relational import union_all
 from paywheel.operators.similarity import one_edit_pairs
 from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_table
 
+_NAME = ["entity_code", "text"]
+_NUMBERS = ["registration", "person_code"]
+
 
 def first_registrations(employees: DataFrame) -> DataFrame:
     """For each registration, the first one of its chain of contracts and the number of links back to it.
@@ -66,46 +69,36 @@ def people(employees: DataFrame) -> DataFrame:
 def unlinked_namesakes(employees: DataFrame) -> DataFrame:
     """Pairs of records of one body that no number links and whose normalised names are at most one edit apart.
 
-    Names are matched once each, however many records bear them. The records of a name are then bundled by a number
-    that they share, and only different bundles are paired, so many copies of one person cause no work.
+    Names are matched once each, however many records bear them. Records with the same name and numbers form a cell,
+    the cells of a name are bundled by a number that they share, and only different bundles are paired. So the work
+    follows the number of pairs returned, however many records share a registration or a person code.
     """
-    bundle = F.coalesce(
-        F.concat(F.lit("person "), "person_code"),
-        F.concat(F.lit("registration "), "registration"),
-        F.col("employee_id").cast("string"),
-    )
-    records = materialize(
-        employees.select(
-            "entity_code",
-            normalised_name(F.col("name")).alias("text"),
-            bundle.alias("bundle"),
-            F.col("employee_id").alias("id"),
-            "registration",
-            "person_code",
-        )
-    ).where("text <> ''")
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.toDF("entity_code", *(f"{name}_{column}" for column in rows.columns[1:]))
-
-    bundles = records.select("entity_code", "text", "bundle").distinct()
-    shared_names = bundles.groupBy("entity_code", "text").count().where("count > 1")
-    names = union_all(
-        [
-            shared_names.selectExpr("entity_code", "text AS left_text", "text AS right_text", "0 AS distance"),
-            one_edit_pairs(records, "entity_code", "text").withColumn("distance", F.lit(1)),
-        ]
-    )
-    return (
-        names.join(side(bundles, "left"), ["entity_code", "left_text"])
-        .join(side(bundles, "right"), ["entity_code", "right_text"])
-        .where("distance = 1 AND left_bundle <> right_bundle OR distance = 0 AND left_bundle < right_bundle")
-        .join(side(records, "left"), ["entity_code", "left_text", "left_bundle"])
-        .join(side(records, "right"), ["entity_code", "right_text", "right_bundle"])
-        .where("(left_registration = right_registration OR left_person_code = right_person_code) IS NOT TRUE")
-        .selectExpr("least(left_id, right_id)", "greatest(left_id, right_id)", "entity_code", "distance")
-        .toDF("left_id", "right_id", "entity_code", "distance")
-    )
+    # A missing number links nobody, like one that no other record has.
+    own = F.col("employee_id").cast("string")
+    numbers = [F.coalesce(F.concat(F.lit(f"{name} "), name), own).alias(name) for name in _NUMBERS]
+    text = normalised_name(F.col("name")).alias("text")
+    records = materialize(employees.select("entity_code", text, *numbers, F.col("employee_id").alias("id")))
+    records = records.where("text <> ''")
+
+    shared_names = records.groupBy(*_NAME).count().where("count > 1")
+    equal = shared_names.selectExpr("entity_code", "text AS left_text", "text AS right_text", "0 AS distance")
+    names = materialize(equal.unionByName(one_edit_pairs(records, *_NAME).withColumn("distance", F.lit(1))))
+    involved = names.select("entity_code", F.explode(F.array("left_text", "right_text")).alias("text"))
+    cells = materialize(_bundled(semi_join(records, involved, _NAME, isolate=True).drop("id").distinct()))
+
+    def paired(pairs: DataFrame, side: str, rows: DataFrame, on: list[str], condition: str = "true") -> DataFrame:
+        rows = rows.toDF("entity_code", *(f"{side}_{column}" for column in rows.columns[1:]))
+        keys = ["entity_code", *(f"{side}_{column}" for column in ("text", *on))]
+        return materialize(inner_equi_join(pairs, rows, keys, F.expr(condition)))
+
+    other_bundle = "if(distance = 0, left_bundle < right_bundle, left_bundle <> right_bundle)"
+    unlinked = " AND ".join(f"left_{name} <> right_{name}" for name in _NUMBERS)
+    pairs = paired(names, "left", cells, [])
+    pairs = paired(pairs, "right", cells.select(*_NAME, "bundle").distinct(), [], other_bundle)
+    pairs = paired(pairs, "right", cells, ["bundle"], unlinked)
+    pairs = paired(paired(pairs, "left", records, _NUMBERS), "right", records, _NUMBERS)
+    ordered = pairs.selectExpr("least(left_id, right_id)", "greatest(left_id, right_id)", "entity_code", "distance")
+    return ordered.toDF("left_id", "right_id", "entity_code", "distance")
 
 
 def registration_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +114,17 @@ def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_employee_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find records of one body that may be one person entered twice under different numbers."""
     return unlinked_namesakes(read_table(spark, data_dir, "employees"))
+
+
+def _bundled(cells: DataFrame) -> DataFrame:
+    """Add ``bundle``: whichever of the cell's numbers more cells of its name have.
+
+    If two cells share a number and are in different bundles, one of them is in a bundle at least as large, whose other
+    cells yield enough true pairs to pay for the false ones.
+    """
+    counted = cells
+    for name in _NUMBERS:
+        sharing = cells.groupBy(*_NAME, name).agg(F.count("*").alias(f"n_{name}"))
+        counted = lookup(counted, sharing, [*_NAME, name])
+    commoner = F.greatest(*(F.struct(F.col(f"n_{name}").alias("n"), F.col(name).alias("value")) for name in _NUMBERS))
+    return counted.select(*cells.columns, commoner["value"].alias("bundle"))

@@ -1,8 +1,11 @@
+import random
 from datetime import date
+from itertools import combinations
 
+from paywheel.plans.register.careers import pay_by_career
 from paywheel.plans.register.identity import first_registrations, people, unlinked_namesakes
 from paywheel.plans.register.terminations import apply_separations, clear_active_flag
-from tests.support import Employee, bag, frame
+from tests.support import NOVEMBER, OCTOBER, Employee, Payment, bag, frame
 
 OLD, EARLY, LATE = date(2019, 6, 30), date(2024, 12, 5), date(2024, 12, 31)
 
@@ -60,3 +63,33 @@ def test_many_records_of_one_person_are_paired_only_with_the_stranger(spark):
     copies = [Employee(number, str(number), "Zé Cópia", person_code="P") for number in range(1, 30_001)]
     pairs = unlinked_namesakes(frame(spark, "employees", [Employee(0, "x", "ZE COPIAS"), *copies]))
     assert bag(pairs) == bag([(0, copy.employee_id, "CITY", 1) for copy in copies])
+
+
+def test_many_namesakes_with_one_registration_are_not_paired_among_themselves(spark):
+    pooled = [Employee(number, "POOL", "Zé Cópia", person_code=str(number)) for number in range(1, 100_001)]
+    pairs = unlinked_namesakes(frame(spark, "employees", [Employee(0, "x", "ZE COPIA", person_code="1"), *pooled]))
+    assert bag(pairs) == bag([(0, record.employee_id, "CITY", 0) for record in pooled[1:]])
+
+
+def test_namesakes_with_any_mix_of_shared_numbers_are_paired_exactly(spark):
+    def linked(a, b):
+        return any(own and own == other for own, other in zip((a[1], a.person_code), (b[1], b.person_code)))
+
+    draw, numbers = random.Random(0).choice, [None, "1", "1", "1", "2", "3", "4"]
+    rows = [Employee(at, draw(numbers), draw(["Ana", "Ane"]), person_code=draw(numbers)) for at in range(80)]
+    expected = [(a[0], b[0], "CITY", int(a.name != b.name)) for a, b in combinations(rows, 2) if not linked(a, b)]
+    assert bag(unlinked_namesakes(frame(spark, "employees", rows))) == bag(expected)
+
+
+def test_a_career_adds_up_the_pay_of_its_registrations(spark):
+    links = {"first": None, "second": "first", "unpaid": None, "loop 1": "loop 2", "loop 2": "loop 1"}
+    employees = [Employee(at, own, previous_registration=previous) for at, (own, previous) in enumerate(links.items())]
+    earnings = [Payment(1, "first", OCTOBER), Payment(2, "second", amount=50), Payment(3, "loop 1"), Payment(4, "none")]
+    assert bag(pay_by_career(frame(spark, "earnings", earnings), frame(spark, "employees", employees))) == bag(
+        [
+            ("first", 2, OCTOBER, NOVEMBER, 150),
+            ("unpaid", 1, None, None, 0),
+            ("loop 1", 1, NOVEMBER, NOVEMBER, 100),
+            ("loop 2", 1, None, None, 0),
+        ]
+    )
