@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paywheel.operators.joins import not_in
 from paywheel.operators.relational import highest_keys
 from paywheel.schemas import EARNING_ID
+from paywheel.storage.files import signature
 from paywheel.storage.table import Part, Table, Version, WriteId
 from paywheel.storage.warehouse import Warehouse, read_tables, sandbox
 
@@ -25,13 +26,13 @@ def key_lag(source: DataFrame, backup: DataFrame, key: str = EARNING_ID) -> Data
 
 def report_lag(source: Table, backup: Table, key: str = EARNING_ID) -> dict[str, int | None]:
     """Log and return the row of ``key_lag``."""
-    lag = key_lag(source.read(), backup.read(), key).first().asDict()
+    lag = key_lag(source.read(source.content(backup.current().schema)), backup.read(), key).first().asDict()
     log.info("highest %s: %s in the table, %s in its backup", key, lag["source_max"], lag["backup_max"])
     return lag
 
 
 def compared_parts(backup: Version) -> list[str]:
-    """The locations of the source's parts that this version of the backup is known to need nothing from."""
+    """The states of the source's parts that this version of the backup is known to need nothing from."""
     return backup.facts.get("compared_parts", [])
 
 
@@ -41,12 +42,15 @@ def back_up(
     """Append to ``backup`` the rows of ``source`` whose key is ``NOT IN`` it, of any period.
 
     Only keys are compared, so later edits and deletions never reach the backup. The backup remembers which parts of
-    the source it has been compared with. Parts never change, so the next run reads only what was loaded since; after
-    any other change to the backup's rows, everything is compared again.
+    the source it has been compared with, so the next run reads only what was loaded since. A folder that another
+    program maintains is compared again if any of its files has changed, and everything is after any other change to
+    the backup's rows. ``source`` may be a plain Parquet folder.
     """
-    current, saved = source.current(), backup.current()
-    pending = not_in(source.read(current, _uncompared(current, saved)), backup.read(saved), key)
-    version = backup.append(pending, write_id, compared_parts=[part.location for part in current.parts], **facts)
+    saved = backup.current()
+    current = source.content(saved.schema)
+    states = _part_states(source.spark, current)
+    pending = not_in(source.read(current, _uncompared(states, saved)), backup.read(saved), key)
+    version = backup.append(pending, write_id, compared_parts=list(states.values()), **facts)
     if not version.rows_affected and not backup.read(saved).where(F.isnull(key)).isEmpty():
         log.warning("%s holds a null %s, which keeps every row from being copied", backup.location, key)
     return version
@@ -61,8 +65,8 @@ def pending_backup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the earnings rows that the next backup would copy."""
     tables = Warehouse(spark, data_dir)
     current, saved = tables.content("earnings"), tables.content("earnings_backup")
-    loaded_since = tables.table("earnings").read(current, _uncompared(current, saved))
-    return not_in(loaded_since, tables.read("earnings_backup"), EARNING_ID)
+    parts = _uncompared(_part_states(spark, current), saved) if compared_parts(saved) else current.parts
+    return not_in(tables.table("earnings").read(current, parts), tables.read("earnings_backup"), EARNING_ID)
 
 
 def incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +76,14 @@ def incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     return backup.read(back_up(earnings, backup, **report_lag(earnings, backup)))
 
 
-def _uncompared(source: Version, backup: Version) -> list[Part]:
+def _part_states(spark: SparkSession, source: Version) -> dict[Part, str]:
+    """A name for each part as it is now. Taken before the rows are read, it misses no file that arrives meanwhile."""
+    return {
+        part: f"{part.location}#{signature(spark, part.location)}" if part.adopted else part.location
+        for part in source.parts
+    }
+
+
+def _uncompared(states: dict[Part, str], backup: Version) -> list[Part]:
     compared = set(compared_parts(backup))
-    return [part for part in source.parts if part.location not in compared]
+    return [part for part, state in states.items() if state not in compared]

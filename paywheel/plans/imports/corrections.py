@@ -21,9 +21,16 @@ log = logging.getLogger(__name__)
 
 
 def replace_ids(earnings: Table, ids: DataFrame, new_rows: DataFrame, **facts: int) -> Version:
-    """In one write, take out the rows with one of ``ids`` and add ``new_rows``. Files without such a row stay."""
+    """In one write, take out the rows with one of ``ids`` and add ``new_rows``. Files without such a row stay.
+
+    If ``ids`` lists in ``files`` where the rows of each id are, the table is not searched for them.
+    """
+
+    def holding_ids(rows: DataFrame) -> DataFrame:
+        return ids.selectExpr("explode(files) AS file_path") if "files" in ids.columns else stored_rows_of(ids, rows)
+
     return earnings.rewrite(
-        affected=lambda rows: stored_rows_of(ids, rows),
+        affected=holding_ids,
         change=lambda rows: anti_join(rows, ids, EARNING_ID, isolate=True).unionByName(new_rows),
         **facts,
     )
@@ -40,7 +47,7 @@ def merge_corrections(feed: DataFrame, earnings: Table, quarantine: Table) -> di
     feed = feed.toDF(*stored.columns)
     known_type = F.col("payroll_type").isin(*PAYROLL_TYPES)
     candidates = one_row_per_key(feed.where(known_type & F.isnotnull(EARNING_ID)), EARNING_ID)
-    with staged(_with_effect(candidates, stored_rows_of(feed, stored))) as ids:
+    with staged(_with_effect(candidates, stored_rows_of(feed, earnings.read_with_files()), stored.columns)) as ids:
         effect = F.col("effect")
         reason = first_label(
             {"null_id": F.isnull(EARNING_ID), "unknown_type": ~known_type, "disputed_id": F.col("disputed")}
@@ -66,10 +73,14 @@ def merge_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return earnings.read()
 
 
-def _with_effect(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``effect``: what merging each candidate does to the stored rows of its id."""
-    whole_row = F.struct(*stored.columns)
-    existing = stored.groupBy(EARNING_ID).agg(F.min(whole_row).alias("stored_row"), F.count("*").alias("stored_rows"))
+def _with_effect(candidates: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``effect``, what merging each candidate does to the stored rows of its id, and the ``files`` of those."""
+    whole_row = F.struct(*columns)
+    existing = stored.groupBy(EARNING_ID).agg(
+        F.min(whole_row).alias("stored_row"),
+        F.count("*").alias("stored_rows"),
+        F.collect_set("file_path").alias("files"),
+    )
     effect = first_label(
         {
             "disputed": F.col("disputed"),
@@ -78,4 +89,4 @@ def _with_effect(candidates: DataFrame, stored: DataFrame) -> DataFrame:
         },
         otherwise="updated",
     )
-    return lookup(candidates, existing, EARNING_ID).select(*stored.columns, effect.alias("effect"))
+    return lookup(candidates, existing, EARNING_ID).select(*columns, effect.alias("effect"), "files")

@@ -9,25 +9,30 @@ stay readable. A table expects one writer at a time; a second one fails when it
 import dataclasses
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paywheel.operators.columns import bind_by_position, require_same_columns
 from paywheel.operators.relational import union_all
 from paywheel.operators.updates import AFFECTED
+from paywheel.storage.files import FileSet, list_files
 from paywheel.storage.folder import Folder
 
 log = logging.getLogger(__name__)
 
 Transformation = Callable[[DataFrame], DataFrame]
 
+# Finds in a path the folder of the write that made it.
+_WRITE_FOLDER = ".*/data/([0-9a-f]{32})"
+
 
 class WriteId(NamedTuple):
     """Names a write so that repeating it does nothing. A writer's sequence numbers must rise."""
@@ -37,7 +42,7 @@ class WriteId(NamedTuple):
 
 
 class Part(NamedTuple):
-    """An unchanging folder of Parquet files. An adopted one was written by someone else, in any layout."""
+    """A folder of Parquet files. An adopted one is someone else's, who may add files; any other never changes."""
 
     location: str
     partition: str | None = None
@@ -53,7 +58,7 @@ class Version:
     parts: tuple[Part, ...] = ()
     added: tuple[Part, ...] = ()
     # Files within the parts that no longer count, because their rows were rewritten.
-    retired_files: Sequence[str] = field(default_factory=list)
+    retired: FileSet | None = None
     facts: Mapping[str, Any] = field(default_factory=dict)
     # For each writer, its last sequence number and the version which that write made.
     writers: Mapping[str, Sequence[int]] = field(default_factory=dict)
@@ -72,7 +77,10 @@ class Version:
         """The version that ``to_json`` described."""
         stored = json.loads(text)
         parts = {name: tuple(Part(*part) for part in stored[name]) for name in ("parts", "added")}
-        return cls(**{**stored, **parts, "schema": StructType.fromJson(stored["schema"])})
+        # Version 0.1 of the library named all retired files, under another key.
+        names, location = stored.pop("retired", None) or (stored.pop("retired_files", []), None)
+        retired = FileSet(names, location) if names or location else None
+        return cls(retired=retired, **{**stored, **parts, "schema": StructType.fromJson(stored["schema"])})
 
 
 class Table:
@@ -111,6 +119,10 @@ class Table:
             return version
         raise FileNotFoundError(f"no table at {self.location}")
 
+    def content(self, schema: StructType) -> Version:
+        """The version in force. Plain Parquet at this location counts as a single part with ``schema``."""
+        return self.latest() or Version(0, schema, (Part(self.location, adopted=True),))
+
     def history(self) -> list[Version]:
         """All versions, oldest first."""
         return [self.version(number + 1) for number in range(self.current().number)]
@@ -131,7 +143,7 @@ class Table:
     def read_with_files(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, each with the ``file_path`` and ``file_size`` of the file that holds it."""
         version = version or self.current()
-        return self._scan(version, version.parts, "_metadata.file_path", "_metadata.file_size")
+        return self._scan(version, version.parts, with_files=True)
 
     def read_partition(self, partition: str) -> DataFrame:
         """The rows of one partition, without listing or opening the files of the others."""
@@ -145,8 +157,8 @@ class Table:
         return [f"{data.location}/{name}" for name in data.names() if name not in used]
 
     def create_from(self, content: Version) -> Version:
-        """Create the table over existing files without copying them. They must not change afterwards."""
-        base = dataclasses.replace(self._unwritten(content.schema), retired_files=content.retired_files)
+        """Create the table over existing files without copying them. Those files must not change afterwards."""
+        base = dataclasses.replace(self._unwritten(content.schema), retired=content.retired)
         return self._commit(base, content.parts)
 
     def create_if_missing(self, schema: StructType) -> Version:
@@ -201,15 +213,19 @@ class Table:
         kept = [part for part in base.parts if part.partition not in replaced]
         return self._commit(base, kept, added, {"rows_affected": count})
 
-    def rewrite(self, affected: Transformation, change: Transformation, **facts: Any) -> Version:
+    def rewrite(
+        self, affected: Transformation, change: Transformation, write_id: WriteId | None = None, **facts: Any
+    ) -> Version:
         """Replace only the files that hold a row which ``affected`` keeps, by ``change`` of all their rows."""
+        if done := self.find(write_id):
+            return done
         base = self.current()
         located = self.read_with_files(base)
-        files = [row.file_path for row in affected(located).select("file_path").distinct().collect()]
-        changed = change(located.where(_is_one_of("file_path", files)).select(*base.schema.names))
+        files = FileSet.of(affected(located), self._new_location("_file_lists"))
+        changed = change(files.filter(located, inside=True).select(*base.schema.names))
         added, count = self._write(bind_by_position(changed, base.schema))
-        base = dataclasses.replace(base, retired_files=[*base.retired_files, *files])
-        return self._commit(base, base.parts, added, {"rows_affected": count, **facts})
+        base = self._retiring(files, base) if any(files) else base
+        return self._commit(base, base.parts, added, {"rows_affected": count, **facts}, write_id)
 
     def update(self, change: Transformation, write_id: WriteId | None = None) -> Version:
         """Store the current rows as changed by an operator of ``operators.updates``, counting those it marks."""
@@ -220,17 +236,36 @@ class Table:
         added, _ = self._write(bind_by_position(changed.drop(AFFECTED), base.schema))
         return self._commit(base, (), added, marked.get, write_id)
 
-    def _scan(self, version: Version, parts: Sequence[Part], *extra_columns: str) -> DataFrame:
+    def _scan(self, version: Version, parts: Sequence[Part], with_files: bool = False) -> DataFrame:
         reader = self.spark.read.schema(version.schema)
         scans = [reader.parquet(part.location) for part in parts if part.adopted]
         written = [part.location for part in parts if not part.adopted]
         if written or not scans:
             scans.append(reader.parquet(*written))
-        if version.retired_files:
-            scans = [scan.where(~_is_one_of("_metadata.file_path", version.retired_files)) for scan in scans]
+        file_columns = ["_metadata.file_path", "_metadata.file_size"] if with_files or version.retired else []
         # Spark puts the partition columns of an adopted folder last.
-        columns = [*version.schema.names, *extra_columns]
-        return union_all(scan if scan.columns == columns else scan.select(*columns) for scan in scans)
+        columns = [*version.schema.names, *file_columns]
+        rows = union_all(scan if scan.columns == columns else scan.select(*columns) for scan in scans)
+        if not version.retired:
+            return rows
+        rows = version.retired.filter(rows, inside=False)
+        return rows if with_files else rows.select(*version.schema.names)
+
+    def _retiring(self, files: FileSet, base: Version) -> Version:
+        """``base`` without ``files``. A write that has no file left is forgotten, so past rewrites do not pile up."""
+        writes = {part: re.match(_WRITE_FOLDER, part.location)[1] for part in base.parts if not part.adopted}
+        if not writes and not base.retired:
+            return dataclasses.replace(base, retired=files)
+        retired = union_all(each.paths(self.spark) for each in (files, base.retired) if each)
+        write = F.regexp_extract("file_path", _WRITE_FOLDER, 1)
+        live_files = list_files(self.spark, [part.location for part in writes]).join(retired, "file_path", "anti")
+        emptied = {*writes.values()} - {name for (name,) in live_files.select(write).distinct().collect()}
+        retired = FileSet.of(retired.where(~write.isin(*emptied)), self._new_location("_file_lists"))
+        parts = tuple(part for part in base.parts if writes.get(part) not in emptied)
+        return dataclasses.replace(base, parts=parts, retired=retired if any(retired) else None)
+
+    def _new_location(self, folder: str) -> str:
+        return f"{self.location}/{folder}/{uuid.uuid4().hex}"
 
     def _unwritten(self, schema: StructType) -> Version:
         """The state before the first write. Starting on top of plain Parquet files would hide their rows."""
@@ -245,7 +280,7 @@ class Table:
         return base
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> tuple[list[Part], int]:
-        folder, written = Folder(self.spark, f"{self.location}/data/{uuid.uuid4().hex}"), Observation()
+        folder, written = Folder(self.spark, self._new_location("data")), Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.location, partitionBy=partition_by)
         count = written.get["rows"]
         if partition_by:
@@ -265,8 +300,8 @@ class Table:
         number, writers = base.number + 1, dict(base.writers)
         if write_id:
             writers[write_id.writer] = [write_id.sequence, number]
-        retired_files = base.retired_files if kept else []
-        version = Version(number, base.schema, (*kept, *added), tuple(added), retired_files, facts or {}, writers)
+        retired = base.retired if kept else None
+        version = Version(number, base.schema, (*kept, *added), tuple(added), retired, facts or {}, writers)
         self._versions.create_text(_file_name(number), version.to_json())
         self._last_seen = version
         log.info("%s: version %d, %d rows affected", self.location, number, version.rows_affected)
@@ -275,9 +310,3 @@ class Table:
 
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"
-
-
-def _is_one_of(column: str, files: Sequence[str]) -> Column:
-    """A test of the file path, which Spark applies before it opens a file. One expression parses fast at any length."""
-    quoted = ", ".join("'" + file.replace("'", r"\'") + "'" for file in files)
-    return F.expr(f"{column} IN ({quoted})") if files else F.lit(False)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paywheel.schemas import SCHEMAS
 from paywheel.storage.folder import Folder
 from paywheel.storage.scratch import new_location
-from paywheel.storage.table import Part, Table, Version
+from paywheel.storage.table import Table, Version
 
 
 class Warehouse:
@@ -34,9 +34,7 @@ class Warehouse:
     def content(self, name: str) -> Version:
         """The current version of a table. Plain Parquet counts as a single part with the declared schema."""
         table = self.table(name)
-        if name not in SCHEMAS:
-            return table.current()
-        return table.latest() or Version(0, SCHEMAS[name], (Part(table.location, adopted=True),))
+        return table.content(SCHEMAS[name]) if name in SCHEMAS else table.current()
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""

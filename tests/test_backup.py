@@ -10,7 +10,7 @@ from paywheel.plans.backup import compaction, incremental
 from paywheel.plans.backup.compaction import VerificationFailed, compact_by_year
 from paywheel.plans.backup.incremental import back_up, report_lag
 from paywheel.plans.backup.recovery import restore, roll_back
-from paywheel.storage.warehouse import read_table
+from paywheel.storage.warehouse import Warehouse, read_table
 from tests.messy_tables import messy_tables
 from tests.support import Payment, bag, column, frame, sql_rows
 
@@ -23,6 +23,15 @@ def test_the_backup_takes_missing_ids_once_and_ignores_edits(table_with):
     assert bag(backup.read()) == bag([Payment(1), Payment(2), Payment(2), Payment(3), Payment(9)])
 
 
+@pytest.mark.parametrize(
+    ("loaded", "saved", "expected"),
+    [([7, None, 2], [3, 3], (7, 3, 4)), ([1], [5], (1, 5, -4)), ([1], [None], (1, None, None))],
+)
+def test_the_lag_is_the_difference_of_the_highest_keys(spark, data_dir_with, loaded, saved, expected):
+    data_dir = data_dir_with(earnings=[*map(Payment, loaded)], earnings_backup=[*map(Payment, saved)])
+    assert jobs.backup_lag(spark, data_dir).collect() == [expected]
+
+
 def test_an_empty_backup_takes_null_ids_and_is_blocked_by_them_afterwards(spark, table_with, caplog):
     earnings, backup = table_with("earnings", [Payment(1), Payment(None)]), table_with("earnings_backup", [])
     assert back_up(earnings, backup).rows_affected == 2
@@ -52,6 +61,18 @@ def test_a_later_backup_reads_only_what_was_loaded_since(spark, table_with, monk
     assert column(backup.read(), "earning_id") == [1, 5, 6]
 
 
+def test_a_file_added_to_an_adopted_folder_is_backed_up(spark, tmp_path, warehouse, table_with):
+    folder = str(tmp_path / "earnings.parquet")
+    frame(spark, "earnings", [Payment(1), Payment(2)]).write.parquet(folder)
+    earnings = Warehouse(spark, str(tmp_path)).copy_to(warehouse.root, "earnings").table("earnings")
+    backup = table_with("earnings_backup", [Payment(1)])
+    back_up(earnings, backup)
+    frame(spark, "earnings", [Payment(3)]).write.parquet(folder, mode="append")
+    assert column(jobs.pending_backup_rows(spark, warehouse.root), "earning_id") == [3]
+    assert [back_up(earnings, backup).rows_affected for _ in range(2)] == [1, 0]
+    assert column(backup.read(), "earning_id") == [1, 2, 3]
+
+
 def test_restoring_reports_its_repairs_and_is_done_after_one_run(spark, table_with):
     earnings = table_with("earnings", [Payment(1, amount=5), Payment(2), Payment(2), Payment(4), Payment(None)])
     backup = frame(spark, "earnings", [Payment(1), Payment(2), Payment(3), Payment(3), Payment(None, "B")])

@@ -1,3 +1,4 @@
+from operator import methodcaller
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from paywheel.operators.columns import ColumnMismatch
 from paywheel.operators.updates import set_where
+from paywheel.storage import files
 from paywheel.storage.scratch import materialize, scratch_root, staged
 from paywheel.storage.table import WriteId
 from paywheel.storage.warehouse import Warehouse, read_table, sandbox
-from tests.support import DECEMBER, Payment, bag, column, frame
+from tests.support import DECEMBER, Payment, bag, column, frame, physical_plan
 
 SCHEMA = "id bigint, label string"
 
@@ -60,6 +62,25 @@ def test_a_rewrite_touches_only_the_files_with_affected_rows(spark, tmp_path):
     assert column(table.read(), "id") == column(copy.read("things"), "id") == [1, 2, 4]
 
 
+def test_many_retired_files_are_kept_as_data_and_not_in_the_plan(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(files, "MAX_NAMED_FILES", 2)
+    table = warehouse.table("numbers")
+    table.append(spark.range(0, 16, numPartitions=8))
+    for unwanted in (F.col("id") == 0, F.col("id").isin(2, 4, 6), F.col("id") == 8):
+        version = table.rewrite(methodcaller("where", unwanted), methodcaller("where", ~unwanted))
+    assert version.retired.location and not version.retired.names and "part-" not in physical_plan(table.read())
+    assert column(warehouse.read("numbers"), "id") == [1, 3, 5, 7, *range(9, 16)]
+
+
+def test_past_rewrites_leave_nothing_in_the_current_version(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.append(spark.range(3).coalesce(1))
+    for _ in range(4):
+        version = table.rewrite(lambda rows: rows, lambda rows: rows.selectExpr("id + 1"))
+    assert (len(version.parts), version.retired) == (1, None)
+    assert column(table.read(), "id") == [4, 5, 6]
+
+
 def test_folders_that_the_current_version_does_not_use_are_listed(table):
     first = table.current()
     assert table.unused_folders() == []
@@ -126,14 +147,14 @@ def test_a_missing_table_is_an_error(warehouse):
 
 def test_a_sandbox_leaves_its_source_alone(spark, data_dir_with):
     data_dir = data_dir_with(earnings=[Payment(1)])
-    files = sorted(Path(data_dir).rglob("*"))
+    before = sorted(Path(data_dir).rglob("*"))
     copies = sandbox(spark, data_dir, "earnings")
     copies.table("earnings").append(frame(spark, "earnings", [Payment(2)]))
     again = sandbox(spark, copies.root, "earnings")
     again.table("earnings").replace(again.read("earnings").where("earning_id = 2"))
     held = [column(read_table(spark, root, "earnings"), "earning_id") for root in (data_dir, copies.root, again.root)]
     assert held == [[1], [1, 2], [2]]
-    assert sorted(Path(data_dir).rglob("*")) == files
+    assert sorted(Path(data_dir).rglob("*")) == before
 
 
 def test_a_source_with_partition_folders_can_be_copied_and_extended(spark, tmp_path, warehouse):
@@ -144,8 +165,8 @@ def test_a_source_with_partition_folders_can_be_copied_and_extended(spark, tmp_p
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    written = materialize(spark.range(3)).inputFiles()
+    assert written and all(spark.conf.get("spark.checkpoint.dir") in file for file in written)
 
 
 def test_staged_rows_are_removed_afterwards(spark):
