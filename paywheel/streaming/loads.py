@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paywheel.functions.rules import first_label
 from paywheel.operators.columns import require_same_columns
+from paywheel.operators.joins import in_key_range, missing_rows
+from paywheel.operators.updates import AFFECTED
 from paywheel.plans.imports.load import mark_known
 from paywheel.plans.register.records import separations
-from paywheel.plans.register.terminations import apply_separations
+from paywheel.plans.register.terminations import with_separations
 from paywheel.schemas import EARNING_ID, PAYROLL_TYPES
 from paywheel.sources.extracts import PRODUCTION, Extracts
 from paywheel.storage.table import Table, WriteId
@@ -27,7 +29,7 @@ def start_backup(runner: StreamRunner, earnings: DataFrame, backup: Table) -> St
     saved = runner.at_first_start(backup)
 
     def store(batch: DataFrame, write_id: WriteId) -> None:
-        backup.append(mark_known(batch, saved).where("NOT known").drop("known"), write_id)
+        backup.append(missing_rows(batch, in_key_range(saved, batch, EARNING_ID), EARNING_ID), write_id)
 
     return runner.start(earnings.where(F.isnotnull(EARNING_ID)), store, stateful=False)
 
@@ -54,15 +56,25 @@ def start_import(
 
 
 def start_terminations(runner: StreamRunner, status: DataFrame, register: Table) -> StreamingQuery:
-    """Give active employees the greatest separation date that has arrived for them so far, or null if none has."""
-    greatest_so_far = separations(status.where(F.isnotnull("registration")))
-    return runner.start(greatest_so_far, partial(apply_separations, register), "update")
+    """Give active employees the greatest separation date that has arrived for them so far, or null if none has.
+
+    A batch rewrites only those files of the register in which it changes a date.
+    """
+
+    def store(batch: DataFrame, write_id: WriteId) -> None:
+        def changing(employees: DataFrame) -> DataFrame:
+            synced = with_separations(employees.withColumn("stored_date", F.col("termination_date")), batch)
+            return synced.where(~F.equal_null("termination_date", "stored_date"))
+
+        register.rewrite(changing, lambda employees: with_separations(employees, batch).drop(AFFECTED), write_id)
+
+    return runner.start(separations(status.where(F.isnotnull("registration"))), store, "update")
 
 
 def stream_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream earnings into a copy of the backup, and return that."""
     backup = sandbox(spark, data_dir, "earnings_backup").table("earnings_backup")
-    replay(partial(start_backup, backup=backup), read_table(spark, data_dir, "earnings"))
+    replay(partial(start_backup, backup=backup), read_table(spark, data_dir, "earnings"), in_order_of=EARNING_ID)
     return backup.read()
 
 

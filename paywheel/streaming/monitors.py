@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paywheel.functions.money import total
-from paywheel.operators.joins import mark_present
+from paywheel.operators.joins import in_key_range, mark_present, semi_join
 from paywheel.schemas import EARNING_ID, MONTHLY
 from paywheel.storage.table import Table, WriteId
 from paywheel.storage.warehouse import read_tables, sandbox
@@ -89,7 +89,10 @@ def merge_sittings(sittings: DataFrame, longest_pause: timedelta = LONGEST_PAUSE
 
 
 def start_run_sittings(runner: StreamRunner, run_log: DataFrame, sittings: Table) -> StreamingQuery:
-    """Keep ``sittings`` current. Each new entry is a sitting of its own until it is merged with its run's others."""
+    """Keep ``sittings`` current. Each new entry is a sitting of its own until it is merged with its run's others.
+
+    Sittings are stored in ranges of runs, and a batch rewrites only the files that hold one of its runs.
+    """
     entries = (
         run_log.select("entry_id", "run_id", "logged_at", "outcome")
         .dropDuplicates(["entry_id"])
@@ -104,9 +107,15 @@ def start_run_sittings(runner: StreamRunner, run_log: DataFrame, sittings: Table
     sittings.create_if_missing(entries.schema)
 
     def store(batch: DataFrame, write_id: WriteId) -> None:
-        stored = mark_present(sittings.read(), batch, "run_id", "touched")
-        merged = merge_sittings(stored.where("touched").drop("touched").unionByName(batch))
-        sittings.replace(stored.where("NOT touched").drop("touched").unionByName(merged), write_id)
+        def of_touched_runs(stored: DataFrame) -> DataFrame:
+            return semi_join(in_key_range(stored, batch, "run_id"), batch, "run_id")
+
+        def merged(stored: DataFrame) -> DataFrame:
+            stored = mark_present(stored, batch, "run_id", "touched")
+            touched = merge_sittings(stored.where("touched").drop("touched").unionByName(batch))
+            return stored.where("NOT touched").drop("touched").unionByName(touched).repartitionByRange("run_id")
+
+        sittings.rewrite(of_touched_runs, merged, write_id)
 
     return runner.start(entries, store)
 

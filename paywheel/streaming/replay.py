@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,10 +12,17 @@ from paywheel.storage.scratch import new_location
 from paywheel.streaming.runner import StreamRunner
 
 
-def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 3, seed: int = 0) -> None:
-    """Deliver all rows of ``tables``, unchanged and in random portions, to ``start(runner, *streams)``.
+def replay(
+    start: Callable[..., StreamingQuery],
+    *tables: DataFrame,
+    deliveries: int = 3,
+    in_order_of: str | None = None,
+    seed: int = 0,
+) -> None:
+    """Deliver all rows of ``tables``, unchanged and in portions, to ``start(runner, *streams)``.
 
-    The job is stopped after each delivery and started again from its stored progress.
+    The portions are random, or successive ranges of the numeric column ``in_order_of``. Ranges let a job skip the
+    stored files outside them. The job is stopped after each delivery and started again from its stored progress.
     """
     spark = tables[0].sparkSession
     folders = [Folder(spark, new_location(spark, "replay")) for _ in tables]
@@ -25,11 +32,17 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
     state_partitions = min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
     streams = []
     for rows, folder in zip(tables, folders):
-        portions = rows.withColumn("delivery", F.floor(F.rand(seed) * deliveries))
-        portions.write.partitionBy("delivery").parquet(folder.location)
+        portion = _range_number(rows, in_order_of, deliveries) if in_order_of else F.floor(F.rand(seed) * deliveries)
+        rows.withColumn("delivery", portion).write.partitionBy("delivery").parquet(folder.location)
         streams.append(watch_inbox(spark, f"{folder.location}/inbox", rows.schema))
     for delivery in range(deliveries):
         for folder in folders:
             if f"delivery={delivery}" in folder.names():
                 folder.rename(f"delivery={delivery}", f"inbox/{delivery}")
         start(StreamRunner(spark, checkpoint, state_partitions=state_partitions), *streams).awaitTermination()
+
+
+def _range_number(rows: DataFrame, column: str, n_ranges: int) -> Column:
+    """In which of some ranges of about equal size the row's value lies. Nulls are in the first."""
+    borders = rows.approxQuantile(column, [part / n_ranges for part in range(1, n_ranges)], 0.01)
+    return sum((F.when(F.col(column) > border, 1).otherwise(0) for border in borders), F.lit(0))

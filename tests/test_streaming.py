@@ -11,6 +11,7 @@ from paywheel.session import overridden
 from paywheel.sources.inbox import watch_inbox
 from paywheel.streaming.loads import start_backup, start_import, start_terminations
 from paywheel.streaming.monitors import merge_sittings, start_feed_totals, start_run_sittings, start_separation_alerts
+from paywheel.streaming.replay import replay
 from paywheel.streaming.runner import StreamRunner
 from tests.support import NOVEMBER, OCTOBER, Employee, Payment, bag, column, frame, run_with_a_crash_after_each_write
 
@@ -66,6 +67,34 @@ def test_the_register_is_current_after_each_batch(spark, tmp_path, table_with):
         assert bag(register.read()) == bag([Employee(1, "A", termination_date=expected), Employee(2, "A", active=0)])
 
 
+def test_a_batch_rewrites_only_the_register_files_in_which_a_date_changes(spark, tmp_path, warehouse):
+    register = warehouse.table("employees")
+    for row in (Employee(1, "A"), Employee(2, "B", termination_date=OCTOBER), Employee(3, "C")):
+        register.append(frame(spark, "employees", [row]))
+    streams = Streams(spark, tmp_path, partial(start_terminations, register=register), "employment_status")
+    streams.deliver(employment_status=[("A", OCTOBER, None), ("B", OCTOBER, None)]).run()
+    assert column(register.read(parts=register.current().added), "employee_id") == [1]
+    assert column(register.read(), "termination_date") == [None, OCTOBER, OCTOBER]
+
+
+def test_a_batch_rewrites_only_the_sittings_near_its_runs(spark, tmp_path, warehouse, monkeypatch):
+    sittings = warehouse.table("sittings")
+    streams = Streams(spark, tmp_path, partial(start_run_sittings, sittings=sittings), "run_log")
+    for entry_id, run_id in enumerate([1, 2, 1]):
+        streams.deliver(run_log=[(entry_id, run_id, "CITY", NOVEMBER, "backup", datetime(2024, 12, 2), "ok", None)])
+        run_with_a_crash_after_each_write(monkeypatch, streams.run)
+        assert column(sittings.read(parts=sittings.current().added), "run_id") == [run_id]
+    assert bag(sittings.read().select("run_id", "n_entries")) == bag([(1, 2), (2, 1)])
+
+
+def test_a_replay_can_deliver_successive_ranges_of_ids(spark, table_with):
+    backup = table_with("earnings_backup", [])
+    earnings = frame(spark, "earnings", [*map(Payment, (5, 1, 9, 3, 7, 2, 8, 4, 6, None))])
+    replay(partial(start_backup, backup=backup), earnings, in_order_of="earning_id")
+    batches = [column(backup.read(parts=version.added), "earning_id") for version in backup.history() if version.added]
+    assert batches == [[1, 2, 3], [4, 5, 6], [7, 8, 9]]
+
+
 def test_totals_are_current_after_each_batch(spark, tmp_path, warehouse, monkeypatch):
     totals = warehouse.table("totals")
     streams = Streams(spark, tmp_path, partial(start_feed_totals, totals=totals), "payroll_feed")
