@@ -10,10 +10,12 @@ from paywheel.operators.joins import anti_join, lookup
 from paywheel.schemas import MONTHLY
 from paywheel.storage.warehouse import read_table, read_tables, sandbox
 
+# Each run of white space is taken in one piece, so that a long run is not tried in every possible division.
 CONTACT_PATTERN = (
-    r"(?:\s+e\s+|\s*\|\s*|^)"  # what separates contacts: " e " (Portuguese for "and") or a pipe
-    r"(?:\(([^)]*)\))?"  # an optional note in parentheses
-    r"\s*([^()|@]+?)\s+-\s+"  # the name, which may itself contain " e "
+    r"(?<!\s)(?:(?:\s++e\s|\s*+\|)(?:\s*+(?=\())?|^)"  # what separates contacts: " e " (Portuguese for "and") or a pipe
+    r"(?:\(([^)]*+)\))?"  # an optional note in parentheses
+    r"(?:\s*+|\s*(?=\s\s-))"  # white space, of which one character stands in for a missing name
+    r"([^()|@](?:[^()|@]*?(?<!\s))??)\s++-\s++"  # the name, which may itself contain " e "
     r"\(?([^\s()|]+@[^\s()|]+)\)?"  # the address, with or without parentheses
 )
 _CONTACT_GROUPS = {"note": 1, "contact_name": 2, "email": 3}
@@ -30,25 +32,18 @@ def body_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_contacts(entries: DataFrame) -> DataFrame:
+    """One row per contact of the ``body_lines``, with its ``position``, ``contact_name``, ``email`` and ``note``."""
+    matches = F.posexplode(F.regexp_extract_all("contacts", F.lit(CONTACT_PATTERN), 0)).alias("position", "contact")
+    parts = {name: F.regexp_extract("contact", CONTACT_PATTERN, group) for name, group in _CONTACT_GROUPS.items()}
+    columns = {**parts, "note": null_if_empty(parts["note"]), "position": F.col("position") + 1}
+    return entries.select("*", matches).withColumns(columns).drop("value", "contacts", "contact")
+
+
 def parse_contacts(lines: DataFrame) -> DataFrame:
     """One row per contact, with its place in the roster. Case and accents stay as written."""
-    groups = [
-        F.regexp_extract_all("contacts", F.lit(CONTACT_PATTERN), group).alias(name)
-        for name, group in _CONTACT_GROUPS.items()
-    ]
-    return (
-        body_lines(lines)
-        .select("*", F.posexplode(F.arrays_zip(*groups)).alias("index", "contact"))
-        .select(
-            "roster_id",
-            "line_no",
-            (F.col("index") + 1).alias("position"),
-            "entity_code",
-            "contact.contact_name",
-            "contact.email",
-            null_if_empty(F.col("contact.note")).alias("note"),
-        )
-    )
+    contacts = with_contacts(body_lines(lines))
+    return contacts.select("roster_id", "line_no", "position", "entity_code", "contact_name", "email", "note")
 
 
 def address_changes(lines: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ def line_problems(lines: DataFrame, employees: DataFrame) -> DataFrame:
             "listed_twice": has_code & F.col("repeated"),
             "no_address": addresses == 0,
             "unread_address": contacts < addresses,
+            # A broken address is neither a contact nor an address, and shows only as text that is left over.
+            "unread_text": F.regexp_replace("contacts", CONTACT_PATTERN, "").rlike(r"[^\s|]"),
         }
     )
     lost_tabs = lines.where(~F.col("value").contains("\t") & F.col("value").rlike(ADDRESS_PATTERN))

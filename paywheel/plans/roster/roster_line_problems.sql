@@ -3,9 +3,9 @@ WITH lines AS (
            CASE WHEN has_tab THEN trim(split_part(value, chr(9), 1), ' ') END AS entity_code,
            substr(value, strpos(value, chr(9)) + 1) AS rest,
            len(regexp_extract_all(rest, '[^\s()|]+@[^\s()|]+')) AS addresses,
-           len(regexp_extract_all(
-               rest, '(?:\s+e\s+|\s*\|\s*|^)(?:\(([^)]*)\))?\s*([^()|@]+?)\s+-\s+\(?([^\s()|]+@[^\s()|]+)\)?'
-           )) AS contacts
+           '(?:\s+e\s+|\s*\|\s*|^)(?:\(([^)]*)\))?\s*([^()|@]+?)\s+-\s+\(?([^\s()|]+@[^\s()|]+)\)?' AS contact,
+           len(regexp_extract_all(rest, contact)) AS contacts,
+           regexp_replace(rest, contact, '', 'g') AS left_over
     FROM roster_lines
 )
 SELECT roster_id, line_no, issued_on, entity_code,
@@ -15,7 +15,8 @@ SELECT roster_id, line_no, issued_on, entity_code,
            if(entity_code <> '' AND entity_code NOT IN (SELECT entity_code FROM employees), 'unknown_body', NULL),
            if(entity_code <> '' AND count(*) OVER (PARTITION BY roster_id, entity_code) > 1, 'listed_twice', NULL),
            if(has_tab AND addresses = 0, 'no_address', NULL),
-           if(has_tab AND contacts < addresses, 'unread_address', NULL)) AS problems,
+           if(has_tab AND contacts < addresses, 'unread_address', NULL),
+           if(has_tab AND regexp_matches(left_over, '[^\s|]'), 'unread_text', NULL)) AS problems,
        value
 FROM lines
 QUALIFY problems <> ''

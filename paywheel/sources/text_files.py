@@ -8,14 +8,15 @@ from paywheel.storage.scratch import materialize
 
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The UTF-8 files under ``location`` as ``file_id, line_no, value, file``; ``file_id`` is a hash of the path.
+    """The UTF-8 files under ``location`` as ``file_id, line_no, value, file, changed_at``.
 
-    A large file is read in blocks by many tasks. Each line knows its place in its block, and the line counts of the
-    blocks before it give the rest of its number, so no task has to see a whole file.
+    ``file_id`` is a hash of the path. A large file is read in blocks by many tasks. Each line knows its place in its
+    block, and the line counts of the blocks before it give the rest of its number, so no task sees a whole file.
     """
     lines = materialize(
-        spark.read.text(location).select(
+        spark.read.text(location, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_modification_time").alias("changed_at"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             "value",
@@ -29,4 +30,5 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
         (F.col("place") + F.col("offset")).cast("int").alias("line_no"),
         "value",
         "file",
+        "changed_at",
     )
