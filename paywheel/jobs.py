@@ -19,6 +19,7 @@ from paywheel.plans.cycle.backlog import catch_up_cycles
 from paywheel.plans.cycle.monthly import payroll_cycle, payroll_cycle_year_end
 from paywheel.plans.cycle.preview import payroll_cycle_preview
 from paywheel.plans.cycle.restart import payroll_cycle_restart
+from paywheel.plans.imports.cleared import import_cleared_bodies
 from paywheel.plans.imports.corrections import merge_feed_corrections
 from paywheel.plans.imports.environments import environment_diff, payroll_extract
 from paywheel.plans.imports.load import acceptance_rehearsal, import_monthly, import_supplementary, import_thirteenth
@@ -82,6 +83,7 @@ __all__ = [
     "import_monthly",
     "import_supplementary",
     "import_thirteenth",
+    "import_cleared_bodies",
     "acceptance_rehearsal",
     "import_extract_files",
     "align_drifted_files",

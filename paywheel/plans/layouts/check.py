@@ -59,6 +59,16 @@ def check_layouts(layouts: DataFrame, staging_columns: DataFrame) -> DataFrame:
     )
 
 
+def layout_fits(staging_columns: DataFrame) -> Column:
+    """Whether an extract's ``layout`` has just the staging columns, each in its place and with its type."""
+    staging = staging_columns.select("column_name", "position", "data_type").collect()
+    fits = F.size("layout") == len(staging)
+    for name, position, data_type in staging:
+        entry = F.get("layout", position - 1)
+        fits &= F.lower(entry.column_name).eqNullSafe(F.lower(F.lit(name))) & entry.data_type.eqNullSafe(data_type)
+    return fits
+
+
 def column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each previewed extract's columns with the staging table's, and say whether its import may run."""
     return check_layouts(*read_tables(spark, data_dir, "extract_layouts", "staging_columns"))
