@@ -1,10 +1,13 @@
 """The command line: ``python -m paywheel <command>``, or ``spark-submit paywheel/__main__.py <command>``."""
 
 import argparse
+import dataclasses
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +16,20 @@ from paywheel.operators.columns import ColumnMismatch
 from paywheel.plans.backup.compaction import DEFAULT_FILE_BYTES, VerificationFailed, compact_by_year
 from paywheel.plans.backup.recovery import restore, roll_back, rollback_report
 from paywheel.plans.cycle.backlog import catch_up
-from paywheel.plans.cycle.monthly import Locations, run_cycle
+from paywheel.plans.cycle.monthly import Cycle, CycleChanged, Locations, run_cycle
+from paywheel.plans.cycle.single_steps import run_backup, run_sync
 from paywheel.plans.imports.text_exports import load_text_exports
+from paywheel.plans.layouts.live import column_report
 from paywheel.plans.portal.publish import publish
+from paywheel.plans.roster.directory import publish_directory
 from paywheel.schemas import SCHEMAS
 from paywheel.session import build_session
+from paywheel.sources.base import Source, TableSource
 from paywheel.sources.extracts import ACCEPTANCE, PRODUCTION, Extracts
+from paywheel.sources.jdbc import JdbcSource
 from paywheel.sources.text_files import read_numbered_lines
 from paywheel.storage.catalog import insert_into
+from paywheel.storage.table import Table
 from paywheel.storage.warehouse import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -39,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = arguments.command(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
         if result is not None:
             _deliver(result, arguments)
-    except (ColumnMismatch, FileExistsError, FileNotFoundError, VerificationFailed) as refusal:
+    except (ColumnMismatch, CycleChanged, FileExistsError, FileNotFoundError, VerificationFailed) as refusal:
         raise SystemExit(f"paywheel: {refusal}") from refusal
 
 
@@ -68,8 +77,40 @@ def _init(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _cycle(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run or resume a monthly cycle: back up, check, import and sync."""
+    if not arguments.deliveries and not (arguments.extract and arguments.status):
+        raise SystemExit("paywheel: give --deliveries, or both --extract and --status")
+    sources = {}
+    if arguments.extract:
+        sources["extracts"] = Extracts(spark, {arguments.environment: _source(arguments, arguments.extract)})
+    if arguments.status:
+        sources["status"] = _source(arguments, arguments.status)
     locations = Locations.of(Warehouse(spark, arguments.warehouse), arguments.deliveries, by_body=True)
-    return run_cycle(spark, locations, arguments.id, arguments.environment, arguments.thirteenth).orderBy("step_no")
+    locations = dataclasses.replace(locations, **sources)
+    audit = run_cycle(spark, locations, arguments.id, arguments.environment, arguments.thirteenth)
+    fetched = Cycle(spark, locations, arguments.id).transfers().select("step_no", "remote_rows")
+    return audit.join(fetched, "step_no").orderBy("step_no")
+
+
+def _backup(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Copy to the backup the earnings rows whose key it lacks."""
+    return run_backup(Table(spark, arguments.earnings), Table(spark, arguments.backup))
+
+
+def _sync(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Copy separation dates from the status view onto the active employees."""
+    return run_sync(Table(spark, arguments.employees), _source(arguments, arguments.status))
+
+
+def _columns(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Report how the columns of a source differ from the staging table's, importing nothing."""
+    staging_columns = Warehouse(spark, arguments.warehouse).read("staging_columns")
+    report = column_report(arguments.source, _source(arguments, arguments.source), staging_columns)
+    return report.orderBy("actual_position", "expected_position")
+
+
+def _contacts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Publish each body's current payroll contacts from roster text files."""
+    return publish_directory(arguments.rosters, Warehouse(spark, arguments.warehouse).table("contact_directory"))
 
 
 def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -121,15 +162,24 @@ def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"unused: {folder}")
 
 
+def _source(arguments: argparse.Namespace, name: str) -> Source:
+    """The table at the location ``name`` or, given connection settings, the database's relation of that name."""
+    if not arguments.connection:
+        return TableSource(name)
+    settings = json.loads(arguments.connection.read_text(encoding="utf-8"))
+    return JdbcSource(relation=name, split_by=settings.pop("split_by", {}).get(name), **settings)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paywheel", description="Monthly payroll loading, backup and auditing.")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("jobs", help="List the jobs that 'run' takes.").set_defaults(command=None)
 
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, **places: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=_summary(command), description=_summary(command))
         options.set_defaults(command=command)
-        options.add_argument("warehouse", help="folder of tables")
+        for place, meaning in (places or {"warehouse": "folder of tables"}).items():
+            options.add_argument(place, help=meaning)
         options.add_argument("--master", help="Spark master, unless spark-submit gives one")
         destination = options.add_mutually_exclusive_group()
         destination.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -142,9 +192,18 @@ def _parser() -> argparse.ArgumentParser:
     cycle, backlog = add("cycle", _cycle), add("catch-up", _catch_up)
     for options in (cycle, backlog):
         options.add_argument("--id", required=True, help="names the run; the same name resumes it")
-        options.add_argument("--deliveries", required=True, help="folder with the extracts and the status view")
+        options.add_argument("--deliveries", required=options is backlog, help="folder with extracts and status view")
         options.add_argument("--environment", choices=[PRODUCTION, ACCEPTANCE], default=PRODUCTION)
     cycle.add_argument("--thirteenth", action="store_true", help="also import the thirteenth salary")
+    source = "a location or, with --connection, a relation"
+    cycle.add_argument("--extract", help=f"the environment's payroll: {source}")
+    cycle.add_argument("--status", help=f"the status view: {source}")
+    add("backup", _backup, earnings="location of the table or Parquet folder", backup="location of the backup table")
+    sync = add("sync", _sync, employees="location of the register table", status=source)
+    columns = add("columns", _columns, warehouse="folder with the table staging_columns", source=source)
+    for options in (cycle, sync, columns):
+        options.add_argument("--connection", type=Path, metavar="FILE", help="JSON file with a database's settings")
+    add("contacts", _contacts).add_argument("--rosters", required=True, help="a roster text file or a folder of them")
     add("import-files", _import_files).add_argument("--files", required=True, help="folder of text exports")
     add("publish", _publish).add_argument("--period", type=date.fromisoformat, action="append", help="YYYY-MM-01")
     add("restore", _restore)

@@ -24,6 +24,10 @@ CHANGED_TABLES = ("earnings", "earnings_backup", "employees")
 TRIAL_CYCLE = "trial"
 
 
+class CycleChanged(ValueError):
+    """A cycle is resumed with other settings than it was started with."""
+
+
 @dataclass(frozen=True)
 class Locations:
     """Where a cycle reads and writes. Without ``body_audit``, the audit is not broken down by body."""
@@ -80,10 +84,19 @@ class Cycle:
         self._cycle_id = cycle_id
         self._earnings = Table(spark, locations.earnings)
         self._audit = Table(spark, locations.audit)
+        self._settings: dict[str, str | bool] = {}
 
     def steps(self, environment: str = PRODUCTION, include_thirteenth: bool = False) -> Iterator[str]:
-        """Run the unfinished steps in order, yielding each name once its rows are stored and before it is recorded."""
-        if not self._finished(BACKUP_STEP):
+        """Run the unfinished steps in order, yielding each name once its rows are stored and before it is recorded.
+
+        A resumed cycle must keep its environment and its thirteenth-salary flag. Otherwise it could mix two sources,
+        or import after its sync.
+        """
+        self._settings = {"environment": environment, "include_thirteenth": include_thirteenth}
+        started = self._audit.find(self._write_id(BACKUP_STEP))
+        if started and (earlier := started.facts.get("settings", self._settings)) != self._settings:
+            raise CycleChanged(f"cycle {self._cycle_id} was started with {earlier}; keep that, or take a new id")
+        if not started:
             backup = Table(self._spark, self._locations.backup)
             copy_pending = partial(back_up, self._earnings, backup, **report_lag(self._earnings, backup))
             yield from self._appending_step(BACKUP_STEP, backup, copy_pending)
@@ -97,6 +110,21 @@ class Cycle:
         """For each finished step, the rows it affected and the state of its target right after it."""
         return self._own_rows(self._audit)
 
+    def transfers(self) -> DataFrame:
+        """For each finished step, the rows it fetched from the personnel system, affected, and left stored.
+
+        For the sync, ``stored_after`` counts termination dates. The backup fetches nothing.
+        """
+        recorded = {step: self._audit.find(self._write_id(step)) for step in (*IMPORT_STEPS.values(), SYNC_STEP)}
+        fetched = [F.when(F.col("step") == step, done and done.facts.get("fetched")) for step, done in recorded.items()]
+        return self.audit().select(
+            "step_no",
+            "step",
+            F.coalesce(*fetched).cast("bigint").alias("remote_rows"),
+            "rows_affected",
+            F.coalesce("dated_after", "rows_after").alias("stored_after"),
+        )
+
     def body_audit(self) -> DataFrame:
         """For each finished step and body, the rows affected and their amount."""
         return self._own_rows(Table(self._spark, self._locations.body_audit))
@@ -120,7 +148,7 @@ class Cycle:
             total_or_null().alias("amount_after"),
             F.lit(None).cast("bigint").alias("dated_after"),
         )
-        self._record(step, version, after, affected=target.read(version, version.added))
+        self._record(step, version, after, target.read(version, version.added), version.facts.get("extracted"))
 
     def _sync(self) -> Iterator[str]:
         register, view = Table(self._spark, self._locations.employees), self._locations.status
@@ -134,9 +162,9 @@ class Cycle:
             F.count("termination_date").alias("dated_after"),
         )
         matched = matched_employees(employees, status)
-        self._record(SYNC_STEP, version, after, affected=matched.withColumn("amount", no_amount))
+        self._record(SYNC_STEP, version, after, matched.withColumn("amount", no_amount), status.count())
 
-    def _record(self, step: str, version: Version, after: DataFrame, affected: DataFrame) -> None:
+    def _record(self, step: str, version: Version, after: DataFrame, affected: DataFrame, fetched: int | None) -> None:
         cycle_id, name = F.lit(self._cycle_id).alias("cycle_id"), F.lit(step).alias("step")
         if self._locations.body_audit:
             by_body = affected.groupBy(cycle_id, name, "entity_code").agg(
@@ -146,7 +174,7 @@ class Cycle:
         step_no = 1 + sum(map(self._finished, (BACKUP_STEP, *IMPORT_STEPS.values(), SYNC_STEP)))
         rows_affected = F.lit(version.rows_affected).cast("bigint").alias("rows_affected")
         entry = after.select(cycle_id, F.lit(step_no).alias("step_no"), name, rows_affected, "*")
-        self._audit.append(entry, self._write_id(step))
+        self._audit.append(entry, self._write_id(step), settings=self._settings, fetched=fetched)
 
     def _finished(self, step: str) -> bool:
         return self._audit.find(self._write_id(step)) is not None

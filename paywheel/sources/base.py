@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paywheel.storage.table import Table
 from paywheel.storage.warehouse import Warehouse
 
 
@@ -36,19 +37,29 @@ class FileSource(Source):
 
 
 @dataclass(frozen=True)
-class WarehouseSource(Source):
-    """One table in a folder of tables, whether versioned or plain Parquet."""
+class TableSource(Source):
+    """The table at a location, whether versioned or plain Parquet."""
 
-    root: str
-    name: str
+    location: str
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        table = Warehouse(spark, self.root).table(self.name)
+        table = Table(spark, self.location)
         if not table.latest():
             return FileSource(table.location).read(spark, schema)
         return table.read().to(schema) if schema else table.read()
 
 
+@dataclass(frozen=True)
+class WarehouseSource(Source):
+    """One table in a folder of tables."""
+
+    root: str
+    name: str
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        return TableSource(Warehouse(spark, self.root).location(self.name)).read(spark, schema)
+
+
 @dataclass(frozen=True)
 class CatalogSource(Source):
     """A table or view in the session's catalog."""

@@ -1,9 +1,34 @@
+import json
+import os
+from datetime import UTC, date, datetime
+
 import pytest
 
 from paywheel import jobs
 from paywheel.cli import main
 from paywheel.plans.imports.text_exports import HEADER
-from tests.support import DECEMBER, Employee, Payment, column
+from tests.support import DECEMBER, Employee, Payment, bag, column, frame
+
+
+@pytest.fixture
+def result_of(spark, tmp_path_factory):
+    """Run a command and return the table that it reports."""
+
+    def run(*command):
+        output = str(tmp_path_factory.mktemp("command") / "result")
+        main([*map(str, command), "--output", output])
+        return spark.read.parquet(output)
+
+    return run
+
+
+@pytest.fixture
+def connection(spark, database, tmp_path):
+    """The settings file of a personnel system that has a payroll and a status view."""
+    frame(spark, "earnings", [Payment(2), Payment(None), Payment(3, payroll_type=1)]).write.jdbc(database, "payroll")
+    frame(spark, "employment_status", [("A", DECEMBER, None)]).write.jdbc(database, "status")
+    (tmp_path / "personnel.json").write_text(json.dumps({"url": database, "split_by": {"payroll": '"earning_id"'}}))
+    return tmp_path / "personnel.json"
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -69,3 +94,61 @@ def test_a_month_in_the_life_of_a_warehouse(spark, tmp_path, warehouse, data_dir
     main(["history", warehouse.root, "earnings_backup"])
     printed = capsys.readouterr().out
     assert "version 2: 1 rows affected" in printed and "unused: " in printed
+
+
+def test_a_cycle_runs_from_another_database(warehouse, data_dir_with, connection, result_of):
+    main(["init", warehouse.root, "--from", data_dir_with(earnings=[Payment(1)], employees=[Employee(1, "A")])])
+    cycle = ["cycle", warehouse.root, "--id", "december", "--connection", connection, "--status", "status"]
+    with pytest.raises(SystemExit, match="both --extract and --status"):
+        result_of(*cycle)
+    with pytest.raises(SystemExit, match="columns differ"):
+        result_of(*cycle, "--extract", "status", "--thirteenth")
+    audit = result_of(*cycle, "--extract", "payroll", "--thirteenth").select("step_no", "remote_rows", "rows_affected")
+    assert bag(audit) == bag([(1, None, 1), (2, 2, 1), (3, 0, 0), (4, 1, 1), (5, 1, 1)])
+    assert column(warehouse.read("earnings"), "earning_id") == [1, 2, 3]
+    with pytest.raises(SystemExit, match="was started with"):
+        result_of(*cycle, "--extract", "payroll")
+
+
+def test_the_backup_runs_alone_on_a_folder_that_another_program_loads(spark, tmp_path, table_with, result_of):
+    backup, folder, reports = table_with("earnings_backup", [Payment(1)]), str(tmp_path / "loads"), []
+    for load in ([Payment(1), Payment(5)], [Payment(3), Payment(3)]):
+        frame(spark, "earnings", load).write.parquet(folder, mode="append")
+        reports += result_of("backup", folder, backup.location).collect()
+    assert reports == [("backup", 5, 1, 1, 2), ("backup", 5, 5, 2, 4)]
+
+
+def test_the_sync_runs_alone_from_a_database_or_from_files(table_with, data_dir_with, connection, result_of):
+    register = table_with("employees", [Employee(1, "A"), Employee(2, "B")])
+    remote = result_of("sync", register.location, "status", "--connection", connection)
+    withdrawn = f"{data_dir_with(employment_status=[('A', None, None)])}/employment_status.parquet"
+    assert remote.collect() == [("sync", None, None, 1, 1)]
+    assert result_of("sync", register.location, withdrawn).collect() == [("sync", None, None, 1, 0)]
+
+
+def test_the_columns_of_a_live_source_are_reported_without_stopping(data_dir_with, connection, result_of):
+    staging = [("REGISTRATION", 1, "string"), ("separation_date", 3, "date"), ("amount", 2, "int")]
+    tables = data_dir_with(staging_columns=staging)
+    remote = result_of("columns", tables, "status", "--connection", connection).select("column_name", "status")
+    assert dict(remote.collect()) == {
+        "registration": "ok",
+        "separation_date": "position_mismatch",
+        "amount": "missing",
+        "recorded_at": "unexpected",
+    }
+    amount = result_of("columns", tables, f"{tables}/payroll_feed.parquet").where("column_name = 'amount'").first()
+    assert amount[2:] == (2, "int", 5, "decimal(18,2)", "type_mismatch", False)
+
+
+def test_the_directory_is_published_from_a_folder_and_replaced_from_one_file(tmp_path, warehouse, result_of):
+    # These contacts are made up.
+    rosters = tmp_path / "rosters"
+    (rosters / "old").mkdir(parents=True)
+    (rosters / "old" / "north 2020-05-01.txt").write_text("CITY\tAna - (a@x)\nTOWN\tTia - (t@x)\n")
+    (rosters / "current.txt").write_text("Contacts\r\nCITY\tAná - (A@x)", encoding="utf-8")
+    os.utime(rosters / "current.txt", (0, datetime(2024, 12, 1, 12, tzinfo=UTC).timestamp()))
+    city, old = ("CITY", "a@x", "Aná", None, DECEMBER), date(2020, 5, 1)
+    expected = [(*city, old), ("TOWN", "t@x", "Tia", None, old, old)]
+    assert bag(result_of("contacts", warehouse.root, "--rosters", rosters)) == bag(expected)
+    result_of("contacts", warehouse.root, "--rosters", rosters / "current.txt")
+    assert bag(warehouse.read("contact_directory")) == bag([(*city, DECEMBER)])

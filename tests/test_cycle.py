@@ -2,12 +2,14 @@ from dataclasses import replace
 
 import pytest
 
+from paywheel import jobs
 from paywheel.operators.columns import ColumnMismatch
 from paywheel.plans.cycle.backlog import catch_up
-from paywheel.plans.cycle.monthly import CHANGED_TABLES, Cycle, Locations, run_cycle
+from paywheel.plans.cycle.monthly import CHANGED_TABLES, Cycle, CycleChanged, Locations, run_cycle
 from paywheel.sources.base import FileSource
 from paywheel.sources.extracts import ACCEPTANCE, PRODUCTION, Extracts
 from paywheel.storage.warehouse import sandbox
+from tests.messy_tables import messy_tables
 from tests.support import DECEMBER, NOVEMBER, OCTOBER, Employee, Payment, bag, column, run_with_a_crash_after_each_write
 
 FEED = [
@@ -72,6 +74,22 @@ def test_a_finished_cycle_does_nothing_and_the_next_one_backs_up_its_imports(spa
     assert (ids(copies, "earnings"), ids(copies, "earnings_backup")) == ([1, 2, 3, 4, 77], [1, 2, 3, 4])
 
 
+def test_a_cycle_cannot_be_resumed_with_other_settings(spark, data_dir, copies):
+    locations = Locations.of(copies, data_dir)
+    audit = bag(run_cycle(spark, locations, "dec"))
+    for environment, include_thirteenth in [(PRODUCTION, True), (ACCEPTANCE, False)]:
+        with pytest.raises(CycleChanged):
+            run_cycle(spark, locations, "dec", environment, include_thirteenth)
+    assert bag(Cycle(spark, locations, "dec").audit()) == audit
+
+
+def test_the_preview_foretells_the_counts_of_a_real_cycle(spark, data_dir, data_dir_with):
+    assert bag(jobs.payroll_cycle_preview(spark, data_dir)) == bag([entry[1:3] for entry in YEAR_END_AUDIT])
+    messy = data_dir_with(**messy_tables(seed=4))
+    audit = run_cycle(spark, Locations.of(sandbox(spark, messy, *CHANGED_TABLES), messy), "dec", PRODUCTION, True)
+    assert bag(jobs.payroll_cycle_preview(spark, messy)) == bag(audit.select("step", "rows_affected"))
+
+
 def test_drifted_columns_stop_the_cycle_after_the_backup(spark, data_dir, copies):
     drifted = Extracts(spark, {PRODUCTION: FileSource(f"{data_dir}/employees.parquet")})
     with pytest.raises(ColumnMismatch):

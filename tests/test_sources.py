@@ -1,4 +1,3 @@
-import uuid
 from datetime import date, datetime
 
 import pytest
@@ -26,13 +25,6 @@ STATUS_ROWS = [
 ]
 
 
-@pytest.fixture
-def database(spark):
-    """The address of a new database inside this process, which needs no server."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-
-
 @pytest.mark.parametrize("rows", [STATUS_ROWS, STATUS_ROWS[-2:], []], ids=["mixed", "only nulls", "empty"])
 @pytest.mark.parametrize("split_by", [None, '"separation_date"', '"recorded_at"', 'LENGTH("registration")'])
 def test_a_remote_view_arrives_unchanged_however_the_read_is_divided(spark, database, warehouse, rows, split_by):
