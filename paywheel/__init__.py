@@ -3,4 +3,4 @@
 ``paywheel.jobs`` lists every job that runs on a folder of tables; the README explains the layers below it.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
