@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of ta
 columns that they were given, extra ones included, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from paywheel.llm.pieces import encode_pieces
 from paywheel.llm.queries import MAX_BIT_DISTANCE, PASSAGE_WORDS, PIECE_TOKENIZER, SHINGLE_WORDS, read_corpus_table
 from paywheel.llm.simhash import drop_near_duplicates
 from paywheel.llm.substrings import remove_repeated_passages
+from paywheel.session import build_session
 from paywheel.storage.scratch import materialize
 
 
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
