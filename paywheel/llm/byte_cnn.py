@@ -14,7 +14,6 @@ _REACH = max(FILTER_WIDTHS)
 # Windows overlap just enough for every filter to see every place in a text.
 STRIDE = WINDOW - _REACH + 1
 
-_FILTERS_PER_WIDTH = 16
 _EMBEDDING = 8
 _BATCH = 64
 _BLANK = 0x20
@@ -45,11 +44,11 @@ class ByteCnn(NamedTuple):
     output_bias: np.ndarray
 
     @classmethod
-    def fit(cls, windows: np.ndarray, classes: np.ndarray, steps: int, seed: int) -> "ByteCnn":
+    def fit(cls, windows: np.ndarray, classes: np.ndarray, filters_per_width: int, steps: int, seed: int) -> "ByteCnn":
         """Train by Adam on batches in which all classes, numbered from 0, are equally likely."""
         random = np.random.default_rng(seed)
         sizes, by_class = np.bincount(classes), np.argsort(classes, kind="stable")
-        network = cls.untrained(len(sizes), random)
+        network = cls.untrained(len(sizes), filters_per_width, random)
         means, squares = ([np.zeros_like(part) for part in network] for _ in range(2))
         for step in range(1, steps + 1):
             wanted = random.integers(len(sizes), size=_BATCH)
@@ -64,9 +63,9 @@ class ByteCnn(NamedTuple):
         return network
 
     @classmethod
-    def untrained(cls, n_classes: int, random: np.random.Generator) -> "ByteCnn":
+    def untrained(cls, n_classes: int, filters_per_width: int, random: np.random.Generator) -> "ByteCnn":
         """A network with random weights."""
-        taps = _taps()
+        taps = _taps(filters_per_width * len(FILTER_WIDTHS))
         parts = (
             random.normal(0, 0.5, (256, _EMBEDDING)),
             random.normal(0, 0.2, taps.shape) * taps,
@@ -99,7 +98,7 @@ class ByteCnn(NamedTuple):
         seen = _patch_bytes(windows).ravel()
         return ByteCnn(
             np.column_stack([np.bincount(seen, slopes, 256) for slopes in at_bytes.T]),
-            (patches.T @ at_responses) * _taps(),
+            (patches.T @ at_responses) * _taps(len(self.filter_bias)),
             at_hidden.sum(axis=0),
             hidden.T @ errors,
             errors.sum(axis=0),
@@ -117,9 +116,10 @@ class ByteCnn(NamedTuple):
         return hidden, odds / odds.sum(axis=1, keepdims=True)
 
 
-def _taps() -> np.ndarray:
+def _taps(n_filters: int) -> np.ndarray:
     """Which entries of the filter matrix lie within their filter's width."""
-    return np.arange(_REACH * _EMBEDDING)[:, None] < np.repeat(FILTER_WIDTHS, _FILTERS_PER_WIDTH) * _EMBEDDING
+    widths = np.repeat(FILTER_WIDTHS, n_filters // len(FILTER_WIDTHS))
+    return np.arange(_REACH * _EMBEDDING)[:, None] < widths * _EMBEDDING
 
 
 def _patch_bytes(windows: np.ndarray) -> np.ndarray:

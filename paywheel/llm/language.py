@@ -41,13 +41,15 @@ def train_language_model(
     text: str = "text",
     label: str = "lang",
     max_windows: int = 40_000,
+    filters_per_width: int = 16,
     steps: int = 600,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn the languages in ``label`` from a sample of windows, drawn from anywhere in the labelled texts.
 
     ``max_windows`` bounds the sample, and so what is collected; each language gets an equal part. Rows with a null
-    label or without a letter are ignored, and a repeated window counts once.
+    label or without a letter are ignored, and a repeated window counts once. The defaults suit a handful of languages;
+    many more, or closely related ones, want more windows, filters and training steps.
     """
     usable = labelled.where(F.isnotnull(label) & F.col(text).rlike(_LETTER))
     usable = usable.select(F.col(label).cast("string").alias("target"), F.col(text).cast("binary").alias("bytes"))
@@ -58,7 +60,8 @@ def train_language_model(
         return LanguageModel()
     languages, classes = np.unique(sample["target"].to_numpy(), return_inverse=True)
     padded, row, _ = cut_windows(sample["text"].combine_chunks())
-    return LanguageModel(tuple(languages), ByteCnn.fit(padded[run_offsets(row)[:-1]], classes, steps, seed))
+    network = ByteCnn.fit(padded[run_offsets(row)[:-1]], classes, filters_per_width, steps, seed)
+    return LanguageModel(tuple(languages), network)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -88,7 +88,7 @@ class BytePairModel(NamedTuple):
         return size - merges
 
     def split(self, text: str) -> tuple[list[str], int]:
-        """The normalised words of ``text``, with a letter for each byte, and the number of special strings between them."""
+        """The normalised words of ``text``, with a letter for each byte, and the number of its special strings."""
         parts, words = self.special_strings.split(text), []
         for part in parts:
             normalized = self.normalizer.normalize_str(part) if self.normalizer else part

@@ -40,7 +40,8 @@ def test_the_first_axis_follows_the_greatest_spread(spark):
 
 def test_distant_intervals_are_skipped_on_every_level(spark):
     boxes = [(0, at, [float(at)] + [0.0] * 7, [at + 0.7] + [0.0] * 7) for at in range(100)]
-    pairs = close_intervals(frame(spark, "group int, interval long, low array<double>, high array<double>", boxes), 100, 0.5)
+    schema = "group int, interval long, low array<double>, high array<double>"
+    pairs = close_intervals(frame(spark, schema, boxes), n_intervals=100, epsilon=0.5)
     assert bag(pairs) == bag([(0, a, b) for a in range(100) for b in (a, a + 1) if b < 100])
     on_a_line, everything = np.arange(2048.0)[:, None], slice(0, 2048)
     assert len(list(close_leaves(on_a_line, everything, everything, 1.0))) == 8 + 7

@@ -21,7 +21,7 @@ def model(spark):
 
 def test_the_gradients_are_those_of_the_loss():
     random = np.random.default_rng(0)
-    network = ByteCnn(*(part.astype(float) for part in ByteCnn.untrained(3, random)))
+    network = ByteCnn(*(part.astype(float) for part in ByteCnn.untrained(3, 4, random)))
     windows, classes = random.integers(256, size=(4, 128), dtype=np.uint8), np.array([0, 1, 2, 1])
 
     def loss():

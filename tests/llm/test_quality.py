@@ -26,7 +26,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     truth = np.where(random.random((50_000, 1)) < 0.7, 1, -1)
     votes = truth * np.where(random.random((50_000, 4)) < accuracies, 1, -1) * (random.random((50_000, 4)) < 0.8)
     fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
-    assert fitted.accuracies == pytest.approx(accuracies, abs=0.02) and fitted.good_share == pytest.approx(0.7, abs=0.02)
+    assert fitted.accuracies == pytest.approx(accuracies, abs=0.02)
+    assert fitted.good_share == pytest.approx(0.7, abs=0.02)
     good = truth[:, 0] > 0
     assert np.mean((fitted.posterior(votes) > 0.5) == good) > np.mean((votes.sum(axis=1) >= 0) == good)
 

@@ -53,7 +53,8 @@ def test_a_distance_that_bytes_cannot_serve_is_refused(spark):
 def test_the_sample_documents_are_grouped_as_by_brute_force(spark, medium_dir):
     docs = sorted(read_corpus_table(spark, medium_dir, "documents").collect())
     values = [fingerprint(doc.text) for doc in docs]
-    expected = [(doc.doc_id, f"{value:016x}", docs[at].doc_id) for doc, value, at in zip(docs, values, groups_of(values))]
+    firsts = [docs[at].doc_id for at in groups_of(values)]
+    expected = [(doc.doc_id, f"{value:016x}", first) for doc, value, first in zip(docs, values, firsts)]
     assert sorted(simhash_groups(spark, medium_dir).collect()) == expected
 
 
@@ -62,7 +63,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(5, long), (3, f"{long} more"), (None, long.upper()), (7, other), (7, other), (8, other), (3, prose(4, 50))]
     rows += [(None, lone), (None, lone), (10, None), (9, ""), (11, " ")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
-    expected = [(5, 3), (3, 3), (None, 3), (7, 7), (7, 7), (8, 7), (3, 3), *[(None, None)] * 2, (10, 9), (9, 9), (11, 9)]
+    expected = [(5, 3), (3, 3), (None, 3), (7, 7), (7, 7), (8, 7), (3, 3)]
+    expected += [(None, None), (None, None), (10, 9), (9, 9), (11, 9)]
     assert bag(near_duplicate_groups(docs).drop("fingerprint")) == bag(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -70,4 +72,5 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert near_duplicate_groups(documents(spark, [])).isEmpty() and drop_near_duplicates(documents(spark, [])).isEmpty()
+    assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()

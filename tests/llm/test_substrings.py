@@ -69,6 +69,6 @@ def test_the_texts_are_shuffled_once(spark, small_dir):
 
 
 def test_the_query_equals_its_statement(spark, medium_dir, tmp_path):
-    documents(spark, [*ODD_TEXTS, *ODD_TEXTS, *[" \x0bx\x0c" * 14] * 2]).write.parquet(str(tmp_path / "documents.parquet"))
+    documents(spark, [*ODD_TEXTS, " \x0bx\x0c" * 14] * 2).write.parquet(str(tmp_path / "documents.parquet"))
     for data_dir in (medium_dir, str(tmp_path)):
         assert_equals_statement(repeated_passages(spark, data_dir), data_dir, "documents", REPEATED_PASSAGES_SQL)

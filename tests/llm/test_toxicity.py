@@ -1,4 +1,5 @@
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from paywheel.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import bag, frame
 
 # Insults that are made up for the test.
@@ -31,7 +32,7 @@ def model(spark):
 
 def test_each_text_counts_once_for_each_of_its_ngrams(spark):
     texts = ["ééééé", "Abc\nabc", "", "x"]
-    rows = frame(spark, "text string, target boolean", [(text, toxic) for text in texts for toxic in (False, True, True)])
+    rows = frame(spark, "text string, target boolean", list(product(texts, (False, True, True))))
     padded = [f" {text.lower()} ".replace("\n", " ") for text in texts]
     ngrams = [{text[at : at + n] for n in NGRAM_LENGTHS for at in range(len(text) - n + 1)} for text in padded]
     clean, toxic = document_frequencies(rows)
@@ -73,7 +74,7 @@ def test_too_few_labels_give_one_score_for_all(spark, labels, expected):
 
 
 def test_labels_reach_their_own_documents(spark):
-    docs = frame(spark, "doc_id bigint, text string", [(-1, "a"), (0, "b"), (1, "c"), (64, "d"), (65, "e"), (None, "f")])
+    docs = frame(spark, DOCUMENTS, [(-1, "a"), (0, "b"), (1, "c"), (64, "d"), (65, "e"), (None, "f")])
     labels = frame(spark, "doc_id bigint, toxic int", [(-1, 1), (0, 0), (1, None), (64, 0), (64, 1), (None, 1)])
     assert bag(labelled_texts(docs, labels, "toxic")) == bag([("a", True), ("b", False), ("d", True)])
 

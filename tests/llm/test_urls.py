@@ -26,7 +26,8 @@ def judge(spark, addresses, rules=()):
 
 def test_words_are_counted_in_the_visible_text(spark):
     html = ['<p class="x">One <b>two</b></p><script>var y="</p>";</script> ONE', None, "<" * 50_000]
-    counts = count_words(frame(spark, "html string", [(page,) for page in html]), urls.visible_text(F.col("html")), ["six"])
+    pages = frame(spark, "html string", [(page,) for page in html])
+    counts = count_words(pages, urls.visible_text(F.col("html")), ["six"])
     assert dict(counts.collect()) == {"one": 2, "two": 1, "six": 1}
 
 
@@ -39,7 +40,8 @@ def test_a_split_is_the_cheapest_of_all_splits(spark):
     def cost(words):
         return sum(once - log(counts[word]) if word in counts else once + len(word) * log(10) for word in words)
 
-    for name, words in segment_names(frame(spark, "name string", names), frame(spark, COUNTS, [*counts.items()])).collect():
+    vocabulary = frame(spark, COUNTS, list(counts.items()))
+    for name, words in segment_names(frame(spark, "name string", names), vocabulary).collect():
         splits = ("".join(map(str.__add__, name, gaps)).split() for gaps in product(["", " "], repeat=len(name)))
         assert "".join(words) == name and cost(words) == pytest.approx(min(map(cost, splits)))
 
