@@ -1,4 +1,4 @@
-"""Sets of data files, handled as DataFrames so that no list on the driver grows with a table."""
+"""Sets of data files, handled as DataFrames so that no collected list or query plan grows with a table."""
 
 from collections.abc import Sequence
 from typing import NamedTuple

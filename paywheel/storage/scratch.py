@@ -30,8 +30,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read back.
 
     This cuts the lineage, and later joins are planned from the real size of the files instead of an estimate.
+    The files are removed when the application ends.
     """
-    return _write_and_read(rows, new_location(rows.sparkSession, "rows"), rows.sparkSession)
+    spark = rows.sparkSession
+    return _write_and_read(rows, f"{TemporaryFolder(spark, scratch_root(spark)).until_exit().location}/rows", spark)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

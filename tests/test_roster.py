@@ -11,7 +11,7 @@ from paywheel import jobs
 from paywheel.plans.roster.contacts import CONTACT_PATTERN, address_changes, overdue_bodies, parse_contacts
 from paywheel.plans.roster.directory import current_contacts
 from paywheel.plans.roster.problems import line_problems
-from tests.support import DECEMBER, NOVEMBER, OCTOBER, Employee, Payment, bag, frame
+from tests.support import DECEMBER, OCTOBER, Employee, Payment, bag, frame
 
 SPRING, AUTUMN = date(2024, 3, 1), date(2024, 9, 1)
 
