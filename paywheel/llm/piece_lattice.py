@@ -1,33 +1,57 @@
 """Segment words into pieces: find all occurrences with a suffix array, order them by position, and relax."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from math import inf
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from paywheel.llm.arrays import offsets_of, ragged, slices
+from paywheel.llm.arrays import SPREAD, offsets_of, ragged, slices
 from paywheel.llm.piece_model import PieceModel
 
-# The start, the end and the id of one occurrence of a piece.
-Edge = tuple[int, int, int]
+_INDEXED_BYTES = 1 << 18
+# About a million pairs of pieces are remembered, each in a slot that its hash chooses.
+_SLOT_BITS = 20
+# The least code points that take two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0x80, 0x800, 0x10000)
 
-_INDEXED_BYTES = 1 << 19
-_EDGES_AT_ONCE = 1 << 16
-_REMEMBERED_PAIRS = 1 << 19
+
+class Edges(NamedTuple):
+    """Occurrences of pieces in a text."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    ids: np.ndarray
+
+    def borders(self, size: int) -> np.ndarray:
+        """Which places from 0 to ``size`` no edge crosses. The stretches between them are segmented independently."""
+        reach = np.zeros(size + 1, np.int64)
+        np.maximum.at(reach, self.starts + 1, self.ends)
+        return np.maximum.accumulate(reach) == np.arange(size + 1)
+
+    def by_position(self, borders: np.ndarray) -> Iterator["Edges"]:
+        """The edges that end one character into their stretch, then two, and so on, for all stretches at once."""
+        positions = ragged(np.diff(np.flatnonzero(borders)))[1]
+        positions = positions.astype(np.min_scalar_type(positions.max()))[self.ends - 1]
+        order, offsets = np.argsort(positions, kind="stable"), offsets_of(np.bincount(positions)).tolist()
+        starts, ends, ids = (values[order] for values in self)
+        return (Edges(starts[part], ends[part], ids[part]) for part in map(slice, offsets, offsets[1:]))
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """The places of ``symbols``, ordered by at least the ``depth`` symbols from each, by prefix doubling."""
-    ranks, span = symbols.astype(np.int64) + 1, 1
-    while True:
-        keys = ranks << 32
-        keys[:-span] |= ranks[span:]
-        order, span = np.argsort(keys), 2 * span
-        if span >= depth:
-            return order
-        ranks[order] = np.cumsum(np.diff(keys[order], prepend=0) != 0)
+    """The places of ``symbols``, ordered by at least the ``depth`` symbols from each, by prefix doubling.
+
+    Keys are replaced by their ranks, which takes a sort, only when two of them no longer fit in one number.
+    """
+    keys, span = np.cumsum(np.bincount(symbols) > 0)[symbols], 1
+    while span < depth:
+        if keys.max() >= 1 << 31:
+            keys = np.unique(keys, return_inverse=True)[1] + 1
+        keys, span = keys * (keys.max() + 1) + np.pad(keys, (0, span))[span:], 2 * span
+    return np.argsort(keys)
 
 
 class PieceFinder:
@@ -37,34 +61,34 @@ class PieceFinder:
         self._unknown_id = model.unknown_id
         self._lengths = np.array([len(piece) for piece in model.pieces])
         self._depth = int(self._lengths.max())
-        self._alphabet, letters = np.unique(_code_points("".join(model.pieces)), return_inverse=True)
+        alphabet, letters = np.unique(code_points("".join(model.pieces)), return_inverse=True)
+        self._symbols = np.zeros(alphabet[-1] + 2, np.uint16)
+        self._symbols[alphabet] = np.arange(len(alphabet)) + 1
         # A piece that is filled up with the least and with the greatest symbol encloses the suffixes that it begins.
         bounds = np.zeros((2, len(model.pieces), self._depth), ">u2")
         bounds[1] = 0xFFFF
         bounds[:, *ragged(self._lengths)] = letters + 1
-        self._bounds = self._as_keys(bounds)
+        # Searches in alphabetical order mostly revisit the same suffixes, which are then in the processor's cache.
+        self._ids = np.argsort(self._as_keys(bounds[0]))[np.count_nonzero(self._lengths == 0) :]
+        self._bounds = self._as_keys(bounds[:, self._ids])
 
-    def edges(self, text: str, gaps: np.ndarray) -> Iterator[Edge]:
-        """All occurrences by their end, and the longer first. No piece covers the characters at ``gaps``.
+    def edges(self, codes: np.ndarray, gaps: np.ndarray) -> Edges:
+        """All occurrences among the code points ``codes``. No piece covers the characters at ``gaps``.
 
         A character that is not a piece by itself gets an edge with the unknown id, so there is always a path.
         """
-        codes = _code_points(text)
-        nearest = np.minimum(np.searchsorted(self._alphabet, codes), len(self._alphabet) - 1)
-        symbols = np.where(self._alphabet[nearest] == codes, nearest + 1, 0)
+        symbols = self._symbols.take(codes, mode="clip")
         symbols[gaps] = 0
         order = suffix_array(symbols, self._depth)
-        suffixes = self._as_keys(sliding_window_view(np.pad(symbols, (0, self._depth - 1)).astype(">u2"), self._depth))
-        first = np.searchsorted(suffixes, self._bounds[0], "left", order)
-        beyond = np.searchsorted(suffixes, self._bounds[1], "right", order)
-        ids, number = ragged((beyond - first) * (self._lengths > 0))
-        starts, lengths = order[first[ids] + number], self._lengths[ids]
-
-        unknown = np.delete(np.arange(len(text)), starts[lengths == 1])
-        edges = np.hstack([[starts, starts + lengths, ids], [unknown, unknown + 1, 0 * unknown + self._unknown_id]])
-        by_position = np.argsort(edges[1] << 32 | edges[0])
-        for at in range(0, len(by_position), _EDGES_AT_ONCE):
-            yield from zip(*edges[:, by_position[at : at + _EDGES_AT_ONCE]].tolist())
+        suffixes = sliding_window_view(np.pad(symbols, (0, self._depth - 1)).astype(">u2"), self._depth)
+        suffixes = self._as_keys(suffixes[order])
+        first, beyond = np.searchsorted(suffixes, self._bounds[0]), np.searchsorted(suffixes, self._bounds[1], "right")
+        piece, number = ragged(beyond - first)
+        starts, ids = order[first[piece] + number], self._ids[piece]
+        lengths = self._lengths[ids]
+        unknown = np.delete(np.arange(len(codes)), starts[lengths == 1])
+        ids = np.pad(ids, (0, len(unknown)), constant_values=self._unknown_id)
+        return Edges(np.append(starts, unknown), np.append(starts + lengths, unknown + 1), ids)
 
     def _as_keys(self, symbols: np.ndarray) -> np.ndarray:
         """Rows of big-endian symbols as byte strings, which compare in the same order."""
@@ -72,19 +96,20 @@ class PieceFinder:
 
 
 class BestScore:
-    """Relaxation for unigram models: keep the edge that ends the path with the highest score."""
+    """Relaxation for unigram models: keep the edge that ends the path with the highest score; in a tie, the longer."""
 
     def __init__(self, model: PieceModel):
-        self._scores = list(model.scores)
+        self._scores = np.array(model.scores)
         self._scores[model.unknown_id] = min(score for score, piece in zip(model.scores, model.pieces) if piece) - 10
 
-    def relax(self, edges: Iterable[Edge], size: int) -> list[int]:
-        """For each prefix of the text, the last id of its segmentation."""
-        best, last = [0.0] + [-inf] * size, [0] * (size + 1)
-        for start, end, piece in edges:
-            if (score := best[start] + self._scores[piece]) > best[end]:
-                best[end], last[end] = score, piece
-        return last
+    def relax(self, layers: Iterable[Edges], borders: np.ndarray) -> np.ndarray:
+        """For each place, the last id in the segmentation of the text before it."""
+        best, last = np.full(len(borders), -inf), np.zeros(len(borders), np.int64)
+        for starts, ends, ids in layers:
+            scores = np.where(borders[starts], 0, best[starts]) + self._scores[ids]
+            np.maximum.at(best, ends, scores)
+            np.maximum.at(last, ends, (scores == best[ends]) * (ends - starts << 32 | ids))
+        return last & 0xFFFFFFFF
 
 
 class MergeOrder:
@@ -98,23 +123,30 @@ class MergeOrder:
         self._pieces, self._unknown_id = model.pieces, model.unknown_id
         self._scores = {piece: score for piece, score in zip(model.pieces, model.scores) if piece}
         self._histories: dict[str, list[tuple[float, str, str]]] = {}
-        self._verdicts: dict[int, bool] = {}
-
-    def relax(self, edges: Iterable[Edge], size: int) -> list[int]:
-        """For each prefix of the text, the last id of its segmentation."""
-        verdicts, n_ids = self._verdicts, len(self._pieces)
-        if len(verdicts) > _REMEMBERED_PAIRS:
-            verdicts.clear()
-        last = [self._unknown_id] + [None] * size
-        for start, end, piece in edges:
-            if last[end] is None:
-                pair = last[start] * n_ids + piece
-                if (follows := verdicts.get(pair)) is None:
-                    follows = verdicts[pair] = self._can_follow(self._pieces[last[start]], self._pieces[piece])
-                if follows:
-                    last[end] = piece
+
+    def relax(self, layers: Iterable[Edges], borders: np.ndarray) -> np.ndarray:
+        """For each place, the last id in the segmentation of the text before it."""
+        last = np.zeros(len(borders), np.int64)
+        for starts, ends, ids in layers:
+            follows = self._verdicts(np.where(borders[starts], self._unknown_id, last[starts]) << 31 | ids)
+            last[ends[follows]] = ids[follows]
         return last
 
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """Pairs that were judged before, each with its verdict in the lowest bit."""
+        return np.full(1 << _SLOT_BITS, -1)
+
+    def _verdicts(self, pairs: np.ndarray) -> np.ndarray:
+        slots = (pairs.view(np.uint64) * SPREAD >> 64 - _SLOT_BITS).view(np.int64)
+        entries = self._slots[slots]
+        if len(new := np.flatnonzero(entries >> 1 != pairs)):
+            distinct, numbers = np.unique(pairs[new], return_inverse=True)
+            lefts, rights = (map(self._pieces.__getitem__, side.tolist()) for side in np.divmod(distinct, 1 << 31))
+            judged = distinct << 1 | np.fromiter(map(self._can_follow, lefts, rights), bool)
+            self._slots[slots[new]] = entries[new] = judged[numbers]
+        return entries & 1 == 1
+
     def _can_follow(self, left: str, right: str) -> bool:
         """Replay the merges within both pieces, and see whether one across their border would come first."""
         if not left or not right:
@@ -151,28 +183,36 @@ class WordSegmenter:
     """Gives the piece ids of each word in a batch."""
 
     def __init__(self, model: PieceModel):
-        self._model, self._finder = model, PieceFinder(model)
-        self._rule = MergeOrder(model) if model.is_bpe else BestScore(model)
+        self._finder, self._rule = PieceFinder(model), MergeOrder(model) if model.is_bpe else BestScore(model)
+        self._unknown_id, self._byte_ids = model.unknown_id, np.array([model.byte_ids[byte] for byte in range(256)])
+        self._lengths = np.array([len(piece) or 1 for piece in model.pieces])
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        ids = (ids for batch in slices(words, _INDEXED_BYTES) for ids in self._segment(batch.to_pylist()))
-        return pa.array(ids, pa.list_(pa.int32()), size=len(words))
-
-    def _segment(self, words: list[str]) -> Iterator[list[int]]:
-        pieces, byte_ids = self._model.pieces, self._model.byte_ids
-        text, bounds = "\n".join([*words, ""]), offsets_of([len(word) + 1 for word in words])
-        last = self._rule.relax(self._finder.edges(text, gaps=bounds[1:] - 1), len(text))
-        for start, at in zip(bounds.tolist(), (bounds[1:] - 1).tolist()):
-            backwards = []
-            while at > start:
-                if piece := pieces[last[at]]:
-                    backwards.append(last[at])
-                    at -= len(piece)
-                else:
-                    at -= 1
-                    backwards += [byte_ids[byte] for byte in reversed(text[at].encode())]
-            yield backwards[::-1]
-
-
-def _code_points(text: str) -> np.ndarray:
+        parts = [self._segment(batch.to_pylist()) for batch in slices(words, _INDEXED_BYTES)]
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+
+    def _segment(self, words: list[str]) -> pa.Array:
+        codes, bounds = code_points("\n".join([*words, ""])), offsets_of([len(word) + 1 for word in words])
+        edges = self._finder.edges(codes, gaps=bounds[1:] - 1)
+        borders = edges.borders(len(codes))
+        last = self._rule.relax(edges.by_position(borders), borders)
+
+        ends_a_piece, at = borders.copy(), np.flatnonzero(borders)[1:]
+        while len(at):
+            at = at - self._lengths[last[at]]
+            at = at[~borders[at]]
+            ends_a_piece[at] = True
+        ends_a_piece[bounds] = False
+
+        # A character without a piece is spelled out, with one id for each of its bytes.
+        n_ids, spelled = ends_a_piece.astype(np.int64), np.flatnonzero(ends_a_piece & (last == self._unknown_id))
+        n_ids[spelled] += np.searchsorted(_UTF8_STEPS, codes[spelled - 1], "right")
+        ids = np.repeat(last, n_ids).astype(np.int32)
+        spelling = codes[spelled - 1].tobytes().decode("utf-32-le").encode()
+        ids[ids == self._unknown_id] = self._byte_ids[np.frombuffer(spelling, np.uint8)]
+        return pa.ListArray.from_arrays(np.cumsum(n_ids)[bounds], ids)
+
+
+def code_points(text: str) -> np.ndarray:
+    """The characters of ``text`` as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from paywheel.llm.piece_lattice import PieceFinder, WordSegmenter, suffix_array
+from paywheel.llm.piece_lattice import PieceFinder, WordSegmenter, code_points, suffix_array
 from paywheel.llm.piece_model import PieceModel
 from paywheel.llm.pieces import decode_pieces, encode_pieces
 from paywheel.llm.queries import (
@@ -26,7 +26,7 @@ from paywheel.llm.queries import (
 from paywheel.llm.token_counts import BytePairModel, count_tokens
 from paywheel.llm.tokenizing import spaced_words, tokenizer_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-from tests.support import bag, frame, physical_plan
+from tests.support import frame, physical_plan
 
 LONG_TEXTS = [prose(1, 30_000, "bb"), "a" * 50_001, "漢字" * 10_000, " " * 5000, "=-" * 5000]
 TEXTS = [*ODD_TEXTS, *ODD_TEXTS, *LONG_TEXTS]
@@ -114,8 +114,8 @@ def test_every_occurrence_of_every_piece_is_found():
         for at in range(len(text))
         if piece and text.startswith(piece, at)
     ]
-    expected = sorted([*expected, (len(text) - 1, len(text), model.unknown_id)], key=lambda edge: (edge[1], edge[0]))
-    assert list(PieceFinder(model).edges(text, gaps=np.array([], int))) == expected
+    found = PieceFinder(model).edges(code_points(text), gaps=np.array([], int))
+    assert sorted(zip(*found)) == sorted([*expected, (len(text) - 1, len(text), model.unknown_id)])
 
 
 @settings(deadline=None, derandomize=True, max_examples=40)
