@@ -41,10 +41,10 @@ def index_benchmark(
 
     A document leaks an item if its matching windows cover ``min_tokens`` of the item's tokens, or ``min_share`` of
     them. An item with a null text or under ``shortest_item`` tokens would match by chance, and is ignored. Repeated
-    items count once. Each item is indexed in small letters too, for copies in which case no longer marks the names.
+    items count once. Each item is also indexed in lower and in title case, for copies whose case marks no names.
     """
-    both_cases = F.explode(F.array(F.col(text), F.lower(text))).alias("text")
-    items = items.select(F.col(item_id).alias("item_id"), row_key(item_id, text).alias("item"), both_cases)
+    each_case = F.explode(F.array(F.col(text), F.lower(text), F.initcap(text))).alias("text")
+    items = items.select(F.col(item_id).alias("item_id"), row_key(item_id, text).alias("item"), each_case)
     size, width = F.size("words"), F.least(F.size("words"), F.lit(window))
     starts = with_template(items, F.col("text")).where(size >= shortest_item)
     starts = starts.withColumn("start", F.explode(F.sequence(F.lit(0), size - width)))
