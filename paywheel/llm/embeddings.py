@@ -22,11 +22,15 @@ from paywheel.llm.arrays import ragged, slices
 from paywheel.llm.batches import SLICE_BYTES, annotate
 from paywheel.llm.groups import merge_roots, with_component_ids
 from paywheel.operators.joins import lookup
+from paywheel.operators.sizing import shuffle_partitions
 from paywheel.storage.scratch import materialize, materialize_measured
 
 _AXES = 8
 _FAN_OUT = 32
 _LEAF = 256
+# Each block is shuffled once for every close one, so a large table gets large blocks, up to this many components.
+_BLOCK_COMPONENTS = 1 << 20
+_SMALLEST_BLOCK = 2048
 # Spark numbers rows with the partition in the upper bits, and the place within it in this many lower ones.
 _PLACE_BITS = 33
 
@@ -37,7 +41,7 @@ def near_duplicate_vectors(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     within: str | None = None,
-    block_size: int = 2048,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Link all vectors with a cosine of ``min_cosine`` or more, in double precision, and return one row for each row.
 
@@ -46,7 +50,7 @@ def near_duplicate_vectors(
 
     Only vectors of one length are compared and, given ``within``, only those with the same non-null value in that
     column. A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
-    A task holds two blocks of ``block_size`` distinct vectors at a time.
+    A task holds two blocks of ``block_size`` distinct vectors at a time; by default a few megabytes at most.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
@@ -130,10 +134,12 @@ def close_leaves(points: np.ndarray, a: slice, b: slice, epsilon: float) -> Iter
             yield from close_leaves(points, left, right, epsilon)
 
 
-def _in_grid_order(distinct: DataFrame, epsilon: float, block_size: int) -> tuple[DataFrame, int]:
+def _in_grid_order(distinct: DataFrame, epsilon: float, block_size: int | None) -> tuple[DataFrame, int]:
     """Add each vector's ``group``, its projected ``point``, and its ``node`` and ``block`` numbers in the sequence."""
-    distinct, widest = materialize_measured(distinct, width=F.max(F.size("vector")))
-    axes = principal_axes(distinct, widest["width"] or 1)
+    distinct, size = materialize_measured(distinct, vectors=F.count("*"), width=F.max(F.size("vector")))
+    axes = principal_axes(distinct, size["width"] or 1)
+    per_task = size["vectors"] // shuffle_partitions(distinct)
+    block_size = block_size or max(_SMALLEST_BLOCK, min(per_task // 2, _BLOCK_COMPONENTS // len(axes)))
 
     def project(vectors: pa.Array) -> tuple[pa.Array]:
         return (pa.FixedSizeListArray.from_arrays((_unit_vectors(vectors, len(axes)) @ axes).ravel(), _AXES),)

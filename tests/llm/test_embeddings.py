@@ -20,7 +20,7 @@ def by_brute_force(vectors, labels, min_cosine):
     return [(at, links, root, at == root) for at, (links, root) in enumerate(zip(close.sum(axis=1), roots))]
 
 
-@pytest.mark.parametrize(("width", "min_cosine", "block_size"), [(3, 0.995, 16), (64, 0.93, 2048)])
+@pytest.mark.parametrize(("width", "min_cosine", "block_size"), [(3, 0.995, 16), (64, 0.93, None)])
 def test_links_and_groups_equal_brute_force(spark, width, min_cosine, block_size):
     random = np.random.default_rng(width)
     vectors = random.normal(size=(300, width))[random.integers(300, size=1500)] + random.normal(0, 0.27, (1500, width))
