@@ -5,8 +5,8 @@ in two documents, some anchor starts at the same word of both copies. The shared
 windows around them, and the earliest document of each window is looked up.
 
 The texts are shuffled once, into blocks of a few megabytes. A block sends each of its distinct hashes once, to the
-bucket for that range of hashes, and hears back only about those that matter. So a passage that is in every document
-costs one hash per block, and no pair of documents is ever formed.
+bucket for that range of hashes, and gets back a yes or no for each. So a passage that is in every document costs one
+hash per block, and no pair of documents is ever formed.
 """
 
 from math import ceil
@@ -45,8 +45,9 @@ _LAST_ID = 2**63 - 1
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
 _BLOCKS_PER_BUCKET = 8
-# A message between a block and a bucket. Its hashes, and the ids that may follow them, are packed 64-bit numbers.
+# What passes between a block and a bucket: packed 64-bit hashes one way, and a byte for each of them the other.
 _MESSAGE = "block long, bucket long, hashes binary"
+_REPLY = "block long, bucket long, answers binary"
 
 
 def remove_repeated_passages(
@@ -59,7 +60,7 @@ def remove_repeated_passages(
 
     A null text stays null and has no words. Repeats within one row, or among rows with the same id, are not cut. A
     null id counts as the greatest. Windows are told apart by 64-bit hashes. A task holds about ``block_bytes`` of
-    text at a time, or one document if that is longer.
+    text at a time; more only for a longer document, or for rows that repeat both an id and a text.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -76,21 +77,21 @@ def remove_repeated_passages(
         return _messages(documents, n_buckets, hashes=hashes[run_offsets(hashes)[:-1]])
 
     def send_windows(documents: pa.Table, shared: pa.Table) -> pa.Table:
-        windows = _Block.of(documents, window).extend(_unpacked(shared["hashes"])[0])
+        windows = _Block.of(documents, window).extend(_answers(shared))
         return _messages(documents, n_buckets, hashes=windows.hashes, first_ids=windows.first_ids)
 
     def cut(documents: pa.Table, replies: pa.Table) -> pa.Table:
-        kinds = replies["of_anchors"], pc.invert(replies["of_anchors"])
-        shared, taken = (_unpacked(replies["hashes"].filter(kind))[0] for kind in kinds)
+        of_anchors = replies["of_anchors"]
+        shared, taken = _answers(replies.filter(of_anchors)), _answers(replies.filter(pc.invert(of_anchors)))
         block = _Block.of(documents, window)
         return block.without(block.extend(shared).repeats(block.ids, taken), documents)
 
     def by_block():
         return rows.groupBy("block")
 
-    shared = by_block().applyInArrow(send_anchors, _MESSAGE).groupBy("bucket").applyInArrow(_reply_shared, _MESSAGE)
+    shared = by_block().applyInArrow(send_anchors, _MESSAGE).groupBy("bucket").applyInArrow(_reply_shared, _REPLY)
     claims = by_block().cogroup(shared.groupBy("block")).applyInArrow(send_windows, f"{_MESSAGE}, first_ids binary")
-    taken = claims.groupBy("bucket").applyInArrow(_reply_taken, _MESSAGE)
+    taken = claims.groupBy("bucket").applyInArrow(_reply_taken, _REPLY)
     replies = shared.withColumn("of_anchors", F.lit(True)).union(taken.withColumn("of_anchors", F.lit(False)))
     schema = StructType([rows.schema["rest"], *StructType.fromDDL("text binary, n_words long, n_removed long")])
     result, own = by_block().cogroup(replies.groupBy("block")).applyInArrow(cut, schema), unused_name()
@@ -99,7 +100,7 @@ def remove_repeated_passages(
 
 
 class _Occurrences(NamedTuple):
-    """Word sequences grouped by hash. Sequence ``i`` starts at ``starts[offsets[i] : offsets[i + 1]]``."""
+    """Word sequences in order of hash. Sequence ``i`` starts at ``starts[offsets[i] : offsets[i + 1]]``."""
 
     hashes: np.ndarray
     first_ids: np.ndarray
@@ -117,15 +118,9 @@ class _Occurrences(NamedTuple):
         """The value of its sequence for each occurrence."""
         return np.repeat(by_sequence, np.diff(self.offsets))
 
-    def among(self, hashes: np.ndarray) -> np.ndarray:
-        """Which sequences have one of ``hashes``, all of which occur here."""
-        found = np.zeros(len(self.hashes), bool)
-        found[np.searchsorted(self.hashes, hashes)] = True
-        return found
-
     def repeats(self, ids: np.ndarray, taken: np.ndarray) -> np.ndarray:
         """The starts of the occurrences that an earlier document has too, here or, if ``taken``, in another block."""
-        return self.starts[self.each(self.among(taken)) | (ids[self.starts] > self.each(self.first_ids))]
+        return self.starts[self.each(taken) | (ids[self.starts] > self.each(self.first_ids))]
 
 
 class _Block(NamedTuple):
@@ -158,7 +153,7 @@ class _Block(NamedTuple):
         """The windows around each anchor that another document has, in this block or in another."""
         anchors = _Occurrences.of(*self.anchors(), self.ids)
         shared_here = np.maximum.reduceat(self.ids[anchors.starts], anchors.offsets[:-1]) > anchors.first_ids
-        shared = anchors.starts[anchors.each(shared_here | anchors.among(shared_with_others))]
+        shared = anchors.starts[anchors.each(shared_here | shared_with_others)]
         around = np.zeros(len(self.hashes), bool)
         for back in range(self.period):
             around[shared[self.positions[shared] >= back] - back] = True
@@ -201,35 +196,33 @@ def _messages(documents: pa.Table, n_buckets: int, **numbers: np.ndarray) -> pa.
     buckets = ((numbers["hashes"] >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
     offsets = run_offsets(buckets)
     sender = np.full(len(offsets) - 1, documents["block"][0].as_py())
-    packed = {name: _packed(values, offsets) for name, values in numbers.items()}
+    packed = {name: from_bytes(values.view(np.uint8), 8 * offsets, pa.binary()) for name, values in numbers.items()}
     return pa.table({"block": sender, "bucket": buckets[offsets[:-1]], **packed})
 
 
 def _reply_shared(messages: pa.Table) -> pa.Table:
     """Tell each block which of its anchors another block has too."""
-    numbers = pc.dictionary_encode(_unpacked(messages["hashes"])[0]).indices.to_numpy()
+    numbers = pc.dictionary_encode(_unpacked(messages["hashes"], np.uint64)).indices.to_numpy()
     return _replies(messages, np.bincount(numbers)[numbers] > 1)
 
 
 def _reply_taken(messages: pa.Table) -> pa.Table:
     """Tell each block which of its windows another block has in an earlier document."""
-    numbers = pc.dictionary_encode(_unpacked(messages["hashes"])[0]).indices.to_numpy()
-    first_ids, earliest = _unpacked(messages["first_ids"])[0].view(np.int64), np.full(len(numbers), _LAST_ID)
+    numbers = pc.dictionary_encode(_unpacked(messages["hashes"], np.uint64)).indices.to_numpy()
+    first_ids, earliest = _unpacked(messages["first_ids"], np.int64), np.full(len(numbers), _LAST_ID)
     np.minimum.at(earliest, numbers, first_ids)
     return _replies(messages, first_ids > earliest[numbers])
 
 
-def _replies(messages: pa.Table, selected: np.ndarray) -> pa.Table:
-    hashes, offsets = _unpacked(messages["hashes"])
-    sizes = run_sums(selected, offsets)
-    replies = messages.select(["block", "bucket"]).append_column("hashes", _packed(hashes[selected], offsets_of(sizes)))
-    return replies.filter(sizes > 0)
+def _replies(messages: pa.Table, answers: np.ndarray) -> pa.Table:
+    offsets = offsets_of(pc.binary_length(messages["hashes"]).to_numpy() // 8)
+    return messages.select(["block", "bucket"]).append_column("answers", from_bytes(answers, offsets, pa.binary()))
 
 
-def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return from_bytes(numbers.view(np.uint8), 8 * offsets, pa.binary())
+def _answers(replies: pa.Table) -> np.ndarray:
+    """The answers to all of a block's messages, in the order of its sorted hashes."""
+    return _unpacked(replies.sort_by("bucket")["answers"], bool)
 
 
-def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = byte_view(column.combine_chunks())
-    return data.view(np.uint64), offsets // 8
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return byte_view(column.combine_chunks())[0].view(kind)
