@@ -1,6 +1,5 @@
 """Run array code over a column, in slices whose size bounds the memory of a Python worker."""
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from paywheel.llm.arrays import slices
+from paywheel.llm.columns import unused_name
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
@@ -19,16 +19,6 @@ Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 SLICE_BYTES = 1 << 18
 
 
-def text_or_empty(column: str) -> Column:
-    """The text as valid UTF-8, and empty where it is null."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
-def unused_name() -> str:
-    """A name for a temporary column that clashes with none of the caller's."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def annotate(rows: DataFrame, values: Column, kernel: Kernel, schema: str, slice_size: int = SLICE_BYTES) -> DataFrame:
     """Add the columns of ``schema``, which ``kernel`` computes from each slice of ``values``. Nothing is shuffled.
 

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywheel.functions.bits import has_key, word_of
-from paywheel.llm.batches import unused_name
-from paywheel.llm.row_keys import row_key, without_rows
+from paywheel.llm.columns import row_key, unused_name, without_rows
 from paywheel.llm.templates import NAME, is_placeholder, template_windows, window_hash, with_template
 from paywheel.operators.packing import pack
 from paywheel.storage.scratch import materialize, materialize_measured

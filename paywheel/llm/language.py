@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywheel.llm.arrays import run_offsets, run_sums
-from paywheel.llm.batches import annotate, text_or_empty, unused_name
+from paywheel.llm.batches import annotate
 from paywheel.llm.byte_cnn import STRIDE, WINDOW, ByteCnn, cut_windows
+from paywheel.llm.columns import text_or_empty, unused_name
 from paywheel.llm.sampling import balanced_sample
 
 UNDETERMINED = "und"

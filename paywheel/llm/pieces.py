@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywheel.llm.arrays import byte_view, from_bytes, offsets_of
-from paywheel.llm.batches import Memo, annotate, text_or_empty
+from paywheel.llm.batches import Memo, annotate
+from paywheel.llm.columns import text_or_empty
 from paywheel.llm.piece_lattice import WordSegmenter
 from paywheel.llm.piece_model import SPACE_MARK, PieceModel
 from paywheel.llm.tokenizing import TOKENIZER_SLICE_BYTES, spaced_words

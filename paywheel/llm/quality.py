@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywheel.llm.arrays import Words, mix, ragged
-from paywheel.llm.batches import annotate, text_or_empty
+from paywheel.llm.batches import annotate
+from paywheel.llm.columns import text_or_empty
 from paywheel.llm.linear import Features, LinearModel, fit_linear, sigmoid
 from paywheel.llm.quality_labellers import BYTE_CLASSES, LABELLERS, Labellers, TextMeasures
 from paywheel.llm.sampling import balanced_sample

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywheel.llm.arrays import Words, in_word, offsets_of, ragged, run_offsets
-from paywheel.llm.batches import annotate, text_or_empty, unused_name
+from paywheel.llm.batches import annotate
+from paywheel.llm.columns import row_key, text_or_empty, unused_name, without_rows
 from paywheel.llm.groups import merge_roots, with_component_ids
-from paywheel.llm.row_keys import row_key, without_rows
 from paywheel.operators.joins import lookup
 from paywheel.storage.scratch import materialize, materialize_measured
 

@@ -29,7 +29,7 @@ from paywheel.llm.arrays import (
     run_sums,
     sequence_hashes,
 )
-from paywheel.llm.batches import unused_name
+from paywheel.llm.columns import unused_name
 
 # Perfect difference sets: modulo its period, every number is the difference of two members.
 DIFFERENCE_COVERS = {

@@ -17,7 +17,8 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 from paywheel.llm.arrays import run_sums
-from paywheel.llm.batches import Memo, annotate, text_or_empty
+from paywheel.llm.batches import Memo, annotate
+from paywheel.llm.columns import text_or_empty
 from paywheel.llm.tokenizing import TOKENIZER_SLICE_BYTES, spaced_words, tokenizer_file
 
 _NO_SYMBOL = -1

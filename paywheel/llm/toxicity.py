@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywheel.llm.arrays import SPREAD, offsets_of, slices
-from paywheel.llm.batches import SLICE_BYTES, annotate, text_or_empty
+from paywheel.llm.batches import SLICE_BYTES, annotate
+from paywheel.llm.columns import text_or_empty
 from paywheel.llm.linear import Features, LinearModel, fit_linear
 from paywheel.llm.sampling import balanced_sample
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywheel.llm.batches import unused_name
+from paywheel.llm.columns import unused_name
 from paywheel.llm.segmentation import letter_runs, segment_names
 from paywheel.operators.joins import lookup
 from paywheel.storage.scratch import materialize, materialize_measured

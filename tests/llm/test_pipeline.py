@@ -1,9 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paywheel.storage.scratch import materialize
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, column, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 ITEM, PASSAGE = prose("item", 30), prose("passage", 60)
@@ -33,6 +34,21 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_the_rest(spark, tmp_path)
     assert docs.where("NOT (n_chars = length(text) AND round_trip AND n_tokens > 0 AND n_words = doc)").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.filter_languages, [None, 3, 3, 4]),
+        (corpus_pipeline.drop_near_copies, [1, 3]),
+        (corpus_pipeline.cut_repeated_passages, [None, 1, 2, 3, 3]),
+        (corpus_pipeline.drop_benchmark_leaks, [None, 1, 2]),
+        (corpus_pipeline.encode_documents, [None, None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_any_stage_takes_null_empty_and_repeated_rows(spark, tmp_path, stage, kept):
+    rows = [(None,) * 4, (1, None, "aa", "s"), (2, "", None, None), *((at, ITEM, "aa", "s") for at in (3, 3, 4, None))]
+    assert column(stage(spark, write_tables(spark, tmp_path, rows), str(tmp_path)), "doc_id") == kept
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     tokens = corpus_pipeline.run(spark, str(tmp_path))
