@@ -1,4 +1,4 @@
-"""Logistic models on hashed features, and the bounded samples that they are fitted on."""
+"""Logistic models on hashed features."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywheel.llm.arrays import offsets_of, run_offsets, run_sums
-from paywheel.llm.batches import annotate
+from paywheel.llm.arrays import run_offsets, run_sums
+from paywheel.storage.scratch import materialize_measured
 
+_SHARD_BYTES = 2 << 20
 _STEPS = 250
 
 
@@ -56,25 +57,25 @@ def fit_linear(
 ) -> LinearModel:
     """Logistic regression of ``target`` (0 to 1) on the features of ``text``, with a squared ``penalty`` on weights.
 
-    The executors compute the features, which are then collected, so ``sample`` must be bounded. Vectors must not be
-    longer than 1. Without rows, every probability is one half.
+    Tasks fit random shards of the sample and their weights are averaged, so nothing but the model is collected.
+    Vectors must not be longer than 1. Without rows, every probability is one half.
     """
-
-    def as_lists(texts: pa.Array) -> list[pa.Array]:
-        offsets, *columns = featurize(texts)
-        return [pa.ListArray.from_arrays(offsets, column) for column in columns]
-
-    rows = annotate(sample, F.col("text"), as_lists, "buckets array<int>, values array<float>")
-    rows = rows.select(F.xxhash64("text").alias("order"), "target", "buckets", "values").toArrow()
-    weights = np.zeros(n_buckets, np.float32)
-    if not rows.num_rows:
-        return LinearModel(weights, 0.0)
-    rows = rows.sort_by([("order", "ascending"), ("target", "ascending")])
-    buckets, values = rows["buckets"].combine_chunks(), rows["values"].combine_chunks()
-    used, renumbered = np.unique(buckets.flatten().to_numpy(), return_inverse=True)
-    features = Features(offsets_of(buckets.value_lengths().to_numpy()), renumbered, values.flatten().to_numpy())
-    weights[used], bias = _descend(features, rows["target"].to_numpy().astype(float), len(used), penalty)
-    return LinearModel(weights, bias)
+    sample, size = materialize_measured(sample, texts=F.count("*"), bytes=F.zeroifnull(F.sum(F.octet_length("text"))))
+
+    def fit_shard(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("text", "ascending"), ("target", "ascending")])
+        features, targets = featurize(rows["text"].combine_chunks()), rows["target"].to_numpy().astype(float)
+        used, renumbered = np.unique(features.buckets, return_inverse=True)
+        model = _descend(features._replace(buckets=renumbered), targets, len(used), penalty)
+        # The bias travels as one more bucket.
+        return pa.table({"bucket": np.append(used, n_buckets), "weight": np.append(*model) * len(rows) / size["texts"]})
+
+    shard = F.pmod(F.hash("text"), F.lit(size["bytes"] // _SHARD_BYTES + 1))
+    shares = sample.withColumn("shard", shard).groupBy("shard").applyInArrow(fit_shard, "bucket long, weight double")
+    buckets, averages = shares.groupBy("bucket").sum("weight").toArrow().columns
+    weights = np.zeros(n_buckets + 1, np.float32)
+    weights[buckets.to_numpy()] = averages.to_numpy()
+    return LinearModel(weights[:-1], float(weights[-1]))
 
 
 def _descend(features: Features, targets: np.ndarray, n_buckets: int, penalty: float) -> LinearModel:
