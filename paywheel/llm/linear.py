@@ -27,8 +27,12 @@ class Features(NamedTuple):
         """How often each bucket occurs in each text, from one entry per occurrence."""
         keys = np.sort((text << 32) | buckets)
         runs = run_offsets(keys)
-        distinct = keys[runs[:-1]]
-        return cls(np.searchsorted(distinct, np.arange(n_texts + 1) << 32), distinct & 0xFFFFFFFF, np.diff(runs))
+        return cls.of_keys(n_texts, keys[runs[:-1]], np.diff(runs))
+
+    @classmethod
+    def of_keys(cls, n_texts: int, keys: np.ndarray, values: np.ndarray) -> "Features":
+        """The vectors with ``values`` under the ascending keys ``text << 32 | bucket``."""
+        return cls(np.searchsorted(keys, np.arange(n_texts + 1) << 32), keys & 0xFFFFFFFF, values)
 
     def shortened(self, slack: float) -> "Features":
         """Each vector scaled to under unit length. ``slack`` is added to its square, so a faint vector stays faint."""

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywheel.llm.arrays import SPREAD, offsets_of, slices
+from paywheel.llm.arrays import SPREAD, offsets_of, run_offsets, slices
 from paywheel.llm.batches import SLICE_BYTES, annotate
 from paywheel.llm.columns import text_or_empty
 from paywheel.llm.linear import Features, LinearModel, fit_linear
@@ -23,6 +23,7 @@ NGRAM_LENGTHS = (3, 4, 5)
 
 _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
+_STRETCH = 2 * SLICE_BYTES
 # A ratio is shrunk towards zero by this many standard errors, which silences n-grams that differ only by chance.
 _STANDARD_ERRORS = 2.0
 # About the squared length that the n-grams of one telling word add to a vector.
@@ -108,22 +109,31 @@ def _scaled_features(ratios: np.ndarray, texts: pa.Array) -> Features:
 
 
 def _ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
-    """The buckets of all character n-grams in each text, or only the ``wanted`` buckets."""
+    """The buckets of all character n-grams in each text, or only the ``wanted`` buckets.
+
+    The characters are hashed in overlapping stretches, so even a huge text needs little more memory than it takes.
+    """
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    bounds, keys = offsets_of([len(text) for text in padded]), np.zeros(0, np.int64)
+    for start in range(0, len(characters), _STRETCH):
+        stretch = characters[start : start + _STRETCH + max(NGRAM_LENGTHS) - 1]
+        keys = np.sort(np.concatenate([keys, *_keys(stretch, np.clip(bounds - start, 0, len(stretch)), wanted)]))
+        keys = keys[run_offsets(keys)[:-1]]
+    return Features.of_keys(len(padded), keys, np.ones(len(keys)))
+
+
+def _keys(characters: np.ndarray, bounds: np.ndarray, wanted: np.ndarray | None) -> Iterator[np.ndarray]:
+    """For each length, ``text << 32 | bucket`` of the n-grams that lie within the ``bounds`` of one text."""
     characters = np.maximum(characters, ord(" ")).astype(np.uint64)
-    sizes = np.array([len(text) for text in padded])
-    owner, ends = np.repeat(np.arange(len(padded)), sizes), offsets_of(sizes)[1:]
+    owners = np.repeat(np.arange(len(bounds) - 1) << 32, np.diff(bounds))
     hashes, fits = np.zeros(len(characters), np.uint64), np.ones(len(characters), bool)
-    owners, buckets = [], []
     for length in range(1, max(NGRAM_LENGTHS) + 1):
         following = characters[length - 1 :]
         hashes[: len(following)] += following
         hashes *= SPREAD
         if length in NGRAM_LENGTHS:
-            bucket = (hashes >> (64 - _BUCKET_BITS)).view(np.int64)
-            kept = np.flatnonzero(fits if wanted is None else fits & wanted.take(bucket))
-            owners.append(owner[kept])
-            buckets.append(bucket[kept])
-        fits[np.maximum(ends - length, 0)] = False
-    return Features.counted(len(padded), np.concatenate(owners), np.concatenate(buckets))
+            buckets = (hashes >> (64 - _BUCKET_BITS)).view(np.int64)
+            kept = np.flatnonzero(fits if wanted is None else fits & wanted.take(buckets))
+            yield owners[kept] | buckets[kept]
+        fits[np.maximum(bounds[bounds > 0] - length, 0)] = False

@@ -31,7 +31,7 @@ def model(spark):
 
 
 def test_each_text_counts_once_for_each_of_its_ngrams(spark):
-    texts = ["ééééé", "Abc\nabc", "", "x"]
+    texts = ["ééééé", "Abc\nabc", "", "x", "z" * (2**19 - 5) + "across the border of two stretches"]
     rows = frame(spark, "text string, target boolean", list(product(texts, (False, True, True))))
     padded = [f" {text.lower()} ".replace("\n", " ") for text in texts]
     ngrams = [{text[at : at + n] for n in NGRAM_LENGTHS for at in range(len(text) - n + 1)} for text in padded]
