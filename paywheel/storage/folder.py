@@ -68,11 +68,9 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
 
-    def until_exit(self) -> "TemporaryFolder":
-        """Make the folder without a ``with`` block. It is removed when the application ends."""
-        self.make()
+    def remove_at_exit(self) -> None:
+        """For a folder that was written without a ``with`` block: remove it when the application ends."""
         self._fs.deleteOnExit(self._path())
-        return self
 
     def __enter__(self) -> "TemporaryFolder":
         self.make()

@@ -32,8 +32,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and later joins are planned from the real size of the files instead of an estimate.
     The files are removed when the application ends.
     """
-    spark = rows.sparkSession
-    return _write_and_read(rows, f"{TemporaryFolder(spark, scratch_root(spark)).until_exit().location}/rows", spark)
+    folder = TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession))
+    stored = _write_and_read(rows, folder.location, rows.sparkSession)
+    folder.remove_at_exit()
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
