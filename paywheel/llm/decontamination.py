@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paywheel.functions.bits import has_key, word_of
 from paywheel.llm.columns import row_key, unused_name, without_rows
-from paywheel.llm.templates import NAME, is_placeholder, template_windows, window_hash, with_template
+from paywheel.llm.templates import NAME, is_placeholder, spellings, template_windows, window_hash, with_template
 from paywheel.operators.packing import pack
 from paywheel.storage.scratch import materialize, materialize_measured
 
@@ -39,17 +39,17 @@ def index_benchmark(
     """Index the items by windows of ``window`` tokens; a shorter item is one window.
 
     A document leaks an item if its matching windows cover ``min_tokens`` of the item's tokens, or ``min_share`` of
-    them. An item with a null text or under ``shortest_item`` tokens would match by chance, and is ignored. Repeated
-    items count once. Each item is also indexed in lower and in title case, for copies whose case marks no names.
+    them. An item with a null text or under ``shortest_item`` words would match by chance, and is ignored. Repeated
+    items count once. Each item is indexed in all its ``spellings``, for copies with another case or punctuation.
     """
-    each_case = F.explode(F.array(F.col(text), F.lower(text), F.initcap(text))).alias("text")
-    items = items.select(F.col(item_id).alias("item_id"), row_key(item_id, text).alias("item"), each_case)
+    spelling = F.explode(spellings(F.col(text))).alias("text")
+    items = items.select(F.col(item_id).alias("item_id"), row_key(item_id, text).alias("item"), spelling)
     size, width = F.size("words"), F.least(F.size("words"), F.lit(window))
-    starts = with_template(items, F.col("text")).where(size >= shortest_item)
+    n_words = F.regexp_count(F.array_join("words", " "), F.lit("[^ ]+"))
+    starts = with_template(items, F.col("text")).where(n_words >= max(shortest_item, 1))
     starts = starts.withColumn("start", F.explode(F.sequence(F.lit(0), size - width)))
-    possible_widths = range(min(shortest_item, window), window + 1)
     windows = starts.select(
-        F.coalesce(*(F.when(width == each, window_hash(each)) for each in possible_widths)).alias("window"),
+        F.coalesce(*(F.when(width == each, window_hash(each)) for each in range(1, window + 1))).alias("window"),
         F.struct(
             "item_id",
             F.col("item").alias("key"),
@@ -123,13 +123,16 @@ def _leaks(docs: DataFrame, index: BenchmarkIndex, doc_id: str, text: str) -> Da
         )
         .withColumn("matched_tokens", _covered_tokens("starts"))
     )
-    return covered.where("matched_tokens >= item.needed").select(
-        "row",
-        "id",
-        "item.item_id",
+    # Of an item's spellings, the one that is matched most fully counts.
+    match = F.struct(
+        (F.col("matched_tokens") / F.col("item.tokens")).alias("share"),
+        (_covered_tokens("verbatim_starts") == F.col("matched_tokens")).alias("verbatim"),
         F.col("item.tokens").alias("item_tokens"),
         "matched_tokens",
-        (_covered_tokens("verbatim_starts") < F.col("matched_tokens")).alias("reparameterised"),
+    )
+    leaks = covered.where("matched_tokens >= item.needed").groupBy("row", "id", "item.item_id", "item.key")
+    return leaks.agg(F.max(match).alias("best")).selectExpr(
+        "row", "id", "item_id", "best.item_tokens", "best.matched_tokens", "NOT best.verbatim AS reparameterised"
     )
 
 

@@ -24,16 +24,29 @@ UNIT_WORDS = """
 # Signs that are units wherever they stand.
 UNIT_SIGNS = "%$€£¥"
 
-_TOKEN = rf"[\p{{L}}\p{{M}}]++|[0-9]++(?:[.,][0-9]++)*+|[{UNIT_SIGNS}]"
+_LETTER = r"[\p{L}\p{M}]"
+_CAPITALISED = rf"\p{{Lu}}\p{{M}}*+\p{{Ll}}{_LETTER}*+"
+# Two or three capitalised words with no other beside them. A longer run is a heading.
+_FULL_NAME = (
+    rf"(?={_CAPITALISED} \p{{Lu}})(?<!\p{{Lu}}\p{{Ll}}{_LETTER}{{0,30}} )"
+    rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+(?! {_CAPITALISED})"
+)
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_NUMERAL = rf"(?:[0-9]++(?:[.,/:][0-9]++)*+|{_NUMBER_WORD})(?: {_NUMBER_WORD})*+"
+_TOKEN = rf"{_NUMERAL}|{_FULL_NAME}|{_LETTER}++|[{UNIT_SIGNS}]"
+# A window with fewer ordinary words than this says too little to be matched as a template.
+_FEWEST_WORDS = 3
 
 
 def with_template(rows: DataFrame, text: Column) -> DataFrame:
     """Add the lowered tokens of ``text`` as ``words``, and their ``template``. Punctuation is dropped.
 
     A name is any word that starts with a capital and a small letter, for at the start of a sentence one cannot tell.
+    A value of several words, such as "Mary Ann", "twenty-five" or "3 million", is one token and so fills one slot.
     """
     # In capitals a sharp s is written SS, which lowering does not undo.
-    tokens = F.regexp_extract_all(F.replace(text, F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
+    plain = F.replace(F.replace(text, F.lit("ß"), F.lit("ss")), F.lit("-"), F.lit(" "))
+    tokens = F.regexp_extract_all(plain, F.lit(_TOKEN), 0)
     rows = rows.withColumn("tokens", tokens).withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
 
     def placeholder(word: Column, place: Column) -> Column:
@@ -45,6 +58,17 @@ def with_template(rows: DataFrame, text: Column) -> DataFrame:
     return rows.withColumn("template", F.transform("words", placeholder)).drop("tokens")
 
 
+def spellings(text: Column) -> Column:
+    """The ways to write ``text`` that may give different templates.
+
+    Its case decides which words are names, and its punctuation which neighbours form one value. So it is given as it
+    is, with all words kept apart and with all run on, and each of these also in lower and in title case.
+    """
+    gap = rf"(?:(?!(?<=[0-9])[.,/:][0-9])[^\p{{L}}\p{{M}}0-9{UNIT_SIGNS}])++"
+    spacings = [text, F.regexp_replace(text, gap, "  "), F.regexp_replace(text, gap, " ")]
+    return F.array_distinct(F.array(*spacings, *map(F.lower, spacings), *map(F.initcap, spacings)))
+
+
 def template_windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """A row for each ``start`` in the template, from 0, and each of ``widths``, with the hash of that ``window``."""
     # An outer explode keeps Spark from adding a test for emptiness, for which it would tokenize every text again.
@@ -60,7 +84,8 @@ def window_hash(width: int) -> Column:
     """
     template, words = ([F.get(name, F.col("start") + step) for step in range(width)] for name in ("template", "words"))
     placeholders = sum(F.when(is_placeholder(token), 1).otherwise(0) for token in template)
-    return F.when(2 * placeholders < width, F.xxhash64(*template)).otherwise(F.xxhash64(*words))
+    telling = placeholders <= min((width - 1) // 2, width - _FEWEST_WORDS)
+    return F.when(telling, F.xxhash64(*template)).otherwise(F.xxhash64(*words))
 
 
 def is_placeholder(token: Column) -> Column:
