@@ -45,7 +45,9 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
         .select("key", (F.col("start") + F.col("size")).alias("end"), "start", F.left("tail", "size").alias("word"))
     )
     edge = F.struct("end", "start", (once - F.log("count")).alias("cost"))
-    edges = lookup(substrings, word_counts, "word", "inner").groupBy("key").agg(F.collect_list(edge).alias("edges"))
+    # Single letters and common syllables occur in most names, which makes them hot keys.
+    occurrences = lookup(substrings, word_counts, "word", "inner", isolate=True)
+    edges = occurrences.groupBy("key").agg(F.collect_list(edge).alias("edges"))
 
     @F.arrow_udf("array<string>")
     def likeliest(texts: pa.Array, known: pa.Array) -> pa.Array:

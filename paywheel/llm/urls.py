@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from math import log
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +43,7 @@ class UrlModel(NamedTuple):
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """What follows the first ``://``: the host, with A to Z lowered, and the path. Both are empty without it."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
+    return _lower_ascii(host), path
 
 
 def visible_text(html: Column) -> Column:
@@ -98,7 +99,7 @@ def filter_urls(
     ``segmented`` is their ``segment_urls``, and ``rules`` has the columns of ``UrlRule``. The longest rule that fits
     decides; in a tie, the one with the longer host, and then a block. Otherwise ``rule`` is null, and the URL is
     blocked if ``score``, the model's probability, is over a half. A null URL or one without ``://`` has an empty host
-    and path, and the prior as its score. Repeated URLs are judged once.
+    and path, and the prior as its score. Repeated URLs are judged once. A rule without a host or verdict is ignored.
     """
     segmented = segmented.withColumn("address", _address(F.col("host"), F.col("path")))
     tokens = segmented.select("address", F.explode(_tokens()).alias("token"))
@@ -120,15 +121,28 @@ def filter_urls(
 
 
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """``address, rule, verdict``, by a join on each of the host's domains that is no deeper than the deepest rule."""
-    rules = rules.select("verdict", F.lower("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"))
+    """``address, rule, verdict``, by joins in which an address meets only the rules that fit it.
+
+    Each of the host's domains, down to the depth of the deepest rule, finds the lengths of its rules' paths. The path
+    is cut to each length and looked up, so a site with many rules and many pages never pairs the two.
+    """
+    rules = rules.groupBy(_lower_ascii(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"))
+    rules = rules.agg(F.max_by("verdict", F.col("verdict") == BLOCK).alias("verdict")).dropna()
     rules, deepest = materialize_measured(rules, labels=F.max(F.regexp_count("domain", F.lit(r"\."))) + 1)
     domains = [F.substring_index("host", ".", -labels) for labels in range(1, (deepest["labels"] or 1) + 1)]
-    candidates = addresses.select("address", "path", F.explode(F.array(*domains)).alias("domain")).join(rules, "domain")
+    sites = addresses.select("address", "path", F.explode(F.array_distinct(F.array(*domains))).alias("domain"))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    cuts = F.explode(F.filter("lengths", lambda length: length <= F.length("path")))
+    prefixes = lookup(sites, lengths, "domain", "inner", isolate=True).withColumn("length", cuts)
+    prefixes = prefixes.select("address", "domain", F.left("path", "length").alias("prefix"))
+    fitting = lookup(prefixes, rules, ["domain", "prefix"], "inner", isolate=True)
     rule = F.concat("domain", "prefix")
-    ranked = F.struct(F.length(rule), F.length("domain"), F.col("verdict") == BLOCK, rule.alias("rule"), "verdict")
-    best = candidates.where(F.startswith("path", "prefix")).groupBy("address").agg(F.max(ranked).alias("best"))
-    return best.select("address", "best.rule", "best.verdict")
+    ranked = F.struct(F.length(rule), F.length("domain"), rule.alias("rule"), "verdict")
+    return fitting.groupBy("address").agg(F.max(ranked).alias("best")).select("address", "best.rule", "best.verdict")
+
+
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def _address(host: Column, path: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paywheel.llm import urls
 from paywheel.llm.queries import URL_RULES, read_corpus_table, url_verdicts
 from paywheel.llm.segmentation import count_words, segment_names
+from paywheel.session import overridden
 from tests.llm.support import with_clashing_columns
 from tests.support import bag, frame
 
@@ -85,6 +86,28 @@ def test_the_longest_rule_that_fits_decides(spark):
     assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == [*cases.values()] * 2
 
 
+def test_many_rules_for_one_busy_site_equal_brute_force_without_broadcasts(spark):
+    chance, hosts = random.Random(0), ["test", "busy.test", "busy.test", "www.busy.test", "Éx.test"]
+
+    def address(longest):
+        return chance.choice(hosts), "/" + "".join(chance.choices("ab/é", k=chance.randint(0, longest)))
+
+    def decide(host, path):
+        fits = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fits, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict == urls.BLOCK))
+        return best.host + best.path, best.verdict
+
+    rules = [urls.UrlRule(chance.choice([urls.ALLOW, urls.BLOCK]), *address(5)) for _ in range(2000)]
+    addresses = [address(12) for _ in range(6000)]
+    pages = frame(spark, "n int, url string", [(at, "http://" + "".join(each)) for at, each in enumerate(addresses)])
+    incomplete = [(None, *addresses[0]), (urls.BLOCK, None, None)]
+    table = frame(spark, "verdict string, host string, path string", [*map(tuple, rules), *incomplete])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        segmented = urls.segment_urls(pages, frame(spark, COUNTS, [("a", 9), ("ab", 5), ("busy", 1)]))
+        judged = urls.filter_urls(pages, segmented, urls.train_url_model(segmented, F.lit(False)), table)
+        assert [(row.rule, row.verdict) for row in sorted(judged.collect())] == [decide(*each) for each in addresses]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge(spark, []) == []
 
