@@ -6,6 +6,7 @@ outcome for rare characters depends on the version of its Unicode tables.
 
 import json
 import re
+from base64 import b64decode
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
-from tokenizers.pre_tokenizers import PreTokenizer
+from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
 
 from paywheel.llm.arrays import run_sums
 from paywheel.llm.batches import Memo, annotate
@@ -22,27 +23,60 @@ from paywheel.llm.columns import text_or_empty
 from paywheel.llm.tokenizing import TOKENIZER_SLICE_BYTES, spaced_words, tokenizer_file
 
 _NO_SYMBOL = -1
+_MOST_RANKS = 1 << 16
+# Byte-level tokenizers write each byte that Latin-1 cannot show as a letter from U+0100 on.
+_BYTE_LETTERS = {byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 class BytePairModel(NamedTuple):
-    """What counting needs of a ``tokenizers`` file.
+    """What counting needs of a ``tokenizers`` file or a ``.tiktoken`` file of ranks.
 
     ``ranks`` has the rank of each mergeable pair under ``left << 32 | right``, and ``merged`` the symbol that each
     rank makes. ``symbols`` has the symbol of each byte's letter, and ``last_symbols`` that at the end of a word.
+    A word in ``whole_words`` is one token without any merging.
     """
 
     ranks: dict[int, int]
     merged: list[int]
     symbols: dict[str, int]
     last_symbols: dict[str, int]
+    whole_words: frozenset[str]
     special_strings: re.Pattern
     normalizer: Normalizer | None
     pre_tokenizer: PreTokenizer
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "BytePairModel":
-        """Read the file ``name`` in ``folder``. A setting that would change the counts and is not handled raises."""
+        """Read the file ``name`` in ``folder``. A setting that would change the counts and is not handled raises.
+
+        A file of ranks does not say how words are split. It gets the byte-level pattern of the 50,000-token
+        vocabularies and no special strings, and a larger one, which was made for another pattern, raises.
+        """
         content = tokenizer_file(name, folder).read_text(encoding="utf-8")
+        return cls._of_ranks(name, content) if name.endswith(".tiktoken") else cls._of_merges(name, content)
+
+    @classmethod
+    def _of_ranks(cls, name: str, content: str) -> "BytePairModel":
+        """Any two tokens that spell a third may merge, with that one's rank."""
+        lines = (line.split(" ") for line in content.splitlines() if line)
+        ids = {b64decode(token).decode("latin-1").translate(_BYTE_LETTERS): int(rank) for token, rank in lines}
+        if len(ids) > _MOST_RANKS:
+            raise ValueError(f"{name} has {len(ids)} ranks, and the pattern that splits its words is not known")
+        halves = ((token[:at], token[at:]) for token in ids for at in range(1, len(token)))
+        letters = {token: rank for token, rank in ids.items() if len(token) == 1}
+        return cls(
+            ranks={ids[a] << 32 | ids[b]: ids[a + b] for a, b in halves if a in ids and b in ids},
+            merged=list(range(max(ids.values()) + 1)),
+            symbols=letters,
+            last_symbols=letters,
+            whole_words=frozenset(ids),
+            special_strings=_any_of([]),
+            normalizer=None,
+            pre_tokenizer=ByteLevel(add_prefix_space=False),
+        )
+
+    @classmethod
+    def _of_merges(cls, name: str, content: str) -> "BytePairModel":
         config, steps = json.loads(content), Tokenizer.from_str(content)
         if unsupported := _unsupported_settings(config):
             raise ValueError(f"{name} has unsupported settings: {', '.join(unsupported)}")
@@ -50,19 +84,21 @@ class BytePairModel(NamedTuple):
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         letters = [token for token in ids if len(token) == 1]
-        specials = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
         return cls(
             ranks={ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)},
             merged=[ids[left + right] for left, right in merges],
             symbols={letter: ids[letter] for letter in letters},
             last_symbols={letter: ids[letter + suffix] for letter in letters},
-            special_strings=re.compile("|".join(map(re.escape, specials)) or "(?!)"),
+            whole_words=frozenset(ids if model.get("ignore_merges") else ()),
+            special_strings=_any_of([token["content"] for token in config["added_tokens"]]),
             normalizer=steps.normalizer,
             pre_tokenizer=steps.pre_tokenizer,
         )
 
     def count_word(self, word: str) -> int:
         """The initial symbols of one word less the merges, which go by lowest rank and then from left to right."""
+        if word in self.whole_words:
+            return 1
         rank_of, merged, size = self.ranks.get, self.merged, len(word)
         # The extra symbol is the right neighbour of the last one and, at index -1, the left neighbour of the first.
         symbols = [*map(self.symbols.__getitem__, word[:-1]), self.last_symbols[word[-1]], _NO_SYMBOL]
@@ -122,10 +158,14 @@ def count_tokens(docs: DataFrame, model: BytePairModel, text: str = "text") -> D
     return annotate(docs, text_or_empty(text), count_texts, "n_tokens long", TOKENIZER_SLICE_BYTES)
 
 
+def _any_of(strings: list[str]) -> re.Pattern:
+    return re.compile("|".join(map(re.escape, sorted(strings, key=len, reverse=True))) or "(?!)")
+
+
 def _unsupported_settings(config: dict) -> list[str]:
     """What makes a tokenizer other than plain merging, or keeps its words from being counted one by one."""
     model, added = config["model"], config["added_tokens"]
-    found = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
+    found = [name for name in ("dropout", "continuing_subword_prefix") if model.get(name)]
     found += [name for name in ("single_word", "lstrip", "rstrip", "normalized") if any(each[name] for each in added)]
     found += [step["type"] for step in _steps(config["normalizer"], "normalizers") if not _works_within_words(step)]
     found += [] if _splits_before_spaces(_steps(config["pre_tokenizer"], "pretokenizers")) else ["pre_tokenizer"]
