@@ -184,7 +184,8 @@ class WordSegmenter:
 
     def __init__(self, model: PieceModel):
         self._finder, self._rule = PieceFinder(model), MergeOrder(model) if model.is_bpe else BestScore(model)
-        self._unknown_id, self._byte_ids = model.unknown_id, np.array([model.byte_ids[byte] for byte in range(256)])
+        self._unknown_id = model.unknown_id
+        self._byte_ids = np.array([model.byte_ids.get(byte, model.unknown_id) for byte in range(256)])
         self._lengths = np.array([len(piece) or 1 for piece in model.pieces])
 
     def __call__(self, words: pa.Array) -> pa.Array:

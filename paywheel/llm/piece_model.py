@@ -4,15 +4,17 @@ import struct
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from sentencepiece import SentencePieceNormalizer
+
 from paywheel.llm.tokenizing import tokenizer_file
 
 # How pieces write a space.
 SPACE_MARK = "▁"
 
 # Field numbers and codes of SentencePiece's protocol buffer format.
-_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
+_ALGORITHM, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
@@ -23,6 +25,8 @@ class PieceModel(NamedTuple):
 
     ``pieces`` has the text that an id matches, with plain spaces; it is empty for byte, control and unknown ids.
     ``surfaces`` has the bytes that an id decodes to. With ``dummy_prefix``, texts are encoded after a leading space.
+    ``byte_ids`` is empty if the model does not fall back to bytes. ``normalizer`` is there only if the model maps
+    characters or ``squeezes_spaces``; it is the one step that is left to the ``sentencepiece`` library.
     """
 
     pieces: list[str]
@@ -32,24 +36,26 @@ class PieceModel(NamedTuple):
     unknown_id: int
     is_bpe: bool
     dummy_prefix: bool
+    squeezes_spaces: bool
+    normalizer: SentencePieceNormalizer | None
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "PieceModel":
         """Read the file ``name`` in ``folder``.
 
-        The model must be lossless: it falls back to bytes, and neither normalises characters nor drops spaces. One
-        that does, or has user-defined pieces or pieces that span two words, raises ``ValueError``.
+        A model raises ``ValueError`` if it has user-defined pieces, pieces that span two words, marks for spaces
+        anywhere but before words, or rules that rewrite decoded text.
         """
         fields = list(_fields(tokenizer_file(name, folder).read_bytes()))
-        trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALIZER))
+        specs = {number: dict(fields).get(number, b"") for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)}
+        trainer, normalizer, denormalizer = (dict(_fields(spec)) for spec in specs.values())
         entries = [dict(_fields(entry)) for number, entry in fields if number == _PIECES]
         texts = [entry[_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries]
         kinds = [entry.get(_KIND, _NORMAL) for entry in entries]
         pieces = [text if kind == _NORMAL else "" for text, kind in zip(texts, kinds)]
         unsupported = {
             "is neither unigram nor BPE": trainer.get(_ALGORITHM, _UNIGRAM) not in (_UNIGRAM, _BPE),
-            "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "normalises text": normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZE_SPACES, True),
+            "rewrites decoded text": denormalizer.get(_CHARACTER_MAP),
             "does not mark spaces before words": trainer.get(_SPACE_AS_SUFFIX) or normalizer.get(_MARK_SPACES) == 0,
             "has user-defined or unused pieces": set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
             "has pieces that span words": any(" " in piece.lstrip(" ") for piece in pieces),
@@ -62,6 +68,10 @@ class PieceModel(NamedTuple):
         surfaces[kinds.index(_UNKNOWN)] = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
         for byte, id_ in byte_ids.items():
             surfaces[id_] = bytes([byte])
+        squeezes_spaces = bool(normalizer.get(_SQUEEZE_SPACES, True))
+        normalises = squeezes_spaces or normalizer.get(_CHARACTER_MAP)
+        # The library refuses an empty message, so a setting that holds anyway is repeated.
+        settings = specs[_NORMALIZER] + bytes([_MARK_SPACES << 3, True])
         return cls(
             pieces=pieces,
             scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
@@ -70,6 +80,8 @@ class PieceModel(NamedTuple):
             unknown_id=kinds.index(_UNKNOWN),
             is_bpe=trainer.get(_ALGORITHM) == _BPE,
             dummy_prefix=bool(normalizer.get(_DUMMY_PREFIX, True)),
+            squeezes_spaces=squeezes_spaces,
+            normalizer=SentencePieceNormalizer(normalizer_spec=settings) if normalises else None,
         )
 
 

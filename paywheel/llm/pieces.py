@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paywheel.llm.arrays import byte_view, from_bytes, offsets_of
+from paywheel.llm.arrays import byte_view, from_bytes, offsets_of, ragged
 from paywheel.llm.batches import Memo, annotate
 from paywheel.llm.columns import text_or_empty
 from paywheel.llm.piece_lattice import WordSegmenter
@@ -18,19 +18,19 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
     """Add the ``token_ids`` of the whole text, ``n_tokens``, and ``round_trip``: whether they decode to the text.
 
     No begin or end token is added, and strings such as ``<s>`` are ordinary text. Null and empty texts have no
-    tokens, and repeated rows get the same ones. Only a text with the mark ``▁``, which comes back as a space, fails
-    the round trip. A task indexes just the words that it has not met yet.
+    tokens, and repeated rows get the same ones. Under a lossless model, only a text with the mark ``▁``, which comes
+    back as a space, fails the round trip. Under others, so does one that is normalised or has unknown characters.
+    A task indexes just the words that it has not met yet.
     """
     ids_of_words, decode = Memo(WordSegmenter(model)), _Decoder(model)
     joined_spaces = bytes({byte for piece in model.pieces for byte in piece.encode().lstrip() if byte <= ord(" ")})
 
     def encode(texts: pa.Array) -> tuple[pa.Array, ...]:
-        spaced = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.string())
-        if model.dummy_prefix:
-            spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(spaced, ""), "", " "), spaced, "")
-        words, offsets = spaced_words(spaced, joined_spaces)
+        words, offsets = spaced_words(_normalised(texts, model), joined_spaces)
         by_word = ids_of_words(words)
         ids = pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values)
+        if not model.byte_ids:
+            ids = _with_single_unknowns(ids, model.unknown_id)
         return ids, ids.value_lengths(), pc.equal(decode(ids), texts.cast(pa.binary()))
 
     columns = "token_ids array<int>, n_tokens long, round_trip boolean"
@@ -49,13 +49,34 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "token_ids") ->
     return decoded.withColumn("decoded", text_or_empty("decoded"))
 
 
+def _normalised(texts: pa.Array, model: PieceModel) -> pa.Array:
+    """The texts as the pieces must cover them: with the dummy prefix, and with plain spaces."""
+    if model.normalizer:
+        marked = pa.array(model.normalizer.normalize(texts.to_pylist()), pa.string())
+        return pc.replace_substring(marked, SPACE_MARK, " ")
+    spaced = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.string())
+    if not model.dummy_prefix:
+        return spaced
+    return pc.binary_join_element_wise(pc.if_else(pc.equal(spaced, ""), "", " "), spaced, "")
+
+
+def _with_single_unknowns(lists: pa.Array, unknown_id: int) -> pa.Array:
+    """Shorten each run of unknown ids within a text to one."""
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    kept = np.ones(len(ids) + 1, bool)
+    kept[1:-1] = (ids[1:] != unknown_id) | (ids[:-1] != unknown_id)
+    kept[offsets] = True
+    return pa.ListArray.from_arrays(offsets_of(kept)[offsets], ids[kept[:-1]])
+
+
 class _Decoder:
-    """Joins the surfaces of lists of ids. The first piece of a text has a surface without the dummy prefix."""
+    """Joins the surfaces of lists of ids. The pieces of a text up to its first visible one lose a leading space."""
 
     def __init__(self, model: PieceModel):
-        self._unknown_id, self._visible = model.unknown_id, np.array([bool(surface) for surface in model.surfaces])
-        prefixed = [model.dummy_prefix and piece.startswith(" ") for piece in model.pieces]
+        prefixed = [(model.dummy_prefix or model.squeezes_spaces) and piece.startswith(" ") for piece in model.pieces]
         opening = [surface[1:] if cut else surface for surface, cut in zip(model.surfaces, prefixed)]
+        self._visible = np.array([bool(surface) for surface in (opening if model.squeezes_spaces else model.surfaces)])
+        self._unknown_id = model.unknown_id
         self._surfaces = pa.array(model.surfaces + opening, pa.binary())
 
     def __call__(self, lists: pa.Array) -> pa.Array:
@@ -64,6 +85,7 @@ class _Decoder:
         ids = np.where((ids >= 0) & (ids < n_ids), ids, self._unknown_id)
         visible = np.append(np.flatnonzero(self._visible[ids]), len(ids))
         firsts = visible[np.searchsorted(visible, offsets[:-1])]
-        ids[firsts[firsts < offsets[1:]]] += n_ids
+        text, place = ragged(np.minimum(firsts + 1, offsets[1:]) - offsets[:-1])
+        ids[offsets[text] + place] += n_ids
         data, ends = byte_view(self._surfaces.take(ids))
         return from_bytes(data, ends[offsets], pa.binary())

@@ -3,6 +3,7 @@
 import json
 import math
 import struct
+from base64 import b64decode
 from functools import cache
 
 import numpy as np
@@ -10,7 +11,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from paywheel.llm.piece_lattice import PieceFinder, WordSegmenter, code_points, suffix_array
@@ -30,6 +32,9 @@ from tests.support import frame, physical_plan
 
 LONG_TEXTS = [prose(1, 30_000, "bb"), "a" * 50_001, "漢字" * 10_000, " " * 5000, "=-" * 5000]
 TEXTS = [*ODD_TEXTS, *ODD_TEXTS, *LONG_TEXTS]
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+UNIGRAM_PIECES = "▁ ▁▁ a b k l o ka lo ▁ka kalo alo ▁kal loka ab ba aba".split()
+UNIGRAM_SCORES = {piece: -math.sqrt(2 + at * 7 % 17) for at, piece in enumerate(UNIGRAM_PIECES)}
 
 
 @cache
@@ -52,19 +57,31 @@ def library_counts(name, texts):
     return [len(each) for each in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
-def unigram_file(folder, scores, squeeze_spaces=False):
-    """A SentencePiece model that is made up for the test, with the given pieces beside the bytes."""
+def varint(number):
+    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + varint(number >> 7)
+
+
+def field(number, content):
+    return varint(number << 3 | 2) + varint(len(content)) + content
+
+
+def nfkc_settings():
+    """What makes a model file normalise its texts as most published ones do, when it is appended."""
+    steps = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
+    return field(3, SentencePieceNormalizer(rule_name="nmt_nfkc", **steps).serialized_normalizer_spec())
 
-    def field(number, content):
-        return bytes([number << 3 | 2, len(content)]) + content
+
+def unigram_file(folder, scores, squeeze_spaces=False, byte_fallback=True, nfkc=False):
+    """A SentencePiece model that is made up for the test, with the given pieces beside the bytes."""
 
     def piece(text, score, kind):
         return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
-    pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+    pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256) if byte_fallback)]
     pieces += [piece(text, score, 1) for text, score in scores.items()]
-    unigram_with_byte_fallback, normalizer = field(2, b"\x18\x01\x98\x02\x01"), field(3, bytes([0x20, squeeze_spaces]))
-    (folder / "made_up.model").write_bytes(b"".join([*pieces, unigram_with_byte_fallback, normalizer]))
+    unigram = field(2, b"\x18\x01\x98\x02" + bytes([byte_fallback]))
+    normalizer = nfkc_settings() if nfkc else field(3, bytes([0x20, squeeze_spaces]))
+    (folder / "made_up.model").write_bytes(b"".join([*pieces, unigram, normalizer]))
     return str(folder / "made_up.model")
 
 
@@ -74,6 +91,25 @@ def test_counts_equal_the_librarys(spark, name):
     assert by_id(counted, "n_tokens") == library_counts(name, TEXTS)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_counts_by_a_file_of_ranks_equal_the_librarys(spark, name):
+    lines = map(bytes.split, tokenizer_file(name).read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    library = Encoding(name, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [*TEXTS, b"".join(ranks).decode(errors="ignore")]
+    counted = count_tokens(documents(spark, texts), BytePairModel.load(name))
+    assert by_id(counted, "n_tokens") == [len(library.encode_ordinary(text or "")) for text in texts]
+
+
+def test_a_word_of_the_vocabulary_is_one_token_where_merges_are_ignored(tmp_path):
+    config, file = json.loads(tokenizer_file("byte_bpe_50k.json").read_bytes()), tmp_path / "whole.json"
+    config["model"] |= {"ignore_merges": True, "merges": config["model"]["merges"][:100]}
+    file.write_text(json.dumps(config))
+    model, text = BytePairModel.load(str(file)), "the international kalomi"
+    counts = [model.count_word(word) for word in model.split(text)[0]]
+    assert counts[1] == 1 and [sum(counts)] == library_counts(str(file), [text])
+
+
 def test_counts_equal_the_librarys_for_every_character(spark):
     codes = [code for code in range(0x20000) if not 0xD800 <= code < 0xE000]
     texts = [" ".join(f"a{chr(code)}\u0323b" for code in codes[at : at + 64]) for at in range(0, len(codes), 64)]
@@ -95,8 +131,8 @@ def test_a_setting_that_is_not_handled_is_refused(tmp_path):
     (tmp_path / "random.json").write_text(json.dumps(config))
     with pytest.raises(ValueError, match="dropout"):
         BytePairModel.load("random.json", str(tmp_path))
-    with pytest.raises(ValueError, match="normalises"):
-        PieceModel.load(unigram_file(tmp_path, {"a": -1}, squeeze_spaces=True))
+    with pytest.raises(ValueError, match="span words"):
+        PieceModel.load(unigram_file(tmp_path, {"a▁b": -1}))
 
 
 @settings(deadline=None, derandomize=True)
@@ -138,13 +174,36 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark):
 
 
 def test_a_unigram_model_takes_the_path_with_the_best_score(spark, tmp_path):
-    pieces = ["▁", "▁▁", "a", "b", "k", "l", "o", "ka", "lo", "▁ka", "kalo", "alo", "▁kal", "loka", "ab", "ba", "aba"]
-    file = unigram_file(tmp_path, {piece: -math.sqrt(2 + at * 7 % 17) for at, piece in enumerate(pieces)})
+    file = unigram_file(tmp_path, UNIGRAM_SCORES)
     texts = [*ODD_TEXTS[1:], prose(1, 300), "kalo  kaloka abba"]
     encoded = encode_pieces(documents(spark, texts), PieceModel.load(file))
     assert by_id(encoded.where("round_trip"), "token_ids") == SentencePieceProcessor(model_file=file).encode(texts)
 
 
+def assert_codes_like_the_library(spark, file):
+    texts = [*ODD_TEXTS[1:], prose(1, 300), " ｋａlo  ﬁ ½ ​ abba▁ ", "漢", "字\n字", "", "字"]
+    model, library = PieceModel.load(file), SentencePieceProcessor(model_file=file)
+    ids = library.encode(texts)
+    expected = [(each, library.decode(each), library.decode(each) == text) for text, each in zip(texts, ids)]
+    rows = sorted(decode_pieces(encode_pieces(documents(spark, texts).coalesce(1), model), model).collect())
+    assert [(row.token_ids, row.decoded, row.round_trip) for row in rows] == expected
+    spaced = [library.piece_to_id(each.split()) for each in ("▁ ▁ ▁ka ▁", "▁▁ ▁ka", "▁", "▁ka")]
+    rows = frame(spark, "n int, token_ids array<int>", list(enumerate(spaced))).coalesce(1)
+    assert by_id(decode_pieces(rows, model), "decoded") == library.decode(spaced)
+
+
+@pytest.mark.parametrize(
+    "losses", [{"squeeze_spaces": True}, {"byte_fallback": False}, {"byte_fallback": False, "nfkc": True}]
+)
+def test_a_lossy_unigram_model_codes_like_the_library(spark, tmp_path, losses):
+    assert_codes_like_the_library(spark, unigram_file(tmp_path, UNIGRAM_SCORES, **losses))
+
+
+def test_a_normalising_bpe_model_codes_like_the_library(spark, tmp_path):
+    (tmp_path / "nfkc.model").write_bytes(tokenizer_file(PIECE_TOKENIZER).read_bytes() + nfkc_settings())
+    assert_codes_like_the_library(spark, str(tmp_path / "nfkc.model"))
+
+
 def test_any_ids_can_be_decoded(spark):
     word = piece_library().piece_to_id("▁the")
     valid = [[], [1, word, word, 2], [0, word], [3 + 0x20, word], [3 + 0xFF], [1, 2]]
