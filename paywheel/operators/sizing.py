@@ -1,8 +1,13 @@
-"""Measurements by which a join chooses its strategy, where Spark's own would mislead it."""
+"""Measurements by which a join or an aggregation chooses its strategy, where Spark's own would mislead it."""
+
+import math
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+# A task that aggregates, sorts and joins its rows holds them several times over.
+ROWS_PER_TASK = 400_000
+
 # Only this many of the commonest values are singled out; any further ones are left to adaptive execution.
 _MAX_HOT_VALUES = 1000
 _SAMPLE_FRACTION = 0.01
@@ -24,6 +29,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks keep the cores busy with ``ROWS_PER_TASK`` of ``rows`` each at most. The rows are counted.
+
+    Adaptive execution sizes a task by its compressed bytes, which lets it grow to millions of narrow rows.
+    """
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def worth_broadcasting(aggregate: DataFrame, to: DataFrame, row_bytes: int, best_reduction: int) -> bool:
     """Whether ``aggregate`` is within the broadcast threshold although Spark believes otherwise.
 
@@ -35,9 +49,12 @@ def worth_broadcasting(aggregate: DataFrame, to: DataFrame, row_bytes: int, best
     return promising and aggregate.count() * row_bytes <= threshold
 
 
-def hot_values(rows: DataFrame, value: Column) -> list:
-    """The values that by themselves fill over half of a shuffle partition's fair share, going by a sample."""
-    size, halves = Observation(), 2 * shuffle_partitions(rows)
+def hot_values(rows: DataFrame, value: Column, tasks: int = 0) -> list:
+    """The values that by themselves fill over half of a shuffle partition's fair share, going by a sample.
+
+    ``tasks`` is the number of partitions, where that exceeds the session's.
+    """
+    size, halves = Observation(), 2 * max(tasks, shuffle_partitions(rows))
     sample = rows.select(value.alias("value")).sample(_SAMPLE_FRACTION, seed=0).observe(size, F.count("*").alias("n"))
     commonest = sample.groupBy("value").count().orderBy(F.desc("count")).take(min(halves, _MAX_HOT_VALUES))
     return [seen for seen, sightings in commonest if sightings > max(size.get["n"] / halves, _MIN_SIGHTINGS)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paywheel.functions.money import TOTAL_TYPE, total_if
 from paywheel.operators.joins import lookup
-from paywheel.operators.sizing import hot_values
+from paywheel.operators.sizing import hot_values, task_count
 from paywheel.plans.register.records import current_records
 from paywheel.schemas import MONTHLY, SUPPLEMENTARY, THIRTEENTH
 from paywheel.storage.table import Table, Version
@@ -21,13 +21,16 @@ _KEY = ["entity_code", "period", "registration"]
 def portal_rows(earnings: DataFrame, employees: DataFrame) -> DataFrame:
     """Pay per body, month and registration, by payroll type and for the year so far. Unknown payees have no name.
 
-    One shuffle by registration serves the monthly sums, the running totals and the names. Only the rows of a hot
-    registration take another way, on which they are added up before they move.
+    One shuffle by registration serves the monthly sums, the running totals and the names, in tasks whose number
+    grows with the rows. Only the rows of a hot registration take another way, on which they are added up before they
+    move.
     """
     paid = earnings.where(F.isnotnull("registration") & F.col("payroll_type").isin(*_AMOUNT_COLUMNS))
-    is_hot = F.col("registration").isin(hot_values(paid, F.col("registration")))
+    tasks = task_count(earnings)
+    is_hot = F.col("registration").isin(hot_values(paid, F.col("registration"), tasks))
     names = current_records(employees, "name", "job_title")
-    ordinary = _monthly_pay(paid.where(~is_hot).repartition("registration")).join(names, "registration", "left")
+    ordinary = _monthly_pay(paid.where(~is_hot).repartition(tasks, "registration"))
+    ordinary = ordinary.join(names.repartition(tasks, "registration"), "registration", "left")
     named = ordinary.unionByName(lookup(_monthly_pay(paid.where(is_hot)), names.where(is_hot), "registration"))
     return named.select(*_KEY, "name", "job_title", *_AMOUNT_COLUMNS.values(), "total_amount", "year_to_date")
 
