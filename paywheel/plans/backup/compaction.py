@@ -8,12 +8,15 @@ from paywheel.operators.joins import lookup
 from paywheel.plans.backup.incremental import compared_parts
 from paywheel.plans.control_totals import control_totals
 from paywheel.schemas import EARNING_ID
+from paywheel.session import overridden
 from paywheel.storage.scratch import materialize_measured
 from paywheel.storage.table import Table
 
 DEFAULT_FILE_BYTES = 256 * 2**20
 # Up to this many old files, their destinations are broadcast; beyond it the rows are shuffled to them.
 MAX_BROADCAST_FILES = 500_000
+# A task sorts what it reads, and rows take over ten times as much room in memory as in a file.
+_SHORT_READS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 class VerificationFailed(RuntimeError):
@@ -25,19 +28,24 @@ def compact_by_year(backup: Table, target_file_bytes: int = DEFAULT_FILE_BYTES)
 
     Files with neighbouring ids are merged, so readers can still skip files by id, and no year ends up with more files
     than it had. The new files take over only after their fingerprint has been checked against the old ones.
+
+    Rows are sorted by id where they are read, and then stream into their new file. It thus consists of sorted
+    stretches, whose pages a reader can skip by id, and no task has to hold the rows of a whole file.
     """
     if target_file_bytes <= 0:
         raise ValueError("target_file_bytes must be positive")
     old, located = backup.read(), _by_year(backup)
     plan, size = materialize_measured(_merge_plan(located, target_file_bytes), files=F.count("*"))
     destinations = F.broadcast(plan) if size["files"] <= MAX_BROADCAST_FILES else plan
-    rows = _one_task_per_new_file(lookup(located, destinations, ["pay_year", "file_path"]), plan)
-    backup.replace(
-        rows.select(*old.columns, "pay_year").sortWithinPartitions("pay_year", EARNING_ID),
-        partition_by="pay_year",
-        verify=lambda new: require_same_rows(old, new),
-        compared_parts=compared_parts(backup.current()),
-    )
+    stretches = lookup(located, destinations, ["pay_year", "file_path"]).sortWithinPartitions(EARNING_ID)
+    rows = _one_task_per_new_file(stretches, plan)
+    with overridden(backup.spark, _SHORT_READS):
+        backup.replace(
+            rows.select(*old.columns, "pay_year"),
+            partition_by="pay_year",
+            verify=lambda new: require_same_rows(old, new),
+            compared_parts=compared_parts(backup.current()),
+        )
     compacted = _by_year(backup)
     files_before = plan.groupBy("pay_year").agg(F.count("*").alias("files_before"))
     files_after = compacted.groupBy("pay_year").agg(F.count_distinct("file_path").alias("files_after"))

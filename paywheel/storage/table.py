@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from paywheel.operators.columns import bind_by_position, require_same_columns
 from paywheel.operators.relational import union_all
 from paywheel.operators.updates import AFFECTED
+from paywheel.session import overridden
 from paywheel.storage.files import FileSet, list_files
 from paywheel.storage.folder import Folder
 
@@ -32,6 +33,8 @@ Transformation = Callable[[DataFrame], DataFrame]
 
 # Finds in a path the folder of the write that made it.
 _WRITE_FOLDER = ".*/data/([0-9a-f]{32})"
+# Without this, a task holds all its rows to sort them by partition, even if they belong to a single one.
+_STREAM_TO_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 class WriteId(NamedTuple):
@@ -281,7 +284,8 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> tuple[list[Part], int]:
         folder, written = Folder(self.spark, self._new_location("data")), Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.location, partitionBy=partition_by)
+        with overridden(rows.sparkSession, _STREAM_TO_PARTITIONS if partition_by else {}):
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.location, partitionBy=partition_by)
         count = written.get["rows"]
         if partition_by:
             parts = [Part(f"{folder.location}/{name}", unquote(name.partition("=")[2])) for name in folder.names()]

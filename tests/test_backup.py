@@ -3,6 +3,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from paywheel import jobs
 from paywheel.operators.bloom import build_filter
@@ -12,7 +13,7 @@ from paywheel.plans.backup.incremental import back_up, report_lag
 from paywheel.plans.backup.recovery import restore, roll_back
 from paywheel.storage.warehouse import Warehouse, read_table
 from tests.messy_tables import messy_tables
-from tests.support import Payment, bag, column, frame, sql_rows
+from tests.support import Payment, bag, column, frame, physical_plan, sql_rows
 
 
 def test_the_backup_takes_missing_ids_once_and_ignores_edits(table_with):
@@ -160,6 +161,23 @@ def test_compaction_aims_at_the_given_file_size(grown_backup, old_files_per_new,
     assert report.where("pay_year = 2023").first().files_after == files_after
 
 
+def test_compaction_sorts_rows_where_it_reads_them_and_streams_them_into_the_new_file(spark, table_with, monkeypatch):
+    backup = table_with("earnings_backup", [Payment(at * 37 % 100) for at in range(100)])
+    open_files, write, writes = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    settings = spark.conf.getAll
+
+    def recording_write(writer, *arguments, **options):
+        writes.append((physical_plan(writer._df), int(spark.conf.get(open_files))))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    compact_by_year(backup)
+    plan, writers = writes[-1]
+    assert "Sort" not in plan.partition("Exchange")[0] and writers > 1
+    assert [row.earning_id for row in backup.read().collect()] == [*range(100)]
+    assert spark.conf.getAll == settings
+
+
 def test_a_compaction_that_loses_rows_does_not_take_over(grown_backup, monkeypatch):
     before = grown_backup.current()
     monkeypatch.setattr(compaction, "_one_task_per_new_file", lambda rows, _plan: rows.distinct())
