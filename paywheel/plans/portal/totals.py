@@ -8,6 +8,7 @@ from paywheel.functions.periods import latest_period, month_number, period_of
 from paywheel.operators.joins import semi_join
 from paywheel.operators.packing import pack, unpack
 from paywheel.operators.relational import labelled_union, union_all
+from paywheel.operators.sizing import hot_values, task_count
 from paywheel.schemas import MONTHLY
 from paywheel.storage.scratch import materialize
 from paywheel.storage.warehouse import read_tables
@@ -53,17 +54,15 @@ def month_to_month(earnings: DataFrame) -> DataFrame:
     """Each body's change in monthly pay from the month before, split into joiners, leavers and changed pay.
 
     Every payment is counted under its own month and under the next, so one aggregation sets the two side by side.
+    That merges few rows, so they are first dealt to tasks of a bounded size: by body, and within a large body by
+    registration. Only the rows of a hot registration are added up before they move.
     """
-    pay = (
-        earnings.where((F.col("payroll_type") == MONTHLY) & F.isnotnull("registration") & F.isnotnull("amount"))
-        .selectExpr(
-            "entity_code",
-            "registration",
-            "stack(2, period, amount, NULL, add_months(period, 1), NULL, amount) AS (period, now, before)",
-        )
-        .groupBy("entity_code", "period", "registration")
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-    )
+    paid = earnings.where((F.col("payroll_type") == MONTHLY) & F.isnotnull("registration") & F.isnotnull("amount"))
+    tasks, body, registration = task_count(earnings), F.col("entity_code"), F.col("registration")
+    is_hot = registration.isin(hot_values(paid, registration, tasks))
+    paid = paid.withColumn("slice", F.when(body.isin(hot_values(paid, body, tasks)), F.hash(registration)))
+    ordinary = paid.where(~is_hot).repartition(tasks, body, "slice")
+    pay = _pay_now_and_before(ordinary).union(_pay_now_and_before(paid.where(is_hot)))
     bodies = pay.groupBy("entity_code", "period").agg(
         total("before").alias("previous_total"),
         total_if(F.isnull("before"), "now").alias("joiners"),
@@ -100,3 +99,13 @@ def payroll_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best-paid employees of each body in each month."""
     return best_paid(*read_tables(spark, data_dir, "earnings", "employees"))
+
+
+def _pay_now_and_before(paid: DataFrame) -> DataFrame:
+    payee = ["entity_code", "slice", "registration"]
+    both_months = "stack(2, period, amount, NULL, add_months(period, 1), NULL, amount) AS (period, now, before)"
+    return (
+        paid.selectExpr(*payee, both_months)
+        .groupBy(*payee, "period")
+        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    )
