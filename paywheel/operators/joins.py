@@ -34,13 +34,19 @@ def lookup(
     *,
     match_nulls: bool = False,
     isolate: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``details``, which has at most one row per key. The columns of ``rows`` keep their order.
 
     Only ``rows`` can be skewed, and adaptive execution splits it only if both sides come straight from a shuffle.
     ``details`` is usually an aggregate on the same key, and under ``=`` Spark would reuse that partitioning and lose
     the split. Null-safe equality partitions differently, which keeps it.
+
+    A caller that has set the hot keys aside can name the number of ``tasks`` instead. Rows that are already dealt
+    to that many by the key then stay where they are.
     """
+    if tasks and (match_nulls or isolate):
+        raise ValueError("tasks cannot be combined with match_nulls or isolate")
     aliases = {key: f"_lookup_{key}" for key in _as_list(on)}
     if not match_nulls:
         for key in aliases:
@@ -59,13 +65,23 @@ def lookup(
         hot_details, skips = F.broadcast(details.where(F.xxhash64(*detail_keys).isin(hot))), keyless | digest.isin(hot)
         in_place = rows.where(skips).join(hot_details, same_key, how)
         joined = in_place.union(rows.where(~skips).join(details, same_key, how))
+    elif tasks:
+        equal = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+        joined = rows.repartition(tasks, *aliases).join(details.repartition(tasks, *aliases.values()), equal, how)
     else:
         joined = rows.join(details, same_key, how)
     return joined.drop(*aliases.values())
 
 
 def mark_present(
-    rows: DataFrame, others: DataFrame, on: Keys, flag: str, *, match_nulls: bool = False, isolate: bool = False
+    rows: DataFrame,
+    others: DataFrame,
+    on: Keys,
+    flag: str,
+    *,
+    match_nulls: bool = False,
+    isolate: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the boolean column ``flag``: whether some row of ``others`` has the same key. No row is repeated.
 
@@ -74,22 +90,22 @@ def mark_present(
     keys = _as_list(on)
     if match_nulls or len(keys) > 1 or not _packable(rows, others, keys[0]):
         distinct_keys = others.select(*keys).distinct().withColumn(flag, F.lit(True))
-        found = lookup(rows, distinct_keys, keys, match_nulls=match_nulls, isolate=isolate)
+        found = lookup(rows, distinct_keys, keys, match_nulls=match_nulls, isolate=isolate, tasks=tasks)
         return found.withColumn(flag, F.isnotnull(flag))
     key = F.col(keys[0])
     words = pack(others, key).toDF("_word", "_bits")
     if isolate and worth_broadcasting(words, to=rows, row_bytes=16, best_reduction=16):
         words, isolate = F.broadcast(words), False
-    found = lookup(rows.withColumn("_word", word_of(key)), words, "_word", isolate=isolate)
+    found = lookup(rows.withColumn("_word", word_of(key)), words, "_word", isolate=isolate, tasks=tasks)
     return found.withColumn(flag, has_key(F.col("_bits"), key)).drop("_word", "_bits")
 
 
-def semi_join(rows: DataFrame, others: DataFrame, on: Keys, **options: bool) -> DataFrame:
+def semi_join(rows: DataFrame, others: DataFrame, on: Keys, **options: bool | int) -> DataFrame:
     """The rows whose key is on some row of ``others``. The ``options`` are those of ``mark_present``."""
     return mark_present(rows, others, on, _PRESENT, **options).where(_PRESENT).drop(_PRESENT)
 
 
-def anti_join(rows: DataFrame, others: DataFrame, on: Keys, **options: bool) -> DataFrame:
+def anti_join(rows: DataFrame, others: DataFrame, on: Keys, **options: bool | int) -> DataFrame:
     """The rows whose key is on no row of ``others``. Rows with a null key are kept unless nulls match."""
     return mark_present(rows, others, on, _PRESENT, **options).where(~F.col(_PRESENT)).drop(_PRESENT)
 

@@ -78,10 +78,19 @@ def month_to_month(earnings: DataFrame) -> DataFrame:
 def best_paid(earnings: DataFrame, employees: DataFrame, places: int = 10) -> DataFrame:
     """The registered employees with the ``places`` highest totals of each body and month; ties share a rank.
 
-    Spark applies the rank limit in each task before the shuffle, so a large body is never sorted in one.
+    One shuffle by registration, into tasks of a bounded size, serves the totals and the match with the register. Only
+    the rows of a hot registration are added up before they move. Spark applies the rank limit in each task before the
+    next shuffle, so a large body is never sorted in one.
     """
-    paid = earnings.where(F.isnotnull("amount")).groupBy("entity_code", "period", "registration")
-    totals = semi_join(paid.agg(total().alias("total_amount")), employees, "registration")
+    paid = earnings.where(F.isnotnull("amount") & F.isnotnull("registration"))
+    tasks = task_count(earnings)
+    is_hot = F.col("registration").isin(hot_values(paid, F.col("registration"), tasks))
+    ordinary, hot = (
+        rows.groupBy("entity_code", "period", "registration").agg(total().alias("total_amount"))
+        for rows in (paid.where(~is_hot).repartition(tasks, "registration"), paid.where(is_hot))
+    )
+    totals = semi_join(ordinary, employees, "registration", tasks=tasks)
+    totals = totals.union(semi_join(hot, employees.where(is_hot), "registration"))
     rank = F.rank().over(Window.partitionBy("entity_code", "period").orderBy(F.desc("total_amount")))
     return totals.withColumn("pay_rank", rank).where(F.col("pay_rank") <= places)
 
