@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from paywheel.operators.joins import lookup
 from paywheel.plans.roster.contacts import body_lines, with_contacts
+from paywheel.session import overridden
 from paywheel.sources.text_files import read_numbered_lines
 from paywheel.storage.table import Table
 
+# What is added to each file's size when a task is filled. Spark's own 4 MB gives every few small files a task.
+_FILE_OPEN_COST = "64k"
+
 
 def read_rosters(spark: SparkSession, location: str) -> DataFrame:
     """The lines of a roster file, or of all files under a folder, as ``roster_id, line_no, issued_on, value``.
@@ -46,4 +50,14 @@ def current_contacts(lines: DataFrame) -> DataFrame:
 
 def publish_directory(rosters: str, directory: Table) -> DataFrame:
     """Replace ``directory`` by the ``current_contacts`` of the text files at ``rosters``, and return it."""
-    return directory.read(directory.replace(current_contacts(read_rosters(directory.spark, rosters))))
+    with overridden(directory.spark, _small_file_settings(directory.spark)):
+        return directory.read(directory.replace(current_contacts(read_rosters(directory.spark, rosters))))
+
+
+def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Rosters are many and small, so a task lists many folders, and takes files up to the session's bytes for one."""
+    listing_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return {
+        "spark.sql.files.openCostInBytes": _FILE_OPEN_COST,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }

@@ -2,8 +2,10 @@
 
 import json
 import re
+import uuid
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -109,6 +111,22 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput .*", plan)]
 
 
+@contextmanager
+def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the ``with`` block has ended, holds the number of tasks of each of the block's stages."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in tracker.getJobIdsForGroup(group):
+        stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        tasks += [stage.numTasks for stage in stages if stage]
+
+
 def run_with_a_crash_after_each_write(monkeypatch: pytest.MonkeyPatch, job: Callable[[], Any]) -> Any:
     """Start ``job`` again and again, failing it each time that a table has taken new rows, until it gets through."""
     create_text, crashes = Folder.create_text, []

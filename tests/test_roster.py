@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 
 from paywheel import jobs
 from paywheel.plans.roster.contacts import CONTACT_PATTERN, address_changes, overdue_bodies, parse_contacts
-from paywheel.plans.roster.directory import current_contacts
+from paywheel.plans.roster.directory import current_contacts, publish_directory
 from paywheel.plans.roster.problems import line_problems
-from tests.support import DECEMBER, OCTOBER, Employee, Payment, bag, frame
+from paywheel.session import overridden
+from tests.support import DECEMBER, OCTOBER, Employee, Payment, bag, frame, tasks_per_stage
 
 SPRING, AUTUMN = date(2024, 3, 1), date(2024, 9, 1)
 
@@ -101,3 +102,17 @@ def test_the_directory_has_the_first_occurrence_in_each_bodys_latest_edition(spa
             ("TOWN", "t@x", "Tia", None, SPRING, SPRING),
         ]
     )
+
+
+def test_small_roster_files_share_tasks(spark, tmp_path, warehouse):
+    texts = ["", "\n", "Title\r\n\tNo - n@x", "{body}\tZoé - z@x\n{body}\tAna - Z@x\n{body}\tAna - Z@x\n"] * 100
+    for number, text in enumerate(texts):
+        folder = tmp_path / "rosters" / f"roster_id={number}"
+        folder.mkdir(parents=True)
+        (folder / f"{SPRING}.txt").write_bytes(text.format(body=f"TOWN{number}").encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "8m"}), tasks_per_stage(spark) as tasks:
+        before = spark.conf.getAll
+        published = publish_directory(str(tmp_path / "rosters"), warehouse.table("directory"))
+        assert spark.conf.getAll == before
+    assert bag(published) == bag([(f"TOWN{number}", "z@x", "Zoé", None, SPRING, SPRING) for number in range(3, 400, 4)])
+    assert max(tasks) <= 2 * max(spark.sparkContext.defaultParallelism, 8)
