key_constraint_profile: compare whole rows only where keys repeat

Symptom: Profiling 94 MB of tables wrote and read 281 MB of shuffle.
Evidence: Every key sent its smallest and its greatest row through the shuffle, 131 MB for earnings and 128 MB for the backup, although only a repeated key can be disputed.
Fix: The keys are counted first, integers in blocks of 64. A filter of at most 4 MB, whatever the table's size, then picks the blocks with a repeat, and their rows are compared exactly as before.
Effect: at 1 GB of input CPU 480 -> 314 s, shuffle 3.16 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.13 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 470 -> 117 MB; at 6 GB of input CPU 1843 -> 698 s, shuffle 18.96 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 6.78 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 461 -> 307 s, shuffle 3.15 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.17 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 470 -> 117 MB.

@@ -2,15 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from paywheel.functions.bits import bit_of, has_key, word_of
 from paywheel.functions.rules import first_label
 from paywheel.functions.text import registration_core
 from paywheel.operators.compare import one_row_per_key
 from paywheel.operators.joins import anti_join, lookup
+from paywheel.operators.packing import pack
 from paywheel.operators.relational import labelled_union
 from paywheel.schemas import EARNING_ID
+from paywheel.storage.scratch import materialize
 from paywheel.storage.table import Table
 from paywheel.storage.warehouse import read_table, sandbox
 
@@ -22,18 +26,34 @@ KEY_COLUMNS = {
     "employment_status": "registration",
 }
 
+# Packed, this many slots make a broadcast of 4 MB at most, however large the table is.
+_FILTER_SLOTS = 2**24
+
 
 def key_profile(rows: DataFrame, key: str) -> DataFrame:
-    """One row that tells how far ``key`` is from being filled and unique."""
-    filled, copies = F.isnotnull(key), F.col("copies")
-    return one_row_per_key(rows, key).agg(
+    """One row that tells how far ``key`` is from being filled and unique.
+
+    Only a repeated key can be disputed. So the keys are counted by themselves first, in blocks, and whole rows are
+    fetched to be compared for the blocks that have more rows than keys.
+    """
+    block, n_keys = _key_blocks(rows, key)
+    rows, filled, counted = rows.withColumn("_block", block), F.isnotnull("_block"), Observation()
+    blocks = rows.groupBy("_block").agg(F.count("*").alias("n_rows"), n_keys.alias("n_keys"))
+    totals = {
+        "n_rows": F.col("n_rows"),
+        "null_keys": F.when(~filled, F.col("n_rows")),
+        "distinct_keys": F.when(filled, F.col("n_keys")),
+    }
+    blocks = blocks.observe(counted, *(F.zeroifnull(F.sum(value)).alias(name) for name, value in totals.items()))
+    with_repeats = materialize(blocks.where(filled).where("n_rows > n_keys").select("_block"))
+    # A key outside those blocks has exactly one row.
+    most_rows = F.coalesce(F.max("copies"), F.lit(1 if counted.get["distinct_keys"] else 0))
+    return one_row_per_key(_possibly_in(rows.where(filled), with_repeats).drop("_block"), key).agg(
         F.lit(key).alias("key_column"),
-        F.zeroifnull(F.sum(copies)).alias("n_rows"),
-        F.zeroifnull(F.sum(F.when(~filled, copies))).alias("null_keys"),
-        F.count(key).alias("distinct_keys"),
-        F.count_if(filled & (copies > 1)).alias("repeated_keys"),
-        F.count_if(filled & F.col("disputed")).alias("disputed_keys"),
-        F.zeroifnull(F.max(F.when(filled, copies))).alias("max_rows_per_key"),
+        *(F.lit(counted.get[name]).cast("bigint").alias(name) for name in totals),
+        F.count_if(F.col("copies") > 1).alias("repeated_keys"),
+        F.count_if("disputed").alias("disputed_keys"),
+        most_rows.alias("max_rows_per_key"),
     )
 
 
@@ -73,3 +93,17 @@ def unmatched_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the registrations that an exact join to the register misses, with the number probably meant."""
     tables = {name: read_table(spark, data_dir, name) for name in ("earnings", "payroll_feed", "employment_status")}
     return unknown_registrations(tables, read_table(spark, data_dir, "employees"))
+
+
+def _key_blocks(rows: DataFrame, key: str) -> tuple[Column, Column]:
+    """A key's block, and the aggregate that counts a block's distinct keys. Only integers share blocks, 64 to one."""
+    if isinstance(rows.schema[key].dataType, IntegralType):
+        return word_of(F.col(key)), F.bit_count(F.bit_or(bit_of(F.col(key))))
+    return F.col(key), F.lit(1)
+
+
+def _possibly_in(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """All rows of ``blocks``, and all of any other block that hashes to the same slot as one. No row is shuffled."""
+    slot = F.pmod(F.xxhash64("_block"), _FILTER_SLOTS)
+    is_taken = (F.col("_word") == word_of(slot)) & has_key(F.col("_bits"), slot)
+    return rows.join(F.broadcast(pack(blocks, slot).toDF("_word", "_bits")), is_taken, "left_semi")
